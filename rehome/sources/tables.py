@@ -92,3 +92,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the workspace for files other than tables (exports, trees)."""
     return "/".join([workspace(spark)] + [_safe(p) for p in parts])
+
+
+def analyze_table(spark: SparkSession, name: str) -> None:
+    """Compute table and column statistics, so the planner can size joins on it."""
+    spark.sql(f"ANALYZE TABLE `{_safe(name)}` COMPUTE STATISTICS FOR ALL COLUMNS")

@@ -160,3 +160,21 @@ def export_document_bodies(docs: DataFrame, root: str, *, id_col: str = "doc_id"
     from rehome.sources.files import export_blobs
 
     return save_table(export_blobs(docs, id_col, content_col, ext, root), "document_blobs_manifest")
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+SEARCH_DOCUMENTS_SQL = """
+SELECT DISTINCT file_name AS name, doc_kind AS kind
+FROM xml_documents
+WHERE xml IS NOT NULL
+  AND (contains(lower(xml), '&amp; sons') OR contains(lower(xml), 'stage_'))
+  AND doc_kind NOT IN ('education_note')
+  AND NOT starts_with(file_name, 'errors_000_1')
+"""
+
+DOCUMENT_BLOB_MANIFEST_SQL = """
+SELECT doc_id, CAST(doc_id AS VARCHAR) || '.xml' AS file_name, octet_length(encode(xml)) AS bytes
+FROM xml_documents WHERE xml IS NOT NULL
+"""

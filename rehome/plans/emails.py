@@ -83,3 +83,36 @@ def wanted_emails_missing(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("metadata_key")
         .agg(F.array_join(F.sort_array(F.collect_list("list_name")), ",").alias("lists"))
     )
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_QUALIFYING_SQL = """
+    SELECT ecid, metadata_key,
+           regexp_replace(journal_content, '(?is)^.*?quoted-printable', '') AS journal_content
+    FROM numbered
+    WHERE lower(rtrim(meets_criteria, ' ')) = 'y'
+      AND metadata_key IN (SELECT metadata_key FROM wanted_emails)"""
+
+LOAD_VALID_EMAILS_SQL = f"""
+WITH numbered AS (SELECT row_number() OVER (ORDER BY ecid) AS id, * FROM email_content)
+SELECT id, ecid, metadata_key, journal_content FROM (
+    SELECT id, ecid, metadata_key,
+           regexp_replace(journal_content, '(?is)^.*?quoted-printable', '') AS journal_content
+    FROM numbered
+    WHERE lower(rtrim(meets_criteria, ' ')) = 'y'
+      AND metadata_key IN (SELECT metadata_key FROM wanted_emails))
+"""
+
+STREAM_VALID_EMAILS_SQL = f"""
+WITH numbered AS (SELECT * FROM email_content)
+{_QUALIFYING_SQL}
+"""
+
+WANTED_EMAILS_MISSING_SQL = """
+SELECT metadata_key, string_agg(DISTINCT list_name, ',' ORDER BY list_name) AS lists
+FROM wanted_emails
+WHERE metadata_key NOT IN (SELECT metadata_key FROM email_content)
+GROUP BY metadata_key
+"""

@@ -58,3 +58,84 @@ def duplicate_file_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_input(spark, data_dir, "file_listing")
     keyed = files.select(F.lower(F.rtrim("path")).alias("path_key"), F.lower(F.rtrim("file_name")).alias("name_key"))
     return find_duplicates(keyed, ["path_key", "name_key"], count_col="dup_count")
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_LAST_FIRST_KEYS = """
+    SELECT *,
+           CASE WHEN p > 0 THEN lower(rtrim(trim(substr(file_name, 1, p - 1), ' '), ' ')) END AS last_key,
+           CASE WHEN p > 0 THEN lower(rtrim(trim(
+               CASE WHEN regexp_matches(substr(file_name, p + 2), '[^A-Za-z]')
+                    THEN regexp_extract(substr(file_name, p + 1), '(?s)^(.[A-Za-z]*)', 1) ELSE '' END, ' '), ' '))
+           END AS first_key
+    FROM (SELECT *, instr(file_name, ' ') AS p FROM file_listing)"""
+
+_NAMED_PERSONS = """
+    SELECT person_id, lower(rtrim(first_name, ' ')) AS first_key, lower(rtrim(last_name, ' ')) AS last_key
+    FROM persons
+    WHERE first_name IS NOT NULL AND rtrim(first_name, ' ') <> '' AND last_name IS NOT NULL
+      AND rtrim(last_name, ' ') <> ''"""
+
+ATTACH_RESUMES_LAST_FIRST_SQL = f"""
+SELECT pe.person_id, 'Resume' AS doc_type, f.file_name, f.extension AS file_extension,
+       f.path || '\\' || f.file_name AS external_file_name,
+       CASE WHEN regexp_full_match(f.file_date, '[0-9]{{14}}') THEN try_strptime(f.file_date, '%Y%m%d%H%M%S') END
+           AS date_added
+FROM ({_LAST_FIRST_KEYS}) f JOIN ({_NAMED_PERSONS}) pe
+  ON f.first_key = pe.first_key AND f.last_key = pe.last_key
+WHERE f.p > 0
+"""
+
+_FIRST_LAST_WORDS = """
+    SELECT *,
+           lower(trim(CASE WHEN p > 0 THEN substr(file_name, 1, p - 1) ELSE '' END, ' ')) AS w1,
+           lower(trim(CASE WHEN p > 0 AND q > 0 THEN substr(post, 1, q - 1) ELSE '' END, ' ')) AS w2,
+           lower(trim(CASE WHEN d > 0 THEN substr(file_name, 1, d - 1) ELSE file_name END, ' ')) AS stem
+    FROM (SELECT *, instr(post, ' ') AS q FROM (
+          SELECT *, instr(file_name, ' ') AS p, instr(file_name, '.') AS d,
+                 ltrim(substr(file_name, instr(file_name, ' ') + 1), ' ') AS post
+          FROM file_listing))"""
+
+_CANDIDATES = """
+    SELECT user_id, person_id, first_name, last_name, lower(trim(first_name, ' ')) AS f,
+           lower(trim(last_name, ' ')) AS l
+    FROM persons
+    WHERE record_type = 1 AND first_name IS NOT NULL AND rtrim(first_name, ' ') <> ''
+      AND last_name IS NOT NULL AND rtrim(last_name, ' ') <> ''"""
+
+ATTACH_RESUMES_FIRST_LAST_SQL = f"""
+SELECT file_name, path, extension, file_date, user_id, person_id, first_name, last_name
+FROM ({_FIRST_LAST_WORDS}) w JOIN ({_CANDIDATES}) c ON w.w1 = c.f AND w.w2 = c.l
+WHERE w.w1 <> '' AND w.w2 <> ''
+UNION
+SELECT file_name, path, extension, file_date, user_id, person_id, first_name, last_name
+FROM ({_FIRST_LAST_WORDS}) w JOIN ({_CANDIDATES}) c ON w.stem = c.f || c.l
+"""
+
+FILES_WITHOUT_PERSON_SQL = f"""
+WITH matched AS (
+    SELECT f.file_name FROM ({_LAST_FIRST_KEYS}) f JOIN ({_NAMED_PERSONS}) pe
+      ON f.first_key = pe.first_key AND f.last_key = pe.last_key WHERE f.p > 0
+    UNION
+    SELECT file_name FROM ({ATTACH_RESUMES_FIRST_LAST_SQL}))
+SELECT DISTINCT path, file_name FROM file_listing
+WHERE file_name NOT IN (SELECT file_name FROM matched)
+"""
+
+PARSE_FILE_PATHS_SQL = """
+SELECT full_path,
+       CASE WHEN instr(full_path, '\\') > 0 THEN substr(full_path, 1, length(full_path) - length(name) - 1)
+            ELSE '' END AS folder,
+       name,
+       CASE WHEN instr(name, '.') > 0 THEN split_part(name, '.', 1) ELSE name END AS stem,
+       CASE WHEN instr(name, '.') > 0 THEN reverse(split_part(reverse(name), '.', 1)) ELSE '' END AS ext
+FROM (SELECT full_path, reverse(split_part(reverse(full_path), '\\', 1)) AS name
+      FROM (SELECT path || '\\' || file_name AS full_path FROM file_listing))
+"""
+
+DUPLICATE_FILE_LISTINGS_SQL = """
+SELECT lower(rtrim(path, ' ')) AS path_key, lower(rtrim(file_name, ' ')) AS name_key, count(*) AS dup_count
+FROM file_listing GROUP BY 1, 2 HAVING count(*) > 1
+"""

@@ -215,3 +215,143 @@ def fill_skip_days(target: DataFrame, first: str = SKIP_FIRST, last: str = SKIP_
     new_state = fill_calendar(target.select("skip_date"), "skip_date", first, last, audit)
     return save_table(new_state.select("skip_date", "is_new", "add_date", "source", "update_date", "update_source"),
                       "campaign_skip_days")
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_DUE_ARRIVALS_SQL = """
+    SELECT DISTINCT c.contact_id, c.prof_title, c.first_name, c.last_name, c.primary_email_address, c.gsp_yn,
+           c.rc_owner_yn, c.gender_code,
+           strftime(r.reserve_begin_date, '%m/%d/%Y') AS arrival_date,
+           CAST(r.resv_no AS BIGINT) - 300000000 AS confirmation_number,
+           strftime(r.departure_date, '%m/%d/%Y') AS departure_date,
+           r.property_id, h.hotel_code, h.property_name, h.address_line1,
+           h.address_line2 || ', ' || h.address_line3 AS address_line2,
+           h.phone_number, 'maps.example/place/' || h.property_name AS map_link
+    FROM reservations r
+    JOIN contacts c ON r.contact_id = c.contact_id
+    JOIN hotels h ON r.property_id = h.property_id
+    WHERE r.property_id IN (SELECT property_id FROM hotels WHERE checkin_hour = '3:00 PM')
+      AND CAST(r.reserve_begin_date AS DATE) = DATE '2014-07-15'
+      AND year(r.link_add_date) = year(r.detail_add_date)"""
+
+EXTRACT_DUE_ARRIVALS_SQL = _DUE_ARRIVALS_SQL
+
+ARRIVALS_PER_PROPERTY_SQL = f"""
+WITH extract AS ({_DUE_ARRIVALS_SQL})
+SELECT d.property_id, count(e.property_id) AS guests
+FROM (SELECT DISTINCT property_id FROM hotels WHERE checkin_hour = '3:00 PM') d
+LEFT JOIN extract e ON d.property_id = e.property_id
+GROUP BY d.property_id
+"""
+
+APPEND_NEW_RESERVATIONS_SQL = """
+SELECT resv_no, contact_id, property_id, link_add_date, detail_add_date, reserve_begin_date, departure_date,
+       booked_julian, resv_status FROM (
+    SELECT *, row_number() OVER (PARTITION BY resv_no, contact_id
+        ORDER BY link_add_date ASC NULLS FIRST, detail_add_date ASC NULLS FIRST, booked_julian ASC NULLS FIRST,
+                 resv_status ASC NULLS FIRST, property_id ASC NULLS FIRST, reserve_begin_date ASC NULLS FIRST,
+                 departure_date ASC NULLS FIRST) AS rn
+    FROM reservations)
+WHERE rn = 1
+"""
+
+FILL_SKIP_CALENDAR_SQL = """
+WITH target AS (SELECT DISTINCT CAST(reserve_begin_date AS DATE) AS skip_date FROM reservations
+                WHERE resv_status = 'NO SHOW'),
+days AS (SELECT CAST(d AS DATE) AS skip_date
+         FROM generate_series(DATE '2014-07-01', DATE '2014-07-31', INTERVAL 1 DAY) t(d))
+SELECT skip_date, false AS is_new, CAST(NULL AS TIMESTAMP) AS add_date, CAST(NULL AS VARCHAR) AS source,
+       CAST(NULL AS TIMESTAMP) AS update_date, CAST(NULL AS VARCHAR) AS update_source FROM target
+UNION ALL
+SELECT skip_date, true, TIMESTAMP '2015-01-01 00:00:00', 'MIGRATION', TIMESTAMP '2015-01-01 00:00:00', 'MIGRATION'
+FROM days WHERE skip_date NOT IN (SELECT skip_date FROM target WHERE skip_date IS NOT NULL)
+"""
+
+PROPERTY_STAY_SHARE_SQL = """
+WITH totals AS (
+    SELECT property_id,
+           CAST(sum(date_diff('day', CAST(reserve_begin_date AS DATE), CAST(departure_date AS DATE))) AS BIGINT)
+               AS total_nights
+    FROM reservations WHERE departure_date IS NOT NULL GROUP BY property_id),
+g AS (SELECT sum(total_nights) AS grand FROM totals)
+SELECT property_id, total_nights,
+       CAST(row_number() OVER (ORDER BY total_nights DESC, property_id ASC) AS INTEGER) AS stay_rank,
+       CAST(CAST(floor((total_nights * 20000 + grand) / (2 * grand)) AS DECIMAL(20, 0)) / 100 AS DECIMAL(5, 2)) AS pct
+FROM totals, g
+"""
+
+PROPERTIES_WITHOUT_STAYS_SQL = """
+SELECT property_id, min(property_name) AS property_name FROM hotels
+WHERE property_id NOT IN (
+    SELECT property_id FROM reservations
+    WHERE resv_status <> 'CANCELLED' AND reserve_begin_date >= TIMESTAMP '2015-12-01'
+      AND reserve_begin_date < TIMESTAMP '2016-01-01')
+GROUP BY property_id
+"""
+
+PROPERTY_USAGE_BY_CODE_SQL = """
+WITH scope AS (
+    SELECT property_id, count(*) AS stays, count(DISTINCT contact_id) AS guests FROM reservations
+    WHERE resv_status <> 'CANCELLED' AND reserve_begin_date >= TIMESTAMP '2015-01-01'
+      AND reserve_begin_date < TIMESTAMP '2016-01-01'
+    GROUP BY property_id)
+SELECT h.property_id, h.hotel_code, s.stays, s.guests
+FROM (SELECT DISTINCT property_id, hotel_code FROM hotels) h JOIN scope s ON h.property_id = s.property_id
+"""
+
+PARSE_BOOKING_JULIAN_SQL = """
+SELECT resv_no, booked_julian,
+       CASE WHEN booked_julian > 0 AND booked_julian % 1000 >= 1 AND booked_julian // 1000 >= 1
+                 AND booked_julian // 1000 <= 9999
+                 AND booked_julian % 1000 <= CASE WHEN ((booked_julian // 1000) % 4 = 0
+                                                        AND (booked_julian // 1000) % 100 <> 0)
+                                                       OR (booked_julian // 1000) % 400 = 0 THEN 366 ELSE 365 END
+            THEN CAST(make_date(CAST(booked_julian // 1000 AS BIGINT), 1, 1)
+                      + CAST(booked_julian % 1000 - 1 AS INTEGER) AS DATE) END AS booked_date
+FROM reservations
+"""
+
+_STYLE_0 = """
+    strftime(t, '%b') || ' ' || lpad(CAST(day(t) AS VARCHAR), 2, ' ') || ' ' || strftime(t, '%Y') || ' ' ||
+    lpad(CAST(CASE WHEN hour(t) % 12 = 0 THEN 12 ELSE hour(t) % 12 END AS VARCHAR), 2, ' ') || ':' ||
+    strftime(t, '%M') || CASE WHEN hour(t) < 12 THEN 'AM' ELSE 'PM' END"""
+
+FORMAT_BOOKING_DATES_SQL = f"""
+SELECT t AS detail_add_date,
+       strftime(t, '%m/%d/%Y') AS style_101, strftime(t, '%d/%m/%Y') AS style_103,
+       strftime(t, '%d %b %Y') AS style_106, strftime(t, '%Y%m%d') AS style_112,
+       strftime(t, '%Y-%m-%d %H:%M:%S') AS style_120,
+       strftime(t, '%Y-%m-%d %H:%M:%S') || '.' || lpad(CAST(CAST(floor(microsecond(t) / 1000) AS INTEGER) % 1000 AS VARCHAR), 3, '0') AS style_121,
+       {_STYLE_0} AS style_0
+FROM (SELECT DISTINCT detail_add_date AS t FROM reservations)
+"""
+
+BOOKING_PERIOD_BOUNDS_SQL = """
+SELECT t AS detail_add_date, t AS today, t - INTERVAL 1 DAY AS yesterday,
+       CAST(wk AS TIMESTAMP) AS this_week_start, CAST(wk + INTERVAL 6 DAY AS TIMESTAMP) AS this_week_end,
+       CAST(wk - INTERVAL 7 DAY AS TIMESTAMP) AS last_week_start, CAST(wk - INTERVAL 1 DAY AS TIMESTAMP) AS last_week_end,
+       CAST(mo AS TIMESTAMP) AS this_month_start,
+       CAST(mo + INTERVAL 1 MONTH AS TIMESTAMP) - INTERVAL 3 MILLISECOND AS this_month_end,
+       CAST(mo - INTERVAL 1 MONTH AS TIMESTAMP) AS last_month_start,
+       CAST(mo AS TIMESTAMP) - INTERVAL 3 MILLISECOND AS last_month_end,
+       CAST(yr AS TIMESTAMP) AS this_year_start,
+       CAST(yr + INTERVAL 1 YEAR AS TIMESTAMP) - INTERVAL 3 MILLISECOND AS this_year_end,
+       CAST(yr - INTERVAL 1 YEAR AS TIMESTAMP) AS last_year_start,
+       CAST(yr AS TIMESTAMP) - INTERVAL 3 MILLISECOND AS last_year_end
+FROM (SELECT t, CAST(date_trunc('week', CAST(t AS DATE) + INTERVAL 1 DAY) AS DATE) AS wk,
+             CAST(date_trunc('month', t) AS DATE) AS mo, CAST(date_trunc('year', t) AS DATE) AS yr
+      FROM (SELECT DISTINCT detail_add_date AS t FROM reservations))
+"""
+
+LONGEST_OPEN_STAYS_SQL = """
+SELECT resv_no, contact_id, property_id, age_ms,
+       printf('%02d:%02d:%02d.%03d', age_ms // 3600000, (age_ms % 3600000) // 60000, (age_ms % 60000) // 1000,
+              age_ms % 1000) AS age_text
+FROM (SELECT resv_no, contact_id, property_id,
+             date_diff('millisecond', reserve_begin_date, TIMESTAMP '2015-06-30 12:00:00') AS age_ms
+      FROM reservations
+      WHERE resv_status = 'RESERVED' AND reserve_begin_date <= TIMESTAMP '2015-06-30 12:00:00'
+        AND (departure_date IS NULL OR departure_date > TIMESTAMP '2015-06-30 12:00:00'))
+"""

@@ -140,3 +140,106 @@ def dedupe_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = keep_first(keyed, ["contact_id", "_type_key"],
                       [F.col("permission_date"), F.col("permission_type"), F.col("opt_in"), F.col("source")])
     return save_table(kept.select(*perms.columns), "contact_permissions_deduped")
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+def _param_sql(key_regex: str) -> str:
+    pattern = f"[?&](?i:{key_regex})=([^&#]*)"
+    return f"CASE WHEN regexp_matches(signup_url, '{pattern}') THEN regexp_extract(signup_url, '{pattern}', 1) END"
+
+
+EXTRACT_URL_PARAMS_SQL = f"""
+SELECT contact_id,
+       {_param_sql('pid')} AS ad_pid,
+       {_param_sql('utm_source')} AS utm_source,
+       coalesce({_param_sql('utm_campaign')}, {_param_sql('utm=campaign')}) AS utm_campaign,
+       {_param_sql('utm_term')} AS utm_term
+FROM contacts
+"""
+
+QUOTE_CONTACT_PLACES_SQL = r"""
+SELECT contact_id,
+       CASE WHEN regexp_matches(city, '(?s)^([^(]*)\(([^,]*),([^)]*)\)')
+            THEN '"' || trim(regexp_extract(city, '(?s)^([^(]*)\(([^,]*),([^)]*)\)', 1), ' ') || '"' ||
+                 '"' || trim(regexp_extract(city, '(?s)^([^(]*)\(([^,]*),([^)]*)\)', 2), ' ') || '"' ||
+                 '"' || trim(regexp_extract(city, '(?s)^([^(]*)\(([^,]*),([^)]*)\)', 3), ' ') || '"'
+            WHEN contains(city, ',')
+            THEN '"' || trim(substr(city, 1, instr(city, ',') - 1), ' ') || '"' ||
+                 '"' || trim(substr(city, instr(city, ',') + 1), ' ') || '"'
+            ELSE '"' || trim(city, ' ') || '"' END AS places
+FROM contacts WHERE city IS NOT NULL
+"""
+
+NORMALIZE_CONTACT_PLACES_SQL = """
+SELECT contact_id,
+       trim(replace(replace(replace(replace(replace(replace(city, '/', ','), '(', ','), ')', ''),
+                                    ' ,', ','), ', ', ','), ',', ', '), ' ') AS places
+FROM contacts WHERE city IS NOT NULL
+"""
+
+_PHONES = "SELECT * FROM contacts WHERE address_id IS NOT NULL AND phone_number IS NOT NULL"
+
+HOUSEHOLD_PHONE_LIST_SQL = f"""
+SELECT address_id, string_agg(phone_number, ', ' ORDER BY phone_number, contact_id) AS phone_numbers
+FROM ({_PHONES}) GROUP BY address_id
+"""
+
+HOUSEHOLD_PHONE_TWO_SLOTS_SQL = f"""
+SELECT address_id, min(phone_number) AS phone_1,
+       CASE WHEN count(*) >= 2 THEN max(phone_number) ELSE '0' END AS phone_2
+FROM ({_PHONES}) GROUP BY address_id
+"""
+
+LATEST_HOUSEHOLD_ACTIVITY_SQL = """
+SELECT address_id, brand,
+       greatest(max(created_date), max(modified_date), max(obj_modified_date)) AS latest_date
+FROM contacts WHERE contact_id <> 0 AND address_id IS NOT NULL
+GROUP BY address_id, brand
+"""
+
+EXPORT_CONTACTS_SQL = "SELECT * FROM contacts"
+
+LATEST_SCORE_PER_ADDRESS_SQL = """
+SELECT address_id, model_name, score_date, rank FROM (
+    SELECT c.address_id, s.model_name, s.score_date, s.rank,
+           row_number() OVER (PARTITION BY c.address_id, s.model_name
+                              ORDER BY s.score_date DESC, s.rank ASC NULLS LAST, s.contact_id ASC) AS rn
+    FROM model_scores s JOIN contacts c ON s.contact_id = c.contact_id
+    WHERE c.address_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+MODEL_NAME_LIST_SQL = """
+SELECT string_agg('[' || replace(model_name, ']', ']]') || ']', ',' ORDER BY model_name) AS model_names
+FROM (SELECT DISTINCT model_name FROM model_scores WHERE model_name IS NOT NULL)
+"""
+
+WRITE_SCORES_CLUSTERED_SQL = "SELECT contact_id, model_name, rank, score_date, load_batch FROM model_scores"
+
+LATEST_SCORES_SQL = """
+SELECT contact_id, model_name, score_date, rank, load_batch FROM (
+    SELECT *, row_number() OVER (PARTITION BY contact_id, model_name
+                                 ORDER BY score_date DESC, rank ASC NULLS LAST, load_batch ASC) AS rn
+    FROM model_scores)
+WHERE rn = 1
+"""
+
+DEDUPE_PERMISSIONS_SQL = """
+SELECT contact_id, permission_type, permission_date, opt_in, source FROM (
+    SELECT *, row_number() OVER (PARTITION BY contact_id, lower(rtrim(permission_type, ' '))
+                                 ORDER BY permission_date ASC NULLS FIRST, permission_type, opt_in, source) AS rn
+    FROM contact_permissions)
+WHERE rn = 1
+"""
+
+LOOKUP_CONTACTS_BY_ATTRIBUTE_SQL = """
+WITH attrs AS (
+    SELECT contact_id AS entity_id, 'brand' AS name, brand AS value FROM contacts WHERE brand IS NOT NULL
+    UNION ALL SELECT contact_id, 'gender_code', gender_code FROM contacts WHERE gender_code IS NOT NULL
+    UNION ALL SELECT contact_id, 'gsp_yn', gsp_yn FROM contacts WHERE gsp_yn IS NOT NULL
+    UNION ALL SELECT contact_id, 'city', city FROM contacts WHERE city IS NOT NULL)
+SELECT contact_id, first_name, last_name FROM contacts
+WHERE contact_id IN (SELECT entity_id FROM attrs WHERE name = 'city' AND starts_with(lower(value), 'fort'))
+"""

@@ -93,3 +93,58 @@ def latest_size_reading(spark: SparkSession, data_dir: str, name: str = READING_
         _gb(v * F.lit(Decimal("0.7"))).alias("backup_estimate"),
         _gb(v * F.lit(Decimal("1.7"))).alias("restore_estimate"),
     )
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in MIGRATION_TABLES)
+
+PRODUCT_SALES_SUMMARY_SQL = """
+SELECT p.p_partkey, p.p_name, CAST(sum(round(CAST(l.l_extendedprice AS DECIMAL(38, 10)), 2)) AS DECIMAL(38, 2)) AS total,
+       count(*) AS line_count
+FROM lineitem l JOIN part p ON l.l_partkey = p.p_partkey
+GROUP BY p.p_partkey, p.p_name
+"""
+
+RUNNING_TOTAL_BY_DATE_SQL = """
+SELECT o_orderkey, o_custkey, o_orderdate,
+       CAST(sum(round(CAST(o_totalprice AS DECIMAL(38, 10)), 2)) OVER (
+           PARTITION BY o_custkey ORDER BY o_orderdate ASC NULLS FIRST
+           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38, 2)) AS running_total
+FROM orders
+"""
+
+RUNNING_TOTAL_BY_ROW_SQL = """
+SELECT o_orderkey, o_custkey, o_orderdate,
+       CAST(sum(round(CAST(o_totalprice AS DECIMAL(38, 10)), 2)) OVER (
+           PARTITION BY o_custkey ORDER BY o_orderdate ASC NULLS FIRST, o_orderkey ASC
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38, 2)) AS running_total
+FROM orders
+"""
+
+RESOLVE_ATTRIBUTE_CHAIN_SQL = """
+WITH attrs AS (
+    SELECT c_custkey AS entity_id, 'nationkey' AS name, CAST(c_nationkey AS VARCHAR) AS value FROM customer
+    WHERE c_nationkey IS NOT NULL
+    UNION ALL SELECT c_custkey, 'segment', c_mktsegment FROM customer)
+SELECT c.c_custkey, c.c_name, n.n_name, r.r_name
+FROM customer c
+JOIN attrs a ON a.entity_id = c.c_custkey AND a.name = 'nationkey'
+JOIN nation n ON TRY_CAST(a.value AS INTEGER) = n.n_nationkey
+JOIN region r ON n.n_regionkey = r.r_regionkey
+WHERE lower(c.c_name) LIKE '%00000001%'
+"""
+
+LATEST_SIZE_READING_SQL = """
+SELECT event_id, ts,
+       CAST(v AS VARCHAR) || 'GB' AS size_text,
+       CAST(CAST(round(v * 0.7, 2) AS DECIMAL(38, 2)) AS VARCHAR) || 'GB' AS backup_estimate,
+       CAST(CAST(round(v * 1.7, 2) AS DECIMAL(38, 2)) AS VARCHAR) || 'GB' AS restore_estimate
+FROM (SELECT event_id, ts, CAST(round(CAST(value AS DECIMAL(38, 10)), 2) AS DECIMAL(38, 2)) AS v
+      FROM events
+      WHERE event_type = 'purchase' AND value IS NOT NULL
+        AND ts > TIMESTAMP '2024-01-20 00:00:00' - INTERVAL 7 DAY AND ts <= TIMESTAMP '2024-01-20 00:00:00'
+      ORDER BY ts DESC, event_id DESC, value DESC LIMIT 1)
+"""

@@ -152,3 +152,116 @@ def column_max_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the longest value length of each profiled persons column."""
     persons = read_input(spark, data_dir, "persons").select(*PROFILED_PERSON_COLUMNS)
     return max_lengths(persons)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names), used by
+# the tests to check the jobs above.
+
+def _items_sql(source: str, key_cols: str, column: str, sep: str) -> str:
+    """SQL of a list column's kept items: (keys, pos, item) following the split rules."""
+    return f"""
+    SELECT {key_cols}, pos, item FROM (
+        SELECT {key_cols}, pos, n,
+               CASE WHEN pos = 1 THEN raw ELSE ltrim(raw, ' ') END AS item
+        FROM (SELECT {key_cols}, unnest(parts) AS raw, generate_subscripts(parts, 1) AS pos, len(parts) AS n
+              FROM (SELECT {key_cols}, string_split({column}, '{sep}') AS parts FROM {source}
+                    WHERE {column} IS NOT NULL))
+    ) WHERE NOT (n > 1 AND pos = n AND item = '')"""
+
+
+def _remap_sql(record_type: int, distinct: bool, namespace: str) -> str:
+    items = _items_sql(f"(SELECT * FROM persons WHERE record_type = {record_type} AND desired_locations IS NOT NULL "
+                       f"AND desired_locations <> '')", "person_id, user_id, desired_locations", "desired_locations",
+                       ";")
+    if distinct:
+        items = f"""
+    SELECT person_id, user_id, desired_locations, pos, item FROM (
+        SELECT *, row_number() OVER (PARTITION BY person_id, lower(rtrim(item, ' ')) ORDER BY pos) AS seen
+        FROM ({items}) WHERE trim(item, ' ') <> '') WHERE seen = 1"""
+    guid = f"md5('{namespace}' || chr(1) || CAST(person_id AS VARCHAR))"
+    return f"""
+WITH items AS ({items}),
+m AS (SELECT lower(rtrim(old_name, ' ')) AS k, new_name FROM rename_map WHERE old_name IS NOT NULL),
+j AS (SELECT items.*, m.k, m.new_name FROM items LEFT JOIN m ON lower(rtrim(items.item, ' ')) = m.k)
+SELECT person_id, user_id, desired_locations AS desired_locations_old,
+       string_agg(CASE WHEN k IS NULL THEN item ELSE coalesce(new_name, item) END, ';'
+                  ORDER BY pos, new_name NULLS FIRST) AS desired_locations_new,
+       substr({guid}, 1, 8) || '-' || substr({guid}, 9, 4) || '-' || substr({guid}, 13, 4) || '-' ||
+       substr({guid}, 17, 4) || '-' || substr({guid}, 21, 12) AS migrate_guid
+FROM j GROUP BY person_id, user_id, desired_locations HAVING count(k) > 0
+"""
+
+
+REMAP_DESIRED_LOCATIONS_SQL = _remap_sql(CANDIDATE, False, "candidate_locations")
+REMAP_DESIRED_LOCATIONS_DISTINCT_SQL = _remap_sql(CANDIDATE, True, "candidate_locations_distinct")
+REMAP_CLIENT_CONTACT_LOCATIONS_SQL = _remap_sql(CLIENT_CONTACT, False, "client_contact_locations")
+
+APPLY_LOCATION_REMAP_SQL = f"""
+WITH changes AS ({REMAP_DESIRED_LOCATIONS_SQL})
+SELECT p.person_id, p.user_id, p.record_type, p.first_name, p.last_name, p.external_id, p.company_id,
+       p.company_url, coalesce(c.desired_locations_new, p.desired_locations) AS desired_locations,
+       p.skill_set, p.skill_set_extra, p.resume_text, p.date_added, p.date_last_modified
+FROM persons p LEFT JOIN changes c ON p.person_id = c.person_id
+"""
+
+EXPLODE_DESIRED_LOCATIONS_SQL = f"""
+SELECT person_id, CAST(pos AS INTEGER) AS pos, item
+FROM ({_items_sql("persons", "person_id", "desired_locations", ";")})
+"""
+
+MERGE_SKILL_LISTS_SQL = f"""
+WITH joined AS (
+    SELECT person_id, concat_ws('/', skill_set, skill_set_extra) AS merged
+    FROM persons WHERE skill_set IS NOT NULL OR skill_set_extra IS NOT NULL),
+items AS ({_items_sql("joined", "person_id", "merged", "/")}),
+firsts AS (SELECT *, row_number() OVER (PARTITION BY person_id, lower(rtrim(item, ' ')) ORDER BY pos) AS seen
+           FROM items),
+merged AS (SELECT person_id, string_agg(item, '/' ORDER BY pos) AS skills FROM firsts WHERE seen = 1
+           GROUP BY person_id)
+SELECT p.person_id, m.skills FROM persons p LEFT JOIN merged m ON p.person_id = m.person_id
+"""
+
+UNMAPPED_LOCATION_ITEMS_SQL = f"""
+WITH items AS ({_items_sql("(SELECT * FROM persons WHERE record_type = 1)", "person_id", "desired_locations", ";")}),
+keyed AS (SELECT person_id, lower(rtrim(item, ' ')) AS item_key FROM items)
+SELECT item_key, count(DISTINCT person_id) AS persons, count(*) AS occurrences
+FROM keyed
+WHERE item_key <> ''
+  AND item_key NOT IN (SELECT lower(rtrim(old_name, ' ')) FROM rename_map WHERE old_name IS NOT NULL)
+GROUP BY item_key
+"""
+
+REPAIR_RESUME_TEXT_SQL = """
+SELECT person_id,
+       CASE WHEN user_id IN (SELECT user_id FROM resume_parses WHERE is_extracted = 1 AND user_id IS NOT NULL)
+            THEN replace(replace(replace(replace(replace(resume_text,
+                    'ï¿½', '&#009'),
+                    chr(10) || '???' || chr(10), '&horbar;'),
+                    ' ??? ', '&horbar;'),
+                    '>???<', '>&horbar;<'),
+                    '???', '''')
+            ELSE resume_text END AS resume_text
+FROM persons
+"""
+
+BACKFILL_COMPANY_URL_SQL = """
+WITH src AS (
+    SELECT company_id, arg_min(company_url, person_id) AS fill
+    FROM persons
+    WHERE company_id IS NOT NULL AND company_url IS NOT NULL AND rtrim(company_url, ' ') <> ''
+    GROUP BY company_id)
+SELECT p.person_id, p.company_id,
+       CASE WHEN p.company_id IS NOT NULL AND (p.company_url IS NULL OR rtrim(p.company_url, ' ') = '')
+                 AND s.fill IS NOT NULL THEN s.fill ELSE p.company_url END AS company_url
+FROM persons p LEFT JOIN src s ON p.company_id = s.company_id
+"""
+
+DUPLICATE_PERSON_NAMES_SQL = """
+SELECT lower(rtrim(first_name, ' ')) AS first_key, lower(rtrim(last_name, ' ')) AS last_key, count(*) AS dup_count
+FROM persons GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+COLUMN_MAX_LENGTHS_SQL = "SELECT " + ", ".join(
+    f"CAST(max(length(rtrim(CAST({c} AS VARCHAR), ' '))) AS INTEGER) AS {c}" for c in PROFILED_PERSON_COLUMNS
+) + " FROM persons"

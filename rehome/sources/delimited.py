@@ -9,6 +9,8 @@ same options and the table's schema gives the table again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rehome.sources.tables import new_version, work_path
 
@@ -36,9 +38,17 @@ def write_delimited(df: DataFrame, path: str, options: dict[str, str]) -> str:
     return path
 
 
+# Stand-in for a quoted empty field while reading, told apart from an empty (NULL) field.
+_EMPTY_MARK = "\u0000"
+
+
 def read_delimited(spark, path: str, schema, options: dict[str, str]) -> DataFrame:
-    read_opts = {k: v for k, v in options.items() if k != "emptyValue"}
-    return spark.read.schema(schema).options(**read_opts).option("multiLine", "true").option("mode", "FAILFAST").csv(path)
+    """Read an export back with its table's schema; ``""`` gives ``''`` and an empty field NULL."""
+    read_opts = {**options, "emptyValue": _EMPTY_MARK, "multiLine": "true", "mode": "FAILFAST"}
+    df = spark.read.schema(schema).options(**read_opts).csv(path)
+    fixes = {f.name: F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name))
+             for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.withColumns(fixes) if fixes else df
 
 
 def export_delimited(df: DataFrame, name: str, options: dict[str, str]) -> DataFrame:

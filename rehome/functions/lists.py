@@ -17,14 +17,15 @@ from rehome.functions.text import col_of, fold
 
 
 def split_list(c: str | Column, sep: str) -> Column:
-    """``array<string>`` of the items of a packed list (NULL for a NULL list)."""
-    raw = F.split(col_of(c), re.escape(sep), -1)
-    trimmed = F.transform(raw, lambda x, i: F.when(i == 0, x).otherwise(F.ltrim(x)))
-    n = F.size(trimmed)
-    return F.when(
-        (n > 1) & (F.element_at(trimmed, -1) == F.lit("")),
-        F.slice(trimmed, 1, n - 1),
-    ).otherwise(trimmed)
+    """``array<string>`` of the items of a packed list (NULL for a NULL list).
+
+    A trailing separator followed only by spaces is removed first (it would
+    leave one final empty item), then the text is split and every item after
+    the first loses its leading spaces. Each item is computed once.
+    """
+    quoted = re.escape(sep)
+    body = F.regexp_replace(col_of(c), quoted + r" *\z", "")
+    return F.transform(F.split(body, quoted, -1), lambda x, i: F.when(i == 0, x).otherwise(F.ltrim(x)))
 
 
 def folded_items(items: Column) -> Column:

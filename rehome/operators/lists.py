@@ -4,16 +4,20 @@ A list packed in a string column is split into an ``array<string>`` inside the
 row (``functions.lists.split_list``), so splitting never shuffles. Remapping a
 list through an old-to-new table works in one of two physical ways:
 
+* ``join``: items are exploded with their positions, joined to the mapping on
+  the folded key and re-assembled per row in position order, carrying the
+  row's other columns through the aggregate.
 * ``inline``: the mapping is folded into a single ``map<string, array<string>>``
-  literal and every list is rewritten in place with higher-order functions.
-  The persons table is scanned once with no join and no shuffle. This is used
-  when the mapping has at most ``inline_limit`` rows, a bound checked with one
-  small count job before planning.
-* ``join``: for a larger mapping, items are exploded with their positions,
-  joined to the mapping on the folded key (Spark decides between broadcast and
-  sort-merge from statistics) and re-assembled per row in position order.
-
-Both give the same result; tests check that they agree.
+  literal and every list is rewritten in place with higher-order functions,
+  scanning the input once with no join and no shuffle. The mapping size is
+  checked with one small count job first.
+
+Both give the same result; tests check that they agree. ``join`` is the
+default: when the input is bucketed on the row key (the staged work tables of
+the location jobs are), the whole plan runs without any exchange, and the
+mapping side is broadcast or shuffled as the planner's size statistics decide.
+``inline`` suits inputs that cannot be laid out by key; its map literal is
+looked up by linear scan, so it is capped at ``inline_limit`` mapping rows.
 """
 
 from __future__ import annotations
@@ -103,7 +107,7 @@ def remap_list(df: DataFrame, key: str, column: str, mapping: DataFrame, sep: st
     or the item as written when the new name is NULL, which still counts as a
     match. Unmatched items stay as written. Returns the input rows that have at
     least one match, with ``out`` (default ``<column>_new``) holding the
-    rewritten list in original item order.
+    rewritten list in original item order. ``key`` must identify input rows.
 
     With ``distinct=True`` blank items and folded repeats are dropped before
     matching (the first occurrence keeps its spelling and place).
@@ -111,7 +115,9 @@ def remap_list(df: DataFrame, key: str, column: str, mapping: DataFrame, sep: st
     out = out or f"{column}_new"
     spark = df.sparkSession
     if strategy is None:
-        strategy = "inline" if mapping.limit(inline_limit + 1).count() <= inline_limit else "join"
+        strategy = "join"
+    if strategy == "inline" and mapping.limit(inline_limit + 1).count() > inline_limit:
+        strategy = "join"
     items = split_list(column, sep)
     if distinct:
         items = drop_blank_items(items)
@@ -131,12 +137,14 @@ def remap_list(df: DataFrame, key: str, column: str, mapping: DataFrame, sep: st
         )
     if strategy != "join":
         raise ValueError(f"unknown strategy {strategy!r}")
+    carried = [c for c in df.columns if c != key]
     exploded = staged.where(F.col(column).isNotNull()).select(
-        key, F.posexplode("_items").alias("_pos", "_item"))
+        key, *carried, F.posexplode("_items").alias("_pos", "_item"))
     joined = exploded.join(_prepare_mapping(mapping, old, new), fold("_item") == F.col("_k"), "left")
-    rebuilt = (
+    return (
         joined.groupBy(key)
         .agg(
+            *[F.first(c).alias(c) for c in carried],
             F.sort_array(F.collect_list(F.struct(
                 F.col("_pos"), F.col("_new"),
                 F.when(F.col("_k").isNotNull(), F.coalesce(F.col("_new"), F.col("_item"))).otherwise(F.col("_item")).alias("_v"),
@@ -144,9 +152,9 @@ def remap_list(df: DataFrame, key: str, column: str, mapping: DataFrame, sep: st
             F.max(F.col("_k").isNotNull()).alias("_matched"),
         )
         .where("_matched")
-        .select(key, F.array_join(F.transform("_parts", lambda p: p["_v"]), sep).alias(out))
+        .select(key, *carried, F.array_join(F.transform("_parts", lambda p: p["_v"]), sep).alias(out))
+        .select(*df.columns, out)
     )
-    return df.join(rebuilt, key, "inner")
 
 
 def unmapped_items(df: DataFrame, key: str, column: str, mapping: DataFrame, sep: str = ";", *,

@@ -11,7 +11,7 @@ from rehome.operators.aggregates import find_duplicates, max_lengths
 from rehome.operators.filters import stage_subset
 from rehome.operators.lists import explode_list, merge_lists, remap_list, unmapped_items
 from rehome.operators.updates import fill_blanks, repair_text
-from rehome.sources.tables import read_input, save_table
+from rehome.sources.tables import read_input, save_table, work_buckets
 
 CANDIDATE = 1
 CLIENT_CONTACT = 2
@@ -31,6 +31,8 @@ def _location_change_set(spark: SparkSession, data_dir: str, record_type: int, *
             & (F.col("desired_locations") != ""),
         ),
         work_table,
+        bucket_by=["person_id"],
+        buckets=work_buckets(spark),
     )
     changed = remap_list(work, "person_id", "desired_locations", rename_map, ";",
                          out="desired_locations_new", distinct=distinct)

@@ -74,6 +74,15 @@ def save_table(df: DataFrame, name: str, *, partition_by: list[str] | None = Non
     return spark.table(name)
 
 
+def work_buckets(spark: SparkSession) -> int:
+    """Bucket count for staged work tables: the session's shuffle partition count.
+
+    Work tables bucketed on their row key with this count are read back
+    already partitioned for the per-key aggregates and joins that follow.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def swap_in(spark: SparkSession, staged: str, name: str) -> None:
     """Bind ``name`` to the already written table ``staged``.
 

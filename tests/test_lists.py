@@ -69,14 +69,17 @@ def test_merge_skips_null_lists(spark):
 
 
 @settings(max_examples=40, deadline=None)
-@given(st.lists(st.sampled_from(["a", "A", "b ", " b", "c", "", "Ab", "ab"]), min_size=0, max_size=8))
-def test_merge_is_idempotent(spark, items):
-    value = "/".join(items)
-    df = spark.createDataFrame([(1, value)], "id int, a string")
-    once = merge_lists(df, ["a"], "/", "m").select("id", F.col("m").alias("a"))
-    twice = merge_lists(once, ["a"], "/", "m")
-    row = twice.first()
-    assert row["m"] == row["a"]
+@given(st.lists(st.sampled_from(["a", "A", "b ", " b", "c", "", "Ab", "ab"]), min_size=0, max_size=8),
+       st.lists(st.sampled_from(["a", "B", "c ", ""]), min_size=0, max_size=4))
+def test_merge_laws(spark, first, second):
+    df = spark.createDataFrame([(1, "/".join(first), "/".join(second))], "id int, a string, b string")
+    merged = merge_lists(df, ["a", "b"], "/", "m").first()["m"]
+    keys = [x.rstrip(" ").lower() for x in merged.split("/")]
+    if merged.endswith("/"):
+        keys = keys[:-1] + [""]
+    assert len(keys) == len(set(keys))
+    again = spark.createDataFrame([(1, merged, merged)], "id int, a string, b string")
+    assert merge_lists(again, ["a", "b"], "/", "m").first()["m"] == merged
 
 
 def _remap(spark, items, strategy, distinct=False):

@@ -14,4 +14,4 @@ The package is organised by what a migration team needs:
   with appended rows.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -7,7 +7,6 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import rehome
 from rehome.functions.text import fold, text_after_marker
 from rehome.operators.filters import dense_id
 from rehome.operators.joins import keep_listed
@@ -31,7 +30,13 @@ def qualifying_emails(emails: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _load_id(data_dir: str) -> str:
-    spec = f"{rehome.__version__}|{data_dir.rstrip('/')}|{RANGE_WIDTH}|{OP_TYPE}"
+    import sys
+
+    from rehome.sources import ranges
+    from rehome.streaming.common import job_fingerprint
+
+    fingerprint = job_fingerprint(sys.modules[__name__], ranges)
+    spec = f"{fingerprint}|{data_dir.rstrip('/')}|{RANGE_WIDTH}|{OP_TYPE}"
     return hashlib.sha1(spec.encode()).hexdigest()[:12]
 
 

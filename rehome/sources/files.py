@@ -1,8 +1,10 @@
 """Files as rows: list a folder tree, and write binary values out as files.
 
-Listing uses Spark's ``binaryFile`` source with recursive lookup and selects
-only path, size and modification time, so no file contents are read. Like
-every Hadoop file source it skips names starting with ``_`` or ``.``.
+Listing reads only file metadata (path, size, modification time), never
+contents. ``list_tree`` expands the folder tree on the executors, a level
+per job, and lists every file; Spark's ``binaryFile`` source is available as
+an alternative but, like every Hadoop file source, skips names starting with
+``_`` or ``.``.
 
 Writing runs on the executors (``mapInPandas``): each value goes to a
 temporary name next to its target and is then renamed over it, so a retried
@@ -39,15 +41,75 @@ def _root_path(root: str) -> str:
     return (parsed.path if parsed.scheme else root).rstrip("/")
 
 
-def file_inventory(spark: SparkSession, root: str) -> DataFrame:
+LISTING_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("is_dir", T.BooleanType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("mtime_us", T.LongType()),
+])
+
+
+def _lister(recursive: bool):
+    def list_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs as pafs
+
+        for batch in batches:
+            out = []
+            for folder in batch["path"]:
+                filesystem, local = filesystem_for(folder)
+                prefix = folder[: len(folder) - len(local)] if folder.endswith(local) else ""
+                for info in filesystem.get_file_info(pafs.FileSelector(local, recursive=recursive)):
+                    is_dir = info.type == pafs.FileType.Directory
+                    mtime = info.mtime_ns // 1000 if info.mtime_ns is not None else None
+                    out.append((prefix + info.path, is_dir, None if is_dir else info.size, mtime))
+            yield pd.DataFrame(out, columns=["path", "is_dir", "length", "mtime_us"])
+
+    return list_folders
+
+
+def list_tree(spark: SparkSession, root: str, *, wide: int | None = None, max_levels: int = 64) -> DataFrame:
+    """Every file under ``root`` at any depth as ``(path, length, modificationTime)``.
+
+    Folders are expanded one level per job on the executors (the frontier is
+    a DataFrame, never a driver-side list) until at least ``wide`` folders
+    are pending; those are then listed recursively in one pass, spread over
+    the cluster. Nothing is skipped, whatever the file name.
+    """
+    wide = wide or 4 * spark.sparkContext.defaultParallelism
+    frontier = spark.createDataFrame([(root.rstrip("/"),)], "path string")
+    found: list[DataFrame] = []
+    for _ in range(max_levels):
+        pending = frontier.count()
+        if pending == 0:
+            break
+        parts = max(1, min(pending, 4 * spark.sparkContext.defaultParallelism))
+        if pending >= wide:
+            listed = frontier.repartition(parts).mapInPandas(_lister(True), LISTING_SCHEMA)
+            found.append(listed.where(~F.col("is_dir")))
+            break
+        listed = frontier.repartition(parts).mapInPandas(_lister(False), LISTING_SCHEMA).persist()
+        found.append(listed.where(~F.col("is_dir")))
+        frontier = listed.where(F.col("is_dir")).select("path")
+    files = found[0]
+    for more in found[1:]:
+        files = files.unionByName(more)
+    return files.select("path", "length", F.timestamp_micros("mtime_us").alias("modificationTime"))
+
+
+def file_inventory(spark: SparkSession, root: str, *, source: str = "tree") -> DataFrame:
     """One row per file under ``root`` at any depth: folder, name, extension, size, modified time.
 
     ``folder`` is relative to ``root`` with ``/`` separators, ``extension`` is
     the name from its last dot (dot included) or ``''``, and ``file_date`` is
     the modification time as ``yyyyMMddHHmmss`` in the session time zone.
+    ``source="binaryFile"`` lists with Spark's binary file source instead,
+    which skips names starting with ``_`` or ``.``.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-             .select("path", "length", "modificationTime"))
+    if source == "binaryFile":
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+                 .select("path", "length", "modificationTime"))
+    else:
+        files = list_tree(spark, root)
     marker = _root_path(root) + "/"
     rel = F.substring(F.col("path"), F.locate(marker, F.col("path")) + F.lit(len(marker)), 1 << 30)
     name = F.substring_index(rel, "/", -1)

@@ -26,15 +26,13 @@ _SAFE = re.compile(r"[^A-Za-z0-9_]")
 
 
 def workspace(spark: SparkSession) -> str:
-    """Shared folder for job outputs, derived from ``spark.checkpoint.dir``."""
+    """Shared folder for job outputs, derived from the session's checkpoint folder."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="rehome-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rehome-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/") + "/rehome"
 
 

@@ -4,19 +4,33 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import rehome
-from rehome.sources.storage import exists, filesystem_for, is_dir
+from rehome.sources.storage import exists, is_dir
 from rehome.sources.tables import read_input, work_path
 
-UPSERT_BUCKETS = 64
+def job_fingerprint(*modules) -> str:
+    """Digest of the package version and the source of the modules that define a job.
+
+    Checkpoints and load logs are keyed by it, so a changed job definition
+    starts afresh instead of resuming progress made by different code.
+    """
+    import inspect
+
+    h = hashlib.sha1(rehome.__version__.encode())
+    for m in modules:
+        h.update(inspect.getsource(m).encode())
+    return h.hexdigest()[:12]
 
 
 def stream_key(name: str, data_dir: str) -> str:
-    """Folder name for one stream over one source, stable across restarts."""
-    digest = hashlib.sha1(f"{rehome.__version__}|{data_dir.rstrip('/')}".encode()).hexdigest()[:12]
+    """Folder name for one stream over one source, stable across restarts of the same code."""
+    import sys
+
+    fingerprint = job_fingerprint(sys.modules["rehome.streaming.jobs"], sys.modules[__name__])
+    digest = hashlib.sha1(f"{fingerprint}|{data_dir.rstrip('/')}".encode()).hexdigest()[:12]
     return f"{name}_{digest}"
 
 
@@ -55,59 +69,43 @@ def run_append(df: DataFrame, name: str, data_dir: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(sink)
 
 
-def bucket_of(keys: list[str], buckets: int = UPSERT_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def write_changes(batch: DataFrame, changes: str, batch_id: int) -> None:
+    """Write one micro-batch's changed keys to its own folder of the change log.
 
+    The folder is named by the batch id and overwritten as a whole, so a batch
+    re-run after a failure replaces its earlier attempt instead of adding to it.
+    """
+    batch.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
 
-def upsert_batch(updates: DataFrame, target: str, keys: list[str], batch_id: int,
-                 buckets: int = UPSERT_BUCKETS) -> None:
-    """Upsert ``updates`` (one row per key) into the bucket-partitioned Parquet table at ``target``.
 
-    Only the buckets the batch touches are rewritten (dynamic partition
-    overwrite): their current rows minus the updated keys, plus the updates.
-    The merge is first written to a staging folder of its own, because a
-    Parquet folder cannot be overwritten while the same job reads it.
-    Re-running a batch after a failure writes the same rows again.
-    """
-    spark = updates.sparkSession
-    fresh = updates.withColumn("_bucket", bucket_of(keys, buckets)).persist()
-    try:
-        touched = [r[0] for r in fresh.select("_bucket").distinct().collect()]
-        if not touched:
-            return
-        if exists(target):
-            current = spark.read.parquet(target).where(F.col("_bucket").isin(touched))
-            kept = current.join(fresh.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(fresh.select(*current.columns))
-        else:
-            merged = fresh
-        staging = f"{target}__staging/batch_{batch_id}"
-        merged.write.mode("overwrite").partitionBy("_bucket").parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(target))
-        _remove(staging)
-    finally:
-        fresh.unpersist()
-
-
-def _remove(path: str) -> None:
-    """Delete a staging folder this job wrote in the same batch."""
-    filesystem, local = filesystem_for(path)
-    filesystem.delete_dir(local)
+def current_state(spark: SparkSession, changes: str, keys: list[str], schema) -> DataFrame:
+    """The newest change of every key: ``max_by`` over the batch id (a partial aggregate)."""
+    if not exists(changes):
+        return spark.createDataFrame([], schema)
+    log = spark.read.parquet(changes)
+    rest = [c for c in log.columns if c not in keys and c != "batch_id"]
+    newest = F.max_by(F.struct(*[F.col(c) for c in rest]), F.col("batch_id"))
+    return log.groupBy(*keys).agg(newest.alias("_n")).select(*keys, *[F.col("_n")[c].alias(c) for c in rest])
 
 
 def run_upsert(aggregated: DataFrame, name: str, data_dir: str, keys: list[str]) -> DataFrame:
-    """Run a streaming aggregate in update mode, upserting each batch's changed keys; return the state."""
+    """Run a streaming aggregate in update mode and upsert its keys into table ``name``.
+
+    Each micro-batch appends its changed keys to a change log (one folder per
+    batch id); once the stream has drained, the newest change per key is
+    compacted into a new version of the target table. A micro-batch therefore
+    writes only what it changed, never the whole table.
+    """
+    from rehome.sources.tables import save_table
+
     spark = aggregated.sparkSession
     checkpoint, sink = locations(spark, name, data_dir)
+    changes = f"{sink}/changes"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, sink, keys, batch_id)
+        write_changes(batch, changes, batch_id)
 
     query = (aggregated.writeStream.outputMode("update").foreachBatch(each)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    try:
-        return spark.read.parquet(sink).drop("_bucket")
-    except Exception:
-        return spark.createDataFrame([], aggregated.schema)
+    return save_table(current_state(spark, changes, keys, aggregated.schema), name)

@@ -234,3 +234,32 @@ def test_last_first_row_shape(spark, ann):
                                   "path string, file_name string, extension string, file_date string")
     row = match_files_last_first(files, ann).first()
     assert tuple(row) == (1, "Resume", "Lee Ann14-02-01.pdf", ".pdf", "C:\\f\\Lee Ann14-02-01.pdf", None)
+
+
+def test_index_statements(spark):
+    from rehome.plans.reports import index_statements
+
+    # Made-up index catalog rows for the test.
+    cols = spark.createDataFrame([
+        ("dbo.t", "ix_b", "NONCLUSTERED", "b", 1, False), ("dbo.t", "ix_b", "NONCLUSTERED", "a", 2, False),
+        ("dbo.t", "ix_b", "NONCLUSTERED", "z", 3, True), ("dbo.u", "cx", "CLUSTERED", "id", 1, None)],
+        "table_name string, index_name string, kind string, column_name string, position int, is_included boolean")
+    got = {r.index_name: (r.drop_statement, r.create_statement) for r in index_statements(cols).collect()}
+    assert got == {
+        "ix_b": ("DROP INDEX ix_b ON dbo.t", "CREATE NONCLUSTERED INDEX [ix_b] ON dbo.t (b, a) INCLUDE (z)"),
+        "cx": ("DROP INDEX cx ON dbo.u", "CREATE CLUSTERED INDEX [cx] ON dbo.u (id)"),
+    }
+
+
+def test_blocking_pairs_beside_blockers(spark):
+    from rehome.operators.joins import blocking_pairs
+
+    # Made-up wait log rows for the test.
+    waits = spark.createDataFrame([(1, 51, 52, 900, "LCK_M_X"), (1, 53, 0, 10, "LCK_M_S"), (1, 54, 52, 5, "SLEEP"),
+                                   (2, 51, 52, 100, "LCK_M_X")],
+                                  "snapshot_id int, session_id int, blocking_session_id int, wait_ms long, wait_type string")
+    sessions = spark.createDataFrame([(1, 51, "app", "h1"), (1, 52, "etl", "h2"), (2, 51, "app2", "h1"),
+                                      (2, 52, "etl2", "h2")], "snapshot_id int, session_id int, login string, host string")
+    out = blocking_pairs(waits, sessions, ignored=["SLEEP"])
+    got = sorted((r.snapshot_id, r.session_id, r.waiter_login, r.blocker_login) for r in out.collect())
+    assert got == [(1, 51, "app", "etl"), (2, 51, "app2", "etl2")]

@@ -46,12 +46,13 @@ def latest_per_key(df: DataFrame, keys: list[str], date: str, tiebreak: list[Col
 
 def running_total(df: DataFrame, keys: list[str], order: list[Column], value: Column, out: str = "running_total",
                   *, peers_share: bool) -> DataFrame:
-    """Running sum of ``value`` per key.
+    """Running sum of ``value`` per key, with one plain window.
 
     With ``peers_share`` rows that tie on ``order`` share one total (a RANGE
     frame); otherwise the total advances on every row (a ROWS frame, so
     ``order`` must be a total order). NULL values add nothing; a sum over only
-    NULLs is NULL.
+    NULLs is NULL. Every row of a key is sorted in one task; for keys that
+    may hold a large share of the rows use ``running_total_by_period``.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     frame = (w.rangeBetween(Window.unboundedPreceding, Window.currentRow) if peers_share
@@ -59,6 +60,43 @@ def running_total(df: DataFrame, keys: list[str], order: list[Column], value: Co
     return df.withColumn(out, F.sum(value).over(frame))
 
 
+def running_total_by_period(df: DataFrame, keys: list[str], period: str, value: Column, *,
+                            within: list[Column] | None = None, out: str = "running_total") -> DataFrame:
+    """Running sum of ``value`` per key over ``period`` (NULL periods first), safe for hot keys.
+
+    The rows are first summed per (key, period) - a partial aggregate, so a
+    key holding a third of all rows is reduced in every task - and the running
+    window runs over those per-period sums, one row per period, never over
+    the raw rows. The sums are joined back on (key, period).
+
+    Without ``within`` rows of one period share one total (peers). With
+    ``within`` the total advances on every row: the earlier periods' total
+    plus a running sum inside the (key, period) group ordered by ``within``.
+    NULL values add nothing; a sum over only NULLs is NULL.
+    """
+    per = df.groupBy(*keys, period).agg(F.sum(value).alias("_period_sum"), F.count(value).alias("_period_n"))
+    w = Window.partitionBy(*keys).orderBy(F.col(period).asc_nulls_first())
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    names = [*keys, period]
+    per = per.select(
+        *[F.col(c).alias(f"_p{i}") for i, c in enumerate(names)],
+        F.sum("_period_sum").over(upto).alias("_upto"),
+        F.sum("_period_sum").over(before).alias("_before"),
+        F.sum("_period_n").over(before).alias("_before_n"),
+    )
+    cond = [F.col(c).eqNullSafe(F.col(f"_p{i}")) for i, c in enumerate(names)]
+    joined = df.join(per, cond, "inner").drop(*[f"_p{i}" for i in range(len(names))])
+    if within is None:
+        return joined.withColumn(out, F.col("_upto")).drop("_upto", "_before", "_before_n")
+    inside = (Window.partitionBy(*keys, period).orderBy(*within)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running_inside = F.sum(value).over(inside)
+    total = F.when(running_inside.isNull() & (F.coalesce(F.col("_before_n"), F.lit(0)) == 0), F.lit(None)) \
+        .otherwise(F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(running_inside, F.lit(0)))
+    return joined.withColumn(out, total).drop("_upto", "_before", "_before_n")
+
+
 def rank_with_share(df: DataFrame, key: str, value: Column, *, total_col: str = "total",
                     rank_col: str = "rank", pct_col: str = "pct", exclude: Column | None = None) -> DataFrame:
     """Total per key, rank by total (ties by key), and share of the grand total as ``decimal(5,2)``.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rehome.operators.aggregates import materialize_summary, row_counts
 from rehome.operators.joins import resolve_attribute_chain
-from rehome.operators.windows import running_total
+from rehome.operators.windows import running_total_by_period
 from rehome.sources.tables import read_input, save_table
 
 MIGRATION_TABLES = ["persons", "rename_map", "file_listing", "xml_documents", "resume_parses", "email_content",
@@ -44,18 +44,21 @@ refresh_product_sales_summary = product_sales_summary
 
 
 def running_total_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running order total per customer in which orders on the same date share one total."""
+    """Running order total per customer in which orders on the same date share one total.
+
+    Orders are summed per (customer, date) before the running window, so a
+    customer holding a large share of all orders never lands in one task.
+    """
     orders = read_input(spark, data_dir, "orders").select("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice")
-    out = running_total(orders, ["o_custkey"], [F.col("o_orderdate").asc_nulls_first()], money("o_totalprice"),
-                        peers_share=True)
+    out = running_total_by_period(orders, ["o_custkey"], "o_orderdate", money("o_totalprice"))
     return out.select("o_orderkey", "o_custkey", "o_orderdate", F.col("running_total").cast("decimal(38,2)"))
 
 
 def running_total_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running order total per customer that advances on every order (date, then order key)."""
     orders = read_input(spark, data_dir, "orders").select("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice")
-    out = running_total(orders, ["o_custkey"], [F.col("o_orderdate").asc_nulls_first(), F.col("o_orderkey").asc()],
-                        money("o_totalprice"), peers_share=False)
+    out = running_total_by_period(orders, ["o_custkey"], "o_orderdate", money("o_totalprice"),
+                                  within=[F.col("o_orderkey").asc()])
     return out.select("o_orderkey", "o_custkey", "o_orderdate", F.col("running_total").cast("decimal(38,2)"))
 
 

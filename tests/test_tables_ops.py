@@ -263,3 +263,30 @@ def test_blocking_pairs_beside_blockers(spark):
     out = blocking_pairs(waits, sessions, ignored=["SLEEP"])
     got = sorted((r.snapshot_id, r.session_id, r.waiter_login, r.blocker_login) for r in out.collect())
     assert got == [(1, 51, "app", "etl"), (2, 51, "app2", "etl2")]
+
+
+@pytest.mark.parametrize("within_col", [None, "seq"])
+def test_running_total_by_period_matches_plain_window(spark, ledger, within_col):
+    from rehome.operators.windows import running_total_by_period
+
+    within = [F.col(within_col)] if within_col else None
+    extra = spark.createDataFrame([(14, None, None, Decimal("7")), (15, None, None, None), (16, 4, None, None),
+                                   (17, 4, dt.date(2011, 1, 1), Decimal("3"))], ledger.schema)
+    data = ledger.unionByName(extra)
+    safe = running_total_by_period(data, ["account_id"], "tran_date", F.col("amount"), within=within)
+    order = [F.col("tran_date").asc_nulls_first()] + (within or [])
+    plain = running_total(data, ["account_id"], order, F.col("amount"), peers_share=within is None)
+    assert sorted(map(tuple, safe.select("seq", "running_total").collect())) == \
+        sorted(map(tuple, plain.select("seq", "running_total").collect()))
+
+
+def test_running_total_by_period_splits_a_hot_key(spark):
+    from rehome.operators.windows import running_total_by_period
+
+    rows = spark.range(0, 30000).select((F.col("id") % 3 == 0).cast("int").alias("k"),
+                                        (F.col("id") % 400).alias("day"), F.col("id"), F.lit(1).alias("v"))
+    out = running_total_by_period(rows, ["k"], "day", F.col("v"), within=[F.col("id")])
+    last = {r.k: r.t for r in out.groupBy("k").agg(F.max("running_total").alias("t")).collect()}
+    assert last == {0: 20000, 1: 10000}
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

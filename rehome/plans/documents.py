@@ -36,10 +36,14 @@ def _documents(spark: SparkSession, data_dir: str, kind: str | None = None) -> D
 
 
 def _load_notes(spark: SparkSession, data_dir: str, kind: str, fields: list[str], table: str) -> DataFrame:
-    docs = with_xml_check(_documents(spark, data_dir, kind).select("doc_id", "doc_kind", "xml"), "xml")
-    save_table(quarantine(docs, "xml", ["doc_id", "doc_kind"], checked=True), f"{table}_quarantine")
-    notes = shred_xml(docs, "xml", NOTE_PATH, fields, keep=["doc_id"], pos_col="note_pos", checked=True)
-    return save_table(notes, table)
+    # The strict check runs once; both outputs read the checked rows.
+    docs = with_xml_check(_documents(spark, data_dir, kind).select("doc_id", "doc_kind", "xml"), "xml").persist()
+    try:
+        save_table(quarantine(docs, "xml", ["doc_id", "doc_kind"], checked=True), f"{table}_quarantine")
+        notes = shred_xml(docs, "xml", NOTE_PATH, fields, keep=["doc_id"], pos_col="note_pos", checked=True)
+        return save_table(notes, table)
+    finally:
+        docs.unpersist()
 
 
 def load_reference_notes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +65,14 @@ def shred_assessment_results(spark: SparkSession, data_dir: str) -> DataFrame:
     the candidate update. Bad documents are written to a quarantine table.
     """
     docs = with_xml_check(_documents(spark, data_dir, "assessment").select("doc_id", "doc_kind", "source_key", "xml"),
-                          "xml")
+                          "xml").persist()
+    try:
+        return _assessment_results(spark, data_dir, docs)
+    finally:
+        docs.unpersist()
+
+
+def _assessment_results(spark: SparkSession, data_dir: str, docs: DataFrame) -> DataFrame:
     save_table(quarantine(docs, "xml", ["doc_id", "doc_kind"], checked=True), "assessment_quarantine")
     details = shred_xml(docs, "xml", ASSESSMENT_PATH, ASSESSMENT_FIELDS, keep=["doc_id", "source_key"],
                         pos_col="detail_pos", checked=True)

@@ -133,12 +133,15 @@ def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                        exclude_prefixes=SEARCH_EXCLUDE_PREFIXES)
 
 
+SUMMARY_METRICS = ["candidates", "users", "files", "folders", "documents", "document_mb", "notes"]
+
+
 def migration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row sizing the migration: people by type, listed files and folders, document volume.
 
-    Each source is reduced to a one-row aggregate on its own (partial
-    aggregates, no shuffle of raw rows) and the one-row results are joined on
-    a constant key.
+    Each source is reduced on its own to ``(metric, value)`` rows by partial
+    aggregates; the few metric rows are unioned and folded into one row by a
+    single conditional aggregate, so no join is needed.
     """
     persons = read_input(spark, data_dir, "persons").agg(
         F.count_if(F.col("record_type") == 1).cast("long").alias("candidates"),
@@ -152,10 +155,13 @@ def migration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     note_docs = with_xml_check(docs_all.where(F.col("doc_kind").isin("reference_note", "education_note"))
                                .select("xml"), "xml")
     notes = note_docs.agg(F.coalesce(count_records("xml", NOTE_PATH, ["ID"]), F.lit(0)).cast("long").alias("notes"))
-    one = F.lit(1).alias("_one")
-    out = (persons.select("*", one).join(files.select("*", one), "_one")
-           .join(docs.select("*", one), "_one").join(notes.select("*", one), "_one"))
-    return out.select("candidates", "users", "files", "folders", "documents", "document_mb", "notes")
+    metrics = None
+    for part in (persons, files, docs, notes):
+        rows = part.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("metric"), F.col(c).alias("value")) for c in part.columns])).alias("m")
+        ).select("m.*")
+        metrics = rows if metrics is None else metrics.unionByName(rows)
+    return metrics.agg(*[F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in SUMMARY_METRICS])
 
 
 def inventory_tree(spark: SparkSession, root: str) -> DataFrame:

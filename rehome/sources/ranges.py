@@ -8,11 +8,15 @@ Rows carry a dense id. Ids fall into ranges of ``width`` (``1..width``,
 2. All ranges not yet logged complete are written in one Spark job,
    partitioned by range, with dynamic partition overwrite: a retried or
    resumed range replaces its own folder and is never loaded twice.
-3. If that job fails, the pending ranges are split in halves and retried,
-   down to single ranges; a range that still fails is logged with its error
-   and the load carries on with the others.
+3. If that job fails, the interval of pending ranges is split in halves and
+   retried, down to single ranges; a range that still fails is logged with
+   its error and the load carries on with the others.
 4. Each attempt appends one log row per range (bounds, start and end time,
    rows loaded, error). The log view keeps the newest row per range.
+
+The ranges themselves are DataFrames (``spark.range``) joined to the log and
+to the rows; the driver only holds interval bounds and timestamps, so the
+number of ranges is not bounded by driver memory.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rehome.sources.storage import exists
+
 LOG_SCHEMA = T.StructType([
     T.StructField("op_type", T.StringType()),
     T.StructField("range_id", T.LongType()),
@@ -60,65 +66,84 @@ class RangeLoad:
         self.log = log
         self.op_type = op_type
 
-    def _range_of(self, c):
-        return F.floor((F.col(c) - 1) / self.width).cast("long") + 1
+    def _range_of(self, c: str):
+        return (F.floor((F.col(c) - 1) / self.width) + 1).cast("long")
 
-    def ranges(self) -> list[int]:
+    def range_count(self) -> int:
         n = self.numbered.agg(F.max(self.id_col)).first()[0] or 0
-        return list(range(1, (n + self.width - 1) // self.width + 1))
-
-    def completed(self) -> set[int]:
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log)
-        except Exception:
-            return set()
-        latest = self.latest_log(log)
-        return {r[0] for r in latest.where(F.col("error") == "").select("range_id").collect()}
+        return (n + self.width - 1) // self.width
 
     @staticmethod
     def latest_log(log: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*[F.col(c) for c in log.columns if c != "range_id"]), F.col("completed"))
         return log.groupBy("range_id").agg(newest.alias("_l")).select("range_id", "_l.*")
 
-    def _write(self, pending: list[int]) -> None:
-        rows = self.numbered.withColumn("_range", self._range_of(self.id_col)).where(F.col("_range").isin(pending))
-        out = self.transform(rows.drop("_range")).withColumn("range_id", self._range_of(self.id_col))
+    def _log_table(self) -> DataFrame | None:
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log) if exists(self.log) else None
+
+    def _pending(self, lo: int, hi: int) -> DataFrame:
+        ranges = self.spark.range(lo, hi + 1).select(F.col("id").alias("range_id"))
+        log = self._log_table()
+        if log is None:
+            return ranges
+        done = self.latest_log(log.where(F.col("range_id").between(lo, hi))).where(F.col("error") == "")
+        return ranges.join(done.select("range_id"), "range_id", "left_anti")
+
+    def _write(self, pending: DataFrame) -> None:
+        rows = self.numbered.withColumn("range_id", self._range_of(self.id_col)).join(pending, "range_id", "left_semi")
+        out = self.transform(rows.drop("range_id")).withColumn("range_id", self._range_of(self.id_col))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("range_id").parquet(self.target))
 
-    def _log(self, pending: list[int], started, completed, error: str) -> None:
+    def _append_log(self, pending: DataFrame, started, completed, error: str) -> None:
+        entries = pending.select(
+            F.lit(self.op_type).alias("op_type"),
+            "range_id",
+            ((F.col("range_id") - 1) * self.width + 1).alias("id_from"),
+            (F.col("range_id") * self.width).alias("id_to"),
+            F.lit(started).cast("timestamp_ntz").alias("started"),
+            F.lit(completed).cast("timestamp_ntz").alias("completed"),
+        )
         if error:
-            counts = {}
+            entries = entries.withColumns({"record_count": F.lit(0).cast("long"), "error": F.lit(error)})
         else:
-            loaded = self.spark.read.parquet(self.target).where(F.col("range_id").isin(pending))
-            counts = {r[0]: r[1] for r in loaded.groupBy("range_id").count().collect()}
-        rows = [(self.op_type, r, (r - 1) * self.width + 1, r * self.width, started, completed,
-                 int(counts.get(r, 0)) if not error else 0, error) for r in pending]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(self.log)
-
-    def _attempt(self, pending: list[int]) -> None:
-        started = _now()
+            loaded = self.spark.read.parquet(self.target).join(pending, "range_id", "left_semi")
+            counts = loaded.groupBy("range_id").agg(F.count(F.lit(1)).alias("_n"))
+            entries = entries.join(counts, "range_id", "left").withColumns({
+                "record_count": F.coalesce(F.col("_n"), F.lit(0)).cast("long"), "error": F.lit("")}).drop("_n")
+        entries.select(*LOG_SCHEMA.fieldNames()).write.mode("append").parquet(self.log)
+
+    def _attempt(self, lo: int, hi: int) -> None:
+        pending = self._pending(lo, hi).persist()
         try:
-            self._write(pending)
-        except Exception as exc:
-            if len(pending) == 1:
-                self._log(pending, started, _now(), f"{type(exc).__name__}: {str(exc)[:2000]}")
+            if pending.limit(1).count() == 0:
+                return
+            started = _now()
+            try:
+                self._write(pending)
+            except Exception as exc:
+                if lo == hi:
+                    self._append_log(pending, started, _now(), f"{type(exc).__name__}: {str(exc)[:2000]}")
+                    return
+                mid = (lo + hi) // 2
+                self._attempt(lo, mid)
+                self._attempt(mid + 1, hi)
                 return
-            half = len(pending) // 2
-            self._attempt(pending[:half])
-            self._attempt(pending[half:])
-            return
-        self._log(pending, started, _now(), "")
+            self._append_log(pending, started, _now(), "")
+        finally:
+            pending.unpersist()
 
     def run(self) -> None:
         """Load every range not yet logged complete."""
-        done = self.completed()
-        pending = [r for r in self.ranges() if r not in done]
-        if pending:
-            self._attempt(pending)
+        total = self.range_count()
+        if total:
+            self._attempt(1, total)
 
     def loaded(self) -> DataFrame:
-        return self.spark.read.parquet(self.target)
+        if exists(self.target):
+            return self.spark.read.parquet(self.target)
+        return self.transform(self.numbered.limit(0)).withColumn("range_id", self._range_of(self.id_col))
 
     def log_view(self) -> DataFrame:
-        return self.latest_log(self.spark.read.schema(LOG_SCHEMA).parquet(self.log))
+        log = self._log_table()
+        return self.latest_log(log) if log is not None else self.spark.createDataFrame([], LOG_SCHEMA)

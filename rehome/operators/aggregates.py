@@ -69,10 +69,17 @@ def max_lengths(df: DataFrame, exclude: list[str] | None = None) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, tables: dict[str, DataFrame], skip_empty: bool = False) -> DataFrame:
-    """Row count of every table by name, combined into one plan."""
-    parts = [df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
-        F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]
-    out = reduce(DataFrame.unionByName, parts)
+    """Row count of every table by name, in one job with one small shuffle.
+
+    Every table contributes only its name per row (no columns are read), the
+    union is counted per name with a partial aggregate, and the list of names
+    is joined on so that empty tables keep a count of 0.
+    """
+    tagged = reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("table_name")) for name, df in tables.items()])
+    counts = tagged.groupBy("table_name").agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+    names = spark.createDataFrame([(n,) for n in tables], "table_name string")
+    out = names.join(counts, "table_name", "left").select(
+        "table_name", F.coalesce(F.col("row_count"), F.lit(0).cast("long")).alias("row_count"))
     return out.where(F.col("row_count") > 0) if skip_empty else out
 
 

@@ -22,18 +22,14 @@ def _location_change_set(spark: SparkSession, data_dir: str, record_type: int, *
                          work_table: str, namespace: str) -> DataFrame:
     persons = read_input(spark, data_dir, "persons")
     rename_map = read_input(spark, data_dir, "rename_map")
-    work = save_table(
-        stage_subset(
-            persons,
-            ["person_id", "user_id", "desired_locations"],
-            (F.col("record_type") == record_type)
-            & F.col("desired_locations").isNotNull()
-            & (F.col("desired_locations") != ""),
-        ),
-        work_table,
-        bucket_by=["person_id"],
-        buckets=work_buckets(spark),
+    candidates = stage_subset(
+        persons,
+        ["person_id", "user_id", "desired_locations"],
+        (F.col("record_type") == record_type)
+        & F.col("desired_locations").isNotNull()
+        & (F.col("desired_locations") != ""),
     )
+    work = save_table(candidates, work_table, bucket_by=["person_id"], buckets=work_buckets(persons))
     changed = remap_list(work, "person_id", "desired_locations", rename_map, ";",
                          out="desired_locations_new", distinct=distinct)
     return changed.select(

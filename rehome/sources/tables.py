@@ -72,13 +72,24 @@ def save_table(df: DataFrame, name: str, *, partition_by: list[str] | None = Non
     return spark.table(name)
 
 
-def work_buckets(spark: SparkSession) -> int:
-    """Bucket count for staged work tables: the session's shuffle partition count.
+BUCKET_TARGET_BYTES = 128 * 1024 * 1024
 
-    Work tables bucketed on their row key with this count are read back
-    already partitioned for the per-key aggregates and joins that follow.
+
+def work_buckets(df: DataFrame, target_bytes: int = BUCKET_TARGET_BYTES) -> int:
+    """Bucket count for a staged work table: one bucket per ``target_bytes`` of input files.
+
+    The size comes from the files the DataFrame scans, so a small table is
+    not scattered over hundreds of tiny buckets and a large one gets enough
+    buckets for every executor. Work tables bucketed on their row key are read
+    back already partitioned for the per-key aggregates and joins that follow.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    from rehome.sources.storage import filesystem_for
+
+    total = 0
+    for path in df.inputFiles():
+        filesystem, local = filesystem_for(path)
+        total += filesystem.get_file_info(local).size or 0
+    return max(1, -(-total // target_bytes))
 
 
 def swap_in(spark: SparkSession, staged: str, name: str) -> None:

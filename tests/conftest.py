@@ -45,17 +45,6 @@ def tiny(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
-def duckdb_views(folder: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for f in sorted(os.listdir(folder)):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, f)}')")
-    return con
-
-
 @pytest.fixture
 def tmp_folder():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import decimal
+import os
 
 
 def norm(v):
@@ -28,3 +29,14 @@ def sql_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
     return cols, sorted((tuple(norm(x) for x in r) for r in res.fetchall()), key=_key)
+
+
+def duckdb_views(folder: str):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for f in sorted(os.listdir(folder)):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, f)}')")
+    return con

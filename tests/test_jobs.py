@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from conftest import duckdb_views
+from helpers import duckdb_views
 
 from rehome.plans import emails, marketing
 

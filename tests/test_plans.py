@@ -6,7 +6,7 @@ import os
 import xml.etree.ElementTree as ET
 
 import pytest
-from conftest import duckdb_views
+from helpers import duckdb_views
 from pyspark.sql import functions as F
 
 from rehome.operators.joins import files_without_match, match_files_any_rule, match_files_last_first

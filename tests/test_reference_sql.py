@@ -9,8 +9,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import duckdb_views
-from helpers import rows_of, sql_rows
+from helpers import duckdb_views, rows_of, sql_rows
 
 from rehome.plans import documents, emails, files, hospitality, marketing, reports, staffing
 from rehome.streaming import jobs as streams

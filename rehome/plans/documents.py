@@ -180,7 +180,8 @@ def export_document_bodies(docs: DataFrame, root: str, *, id_col: str = "doc_id"
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The result of each job stated as SQL (DuckDB dialect, tables registered as views
+# under their names); the tests run both and compare.
 
 SEARCH_DOCUMENTS_SQL = """
 SELECT DISTINCT file_name AS name, doc_kind AS kind

@@ -91,7 +91,8 @@ def wanted_emails_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The result of each job stated as SQL (DuckDB dialect, tables registered as views
+# under their names); the tests run both and compare.
 
 _QUALIFYING_SQL = """
     SELECT ecid, metadata_key,

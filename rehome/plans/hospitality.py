@@ -218,7 +218,8 @@ def fill_skip_days(target: DataFrame, first: str = SKIP_FIRST, last: str = SKIP_
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The result of each job stated as SQL (DuckDB dialect, tables registered as views
+# under their names); the tests run both and compare.
 
 _DUE_ARRIVALS_SQL = """
     SELECT DISTINCT c.contact_id, c.prof_title, c.first_name, c.last_name, c.primary_email_address, c.gsp_yn,

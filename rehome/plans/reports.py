@@ -99,7 +99,8 @@ def latest_size_reading(spark: SparkSession, data_dir: str, name: str = READING_
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The result of each job stated as SQL (DuckDB dialect, tables registered as views
+# under their names); the tests run both and compare.
 
 TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in MIGRATION_TABLES)

@@ -153,8 +153,8 @@ def column_max_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names), used by
-# the tests to check the jobs above.
+# The result of each job stated as SQL (DuckDB dialect, tables registered as views
+# under their names); the tests run both and compare.
 
 def _items_sql(source: str, key_cols: str, column: str, sep: str) -> str:
     """SQL of a list column's kept items: (keys, pos, item) following the split rules."""

@@ -1,4 +1,4 @@
-"""Jobs whose output has no reference SQL: checked against brute force over the same tables."""
+"""Jobs whose output has no SQL statement: checked against brute force over the same tables."""
 
 from __future__ import annotations
 

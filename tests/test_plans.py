@@ -89,7 +89,7 @@ def test_migration_summary_values(spark, sf001):
 
 
 def test_xml_jobs_match_a_standard_library_parse(spark, sf001):
-    """Reference notes against ElementTree: same records, same text, NULL for a missing child."""
+    """Reference-check notes against ElementTree: same records, same text, NULL for a missing child."""
     got = {(r.doc_id, r.note_pos): tuple(r)[2:] for r in documents.load_reference_notes(spark, sf001).collect()}
     con = duckdb_views(sf001)
     expected = {}

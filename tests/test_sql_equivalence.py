@@ -1,4 +1,4 @@
-"""Each job against its reference SQL over the same tables (DuckDB), on two data sets.
+"""Each job against the SQL statement of its result, run by DuckDB over the same tables, on two data sets.
 
 ``sf0.01`` is the regular test scale; ``odd`` holds NULLs, repeated rows and
 repeated keys.
@@ -79,7 +79,7 @@ def _con(folder: str):
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, dataset, job, sql):
+def test_job_matches_its_sql(spark, data_root, dataset, job, sql):
     folder = os.path.join(data_root, dataset)
     got = job(spark, folder)
     cols, expected = sql_rows(_con(folder), sql)

@@ -10,7 +10,7 @@ from rehome.operators.aggregates import concat_column, group_concat, latest_acti
 from rehome.operators.pivots import pivot_ordinal, pivot_two_slots
 from rehome.operators.windows import keep_first
 from rehome.sources.delimited import export_delimited, TSV_UTF8, UTF16_BULK
-from rehome.sources.tables import analyze_table, read_input, save_table
+from rehome.sources.tables import analyze_table, read_input, save_table, work_buckets
 
 # Query keys pulled out of signup links, with the misspelt campaign key that
 # older links carry.
@@ -122,12 +122,12 @@ def model_name_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_scores_clustered(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
     """Scores rewritten bucketed and sorted by contact, with table and column statistics.
 
-    The bucket count defaults to the session's shuffle partition count, so a
-    later join on ``contact_id`` with the same count needs no shuffle of this
-    side.
+    The bucket count defaults to one bucket per 128 MB of input; pass
+    ``buckets`` to match the partition count of the tables it will be joined
+    with, so such joins need no shuffle of this side.
     """
     scores = read_input(spark, data_dir, "model_scores")
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = buckets or work_buckets(scores)
     table = save_table(scores, "model_scores_clustered", bucket_by=["contact_id"], buckets=n, sort_by=["contact_id"])
     analyze_table(spark, "model_scores_clustered")
     return table

@@ -67,7 +67,9 @@ def test_no_cross_joins(spark, sf001, build):
     assert_no_cross_join(build(spark, sf001))
 
 
-def test_migration_summary_values(spark, sf001):
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_migration_summary_values(spark, data_root, dataset):
+    sf001 = os.path.join(data_root, dataset)
     row = documents.migration_summary(spark, sf001).first()
     con = duckdb_views(sf001)
     expected = con.execute("""
@@ -88,7 +90,9 @@ def test_migration_summary_values(spark, sf001):
     assert row.notes == notes > 0
 
 
-def test_xml_jobs_match_a_standard_library_parse(spark, sf001):
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_xml_jobs_match_a_standard_library_parse(spark, data_root, dataset):
+    sf001 = os.path.join(data_root, dataset)
     """Reference-check notes against ElementTree: same records, same text, NULL for a missing child."""
     got = {(r.doc_id, r.note_pos): tuple(r)[2:] for r in documents.load_reference_notes(spark, sf001).collect()}
     con = duckdb_views(sf001)
@@ -108,7 +112,9 @@ def test_xml_jobs_match_a_standard_library_parse(spark, sf001):
     assert got == expected and len(got) > 0
 
 
-def test_error_events_match_a_standard_library_parse(spark, sf001):
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_error_events_match_a_standard_library_parse(spark, data_root, dataset):
+    sf001 = os.path.join(data_root, dataset)
     import datetime as dt
 
     got = {r.doc_id: tuple(r)[1:] for r in documents.parse_error_events(spark, sf001).collect()}
@@ -142,7 +148,9 @@ def test_error_events_match_a_standard_library_parse(spark, sf001):
     assert got == expected and len(got) > 0
 
 
-def test_assessment_results_match_a_standard_library_parse(spark, sf001):
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_assessment_results_match_a_standard_library_parse(spark, data_root, dataset):
+    sf001 = os.path.join(data_root, dataset)
     got = sorted(tuple(r) for r in documents.shred_assessment_results(spark, sf001).collect())
     con = duckdb_views(sf001)
     people = {}
@@ -169,7 +177,9 @@ def test_assessment_results_match_a_standard_library_parse(spark, sf001):
     assert got == sorted(expected) and len(got) > 0
 
 
-def test_malformed_documents_match_a_standard_library_parse(spark, sf001):
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_malformed_documents_match_a_standard_library_parse(spark, data_root, dataset):
+    sf001 = os.path.join(data_root, dataset)
     got = {r.doc_id: r.problem for r in documents.malformed_xml_documents(spark, sf001).collect()}
     con = duckdb_views(sf001)
     expected = {}

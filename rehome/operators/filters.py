@@ -59,11 +59,14 @@ def dense_id(df: DataFrame, order_by: list[str], out: str = "id") -> DataFrame:
     in the upper bits, row index in the lower 33 bits) and is offset by the row
     counts of the partitions before it. Only one row per partition reaches the
     small offset table, which is broadcast. Rows that tie on ``order_by`` are
-    interchangeable and may swap ids between runs.
+    numbered in input order; the input position is also part of the range key,
+    so a value shared by a large share of the rows is split over several
+    partitions instead of landing in one.
     """
-    order = [F.col(c).asc_nulls_first() for c in order_by]
+    order = [F.col(c).asc_nulls_first() for c in order_by] + [F.col("_seq")]
     ranged = (
-        df.repartitionByRange(*order)
+        df.withColumn("_seq", F.monotonically_increasing_id())
+        .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), 33))
@@ -77,7 +80,7 @@ def dense_id(df: DataFrame, order_by: list[str], out: str = "id") -> DataFrame:
     return (
         ranged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
         .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_mid", "_part", "_local", "_offset")
+        .drop("_seq", "_mid", "_part", "_local", "_offset")
     )
 
 

@@ -32,10 +32,11 @@ def qualifying_emails(emails: DataFrame, wanted: DataFrame) -> DataFrame:
 def _load_id(data_dir: str) -> str:
     import sys
 
+    from rehome.operators import filters
     from rehome.sources import ranges
     from rehome.streaming.common import job_fingerprint
 
-    fingerprint = job_fingerprint(sys.modules[__name__], ranges)
+    fingerprint = job_fingerprint(sys.modules[__name__], ranges, filters)
     spec = f"{fingerprint}|{data_dir.rstrip('/')}|{RANGE_WIDTH}|{OP_TYPE}"
     return hashlib.sha1(spec.encode()).hexdigest()[:12]
 

@@ -290,3 +290,11 @@ def test_running_total_by_period_splits_a_hot_key(spark):
     assert last == {0: 20000, 1: 10000}
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_dense_id_splits_a_repeated_value(spark):
+    df = spark.range(0, 6000).select(F.when(F.col("id") < 3000, F.lit(5)).otherwise(F.col("id")).alias("k"))
+    out = dense_id(df.repartition(4), ["k"], "id")
+    rows = out.orderBy("id").collect()
+    assert [r.id for r in rows] == list(range(1, 6001))
+    assert [r.k for r in rows[:3000]] == [5] * 3000 and rows[3000].k == 3000

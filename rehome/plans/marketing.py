@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rehome.functions.text import fold, normalize_places, quote_places, url_param
 from rehome.operators.aggregates import concat_column, group_concat, latest_activity
-from rehome.operators.pivots import pivot_ordinal, pivot_two_slots
+from rehome.operators.pivots import pivot_named, pivot_ordinal, pivot_two_slots
 from rehome.operators.windows import keep_first
 from rehome.sources.delimited import export_delimited, TSV_UTF8, UTF16_BULK
 from rehome.sources.tables import analyze_table, read_input, save_table, work_buckets
@@ -113,6 +113,17 @@ def latest_score_per_address(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(best.select("address_id", "model_name", "score_date", "rank"), "latest_address_scores")
 
 
+def address_score_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per household address and one column per model, holding the latest rank.
+
+    Built on the staged latest score per (address, model); the model names are
+    collected once (distinct, sorted, capped) and passed to ``pivot`` so the
+    aggregate runs in a single pass. The wide table is written as a table.
+    """
+    staged = latest_score_per_address(spark, data_dir)
+    return save_table(pivot_named(staged, ["address_id"], "model_name", "rank"), "address_score_pivot")
+
+
 def model_name_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct model names as one bracket-quoted, comma-separated string."""
     scores = read_input(spark, data_dir, "model_scores")
@@ -212,6 +223,10 @@ SELECT address_id, model_name, score_date, rank FROM (
 WHERE rn = 1
 """
 
+ADDRESS_SCORE_PIVOT_SQL = f"""
+PIVOT ({LATEST_SCORE_PER_ADDRESS_SQL}) ON model_name USING max(rank) GROUP BY address_id
+"""
+
 MODEL_NAME_LIST_SQL = """
 SELECT string_agg('[' || replace(model_name, ']', ']]') || ']', ',' ORDER BY model_name) AS model_names
 FROM (SELECT DISTINCT model_name FROM model_scores WHERE model_name IS NOT NULL)

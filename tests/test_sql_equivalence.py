@@ -40,6 +40,7 @@ CASES = [
     (streams.stream_valid_emails, emails.STREAM_VALID_EMAILS_SQL),
     (emails.wanted_emails_missing, emails.WANTED_EMAILS_MISSING_SQL),
     (marketing.latest_score_per_address, marketing.LATEST_SCORE_PER_ADDRESS_SQL),
+    (marketing.address_score_pivot, marketing.ADDRESS_SCORE_PIVOT_SQL),
     (marketing.model_name_list, marketing.MODEL_NAME_LIST_SQL),
     (marketing.write_scores_clustered, marketing.WRITE_SCORES_CLUSTERED_SQL),
     (streams.stream_latest_scores, marketing.LATEST_SCORES_SQL),

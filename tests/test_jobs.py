@@ -34,3 +34,33 @@ def test_valid_email_load_log_has_every_range(spark, sf001):
     assert sum(r.record_count for r in log) == loaded.count()
     ids = [r.id for r in loaded.select("id").collect()]
     assert len(ids) == len(set(ids)) and all(1 <= i <= n for i in ids)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from helpers import rows_of
+
+    from rehome.plans import reports, staffing
+
+    jobs = [staffing.remap_desired_locations, staffing.unmapped_location_items, marketing.dedupe_permissions,
+            marketing.latest_score_per_address, reports.running_total_by_row]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = {}
+    try:
+        for parts in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results[parts] = [rows_of(job(spark, sf001)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results["1"] == results["13"]
+
+
+def test_apply_location_remap_swaps_in_the_new_state(spark, sf001):
+    from rehome.plans import staffing
+
+    new_state = staffing.apply_location_remap(spark, sf001)
+    assert spark.table("persons").count() == new_state.count() == spark.read.parquet(
+        f"{sf001}/persons.parquet").count()
+    changes = spark.table("candidate_location_changes")
+    changed = {r.person_id: r.desired_locations_new for r in changes.collect()}
+    current = {r.person_id: r.desired_locations for r in spark.table("persons").collect()}
+    assert changed and all(current[p] == v for p, v in changed.items())

@@ -35,9 +35,11 @@ def explode_list(df: DataFrame, keys: list[str], column: str, sep: str,
                  pos_col: str = "pos", item_col: str = "item") -> DataFrame:
     """One row per item of ``column`` with its 1-based position; NULL lists give no rows."""
     items = split_list(column, sep)
+    # A non-NULL list always has at least one item; the outer form only keeps
+    # Spark from computing the item array a second time in a "non-empty" filter.
     return (
         df.where(F.col(column).isNotNull())
-        .select(*keys, F.posexplode(items).alias("_p", item_col))
+        .select(*keys, F.posexplode_outer(items).alias("_p", item_col))
         .select(*keys, (F.col("_p") + 1).cast("int").alias(pos_col), item_col)
     )
 
@@ -138,8 +140,11 @@ def remap_list(df: DataFrame, key: str, column: str, mapping: DataFrame, sep: st
     if strategy != "join":
         raise ValueError(f"unknown strategy {strategy!r}")
     carried = [c for c in df.columns if c != key]
+    # The outer form keeps Spark from re-deriving the item array in an inferred
+    # "non-empty" filter; a row whose array is empty yields one NULL item that
+    # matches nothing.
     exploded = staged.where(F.col(column).isNotNull()).select(
-        key, *carried, F.posexplode("_items").alias("_pos", "_item"))
+        key, *carried, F.posexplode_outer("_items").alias("_pos", "_item"))
     joined = exploded.join(_prepare_mapping(mapping, old, new), fold("_item") == F.col("_k"), "left")
     return (
         joined.groupBy(key)

@@ -140,3 +140,24 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf001, tmp_folder):
     deduped = stream_dedupe_permissions(spark, src)
     batch = dedupe_permissions(spark, sf001)
     assert deduped.exceptAll(batch).count() == 0 and batch.exceptAll(deduped).count() == 0
+
+
+def test_failed_replace_keeps_the_old_version(spark):
+    from rehome.sources.tables import save_table
+
+    save_table(spark.range(3).select(F.col("id").alias("v")), "swap_probe")
+    broken = spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("boom"))).otherwise(F.col("id"))
+                                   .alias("v"))
+    with pytest.raises(Exception):
+        save_table(broken, "swap_probe")
+    assert sorted(r.v for r in spark.table("swap_probe").collect()) == [0, 1, 2]
+    save_table(spark.range(2).select(F.col("id").alias("v")), "swap_probe")
+    assert spark.table("swap_probe").count() == 2
+
+
+def test_bucketed_table_is_read_back_bucketed(spark):
+    from rehome.sources.tables import save_table
+
+    t = save_table(spark.range(100).select(F.col("id").alias("k")), "bucket_probe", bucket_by=["k"], buckets=4)
+    plan = t.groupBy("k").count()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan

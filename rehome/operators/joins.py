@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rehome.functions.dates import parse_compact_timestamp
 from rehome.functions.text import fold, not_blank
+from rehome.operators.sets import union_distinct
 
 
 def _like_ci(value: Column, pattern: str) -> Column:
@@ -112,7 +113,7 @@ def match_files_any_rule(files: DataFrame, people: DataFrame) -> DataFrame:
         keyed.join(ppl.withColumn("_fl", F.concat("_f", "_l")), F.col("_stem") == F.col("_fl"), "inner")
         .select(*cols)
     )
-    return rule1.unionByName(rule2).distinct()
+    return union_distinct(rule1, rule2)
 
 
 def files_without_match(files: DataFrame, people_any: DataFrame, candidates: DataFrame) -> DataFrame:

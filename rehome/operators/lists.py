@@ -162,6 +162,12 @@ def remap_list(df: DataFrame, key: str, column: str, mapping: DataFrame, sep: st
     )
 
 
+def remap_list_distinct(df: DataFrame, key: str, column: str, mapping: DataFrame, sep: str = ";",
+                        **options) -> DataFrame:
+    """``remap_list`` after dropping blank items and folded repeats from each list."""
+    return remap_list(df, key, column, mapping, sep, distinct=True, **options)
+
+
 def unmapped_items(df: DataFrame, key: str, column: str, mapping: DataFrame, sep: str = ";", *,
                    old: str = "old_name") -> DataFrame:
     """Folded item keys that no mapping row covers, with holder and occurrence counts.

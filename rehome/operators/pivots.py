@@ -60,3 +60,31 @@ def pivot_named(df: DataFrame, keys: list[str], column: str, value: str, *, agg=
     if len(names) > max_columns:
         raise ValueError(f"more than {max_columns} pivot columns")
     return df.groupBy(*keys).pivot(column, names).agg(agg(value))
+
+
+def latest_household_scores(scores: DataFrame, contacts: DataFrame, key: str = "address_id",
+                            model: str = "model_name", date: str = "score_date", value: str = "rank", *,
+                            contact: str = "contact_id") -> DataFrame:
+    """The newest score per (household ``key``, model): ``(key, model, date, value)``.
+
+    The newest score per (contact, model) is kept first (ties: smaller value,
+    NULL last), which collapses a contact with many scores before any join;
+    then the newest per (household, model), ties to the smaller contact id.
+    """
+    from rehome.operators.windows import keep_first
+
+    newest = -F.unix_micros(F.col(date).cast("timestamp"))
+    smaller_value = F.coalesce(F.col(value).cast("long"), F.lit(1 << 40))
+    per_contact = keep_first(scores.select(contact, model, date, value), [contact, model], [newest, smaller_value])
+    households = contacts.where(F.col(key).isNotNull()).select(contact, key)
+    joined = per_contact.join(households, contact, "inner").select(key, model, date, value, contact)
+    latest = keep_first(joined, [key, model], [newest, smaller_value, F.col(contact)])
+    return latest.select(key, model, date, value)
+
+
+def pivot_latest_scores(scores: DataFrame, contacts: DataFrame, key: str = "address_id",
+                        model: str = "model_name", date: str = "score_date", value: str = "rank", *,
+                        contact: str = "contact_id") -> DataFrame:
+    """One row per household ``key`` and one column per model, holding the latest ``value``."""
+    latest = latest_household_scores(scores, contacts, key, model, date, value, contact=contact)
+    return pivot_named(latest, [key], model, value)

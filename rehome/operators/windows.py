@@ -101,17 +101,48 @@ def rank_with_share(df: DataFrame, key: str, value: Column, *, total_col: str =
                     rank_col: str = "rank", pct_col: str = "pct", exclude: Column | None = None) -> DataFrame:
     """Total per key, rank by total (ties by key), and share of the grand total as ``decimal(5,2)``.
 
-    The ranking window runs over the aggregated rows, one per key, never over
-    the raw rows.
+    The totals are aggregated first, so the ranking window sees one row per
+    key, never the raw rows. The share is rounded half up with integer
+    arithmetic on the totals, so it is exact; excluded rows count nowhere.
     """
     if exclude is not None:
         df = df.where(~exclude)
     totals = df.groupBy(key).agg(F.sum(value).alias(total_col))
-    w_all = Window.partitionBy()
-    ranked = totals.withColumn(rank_col, F.row_number().over(Window.orderBy(F.col(total_col).desc(), F.col(key).asc())))
-    grand = F.sum(total_col).over(w_all)
-    share = F.round(F.col(total_col).cast("decimal(38,6)") * 100 / grand.cast("decimal(38,6)"), 2).cast("decimal(5,2)")
-    return ranked.withColumn(pct_col, share)
+    ranked = totals.withColumn(
+        rank_col, F.row_number().over(Window.orderBy(F.col(total_col).desc(), F.col(key).asc())).cast("int"))
+    grand = F.sum(total_col).over(Window.partitionBy())
+    hundredths = F.floor((F.col(total_col) * 20000 + grand) / (grand * 2))
+    return ranked.withColumn(pct_col, (hundredths.cast("decimal(20,0)") / 100).cast("decimal(5,2)"))
+
+
+def running_total_range(df: DataFrame, keys: list[str], order: str, value: Column,
+                        out: str = "running_total") -> DataFrame:
+    """Running sum per key in which rows with the same ``order`` value share one total."""
+    return running_total_by_period(df, keys, order, value, out=out)
+
+
+def running_total_rows(df: DataFrame, keys: list[str], order: str, tiebreak: list[Column], value: Column,
+                       out: str = "running_total") -> DataFrame:
+    """Running sum per key that advances on every row, ordered by ``order`` then ``tiebreak``."""
+    return running_total_by_period(df, keys, order, value, within=tiebreak, out=out)
+
+
+def longest_running(df: DataFrame, start: str, as_of: str, where: Column | None = None,
+                    order_by: list[Column] | None = None, *, ms_col: str = "age_ms",
+                    text_col: str = "age_text") -> DataFrame:
+    """Rows still running at ``as_of`` with their age in ms and as ``H:mm:ss.SSS``, longest first.
+
+    Hours never wrap at 24. ``order_by`` replaces the default order (age
+    descending) when a report sorts by another measure.
+    """
+    from rehome.functions.dates import duration_text
+
+    at = F.lit(as_of).cast("timestamp_ntz")
+    if where is not None:
+        df = df.where(where)
+    aged = df.withColumn(ms_col, F.timestamp_diff("MILLISECOND", F.col(start), at).cast("long")).withColumn(
+        text_col, duration_text(ms_col))
+    return aged.orderBy(*(order_by or [F.col(ms_col).desc()]))
 
 
 def latest_snapshot(df: DataFrame, where: Column, order_by: list[Column]) -> DataFrame:

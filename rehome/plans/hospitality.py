@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rehome.functions.dates import duration_text, format_style, ordinal_to_date, period_bounds
+from rehome.functions.dates import format_style, ordinal_to_date, period_bounds
 from rehome.operators.joins import find_unused, usage_by_member
 from rehome.operators.updates import insert_unique
+from rehome.operators.windows import longest_running, rank_with_share
 from rehome.sources.tables import read_input, save_table
 
 DUE_AS_OF = "2014-07-14 15:20:00"
@@ -106,31 +107,11 @@ def append_new_reservations(spark: SparkSession, data_dir: str, mode: str = "ski
 
 
 def property_stay_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Properties ranked by total stay nights, with each one's percentage of all nights.
-
-    The percentage is rounded half up with integer arithmetic on the totals,
-    so it is exact.
-    """
+    """Properties ranked by total stay nights, with each one's exact percentage of all nights."""
     res = read_input(spark, data_dir, "reservations").where(F.col("departure_date").isNotNull())
     nights = F.datediff(F.to_date("departure_date"), F.to_date("reserve_begin_date")).cast("long")
-    totals = res.groupBy("property_id").agg(F.sum(nights).alias("total_nights"))
-    ranked = totals.withColumn(
-        "stay_rank", F.row_number().over(_global_order(F.col("total_nights").desc(), F.col("property_id").asc())))
-    grand = F.sum("total_nights").over(_whole())
-    hundredths = F.floor((F.col("total_nights") * 20000 + grand) / (grand * 2))
-    return ranked.select("property_id", "total_nights", F.col("stay_rank").cast("int"),
-                         (hundredths.cast("decimal(20,0)") / 100).cast("decimal(5,2)").alias("pct"))
-
-
-def _global_order(*cols):
-    from pyspark.sql import Window
-    # One row per property reaches this window, never the raw stays.
-    return Window.orderBy(*cols)
-
-
-def _whole():
-    from pyspark.sql import Window
-    return Window.partitionBy()
+    ranked = rank_with_share(res, "property_id", nights, total_col="total_nights", rank_col="stay_rank")
+    return ranked.select("property_id", "total_nights", "stay_rank", "pct")
 
 
 def _in_scope(res: DataFrame, first: str, next_start: str) -> DataFrame:
@@ -186,13 +167,12 @@ OPEN_AS_OF = "2015-06-30 12:00:00"
 def longest_open_stays(spark: SparkSession, data_dir: str, as_of: str = OPEN_AS_OF) -> DataFrame:
     """Stays still open at ``as_of`` with their age in ms and as ``H:mm:ss.SSS``, longest first."""
     at = _ts(as_of)
-    res = read_input(spark, data_dir, "reservations").where(
-        (F.col("resv_status") == "RESERVED") & (F.col("reserve_begin_date") <= at)
-        & (F.col("departure_date").isNull() | (F.col("departure_date") > at)))
-    age = F.timestamp_diff("MILLISECOND", F.col("reserve_begin_date"), at).cast("long")
-    return (res.select("resv_no", "contact_id", "property_id", age.alias("age_ms"))
-            .withColumn("age_text", duration_text("age_ms"))
-            .orderBy(F.col("age_ms").desc(), F.col("resv_no"), F.col("contact_id")))
+    open_now = ((F.col("resv_status") == "RESERVED") & (F.col("reserve_begin_date") <= at)
+                & (F.col("departure_date").isNull() | (F.col("departure_date") > at)))
+    res = read_input(spark, data_dir, "reservations")
+    aged = longest_running(res, "reserve_begin_date", as_of, open_now,
+                           [F.col("age_ms").desc(), F.col("resv_no"), F.col("contact_id")])
+    return aged.select("resv_no", "contact_id", "property_id", "age_ms", "age_text")
 
 
 SKIP_FIRST = "2014-07-01"

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from rehome.functions.text import fold, normalize_places, quote_places, url_param
 from rehome.operators.aggregates import concat_column, group_concat, latest_activity
-from rehome.operators.pivots import pivot_named, pivot_ordinal, pivot_two_slots
+from rehome.operators.pivots import latest_household_scores, pivot_named, pivot_ordinal, pivot_two_slots
 from rehome.operators.windows import keep_first
 from rehome.sources.delimited import export_delimited, TSV_UTF8, UTF16_BULK
-from rehome.sources.tables import analyze_table, read_input, save_table, work_buckets
+from rehome.sources.tables import read_input, save_table, write_clustered
 
 # Query keys pulled out of signup links, with the misspelt campaign key that
 # older links carry.
@@ -86,14 +86,6 @@ def export_contacts_utf16(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_delimited(contacts, "contacts_utf16", UTF16_BULK)
 
 
-def _newest_first(date: str) -> F.Column:
-    return -F.unix_micros(F.col(date).cast("timestamp"))
-
-
-def _rank_nulls_last(rank: str) -> F.Column:
-    return F.coalesce(F.col(rank).cast("long"), F.lit(1 << 40))
-
-
 def latest_score_per_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest model score per household address and model, written as the staging table.
 
@@ -102,15 +94,9 @@ def latest_score_per_address(spark: SparkSession, data_dir: str) -> DataFrame:
     shuffle - and only then joined to contacts and reduced per address.
     Ties go to the smaller rank (NULL last), then the smaller contact id.
     """
-    scores = read_input(spark, data_dir, "model_scores").select("contact_id", "model_name", "score_date", "rank")
-    order = [_newest_first("score_date"), _rank_nulls_last("rank")]
-    per_contact = keep_first(scores, ["contact_id", "model_name"], order)
-    contacts = read_input(spark, data_dir, "contacts").where(F.col("address_id").isNotNull()).select(
-        "contact_id", "address_id")
-    joined = per_contact.join(contacts, "contact_id", "inner").select(
-        "address_id", "model_name", "score_date", "rank", "contact_id")
-    best = keep_first(joined, ["address_id", "model_name"], order + [F.col("contact_id")])
-    return save_table(best.select("address_id", "model_name", "score_date", "rank"), "latest_address_scores")
+    scores = read_input(spark, data_dir, "model_scores")
+    contacts = read_input(spark, data_dir, "contacts")
+    return save_table(latest_household_scores(scores, contacts), "latest_address_scores")
 
 
 def address_score_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,10 +124,7 @@ def write_scores_clustered(spark: SparkSession, data_dir: str, buckets: int | No
     with, so such joins need no shuffle of this side.
     """
     scores = read_input(spark, data_dir, "model_scores")
-    n = buckets or work_buckets(scores)
-    table = save_table(scores, "model_scores_clustered", bucket_by=["contact_id"], buckets=n, sort_by=["contact_id"])
-    analyze_table(spark, "model_scores_clustered")
-    return table
+    return write_clustered(scores, "model_scores_clustered", ["contact_id"], buckets)
 
 
 def dedupe_permissions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rehome.operators.aggregates import materialize_summary, row_counts
 from rehome.operators.joins import resolve_attribute_chain
-from rehome.operators.windows import running_total_by_period
+from rehome.operators.windows import latest_snapshot, running_total_range, running_total_rows
 from rehome.sources.tables import read_input, save_table
 
 MIGRATION_TABLES = ["persons", "rename_map", "file_listing", "xml_documents", "resume_parses", "email_content",
@@ -50,15 +50,15 @@ def running_total_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     customer holding a large share of all orders never lands in one task.
     """
     orders = read_input(spark, data_dir, "orders").select("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice")
-    out = running_total_by_period(orders, ["o_custkey"], "o_orderdate", money("o_totalprice"))
+    out = running_total_range(orders, ["o_custkey"], "o_orderdate", money("o_totalprice"))
     return out.select("o_orderkey", "o_custkey", "o_orderdate", F.col("running_total").cast("decimal(38,2)"))
 
 
 def running_total_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running order total per customer that advances on every order (date, then order key)."""
     orders = read_input(spark, data_dir, "orders").select("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice")
-    out = running_total_by_period(orders, ["o_custkey"], "o_orderdate", money("o_totalprice"),
-                                  within=[F.col("o_orderkey").asc()])
+    out = running_total_rows(orders, ["o_custkey"], "o_orderdate", [F.col("o_orderkey").asc()],
+                             money("o_totalprice"))
     return out.select("o_orderkey", "o_custkey", "o_orderdate", F.col("running_total").cast("decimal(38,2)"))
 
 
@@ -85,10 +85,10 @@ def latest_size_reading(spark: SparkSession, data_dir: str, name: str = READING_
                         as_of: str = READING_AS_OF) -> DataFrame:
     """Newest reading of the past week for one name, with 0.7x and 1.7x estimates in GB."""
     at = F.lit(as_of).cast("timestamp_ntz")
-    events = read_input(spark, data_dir, "events").where(
-        (F.col("event_type") == name) & F.col("value").isNotNull()
-        & (F.col("ts") > F.timestamp_add("DAY", F.lit(-7), at)) & (F.col("ts") <= at))
-    newest = events.orderBy(F.col("ts").desc(), F.col("event_id").desc(), F.col("value").desc()).limit(1)
+    readings = ((F.col("event_type") == name) & F.col("value").isNotNull()
+                & (F.col("ts") > F.timestamp_add("DAY", F.lit(-7), at)) & (F.col("ts") <= at))
+    newest = latest_snapshot(read_input(spark, data_dir, "events"), readings,
+                             [F.col("ts").desc(), F.col("event_id").desc(), F.col("value").desc()])
     v = F.round(F.col("value").cast("decimal(38,10)"), 2).cast("decimal(38,2)")
     return newest.select(
         "event_id", "ts",

@@ -147,3 +147,11 @@ class RangeLoad:
     def log_view(self) -> DataFrame:
         log = self._log_table()
         return self.latest_log(log) if log is not None else self.spark.createDataFrame([], LOG_SCHEMA)
+
+
+def load_in_ranges(numbered: DataFrame, id_col: str, width: int, transform: Callable[[DataFrame], DataFrame],
+                   target: str, log: str, op_type: str) -> tuple[DataFrame, DataFrame]:
+    """Load ``numbered`` range by range into ``target``; returns (loaded rows, per-range log)."""
+    load = RangeLoad(numbered.sparkSession, numbered, id_col, width, transform, target, log, op_type)
+    load.run()
+    return load.loaded(), load.log_view()

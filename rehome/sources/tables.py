@@ -115,3 +115,18 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def analyze_table(spark: SparkSession, name: str) -> None:
     """Compute table and column statistics, so the planner can size joins on it."""
     spark.sql(f"ANALYZE TABLE `{_safe(name)}` COMPUTE STATISTICS FOR ALL COLUMNS")
+
+
+replace_table = save_table
+
+
+def write_clustered(df: DataFrame, name: str, keys: list[str], buckets: int | None = None) -> DataFrame:
+    """Write ``df`` as table ``name`` bucketed and sorted by ``keys``, then compute its statistics.
+
+    This is the layout a join on ``keys`` wants: a later join with the same
+    bucket count reads this side without a shuffle, and the statistics let the
+    planner size it. The bucket count defaults to one per 128 MB of input.
+    """
+    table = save_table(df, name, bucket_by=keys, buckets=buckets or work_buckets(df), sort_by=keys)
+    analyze_table(df.sparkSession, name)
+    return table

@@ -129,6 +129,9 @@ def read_xml_files(spark, paths: str | list[str], row_tag: str, schema: T.Struct
     return reader.xml(paths)
 
 
+load_xml_records = read_xml_files
+
+
 # Executors may not have this package installed; ship this module's code with
 # the tasks that run it instead of importing it there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rehome.functions.text import fold
 from rehome.operators.filters import search_text
 from rehome.sources.tables import read_input, save_table
-from rehome.sources.xml import XML_OPTIONS, count_records, quarantine, shred_xml, with_xml_check
+from rehome.sources.xml import count_records, parse_event_log, quarantine, shred_xml, with_xml_check
 
 ASSESSMENT_PATH = ["AssessmentResult", "Results", "DetailResult"]
 ASSESSMENT_FIELDS = ["Description", "Band", "Comments"]
@@ -21,15 +20,6 @@ EDUCATION_FIELDS = ["Institution", "Degree", "Major", "Minor", "Certification",
 # Assessment results that feed the candidate update.
 RECOMMENDATION_RESULTS = ["SalesAPRecommendation", "CSAPRecommendation"]
 
-EVENT_SCHEMA = T.StructType([
-    T.StructField("_timestamp", T.StringType()),
-    T.StructField("data", T.ArrayType(T.StructType([T.StructField("_name", T.StringType()),
-                                                    T.StructField("value", T.StringType())]))),
-    T.StructField("action", T.ArrayType(T.StructType([T.StructField("_name", T.StringType()),
-                                                      T.StructField("value", T.StringType())]))),
-])
-
-
 def _documents(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFrame:
     docs = read_input(spark, data_dir, "xml_documents")
     return docs.where(F.col("doc_kind") == kind) if kind else docs
@@ -96,26 +86,17 @@ UTC_OFFSET_MINUTES = -300
 EVENT_DATABASE_ID = 7
 
 
-def _named_value(items: str, name: str):
-    return F.try_element_at(F.filter(F.col(items), lambda x: x["_name"] == name), F.lit(1))["value"]
+# Values taken from each error event: data values, then action values, with their types.
+EVENT_DATA_FIELDS = {"error_number": "bigint", "severity": "bigint", "message": "string"}
+EVENT_ACTION_FIELDS = {"sql_text": "string", "database_id": "int"}
 
 
 def parse_error_events(spark: SparkSession, data_dir: str, *, utc_offset_minutes: int = UTC_OFFSET_MINUTES,
                        database_id: int = EVENT_DATABASE_ID) -> DataFrame:
     """Error events of one database as rows of local time, number, severity, message and statement."""
-    docs = with_xml_check(_documents(spark, data_dir, "error_event").select("doc_id", "xml"), "xml")
-    good = docs.where(F.col("_problem").isNull() & (F.col("_root") == "event"))
-    ev = good.select("doc_id", F.from_xml("xml", EVENT_SCHEMA, XML_OPTIONS).alias("e")).select("doc_id", "e.*")
-    utc = F.regexp_replace(F.col("_timestamp"), "Z$", "").try_cast("timestamp_ntz")
-    rows = ev.select(
-        "doc_id",
-        F.timestamp_add("MINUTE", F.lit(utc_offset_minutes), utc).alias("event_time"),
-        _named_value("data", "error_number").try_cast("bigint").alias("error_number"),
-        _named_value("data", "severity").try_cast("bigint").alias("severity"),
-        _named_value("data", "message").alias("message"),
-        _named_value("action", "sql_text").alias("sql_text"),
-        _named_value("action", "database_id").try_cast("int").alias("database_id"),
-    )
+    docs = _documents(spark, data_dir, "error_event").select("doc_id", "xml")
+    rows = parse_event_log(docs, "xml", data_fields=EVENT_DATA_FIELDS, action_fields=EVENT_ACTION_FIELDS,
+                           utc_offset_minutes=utc_offset_minutes, keep=["doc_id"])
     return rows.where(F.col("database_id") == database_id)
 
 

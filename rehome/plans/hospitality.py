@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rehome.functions.dates import format_style, ordinal_to_date, period_bounds
+from rehome.functions.dates import ordinal_to_date
+from rehome.operators.cleanup import add_period_bounds, format_dates
 from rehome.operators.joins import find_unused, usage_by_member
 from rehome.operators.updates import insert_unique
 from rehome.operators.windows import longest_running, rank_with_share
@@ -150,15 +151,13 @@ BOOKING_STYLES = [101, 103, 106, 112, 120, 121, 0]
 def format_booking_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct booking detail time rendered in the legacy numbered export styles."""
     times = read_input(spark, data_dir, "reservations").select("detail_add_date").distinct()
-    return times.select("detail_add_date",
-                        *[format_style("detail_add_date", s).alias(f"style_{s}") for s in BOOKING_STYLES])
+    return format_dates(times, "detail_add_date", BOOKING_STYLES)
 
 
 def booking_period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fourteen reporting anchors for each distinct booking detail time."""
     times = read_input(spark, data_dir, "reservations").select("detail_add_date").distinct()
-    bounds = period_bounds("detail_add_date")
-    return times.select("detail_add_date", *[c.alias(n) for n, c in bounds.items()])
+    return add_period_bounds(times, "detail_add_date")
 
 
 OPEN_AS_OF = "2015-06-30 12:00:00"

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rehome.functions.text import fold, normalize_places, quote_places, url_param
+from rehome.functions.text import fold
+from rehome.operators import cleanup
 from rehome.operators.aggregates import concat_column, group_concat, latest_activity
 from rehome.operators.pivots import latest_household_scores, pivot_named, pivot_ordinal, pivot_two_slots
 from rehome.operators.windows import keep_first
@@ -21,21 +22,20 @@ CAMPAIGN_ALIAS = "utm=campaign"
 def extract_url_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ad id and campaign-tracking parameters of each contact's signup link, as columns."""
     contacts = read_input(spark, data_dir, "contacts").select("contact_id", "signup_url")
-    cols = {out: url_param("signup_url", key) for out, key in AD_PARAMS.items()}
-    cols["utm_campaign"] = F.coalesce(cols["utm_campaign"], url_param("signup_url", CAMPAIGN_ALIAS))
-    return contacts.select("contact_id", *[c.alias(n) for n, c in cols.items()])
+    out = cleanup.extract_url_params(contacts, "signup_url", AD_PARAMS, {"utm_campaign": [CAMPAIGN_ALIAS]})
+    return out.select("contact_id", *AD_PARAMS)
 
 
 def quote_contact_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contact place strings turned into adjacent double-quoted parts."""
     contacts = read_input(spark, data_dir, "contacts").where(F.col("city").isNotNull())
-    return contacts.select("contact_id", quote_places("city").alias("places"))
+    return cleanup.quote_places(contacts, "city").select("contact_id", "places")
 
 
 def normalize_contact_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contact place strings flattened into a comma-and-space list."""
     contacts = read_input(spark, data_dir, "contacts").where(F.col("city").isNotNull())
-    return contacts.select("contact_id", normalize_places("city").alias("places"))
+    return cleanup.normalize_places(contacts, "city").select("contact_id", "places")
 
 
 def _household_phones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,6 +118,42 @@ def count_records(column: str, path: list[str], fields: list[str]) -> Column:
     return F.sum(F.when(F.col("_problem").isNull() & (F.col("_root") == path[0]), F.coalesce(F.size(node), F.lit(0))))
 
 
+EVENT_SCHEMA = T.StructType([
+    T.StructField("_timestamp", T.StringType()),
+    T.StructField("data", T.ArrayType(T.StructType([T.StructField("_name", T.StringType()),
+                                                    T.StructField("value", T.StringType())]))),
+    T.StructField("action", T.ArrayType(T.StructType([T.StructField("_name", T.StringType()),
+                                                      T.StructField("value", T.StringType())]))),
+])
+
+
+def _named_value(items: str, name: str) -> Column:
+    return F.try_element_at(F.filter(F.col(items), lambda x: x["_name"] == name), F.lit(1))["value"]
+
+
+def parse_event_log(df: DataFrame, column: str, *, data_fields: dict[str, str], action_fields: dict[str, str],
+                    utc_offset_minutes: int = 0, keep: list[str] | None = None, root: str = "event",
+                    time_col: str = "event_time", checked: bool = False) -> DataFrame:
+    """One row per well-formed event document: local event time plus the named data and action values.
+
+    An event is ``<event timestamp=...>`` holding ``data`` and ``action``
+    elements, each with a ``name`` attribute and a ``value`` child. Each
+    requested field takes the value of the first element with that name,
+    cast with ``try_cast`` to the given type (a missing element or a value
+    that does not parse gives NULL). The UTC timestamp is shifted by
+    ``utc_offset_minutes`` and carries no zone.
+    """
+    keep = keep or []
+    if not checked:
+        df = with_xml_check(df, column)
+    good = df.where(F.col("_problem").isNull() & (F.col("_root") == root))
+    ev = good.select(*keep, F.from_xml(column, EVENT_SCHEMA, XML_OPTIONS).alias("_e")).select(*keep, "_e.*")
+    utc = F.regexp_replace(F.col("_timestamp"), "Z$", "").try_cast("timestamp_ntz")
+    fields = [_named_value("data", n).try_cast(t).alias(n) for n, t in data_fields.items()]
+    fields += [_named_value("action", n).try_cast(t).alias(n) for n, t in action_fields.items()]
+    return ev.select(*keep, F.timestamp_add("MINUTE", F.lit(utc_offset_minutes), utc).alias(time_col), *fields)
+
+
 def read_xml_files(spark, paths: str | list[str], row_tag: str, schema: T.StructType) -> DataFrame:
     """Load XML files into one table: a row per ``row_tag`` element, a column per child.
 

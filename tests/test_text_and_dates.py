@@ -150,3 +150,19 @@ def test_period_bounds_friday_and_sunday(spark):
                                      (3_723_004, "01:02:03.004"), (360_000_000_001, "100000:00:00.001")])
 def test_duration_text_never_wraps(spark, ms, text):
     assert _one(spark, duration_text(F.col("v")), ms, "v long") == text
+
+
+def test_dataframe_cleanups(spark):
+    from rehome.operators import cleanup
+
+    df = spark.createDataFrame([("A (B/C),(D)", "C:\\x\\a.b.txt", "20140201134501", 1996060, "Lee Ann14.pdf")],
+                               "city string, p string, c string, j int, n string")
+    row = (cleanup.normalize_places(df, "city", drop_empty=True)
+           .transform(lambda d: cleanup.parse_paths(d, "p", prefix="p_"))
+           .transform(lambda d: cleanup.parse_compact_timestamps(d, ["c"]))
+           .transform(lambda d: cleanup.parse_ordinal_dates(d, ["j"]))
+           .transform(lambda d: cleanup.mask_non_letters(d, ["n"]))).first()
+    assert row.places == "A, B, C, D"
+    assert (row.p_folder, row.p_name, row.p_stem, row.p_ext) == ("C:\\x", "a.b.txt", "a", "txt")
+    assert row.c == dt.datetime(2014, 2, 1, 13, 45, 1) and row.j == dt.date(1996, 2, 29)
+    assert row.n == "Lee Ann   pdf"

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from rehome.functions.lists import split_list
 from rehome.operators.lists import explode_list, merge_lists, remap_list, unmapped_items

@@ -34,9 +34,16 @@ def stream_key(name: str, data_dir: str) -> str:
     return f"{name}_{digest}"
 
 
-def read_stream_input(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+MAX_FILES_PER_BATCH = 1000
+
+
+def read_stream_input(spark: SparkSession, data_dir: str, name: str,
+                      max_files: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     """Table ``name`` of ``data_dir`` as a stream of appended Parquet files.
 
+    Each micro-batch takes at most ``max_files`` new files, so a large backlog
+    (the first run over a full table) is processed in bounded batches.
+
     A table stored as a folder is streamed as that folder. A table stored as a
     single ``<name>.parquet`` file is streamed from its parent folder with a
     name filter, so files appended as ``<name>*.parquet`` are picked up too.

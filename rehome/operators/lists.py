@@ -31,6 +31,31 @@ from rehome.functions.text import fold
 DEFAULT_INLINE_LIMIT = 50_000
 
 
+LONG_LIST = 32
+
+
+def with_first_occurrences(df: DataFrame, items: str, out: str) -> DataFrame:
+    """Add ``out``: the items of ``items`` without folded repeats, first occurrence kept in place.
+
+    Short lists are scanned directly (each item looks for an earlier equal
+    key). A list longer than ``LONG_LIST`` items is deduplicated in
+    O(n log n) instead: (key, position, item) structs are sorted, the first of
+    each key is kept by comparing neighbours, and the survivors are put back in
+    position order. The sorted array is a column of its own, so it is built
+    once per row rather than inside the per-item lambda.
+    """
+    keys = "_keys"
+    staged = df.withColumn(keys, folded_items(F.col(items)))
+    long_list = F.size(F.col(items)) > LONG_LIST
+    staged = staged.withColumn("_sorted", F.when(long_list, F.array_sort(F.transform(
+        F.col(keys), lambda k, i: F.struct(k.alias("k"), (i + 1).alias("i"), F.element_at(F.col(items), i + 1).alias("v"))))))
+    firsts = F.filter(F.col("_sorted"), lambda e, j: (j == 0) | (F.element_at(F.col("_sorted"), j)["k"] != e["k"]))
+    by_sort = F.transform(F.array_sort(F.transform(firsts, lambda e: F.struct(e["i"].alias("i"), e["v"].alias("v")))),
+                          lambda e: e["v"])
+    by_scan = dedupe_folded(F.col(items), F.col(keys))
+    return staged.withColumn(out, F.when(long_list, by_sort).otherwise(by_scan)).drop(keys, "_sorted")
+
+
 def explode_list(df: DataFrame, keys: list[str], column: str, sep: str,
                  pos_col: str = "pos", item_col: str = "item") -> DataFrame:
     """One row per item of ``column`` with its 1-based position; NULL lists give no rows."""
@@ -54,10 +79,9 @@ def merge_lists(df: DataFrame, columns: list[str], sep: str, out: str) -> DataFr
     any_present = F.col(columns[0]).isNotNull()
     for c in columns[1:]:
         any_present = any_present | F.col(c).isNotNull()
-    items = split_list(joined, sep)
-    staged = df.withColumn("_items", items).withColumn("_keys", folded_items(F.col("_items")))
-    merged = F.array_join(dedupe_folded(F.col("_items"), F.col("_keys")), sep)
-    return staged.withColumn(out, F.when(any_present, merged)).drop("_items", "_keys")
+    staged = with_first_occurrences(df.withColumn("_items", split_list(joined, sep)), "_items", "_kept")
+    merged = F.array_join(F.col("_kept"), sep)
+    return staged.withColumn(out, F.when(any_present, merged)).drop("_items", "_kept")
 
 
 def _prepare_mapping(mapping: DataFrame, old: str, new: str) -> DataFrame:
@@ -125,8 +149,7 @@ def remap_list(df: DataFrame, key: str, column: str, mapping: DataFrame, sep: st
         items = drop_blank_items(items)
     staged = df.withColumn("_items", items)
     if distinct:
-        staged = staged.withColumn("_keys", folded_items(F.col("_items"))).withColumn(
-            "_items", dedupe_folded(F.col("_items"), F.col("_keys"))).drop("_keys")
+        staged = with_first_occurrences(staged, "_items", "_kept").drop("_items").withColumnRenamed("_kept", "_items")
     if strategy == "inline":
         lookup = mapping_as_map(spark, mapping, old, new)
         replaced, matched = _remap_items(F.col("_items"), lookup)

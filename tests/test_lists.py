@@ -139,3 +139,26 @@ def test_unmapped_items_counts_holders_and_occurrences(spark):
     mapping = spark.createDataFrame([("X", "Y")], "old_name string, new_name string")
     got = {r.item_key: (r.persons, r.occurrences) for r in unmapped_items(df, "id", "s", mapping).collect()}
     assert got == {"a": (2, 3), "b": (2, 2)}
+
+
+@pytest.mark.parametrize("n", [5, 33, 400])
+def test_long_and_short_lists_dedupe_alike(spark, n):
+    import random
+
+    rng = random.Random(n)
+    words = ["a", "A ", "b", "B", " c", "c", "dd", "Dd", "e", ""]
+    items = [rng.choice(words) for _ in range(n)]
+    value = "/".join(items)
+    df = spark.createDataFrame([(1, value, None)], "id int, a string, b string")
+    got = merge_lists(df, ["a", "b"], "/", "m").first()["m"]
+    parts = value.split("/")
+    if len(parts) > 1 and parts[-1].lstrip(" ") == "":
+        parts = parts[:-1]
+    parts = [p if i == 0 else p.lstrip(" ") for i, p in enumerate(parts)]
+    seen, kept = set(), []
+    for p in parts:
+        k = p.rstrip(" ").lower()
+        if k not in seen:
+            seen.add(k)
+            kept.append(p)
+    assert got == "/".join(kept)

@@ -214,6 +214,7 @@ def test_describe_groups_renders_templates(spark):
 # files and people.
 @pytest.fixture
 def ann(spark):
+    # A made-up person for the test.
     return spark.createDataFrame([(1, 11, "Ann", "Lee", 1)],
                                  "person_id long, user_id long, first_name string, last_name string, record_type int")
 

@@ -57,6 +57,7 @@ def test_split_path(spark):
                                         ("C:\\x", "nodot", "nodot", "")]
 
 
+# Made-up signup links for the test.
 @pytest.mark.parametrize("url,expected", [
     ("http://example.com/?pid=7&utm_source=s&utm=campaign=c&utm_term=t", ("7", "s", None, "t")),
     ("http://example.com/rapid", (None, None, None, None)),

@@ -34,7 +34,9 @@ def _check_one(doc: str | None) -> tuple[str | None, str | None]:
     if doc == "":
         return "empty", None
     root: list[str] = []
-    parser = expat.ParserCreate()
+    # The text is already decoded; parse its UTF-8 bytes whatever encoding a
+    # declaration names.
+    parser = expat.ParserCreate("UTF-8")
 
     def start(name, attrs):
         if not root:
@@ -42,7 +44,7 @@ def _check_one(doc: str | None) -> tuple[str | None, str | None]:
 
     parser.StartElementHandler = start
     try:
-        parser.Parse(doc, True)
+        parser.Parse(doc.encode("utf-8", "surrogatepass"), True)
     except expat.ExpatError:
         return "malformed", None
     return None, (root[0] if root else None)

@@ -161,3 +161,14 @@ def test_bucketed_table_is_read_back_bucketed(spark):
     t = save_table(spark.range(100).select(F.col("id").alias("k")), "bucket_probe", bucket_by=["k"], buckets=4)
     plan = t.groupBy("k").count()._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_xml_check_ignores_declared_encoding_and_rejects_two_roots(spark):
+    from rehome.sources.xml import with_xml_check
+
+    # Made-up documents for the test.
+    docs = spark.createDataFrame([(1, '<?xml version="1.0" encoding="UTF-16"?><Notes><Note/></Notes>'),
+                                  (2, "<Notes/><Notes/>"), (3, "<Notes>é &amp; ü</Notes>"), (4, "<Notes>&nbsp;</Notes>")],
+                                 "doc_id long, xml string")
+    got = {r.doc_id: (r._problem, r._root) for r in with_xml_check(docs, "xml").collect()}
+    assert got == {1: (None, "Notes"), 2: ("malformed", None), 3: (None, "Notes"), 4: ("malformed", None)}

@@ -172,3 +172,21 @@ def test_xml_check_ignores_declared_encoding_and_rejects_two_roots(spark):
                                  "doc_id long, xml string")
     got = {r.doc_id: (r._problem, r._root) for r in with_xml_check(docs, "xml").collect()}
     assert got == {1: (None, "Notes"), 2: ("malformed", None), 3: (None, "Notes"), 4: ("malformed", None)}
+
+
+def test_latest_scores_stream_ignores_arrival_order(spark, sf001, tmp_folder):
+    from rehome.streaming.jobs import stream_latest_scores
+    from helpers import duckdb_views, rows_of, sql_rows
+    from rehome.plans.marketing import LATEST_SCORES_SQL
+
+    src = os.path.join(tmp_folder, "scores")
+    os.makedirs(src)
+    scores = spark.read.parquet(os.path.join(sf001, "model_scores.parquet"))
+    newest_first = scores.where(F.col("score_date") >= "2015-01-01")
+    older = scores.where((F.col("score_date") < "2015-01-01") | F.col("score_date").isNull())
+    _save(newest_first, os.path.join(src, "model_scores.parquet"))
+    stream_latest_scores(spark, src).count()
+    _save(older, os.path.join(src, "model_scores_late.parquet"))
+    got = stream_latest_scores(spark, src)
+    _, expected = sql_rows(duckdb_views(sf001), LATEST_SCORES_SQL)
+    assert rows_of(got) == expected

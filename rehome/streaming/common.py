@@ -85,11 +85,31 @@ def write_changes(batch: DataFrame, changes: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
 
 
-def current_state(spark: SparkSession, changes: str, keys: list[str], schema) -> DataFrame:
-    """The newest change of every key: ``max_by`` over the batch id (a partial aggregate)."""
+def _latest_snapshot(spark: SparkSession, snapshots: str) -> int | None:
+    """Batch id covered by the newest compacted snapshot, or None."""
+    if not exists(snapshots):
+        return None
+    row = spark.read.parquet(snapshots).select(F.max("upto")).first()
+    return row[0] if row else None
+
+
+def current_state(spark: SparkSession, changes: str, keys: list[str], schema,
+                  snapshots: str | None = None) -> DataFrame:
+    """The newest change of every key: ``max_by`` over the batch id (a partial aggregate).
+
+    With ``snapshots``, the newest snapshot stands for every batch up to the id
+    it covers, so only that snapshot and later change folders are read
+    (partition pruning on ``batch_id``); older folders stay on storage but are
+    never scanned again.
+    """
     if not exists(changes):
         return spark.createDataFrame([], schema)
     log = spark.read.parquet(changes)
+    upto = _latest_snapshot(spark, snapshots) if snapshots else None
+    if upto is not None:
+        base = spark.read.parquet(snapshots).where(F.col("upto") == upto).drop("upto").withColumn(
+            "batch_id", F.lit(upto).cast(log.schema["batch_id"].dataType))
+        log = base.unionByName(log.where(F.col("batch_id") > upto))
     rest = [c for c in log.columns if c not in keys and c != "batch_id"]
     newest = F.max_by(F.struct(*[F.col(c) for c in rest]), F.col("batch_id"))
     return log.groupBy(*keys).agg(newest.alias("_n")).select(*keys, *[F.col("_n")[c].alias(c) for c in rest])
@@ -100,14 +120,16 @@ def run_upsert(aggregated: DataFrame, name: str, data_dir: str, keys: list[str])
 
     Each micro-batch appends its changed keys to a change log (one folder per
     batch id); once the stream has drained, the newest change per key is
-    compacted into a new version of the target table. A micro-batch therefore
-    writes only what it changed, never the whole table.
+    compacted into a new version of the target table and kept as a snapshot
+    covering the last batch, so the next run reads the snapshot plus only the
+    batches after it. A micro-batch writes only what it changed.
     """
     from rehome.sources.tables import save_table
 
     spark = aggregated.sparkSession
     checkpoint, sink = locations(spark, name, data_dir)
     changes = f"{sink}/changes"
+    snapshots = f"{sink}/snapshots"
 
     def each(batch: DataFrame, batch_id: int) -> None:
         write_changes(batch, changes, batch_id)
@@ -115,4 +137,8 @@ def run_upsert(aggregated: DataFrame, name: str, data_dir: str, keys: list[str])
     query = (aggregated.writeStream.outputMode("update").foreachBatch(each)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return save_table(current_state(spark, changes, keys, aggregated.schema), name)
+    state = save_table(current_state(spark, changes, keys, aggregated.schema, snapshots), name)
+    last = query.lastProgress["batchId"] if query.lastProgress else None
+    if last is not None and last >= 0 and (_latest_snapshot(spark, snapshots) or -1) < last and exists(changes):
+        state.write.mode("overwrite").parquet(f"{snapshots}/upto={last}")
+    return state

@@ -64,3 +64,10 @@ def test_apply_location_remap_swaps_in_the_new_state(spark, sf001):
     changed = {r.person_id: r.desired_locations_new for r in changes.collect()}
     current = {r.person_id: r.desired_locations for r in spark.table("persons").collect()}
     assert changed and all(current[p] == v for p, v in changed.items())
+
+
+def test_command_line_runs_a_job(spark, sf001, capsys):
+    from rehome.__main__ import main
+
+    assert main(["plans.staffing:merge_skill_lists", sf001]) == 0
+    assert "plans.staffing:merge_skill_lists: 1100 rows" in capsys.readouterr().out

@@ -299,3 +299,22 @@ def test_dense_id_splits_a_repeated_value(spark):
     rows = out.orderBy("id").collect()
     assert [r.id for r in rows] == list(range(1, 6001))
     assert [r.k for r in rows[:3000]] == [5] * 3000 and rows[3000].k == 3000
+
+
+def test_dedupe_and_missing_keys_are_idempotent(spark, sf001):
+    from rehome.operators.windows import dedupe_keep_first
+    from rehome.sources.tables import read_input
+
+    perms = read_input(spark, sf001, "contact_permissions")
+    order = [F.col("permission_date"), F.col("opt_in"), F.col("source")]
+    once = dedupe_keep_first(perms, ["contact_id", "permission_type"], order)
+    twice = dedupe_keep_first(once, ["contact_id", "permission_type"], order)
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    assert once.exceptAll(perms).count() == 0
+
+    target = spark.createDataFrame([(1, "x")], "k long, v string")
+    source = spark.createDataFrame([(1,), (2,), (3,), (None,)], "k long")
+    first = insert_missing_keys(target, source, "k", {"v": F.lit("new")})
+    second = insert_missing_keys(first, source, "k", {"v": F.lit("new")})
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect())) == [
+        (1, "x"), (2, "new"), (3, "new")]

@@ -18,9 +18,6 @@ CONFIRMATION_OFFSET = 300_000_000
 MAP_LINK_PREFIX = "maps.example/place/"
 CONTACT_FIELDS = ["contact_id", "prof_title", "first_name", "last_name", "primary_email_address", "gsp_yn",
                   "rc_owner_yn", "gender_code"]
-ARRIVAL_COLUMNS = CONTACT_FIELDS + ["arrival_date", "confirmation_number", "departure_date", "property_id",
-                                    "hotel_code", "property_name", "address_line1", "address_line2", "phone_number",
-                                    "map_link"]
 
 
 def _ts(value: str):

@@ -15,7 +15,6 @@ from rehome.sources.tables import read_input, save_table, work_buckets
 
 CANDIDATE = 1
 CLIENT_CONTACT = 2
-CHANGE_COLUMNS = ["person_id", "user_id", "desired_locations_old", "desired_locations_new", "migrate_guid"]
 
 
 def _location_change_set(spark: SparkSession, data_dir: str, record_type: int, *, distinct: bool,

@@ -194,3 +194,10 @@ def test_malformed_documents_match_a_standard_library_parse(spark, data_root, da
             except ET.ParseError:
                 expected[doc_id] = "malformed"
     assert got == expected and "malformed" in got.values()
+
+
+def test_jobs_read_only_the_columns_they_use(spark, sf001):
+    plan = plan_of(marketing.latest_household_activity(spark, sf001))
+    schema = plan[plan.index("ReadSchema: "):].split("\n")[0]
+    assert "signup_url" not in schema and "first_name" not in schema
+    assert "created_date" in schema and "address_id" in schema

@@ -10,102 +10,18 @@ so a false alarm of the filter costs a little work and never changes a result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
+from rehome.llm.bloom import FILTER_CELLS, fill_filter, membership
 from rehome.llm.staging import free_name
 
-#: Cells of the filter; a task needs two bytes for each and the driver an eighth of one. Sixteen
-#: cells a row keep nearly every unique row out of the shuffle; with fewer, more rows are shuffled.
-FILTER_CELLS = 2 ** 25
-CELLS_PER_HASH = 3
-CHUNK_CELLS = 2 ** 19
-
-
 def normalized_text(text: str | Column) -> Column:
     """The text without spaces, tabs and line breaks; NULL counts as empty."""
     text = F.col(text) if isinstance(text, str) else text
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", "")
 
 
-def _cells(hashes: np.ndarray, total: int) -> np.ndarray:
-    """The cells of each 64-bit hash, one row of the result per probe."""
-    h = hashes.astype(np.uint64)
-    step = (h >> np.uint64(32)) | np.uint64(1)
-    return np.stack([(h + np.uint64(i) * step) % np.uint64(total) for i in range(CELLS_PER_HASH)]).astype(np.int64)
-
-
-def _mark(once: np.ndarray, again: np.ndarray, hashes: np.ndarray) -> None:
-    for row in _cells(hashes, len(once)):
-        cells, hits = np.unique(row, return_counts=True)
-        again[cells] |= once[cells] | (hits > 1)
-        once[cells] = True
-
-
-def repeated_cells(hashes: DataFrame, total: int = FILTER_CELLS) -> np.ndarray:
-    """Packed bits of the cells that at least two rows of ``hashes`` (one long column) hit.
-
-    Every task fills its own filter and emits it in chunks; chunks are merged
-    in two steps, so that no merging task holds more than about the square
-    root of all task filters. The result has ``total / 8`` bytes at any
-    corpus size.
-    """
-    chunk = min(CHUNK_CELLS, total)
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        once, again = np.zeros(total, bool), np.zeros(total, bool)
-        for batch in batches:
-            _mark(once, again, batch.column(0).to_numpy(zero_copy_only=False))
-        task = TaskContext.get().partitionId()
-        for at in range(0, total, chunk):
-            if once[at:at + chunk].any():
-                yield pa.RecordBatch.from_pydict({
-                    "chunk": pa.array([at // chunk], pa.int32()), "task": pa.array([task], pa.int32()),
-                    "once": [np.packbits(once[at:at + chunk]).tobytes()],
-                    "again": [np.packbits(again[at:at + chunk]).tobytes()]})
-
-    def merge(group: pd.DataFrame) -> pd.DataFrame:
-        once = np.zeros(chunk // 8, np.uint8)
-        again = once.copy()
-        for a, b in zip(group["once"], group["again"]):
-            a = np.frombuffer(a, np.uint8)
-            again |= np.frombuffer(b, np.uint8) | (once & a)
-            once |= a
-        return pd.DataFrame({"chunk": group["chunk"].iloc[:1], "task": [0], "once": [once.tobytes()],
-                             "again": [again.tobytes()]})
-
-    schema = "chunk int, task int, once binary, again binary"
-    filled = hashes.mapInArrow(fill, schema)
-    spread = max(1, int(hashes.rdd.getNumPartitions() ** 0.5))
-    partial = filled.groupBy("chunk", F.col("task") % spread).applyInPandas(merge, schema)
-    merged = partial.groupBy("chunk").applyInPandas(merge, schema)
-    bits = np.zeros(total // 8, np.uint8)
-    for row in merged.select("chunk", "again").toLocalIterator():
-        at = row["chunk"] * (chunk // 8)
-        bits[at:at + chunk // 8] = np.frombuffer(row["again"], np.uint8)
-    return bits
-
-
-def _may_repeat(spark, bits: np.ndarray):
-    shared = spark.sparkContext.broadcast(bits.tobytes())
-
-    @pandas_udf("boolean")
-    def test(hashes: pd.Series) -> pd.Series:
-        table = np.frombuffer(shared.value, np.uint8)
-        cells = _cells(hashes.to_numpy(), len(table) * 8)
-        return pd.Series((table[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1).astype(bool).all(axis=0))
-
-    return test
-
-
 def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     filter_cells: int = FILTER_CELLS) -> DataFrame:
     """``docs`` plus ``keep_id, group_size, kept, text_sha256``, one row for each input row.
@@ -123,11 +39,11 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     digest = F.sha2(normalized_text(text_col), 256)
     # The first 15 hex digits of the digest are as good as random and fit a long.
     as_long = F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
-    bits = repeated_cells(docs.select(as_long.alias("h")), filter_cells)
+    bits = fill_filter(docs.select(as_long.alias("h")), filter_cells, repeated=True)
     keyed = (docs.withColumn("text_sha256", digest)
              .withColumn(size, F.coalesce(F.length(text_col), F.lit(0)))
              .withColumn(hashed, F.conv(F.substring("text_sha256", 1, 15), 16, 10).cast("long")))
-    flagged = keyed.withColumn(hashed, _may_repeat(docs.sparkSession, bits)(hashed))
+    flagged = keyed.withColumn(hashed, membership(docs.sparkSession, bits)(hashed))
     unique = flagged.where(~F.col(hashed)).withColumns({
         "keep_id": F.col(id_col), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)})
     suspects = flagged.where(F.col(hashed))

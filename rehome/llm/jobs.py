@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rehome.llm import byte_bpe, exact_dedup, mixing, near_dedup, toxicity
+from rehome.llm import byte_bpe, exact_dedup, mixing, near_dedup, passages, topk_search, toxicity, url_filters
 from rehome.llm.staging import stage
 from rehome.sources.tables import read_input
 
@@ -67,3 +67,35 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity_model(docs, read_input(spark, data_dir, "labels"))
     scored = docs.select("doc_id", held_out().alias("held_out"), model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the largest inner product in units of 1/1024."""
+    whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = read_input(spark, data_dir, "embeddings").where(whole).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
+    return topk_search.top_k(vectors, vectors.where("vec_id % 100 = 0"), 10)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of an earlier one, and a digest of the others."""
+    cut = passages.remove_repeated_passages(read_input(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+#: Host, beginning of the path, and verdict.
+PAGE_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages the rules allow or block, aliases included."""
+    pages = read_input(spark, data_dir, "pages")
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    judged = url_filters.judge_pages(pages.select("page_id", "url"), rules, url_filters.alias_links(pages))
+    return judged.select("page_id", "host", "path", "rule", "verdict")

@@ -93,3 +93,15 @@ def membership(spark: SparkSession, bits: np.ndarray):
         return pd.Series(hits(np.frombuffer(shared.value, np.uint8), hashes.to_numpy()))
 
     return may_hold
+
+
+def join_few(rows: DataFrame, few: DataFrame, key: str, filter_cells: int = FILTER_CELLS) -> DataFrame:
+    """``rows`` left-joined with ``few`` on ``key``; only rows that may find a partner are shuffled.
+
+    For large rows of which few have a partner. ``few`` is read twice and
+    should be a stored table with one row for each key.
+    """
+    may_hold = membership(rows.sparkSession, fill_filter(few.select(F.xxhash64(key)), filter_cells))
+    suspect = may_hold(F.xxhash64(key))
+    others = {c: F.lit(None).cast(few.schema[c].dataType) for c in few.columns if c != key}
+    return rows.where(~suspect).withColumns(others).unionByName(rows.where(suspect).join(few, key, "left"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rehome.llm import byte_bpe, exact_dedup, mixing, near_dedup, passages, topk_search, toxicity, url_filters
+from rehome.llm import byte_bpe, exact_dedup, mixing, near_dedup, passages, personal_data, topk_search, toxicity, url_filters
 from rehome.llm.staging import stage
 from rehome.sources.tables import read_input
 
@@ -99,3 +99,14 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
     judged = url_filters.judge_pages(pages.select("page_id", "url"), rules, url_filters.alias_links(pages))
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def surrogate_key() -> bytes:
+    """The secret from ``SURROGATE_KEY``. Without it surrogates are repeatable but can be guessed."""
+    return os.environ.get("SURROGATE_KEY", "").encode()
+
+
+def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with surrogates for personal data, and how many places changed."""
+    docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    return personal_data.replace_personal_data(docs, surrogate_key())

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from rehome.llm.bloom import FILTER_CELLS, fill_filter, hits, membership
+from rehome.llm.bloom import FILTER_CELLS, fill_filter, hits, join_few
 from rehome.llm.staging import stage
 
 WINDOW = 13
@@ -185,7 +185,6 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                         "source_id", "source_start")
 
 
-@pandas_udf("n_words long, n_removed long, kept_text binary")
 def _cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
     rows = []
     for text, first, last in zip(texts, starts, ends):
@@ -212,14 +211,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     added = ["n_words", "n_removed", "kept_text"]
     docs = docs.drop(*[c for c in added if c not in (id_col, text_col)])
-    spans = stage(repeated_spans(docs, id_col, text_col, window, marker, filter_cells), "repeated_spans")
+    spans = repeated_spans(docs, id_col, text_col, window, marker, filter_cells)
     cuts = spans.groupBy(F.col("id").alias("_cut_id")).agg(
         F.collect_list("start").alias("_starts"), F.collect_list("end").alias("_ends"))
-    touched = membership(docs.sparkSession, fill_filter(
-        spans.select("id").distinct().select(F.xxhash64("id")), filter_cells))(F.xxhash64(F.col(id_col).cast("long")))
-    nothing = F.lit(None).cast("array<long>")
-    whole = docs.where(~touched).withColumns({"_starts": nothing, "_ends": nothing})
-    joined = docs.where(touched).join(cuts, F.col(id_col) == F.col("_cut_id"), "left").drop("_cut_id")
-    cut = whole.unionByName(joined).withColumn("_cut", _cut(F.encode(text_col, "UTF-8"), "_starts", "_ends"))
+    joined = join_few(docs.withColumn("_cut_id", F.col(id_col).cast("long")), stage(cuts, "repeated_spans"),
+                      "_cut_id", filter_cells)
+    cut_words = pandas_udf(_cut, "n_words long, n_removed long, kept_text binary")
+    cut = joined.withColumn("_cut", cut_words(F.encode(text_col, "UTF-8"), "_starts", "_ends"))
     return cut.select(*docs.columns, "_cut.n_words", "_cut.n_removed",
                       F.col("_cut.kept_text").cast("string").alias("kept_text"))

@@ -32,8 +32,8 @@ LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: Pieces up to this length share the last tokens of their prefixes; a longer one gets its own table.
 WORD_BYTES = 100
 #: Encoded words and judged token pairs that a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_WORDS = 150_000
+REMEMBERED_PAIRS = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -72,7 +72,7 @@ class BytePairVocabulary:
         self.usable = {token: rank for token, rank in ranks.items() if len(token) == 1 or rank in self.made}
         self.endings = {token[i:] for token in self.usable for i in range(len(token))}
         self.longest = max(map(len, self.usable), default=1)
-        self.judged: dict[tuple[int, int], bool] = {}
+        self.judged: dict[int, bool] = {}
         self._edges: tuple[dict, dict] = ({}, {})
 
     def tokens_ending(self, data: bytes, end: int) -> list[tuple[int, int]]:
@@ -100,7 +100,8 @@ class BytePairVocabulary:
         Equal merges run from left to right, so one inside ``left`` comes before
         one across the border, and that before one inside ``right``.
         """
-        known = self.judged.get((left, right))
+        pair = left << 32 | right
+        known = self.judged.get(pair)
         if known is None:
             known, merges, starts = True, self.merges, self._edge(right, 0)
             for a, a_until in self._edge(left, 1):
@@ -109,7 +110,7 @@ class BytePairVocabulary:
                         known = False
             if len(self.judged) >= REMEMBERED_PAIRS:
                 self.judged.clear()
-            self.judged[left, right] = known
+            self.judged[pair] = known
         return known
 
 
@@ -180,10 +181,10 @@ class TextEncoder:
             judged = self.vocabulary.judged
             for start, token in self.vocabulary.tokens_ending(prefix, len(prefix)):
                 if start:
-                    pair = self._last_token(prefix[:start]), token
-                    fits = judged.get(pair)
+                    before = self._last_token(prefix[:start])
+                    fits = judged.get(before << 32 | token)
                     if fits is None:
-                        fits = self.vocabulary.may_follow(*pair)
+                        fits = self.vocabulary.may_follow(before, token)
                     if not fits:
                         continue
                 self.last[prefix] = found = token

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehome.llm import byte_bpe, exact_dedup, mixing, near_dedup, passages, personal_data, topk_search, toxicity, url_filters
+from rehome.llm import token_files as token_file_format
 from rehome.llm.staging import stage
-from rehome.sources.tables import read_input
+from rehome.sources.tables import new_version, read_input, work_path
 
 
 def count_words(text: str = "text") -> Column:
@@ -110,3 +111,17 @@ def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataF
     """Every document's text with surrogates for personal data, and how many places changed."""
     docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
     return personal_data.replace_personal_data(docs, surrogate_key())
+
+
+END_OF_DOCUMENT = 2
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to token files, and return place, length and checksum of each as read from them."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    root = work_path(spark, "llm", "token_files", new_version())
+    token_file_format.write_token_files(read_input(spark, data_dir, "documents"), definition, root, END_OF_DOCUMENT)
+    return token_file_format.read_token_files(spark, root).select(
+        F.col("id").alias("doc_id"), "start", F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))

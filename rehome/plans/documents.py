@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rehome.functions.text import fold
 from rehome.operators.filters import search_text
 from rehome.sources.tables import read_input, save_table
-from rehome.sources.xml import count_records, parse_event_log, quarantine, shred_xml, with_xml_check
+from rehome.sources.xml import count_records, parse_event_log, quarantine, shred_xml, with_xml_records
 
 ASSESSMENT_PATH = ["AssessmentResult", "Results", "DetailResult"]
 ASSESSMENT_FIELDS = ["Description", "Band", "Comments"]
@@ -26,11 +26,12 @@ def _documents(spark: SparkSession, data_dir: str, kind: str | None = None) -> D
 
 
 def _load_notes(spark: SparkSession, data_dir: str, kind: str, fields: list[str], table: str) -> DataFrame:
-    # The strict check runs once; both outputs read the checked rows.
-    docs = with_xml_check(_documents(spark, data_dir, kind).select("doc_id", "doc_kind", "xml"), "xml").persist()
+    # Documents are parsed once; both outputs read the parsed rows.
+    docs = with_xml_records(_documents(spark, data_dir, kind).select("doc_id", "doc_kind", "xml"), "xml",
+                            NOTE_PATH, fields).drop("xml").persist()
     try:
-        save_table(quarantine(docs, "xml", ["doc_id", "doc_kind"], checked=True), f"{table}_quarantine")
-        notes = shred_xml(docs, "xml", NOTE_PATH, fields, keep=["doc_id"], pos_col="note_pos", checked=True)
+        save_table(quarantine(docs, "xml", ["doc_id", "doc_kind"], parsed=True), f"{table}_quarantine")
+        notes = shred_xml(docs, "xml", NOTE_PATH, fields, keep=["doc_id"], pos_col="note_pos", parsed=True)
         return save_table(notes, table)
     finally:
         docs.unpersist()
@@ -54,8 +55,9 @@ def shred_assessment_results(spark: SparkSession, data_dir: str) -> DataFrame:
     and only the two recommendation results are kept, written as a table for
     the candidate update. Bad documents are written to a quarantine table.
     """
-    docs = with_xml_check(_documents(spark, data_dir, "assessment").select("doc_id", "doc_kind", "source_key", "xml"),
-                          "xml").persist()
+    docs = with_xml_records(
+        _documents(spark, data_dir, "assessment").select("doc_id", "doc_kind", "source_key", "xml"), "xml",
+        ASSESSMENT_PATH, ASSESSMENT_FIELDS).drop("xml").persist()
     try:
         return _assessment_results(spark, data_dir, docs)
     finally:
@@ -63,9 +65,9 @@ def shred_assessment_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _assessment_results(spark: SparkSession, data_dir: str, docs: DataFrame) -> DataFrame:
-    save_table(quarantine(docs, "xml", ["doc_id", "doc_kind"], checked=True), "assessment_quarantine")
+    save_table(quarantine(docs, "xml", ["doc_id", "doc_kind"], parsed=True), "assessment_quarantine")
     details = shred_xml(docs, "xml", ASSESSMENT_PATH, ASSESSMENT_FIELDS, keep=["doc_id", "source_key"],
-                        pos_col="detail_pos", checked=True)
+                        pos_col="detail_pos", parsed=True)
     wanted = [w.lower() for w in RECOMMENDATION_RESULTS]
     kept = details.where(fold("Description").isin(wanted))
     candidates = read_input(spark, data_dir, "persons").where(F.col("record_type") == 1).select(
@@ -133,9 +135,9 @@ def migration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = docs_all.agg(
         F.count("xml").cast("long").alias("documents"),
         F.floor(F.coalesce(F.sum(F.octet_length("xml")), F.lit(0)) / F.lit(1048576)).cast("long").alias("document_mb"))
-    note_docs = with_xml_check(docs_all.where(F.col("doc_kind").isin("reference_note", "education_note"))
-                               .select("xml"), "xml")
-    notes = note_docs.agg(F.coalesce(count_records("xml", NOTE_PATH, ["ID"]), F.lit(0)).cast("long").alias("notes"))
+    note_docs = with_xml_records(docs_all.where(F.col("doc_kind").isin("reference_note", "education_note"))
+                                 .select("xml"), "xml", NOTE_PATH, ["ID"])
+    notes = note_docs.agg(F.coalesce(count_records(), F.lit(0)).cast("long").alias("notes"))
     metrics = None
     for part in (persons, files, docs, notes):
         rows = part.select(F.explode(F.array(*[

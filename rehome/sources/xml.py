@@ -1,141 +1,113 @@
 """XML payloads: quarantine bad documents and shred good ones into rows.
 
-Shredding uses Spark's own XML reader (``from_xml``) with a declared schema, so
-values stay strings (``007`` stays ``007``), entities are decoded and missing
-children become NULL. Spark's reader forgives some errors (trailing content
-after the root) and matches names without case, so a strict XML 1.0 check runs
-first: a small Arrow-batched helper around the standard library's expat parser
-that reports ``null``, ``empty`` or ``malformed`` and the root element's exact
-name. Only documents that pass and have the expected root are shredded.
+Each document is parsed once, in Arrow batches, with the standard library's
+strict parser. That pass reports what is wrong with a document (``null``,
+``empty`` or ``malformed``) and returns its records. Element names match
+exactly, letter case included, values stay the text that was written (``007``
+stays ``007``), and missing children become NULL.
 """
 
 from __future__ import annotations
 
 import sys
-
-from pyspark import cloudpickle
+from xml.etree.ElementTree import Element, TreeBuilder
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CHECK_SCHEMA = T.StructType([T.StructField("problem", T.StringType()), T.StructField("root", T.StringType())])
 
-# Reader options: keep text exactly as written and never infer types.
-XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false", "inferSchema": "false"}
-
-
-def _check_one(doc: str | None) -> tuple[str | None, str | None]:
+def parse_document(doc: str | None) -> tuple[str | None, Element | None]:
+    """``(problem, root element)``; the problem is None for well-formed XML 1.0."""
     from xml.parsers import expat
 
     if doc is None:
         return "null", None
     if doc == "":
         return "empty", None
-    root: list[str] = []
-    # The text is already decoded; parse its UTF-8 bytes whatever encoding a
-    # declaration names.
-    parser = expat.ParserCreate("UTF-8")
-
-    def start(name, attrs):
-        if not root:
-            root.append(name)
-
-    parser.StartElementHandler = start
+    # The text is already decoded; parse its UTF-8 bytes whatever encoding a declaration names.
+    parser, tree = expat.ParserCreate("UTF-8"), TreeBuilder()
+    parser.StartElementHandler, parser.EndElementHandler = tree.start, tree.end
+    parser.CharacterDataHandler = tree.data
     try:
         parser.Parse(doc.encode("utf-8", "surrogatepass"), True)
     except expat.ExpatError:
         return "malformed", None
-    return None, (root[0] if root else None)
+    return None, tree.close()
 
 
-@F.pandas_udf(CHECK_SCHEMA)
-def xml_check(docs: pd.Series) -> pd.DataFrame:
-    """``struct<problem, root>`` per document: problem is NULL for well-formed XML 1.0."""
-    out = [_check_one(d) for d in docs]
-    return pd.DataFrame(out, columns=["problem", "root"])
+def _text(element: Element | None) -> str | None:
+    return None if element is None else "".join(element.itertext())
 
 
-def with_xml_check(df: DataFrame, column: str) -> DataFrame:
-    """Add ``_problem`` and ``_root`` from the strict check."""
-    return df.withColumn("_check", xml_check(F.col(column))).select(
-        "*", F.col("_check.problem").alias("_problem"), F.col("_check.root").alias("_root")).drop("_check")
+def _child(parent: Element, name: str) -> Element | None:
+    return next((child for child in parent if child.tag == name), None)
 
 
-def record_schema(path: list[str], fields: dict[str, T.DataType] | list[str]) -> tuple[T.StructType, list[str]]:
-    """Schema that ``from_xml`` needs to reach the records at ``path`` (root first).
+def _elements(root: Element, path: list[str]) -> list[Element]:
+    """All elements at ``path``, which names the root first, in document order."""
+    found = [root] if root.tag == path[0] else []
+    for name in path[1:]:
+        found = [child for parent in found for child in parent if child.tag == name]
+    return found
 
-    Returns the document schema and the field path from the root's children to
-    the record array.
-    """
-    if isinstance(fields, list):
-        fields = {f: T.StringType() for f in fields}
-    record = T.StructType([T.StructField(n, t) for n, t in fields.items()])
-    steps = path[1:]
-    field = T.StructField(steps[-1], T.ArrayType(record))
-    for name in reversed(steps[:-1]):
-        field = T.StructField(name, T.StructType([field]))
-    return T.StructType([field]), steps
-
-
-def shred_xml(df: DataFrame, column: str, path: list[str], fields: dict[str, T.DataType] | list[str], *,
-              keep: list[str], pos_col: str = "pos", checked: bool = False) -> DataFrame:
-    """One row per record element at ``path`` with a column per child, in document order.
 
-    ``path`` names the root first, for example
-    ``["AssessmentResult", "Results", "DetailResult"]``. Documents that are not
-    well-formed, or whose root differs, give no rows. ``pos_col`` is the
-    record's 1-based position in its document. ``keep`` columns are carried.
+def with_xml_records(df: DataFrame, column: str, path: list[str], fields: list[str]) -> DataFrame:
+    """Add ``_problem`` and ``_records``, an array with a struct of strings for each element at ``path``.
+
+    ``path`` names the root first, for example ``["AssessmentResult", "Results",
+    "DetailResult"]``. A field holds the text of the record's first child of
+    that name. Bad documents have no array; good ones without records have an
+    empty one.
     """
-    if not checked:
-        df = with_xml_check(df, column)
-    good = df.where(F.col("_problem").isNull() & (F.col("_root") == path[0]))
-    schema, steps = record_schema(path, fields)
-    parsed = F.from_xml(F.col(column), schema, XML_OPTIONS)
-    node: Column = parsed
-    for s in steps:
-        node = node[s]
-    names = list(fields) if isinstance(fields, list) else list(fields.keys())
-    return (
-        good.select(*keep, F.posexplode(node).alias("_pos", "_rec"))
-        .select(*keep, (F.col("_pos") + 1).cast("int").alias(pos_col), *[F.col("_rec")[n].alias(n) for n in names])
-    )
-
-
-def quarantine(df: DataFrame, column: str, keep: list[str], *, checked: bool = False) -> DataFrame:
-    """Rows whose document is NULL (``null``), ``''`` (``empty``) or not well-formed (``malformed``)."""
-    if not checked:
-        df = with_xml_check(df, column)
-    return df.where(F.col("_problem").isNotNull()).select(*keep, F.col("_problem").alias("problem"))
+    record = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(len(fields))])
+    schema = T.StructType([T.StructField("problem", T.StringType()), T.StructField("records", T.ArrayType(record))])
 
+    def parse(docs: pd.Series) -> pd.DataFrame:
+        rows = []
+        for problem, root in map(parse_document, docs):
+            rows.append((problem, None if problem else [
+                {f"f{i}": _text(_child(e, name)) for i, name in enumerate(fields)} for e in _elements(root, path)]))
+        return pd.DataFrame(rows, columns=["problem", "records"])
 
-def count_records(column: str, path: list[str], fields: list[str]) -> Column:
-    """Aggregate over checked rows: number of record elements at ``path`` in well-formed documents."""
-    schema, steps = record_schema(path, fields)
-    parsed = F.from_xml(F.col(column), schema, XML_OPTIONS)
-    node: Column = parsed
-    for s in steps:
-        node = node[s]
-    return F.sum(F.when(F.col("_problem").isNull() & (F.col("_root") == path[0]), F.coalesce(F.size(node), F.lit(0))))
+    parsed = df.withColumn("_parsed", F.pandas_udf(parse, schema)(column))
+    return parsed.select(*df.columns, F.col("_parsed.problem").alias("_problem"),
+                         F.col("_parsed.records").alias("_records"))
 
 
-EVENT_SCHEMA = T.StructType([
-    T.StructField("_timestamp", T.StringType()),
-    T.StructField("data", T.ArrayType(T.StructType([T.StructField("_name", T.StringType()),
-                                                    T.StructField("value", T.StringType())]))),
-    T.StructField("action", T.ArrayType(T.StructType([T.StructField("_name", T.StringType()),
-                                                      T.StructField("value", T.StringType())]))),
-])
+def shred_xml(df: DataFrame, column: str, path: list[str], fields: list[str], *, keep: list[str],
+              pos_col: str = "pos", parsed: bool = False) -> DataFrame:
+    """One row per record element at ``path`` with a column per child, in document order.
+
+    Documents that are not well-formed, or whose root differs, give no rows.
+    ``pos_col`` is the record's 1-based position in its document. ``keep``
+    columns are carried. With ``parsed``, ``df`` comes from ``with_xml_records``
+    for the same path and fields.
+    """
+    if not parsed:
+        df = with_xml_records(df, column, path, fields)
+    return (df.select(*keep, F.posexplode("_records").alias("_pos", "_rec"))
+            .select(*keep, (F.col("_pos") + 1).cast("int").alias(pos_col),
+                    *[F.col(f"_rec.f{i}").alias(name) for i, name in enumerate(fields)]))
+
+
+def quarantine(df: DataFrame, column: str, keep: list[str], *, parsed: bool = False) -> DataFrame:
+    """Rows whose document is NULL (``null``), ``''`` (``empty``) or not well-formed (``malformed``)."""
+    if not parsed:
+        df = with_xml_records(df, column, [""], [])
+    return df.where(F.col("_problem").isNotNull()).select(*keep, F.col("_problem").alias("problem"))
 
 
-def _named_value(items: str, name: str) -> Column:
-    return F.try_element_at(F.filter(F.col(items), lambda x: x["_name"] == name), F.lit(1))["value"]
+def count_records() -> Column:
+    """Aggregate over rows of ``with_xml_records``: the number of records in well-formed documents."""
+    return F.sum(F.coalesce(F.size("_records"), F.lit(0)))
 
 
 def parse_event_log(df: DataFrame, column: str, *, data_fields: dict[str, str], action_fields: dict[str, str],
                     utc_offset_minutes: int = 0, keep: list[str] | None = None, root: str = "event",
-                    time_col: str = "event_time", checked: bool = False) -> DataFrame:
+                    time_col: str = "event_time") -> DataFrame:
     """One row per well-formed event document: local event time plus the named data and action values.
 
     An event is ``<event timestamp=...>`` holding ``data`` and ``action``
@@ -145,29 +117,31 @@ def parse_event_log(df: DataFrame, column: str, *, data_fields: dict[str, str],
     that does not parse gives NULL). The UTC timestamp is shifted by
     ``utc_offset_minutes`` and carries no zone.
     """
-    keep = keep or []
-    if not checked:
-        df = with_xml_check(df, column)
-    good = df.where(F.col("_problem").isNull() & (F.col("_root") == root))
-    ev = good.select(*keep, F.from_xml(column, EVENT_SCHEMA, XML_OPTIONS).alias("_e")).select(*keep, "_e.*")
-    utc = F.regexp_replace(F.col("_timestamp"), "Z$", "").try_cast("timestamp_ntz")
-    fields = [_named_value("data", n).try_cast(t).alias(n) for n, t in data_fields.items()]
-    fields += [_named_value("action", n).try_cast(t).alias(n) for n, t in action_fields.items()]
-    return ev.select(*keep, F.timestamp_add("MINUTE", F.lit(utc_offset_minutes), utc).alias(time_col), *fields)
-
+    wanted = [("data", name, kind) for name, kind in data_fields.items()]
+    wanted += [("action", name, kind) for name, kind in action_fields.items()]
+
+    def parse(docs: pd.Series) -> pd.Series:
+        rows = []
+        for problem, event in map(parse_document, docs):
+            if problem or event.tag != root:
+                rows.append(None)
+                continue
+            named = [next((e for e in event if e.tag == tag and e.get("name") == name), None) for tag, name, _ in wanted]
+            rows.append([event.get("timestamp"), *[None if e is None else _text(_child(e, "value")) for e in named]])
+        return pd.Series(rows, dtype=object)
 
-def read_xml_files(spark, paths: str | list[str], row_tag: str, schema: T.StructType) -> DataFrame:
-    """Load XML files into one table: a row per ``row_tag`` element, a column per child.
-
-    The schema is declared, never inferred, so every value keeps its text.
-    """
-    reader = spark.read.schema(schema).option("rowTag", row_tag)
-    for k, v in XML_OPTIONS.items():
-        reader = reader.option(k, v)
-    return reader.xml(paths)
+    keep = keep or []
+    events = df.select(*keep, F.pandas_udf(parse, "array<string>")(column).alias("_e")).where(F.col("_e").isNotNull())
+    utc = F.regexp_replace(F.get("_e", F.lit(0)), "Z$", "").try_cast("timestamp_ntz")
+    shift = F.make_dt_interval(mins=F.lit(utc_offset_minutes))
+    return events.select(*keep, (utc + shift).alias(time_col), *[
+        F.get("_e", F.lit(i)).try_cast(kind).alias(name) for i, (_, name, kind) in enumerate(wanted, start=1)])
 
 
-load_xml_records = read_xml_files
+def read_xml_files(spark, paths: str | list[str], path: list[str], fields: list[str]) -> DataFrame:
+    """Load XML files into one table: ``file``, ``pos`` and a column per child for each element at ``path``."""
+    files = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("file"), "value")
+    return shred_xml(files, "value", path, fields, keep=["file"])
 
 
 # Executors may not have this package installed; ship this module's code with

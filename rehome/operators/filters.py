@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rehome.functions.ids import key_guid
+from rehome.sources.tables import write_once
 
 
 def stage_subset(df: DataFrame, columns: list[str], where: Column | None = None,
@@ -52,49 +53,39 @@ def assign_keys(df: DataFrame, key: list[str], out: str = "migrate_guid", *, kin
 
 
 def dense_id(df: DataFrame, order_by: list[str], out: str = "id") -> DataFrame:
-    """1..N in ``order_by`` order without funnelling rows through one task.
-
-    Rows are range-partitioned and sorted within each partition; the position
-    inside a partition comes from ``monotonically_increasing_id`` (partition id
-    in the upper bits, row index in the lower 33 bits) and is offset by the row
-    counts of the partitions before it. Only one row per partition reaches the
-    small offset table, which is broadcast. Rows that tie on ``order_by`` are
-    numbered in input order; the input position is also part of the range key,
-    so a value shared by a large share of the rows is split over several
-    partitions instead of landing in one.
+    """1..N in ``order_by`` order (NULL first) without funnelling rows through one task.
+
+    Rows are range-partitioned, sorted, and written once with their partition
+    number and position; ``monotonically_increasing_id`` holds both. The
+    partition sizes are counted from that same table, so they always fit the
+    rows, and each partition's ids start after all rows before it. Only one row
+    per partition reaches the offsets, which are small enough to broadcast.
+
+    Rows that tie on ``order_by`` are numbered in input order. The input
+    position is part of the range key, so a value that many rows share is
+    spread over several partitions.
     """
     order = [F.col(c).asc_nulls_first() for c in order_by] + [F.col("_seq")]
-    ranged = (
+    placed = write_once(
         df.withColumn("_seq", F.monotonically_increasing_id())
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_mid"), 33))
-        .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_part"), 33) + 1)
-    )
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    )
-    return (
-        ranged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-        .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_seq", "_mid", "_part", "_local", "_offset")
-    )
-
-
-def add_missing_columns(df: DataFrame, names: DataFrame, name_col: str, default: str = " ",
-                        max_columns: int = 1000) -> DataFrame:
-    """Add a string column (value ``default``) for each distinct name not yet in the schema.
-
-    The names are collected in one bounded job: more than ``max_columns``
-    distinct names is an error rather than an unbounded schema.
-    """
+        .withColumn("_place", F.monotonically_increasing_id())
+        .drop("_seq"), "numbering")
+    part = F.shiftright("_place", 33)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    position = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return (placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+            .withColumn(out, (F.col("_offset") + position).cast("long"))
+            .drop("_place", "_part", "_offset"))
+
+
+def add_missing_columns(df: DataFrame, names: DataFrame, name_col: str, default: str = " ") -> DataFrame:
+    """Add a string column (value ``default``) for each distinct name not yet in the schema."""
     found = [r[0] for r in names.select(name_col).where(F.col(name_col).isNotNull()).distinct()
-             .orderBy(name_col).limit(max_columns + 1).collect()]
-    if len(found) > max_columns:
-        raise ValueError(f"more than {max_columns} column names")
+             .orderBy(name_col).collect()]
     existing = {c.lower() for c in df.columns}
     new = [n for n in found if n.lower() not in existing]
     return df.withColumns({n: F.lit(default) for n in new}) if new else df

@@ -28,7 +28,7 @@ def _location_change_set(spark: SparkSession, data_dir: str, record_type: int, *
         & F.col("desired_locations").isNotNull()
         & (F.col("desired_locations") != ""),
     )
-    work = save_table(candidates, work_table, bucket_by=["person_id"], buckets=work_buckets(persons))
+    work = save_table(candidates, work_table, bucket_by=["person_id"], buckets=work_buckets(candidates))
     changed = remap_list(work, "person_id", "desired_locations", rename_map, ";",
                          out="desired_locations_new", distinct=distinct)
     return changed.select(

@@ -21,6 +21,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _SAFE = re.compile(r"[^A-Za-z0-9_]")
 
@@ -62,33 +63,45 @@ def save_table(df: DataFrame, name: str, *, partition_by: list[str] | None = Non
     version = new_version()
     path = f"{table_root(spark, name)}/{version}"
     staged = f"{name}__{version}"
+    if bucket_by:
+        # One task for each bucket, so a bucket is one file however many tasks computed the rows.
+        buckets = min(buckets or 8, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        df = df.repartition(buckets, *bucket_by)
     writer = df.write.format("parquet").mode("errorifexists").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if bucket_by:
-        writer = writer.bucketBy(buckets or 8, *bucket_by).sortBy(*(sort_by or bucket_by))
+        writer = writer.bucketBy(buckets, *bucket_by).sortBy(*(sort_by or bucket_by))
     writer.saveAsTable(staged)
     swap_in(spark, staged, name)
     return spark.table(name)
 
 
+def write_once(df: DataFrame, *parts: str) -> DataFrame:
+    """Write ``df`` to a new folder under the workspace and return it read back.
+
+    For a result that several steps use or that must not change between them:
+    it is computed once, and a lost executor costs only a re-read.
+    """
+    path = work_path(df.sparkSession, *parts, new_version())
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 BUCKET_TARGET_BYTES = 128 * 1024 * 1024
 
 
 def work_buckets(df: DataFrame, target_bytes: int = BUCKET_TARGET_BYTES) -> int:
-    """Bucket count for a staged work table: one bucket per ``target_bytes`` of input files.
+    """Bucket count for a table of ``df``: one bucket for every ``target_bytes`` of its values.
 
-    The size comes from the files the DataFrame scans, so a small table is
-    not scattered over hundreds of tiny buckets and a large one gets enough
-    buckets for every executor. Work tables bucketed on their row key are read
-    back already partitioned for the per-key aggregates and joins that follow.
+    The size is that of the columns in ``df``, whatever else their source
+    holds: the bytes of its texts and eight for every other value.
     """
-    from rehome.sources.storage import filesystem_for
-
-    total = 0
-    for path in df.inputFiles():
-        filesystem, local = filesystem_for(path)
-        total += filesystem.get_file_info(local).size or 0
+    texts = [f.name for f in df.schema.fields if f.dataType.typeName() in ("string", "binary")]
+    row = F.lit(8 * (len(df.columns) - len(texts)))
+    for name in texts:
+        row = row + F.coalesce(F.octet_length(F.col(f"`{name}`")), F.lit(0))
+    total = df.agg(F.sum(row)).first()[0] or 0
     return max(1, -(-total // target_bytes))
 
 

@@ -11,6 +11,7 @@ from rehome.functions.text import fold, text_after_marker
 from rehome.operators.filters import dense_id
 from rehome.operators.joins import keep_listed
 from rehome.sources.ranges import RangeLoad
+from rehome.sources.storage import exists
 from rehome.sources.tables import read_input, save_table, work_path
 
 ENCODING_MARKER = "quoted-printable"
@@ -29,7 +30,17 @@ def qualifying_emails(emails: DataFrame, wanted: DataFrame) -> DataFrame:
     return ok.withColumn("journal_content", text_after_marker("journal_content", ENCODING_MARKER))
 
 
-def _load_id(data_dir: str) -> str:
+def _input_state(*tables: DataFrame) -> str:
+    """A digest of the files behind the tables: their names, sizes and times of change."""
+    state = []
+    for table in tables:
+        files = table.select(F.xxhash64("_metadata.file_path", "_metadata.file_size",
+                                        "_metadata.file_modification_time").alias("f")).distinct()
+        state.append(tuple(files.agg(F.count("f"), F.bit_xor("f")).first()))
+    return str(state)
+
+
+def _load_id(data_dir: str, state: str) -> str:
     import sys
 
     from rehome.operators import filters
@@ -37,7 +48,7 @@ def _load_id(data_dir: str) -> str:
     from rehome.streaming.common import job_fingerprint
 
     fingerprint = job_fingerprint(sys.modules[__name__], ranges, filters)
-    spec = f"{fingerprint}|{data_dir.rstrip('/')}|{RANGE_WIDTH}|{OP_TYPE}"
+    spec = f"{fingerprint}|{data_dir.rstrip('/')}|{state}|{RANGE_WIDTH}|{OP_TYPE}"
     return hashlib.sha1(spec.encode()).hexdigest()[:12]
 
 
@@ -45,18 +56,17 @@ def valid_email_load(spark: SparkSession, data_dir: str) -> RangeLoad:
     """The restartable range load of valid emails for the tables in ``data_dir``.
 
     All email rows are numbered 1..N in ``ecid`` order once, and the numbering
-    is written so a resumed load sees the same ids.
+    is written so a resumed load sees the same ids. Progress belongs to the input
+    files as they are, so new or changed files start a new load; a numbering
+    whose write was stopped is written again.
     """
-    base = work_path(spark, "loads", f"valid_emails_{_load_id(data_dir)}")
+    source, wanted = (read_input(spark, data_dir, name) for name in ("email_content", "wanted_emails"))
+    base = work_path(spark, "loads", f"valid_emails_{_load_id(data_dir, _input_state(source, wanted))}")
     numbered_path = f"{base}/numbered"
-    try:
-        numbered = spark.read.parquet(numbered_path)
-    except Exception:
-        emails = read_input(spark, data_dir, "email_content").select(
-            "ecid", "metadata_key", "journal_content", "meets_criteria")
+    if not exists(f"{numbered_path}/_SUCCESS"):
+        emails = source.select("ecid", "metadata_key", "journal_content", "meets_criteria")
         dense_id(emails, ["ecid"], "id").write.mode("overwrite").parquet(numbered_path)
-        numbered = spark.read.parquet(numbered_path)
-    wanted = read_input(spark, data_dir, "wanted_emails")
+    numbered = spark.read.parquet(numbered_path)
 
     def transform(rows: DataFrame) -> DataFrame:
         return qualifying_emails(rows, wanted).select("id", "ecid", "metadata_key", "journal_content")

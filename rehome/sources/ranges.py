@@ -65,6 +65,7 @@ class RangeLoad:
         self.target = target
         self.log = log
         self.op_type = op_type
+        self.schema = transform(numbered.limit(0)).withColumn("range_id", self._range_of(id_col)).schema
 
     def _range_of(self, c: str):
         return (F.floor((F.col(c) - 1) / self.width) + 1).cast("long")
@@ -107,7 +108,7 @@ class RangeLoad:
         if error:
             entries = entries.withColumns({"record_count": F.lit(0).cast("long"), "error": F.lit(error)})
         else:
-            loaded = self.spark.read.parquet(self.target).join(pending, "range_id", "left_semi")
+            loaded = self.loaded().join(pending, "range_id", "left_semi")
             counts = loaded.groupBy("range_id").agg(F.count(F.lit(1)).alias("_n"))
             entries = entries.join(counts, "range_id", "left").withColumns({
                 "record_count": F.coalesce(F.col("_n"), F.lit(0)).cast("long"), "error": F.lit("")}).drop("_n")
@@ -123,7 +124,7 @@ class RangeLoad:
                 self._write(pending)
             except Exception as exc:
                 if lo == hi:
-                    self._append_log(pending, started, _now(), f"{type(exc).__name__}: {str(exc)[:2000]}")
+                    self._append_log(pending, started, _now(), f"{type(exc).__name__}: {exc}")
                     return
                 mid = (lo + hi) // 2
                 self._attempt(lo, mid)
@@ -141,8 +142,8 @@ class RangeLoad:
 
     def loaded(self) -> DataFrame:
         if exists(self.target):
-            return self.spark.read.parquet(self.target)
-        return self.transform(self.numbered.limit(0)).withColumn("range_id", self._range_of(self.id_col))
+            return self.spark.read.schema(self.schema).parquet(self.target)
+        return self.spark.createDataFrame([], self.schema)
 
     def log_view(self) -> DataFrame:
         log = self._log_table()

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from rehome.functions.paths import extension_with_dot
 from rehome.sources.storage import filesystem_for
+from rehome.sources.tables import new_version, work_path
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
@@ -49,50 +50,38 @@ LISTING_SCHEMA = T.StructType([
 ])
 
 
-def _lister(recursive: bool):
-    def list_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
+def _list_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    from pyarrow import fs as pafs
 
-        for batch in batches:
-            out = []
-            for folder in batch["path"]:
-                filesystem, local = filesystem_for(folder)
-                prefix = folder[: len(folder) - len(local)] if folder.endswith(local) else ""
-                for info in filesystem.get_file_info(pafs.FileSelector(local, recursive=recursive)):
-                    is_dir = info.type == pafs.FileType.Directory
-                    mtime = info.mtime_ns // 1000 if info.mtime_ns is not None else None
-                    out.append((prefix + info.path, is_dir, None if is_dir else info.size, mtime))
-            yield pd.DataFrame(out, columns=["path", "is_dir", "length", "mtime_us"])
-
-    return list_folders
+    for batch in batches:
+        out = []
+        for folder in batch["path"]:
+            filesystem, local = filesystem_for(folder)
+            prefix = folder[: len(folder) - len(local)] if folder.endswith(local) else ""
+            for info in filesystem.get_file_info(pafs.FileSelector(local)):
+                is_dir = info.type == pafs.FileType.Directory
+                mtime = info.mtime_ns // 1000 if info.mtime_ns is not None else None
+                out.append((prefix + info.path, is_dir, None if is_dir else info.size, mtime))
+        yield pd.DataFrame(out, columns=["path", "is_dir", "length", "mtime_us"])
 
 
-def list_tree(spark: SparkSession, root: str, *, wide: int | None = None, max_levels: int = 64) -> DataFrame:
+def list_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` at any depth as ``(path, length, modificationTime)``.
 
-    Folders are expanded one level per job on the executors (the frontier is
-    a DataFrame, never a driver-side list) until at least ``wide`` folders
-    are pending; those are then listed recursively in one pass, spread over
-    the cluster. Nothing is skipped, whatever the file name.
+    Folders are expanded one level per job on the executors. Each level's
+    listing is written to the workspace and the next level starts from it, so
+    the time grows with the depth and neither the driver nor one task ever holds
+    a whole tree. Nothing is skipped, whatever the file name.
     """
-    wide = wide or 4 * spark.sparkContext.defaultParallelism
-    frontier = spark.createDataFrame([(root.rstrip("/"),)], "path string")
-    found: list[DataFrame] = []
-    for _ in range(max_levels):
-        pending = frontier.count()
-        if pending == 0:
-            break
-        parts = max(1, min(pending, 4 * spark.sparkContext.defaultParallelism))
-        if pending >= wide:
-            listed = frontier.repartition(parts).mapInPandas(_lister(True), LISTING_SCHEMA)
-            found.append(listed.where(~F.col("is_dir")))
-            break
-        listed = frontier.repartition(parts).mapInPandas(_lister(False), LISTING_SCHEMA).persist()
-        found.append(listed.where(~F.col("is_dir")))
-        frontier = listed.where(F.col("is_dir")).select("path")
-    files = found[0]
-    for more in found[1:]:
-        files = files.unionByName(more)
+    base, levels = work_path(spark, "listings", new_version()), []
+    folders, pending = spark.createDataFrame([(root.rstrip("/"),)], "path string"), 1
+    while pending:
+        levels.append(f"{base}/{len(levels)}")
+        tasks = min(pending, 4 * spark.sparkContext.defaultParallelism)
+        folders.repartition(tasks).mapInPandas(_list_folders, LISTING_SCHEMA).write.parquet(levels[-1])
+        folders = spark.read.schema(LISTING_SCHEMA).parquet(levels[-1]).where("is_dir").select("path")
+        pending = folders.count()
+    files = spark.read.schema(LISTING_SCHEMA).parquet(*levels).where("not is_dir")
     return files.select("path", "length", F.timestamp_micros("mtime_us").alias("modificationTime"))
 
 

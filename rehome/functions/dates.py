@@ -16,11 +16,16 @@ from rehome.functions.text import col_of
 
 def parse_compact_timestamp(c: str | Column) -> Column:
     """``yyyyMMddHHmmss`` text to ``timestamp_ntz``; anything else gives NULL."""
+    written = F.regexp_replace(col_of(c), "^(....)(..)(..)(..)(..)(..)$", "$1-$2-$3 $4:$5:$6")
+    return F.when(col_of(c).rlike("^[0-9]{14}$"), written.try_cast("timestamp_ntz"))
+
+
+def wall_clock_micros(c: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a ``timestamp_ntz`` as written, whatever the session's time zone."""
     c = col_of(c)
-    return F.when(
-        c.rlike("^[0-9]{14}$"),
-        F.try_to_timestamp(c, F.lit("yyyyMMddHHmmss")).cast("timestamp_ntz"),
-    )
+    days = F.unix_date(c.cast("date")).cast("long")
+    seconds = (days * 24 + F.hour(c)) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
 
 
 def ordinal_to_date(c: str | Column) -> Column:
@@ -33,7 +38,7 @@ def ordinal_to_date(c: str | Column) -> Column:
     year = F.floor(j / 1000).cast("int")
     day = (j % 1000).cast("int")
     candidate = F.date_add(F.make_date(year, F.lit(1), F.lit(1)), day - 1)
-    valid = (j > 0) & (day >= 1) & (day <= 366) & (year >= 1) & (year <= 9999)
+    valid = (j > 0) & (day >= 1) & (day <= 366) & (year >= 1)
     return F.when(valid, F.when(F.year(candidate) == year, candidate))
 
 

@@ -34,19 +34,17 @@ def group_concat(df: DataFrame, keys: list[str], value: str, sep: str, order_by:
 
 
 def concat_column(df: DataFrame, value: str, sep: str = ",", *, distinct: bool = True,
-                  quote: bool = False, out: str = "values", max_values: int = 100_000) -> DataFrame:
+                  quote: bool = False, out: str = "values") -> DataFrame:
     """Fold a whole column into one string, optionally distinct and bracket-quoted.
 
     Values are sorted by code point. Bracket quoting doubles every ``]``.
-    More than ``max_values`` values is an error, since the result is one row.
+    The result is one row, so all values together must fit in one task.
     """
     v = df.select(F.col(value).cast("string").alias("_v")).where(F.col("_v").isNotNull())
     if distinct:
         v = v.distinct()
     if quote:
         v = v.withColumn("_v", F.concat(F.lit("["), F.replace(F.col("_v"), F.lit("]"), F.lit("]]")), F.lit("]")))
-    if v.limit(max_values + 1).count() > max_values:
-        raise ValueError(f"more than {max_values} values to concatenate")
     return v.agg(F.array_join(F.sort_array(F.collect_list("_v")), sep).alias(out))
 
 

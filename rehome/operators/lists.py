@@ -1,23 +1,12 @@
 """Operators over delimited-list columns: explode, merge, remap.
 
 A list packed in a string column is split into an ``array<string>`` inside the
-row (``functions.lists.split_list``), so splitting never shuffles. Remapping a
-list through an old-to-new table works in one of two physical ways:
-
-* ``join``: items are exploded with their positions, joined to the mapping on
-  the folded key and re-assembled per row in position order, carrying the
-  row's other columns through the aggregate.
-* ``inline``: the mapping is folded into a single ``map<string, array<string>>``
-  literal and every list is rewritten in place with higher-order functions,
-  scanning the input once with no join and no shuffle. The mapping size is
-  checked with one small count job first.
-
-Both give the same result; tests check that they agree. ``join`` is the
-default: when the input is bucketed on the row key (the staged work tables of
-the location jobs are), the whole plan runs without any exchange, and the
-mapping side is broadcast or shuffled as the planner's size statistics decide.
-``inline`` suits inputs that cannot be laid out by key; its map literal is
-looked up by linear scan, so it is capped at ``inline_limit`` mapping rows.
+row (``functions.lists.split_list``), so splitting never shuffles. To remap a
+list through an old-to-new table, its items are exploded with their positions,
+joined to the mapping on the folded key and put together again in position
+order. When the input is bucketed on the row key (the staged work tables of the
+location jobs are), the whole plan runs without any exchange, and the mapping
+side is broadcast or shuffled as the planner's size statistics decide.
 """
 
 from __future__ import annotations
@@ -25,35 +14,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rehome.functions.lists import dedupe_folded, drop_blank_items, folded_items, split_list
+from rehome.functions.lists import drop_blank_items, folded_items, split_list
 from rehome.functions.text import fold
 
-DEFAULT_INLINE_LIMIT = 50_000
-
-
-LONG_LIST = 32
-
 
 def with_first_occurrences(df: DataFrame, items: str, out: str) -> DataFrame:
     """Add ``out``: the items of ``items`` without folded repeats, first occurrence kept in place.
 
-    Short lists are scanned directly (each item looks for an earlier equal
-    key). A list longer than ``LONG_LIST`` items is deduplicated in
-    O(n log n) instead: (key, position, item) structs are sorted, the first of
-    each key is kept by comparing neighbours, and the survivors are put back in
-    position order. The sorted array is a column of its own, so it is built
-    once per row rather than inside the per-item lambda.
+    (key, position, item) structs are sorted, the first of each key is kept by
+    comparing neighbours, and the survivors are put back in position order, so
+    the work grows as n log n. The sorted array is a column of its own, so it is
+    built once per row rather than inside the per-item lambda.
     """
-    keys = "_keys"
-    staged = df.withColumn(keys, folded_items(F.col(items)))
-    long_list = F.size(F.col(items)) > LONG_LIST
-    staged = staged.withColumn("_sorted", F.when(long_list, F.array_sort(F.transform(
-        F.col(keys), lambda k, i: F.struct(k.alias("k"), (i + 1).alias("i"), F.element_at(F.col(items), i + 1).alias("v"))))))
-    firsts = F.filter(F.col("_sorted"), lambda e, j: (j == 0) | (F.element_at(F.col("_sorted"), j)["k"] != e["k"]))
-    by_sort = F.transform(F.array_sort(F.transform(firsts, lambda e: F.struct(e["i"].alias("i"), e["v"].alias("v")))),
-                          lambda e: e["v"])
-    by_scan = dedupe_folded(F.col(items), F.col(keys))
-    return staged.withColumn(out, F.when(long_list, by_sort).otherwise(by_scan)).drop(keys, "_sorted")
+    staged = df.withColumn("_sorted", F.array_sort(F.transform(
+        folded_items(F.col(items)), lambda k, i: F.struct(k.alias("k"), i.alias("i"), F.get(F.col(items), i).alias("v")))))
+    firsts = F.filter(F.col("_sorted"), lambda e, j: (j == 0) | (F.get(F.col("_sorted"), j - 1)["k"] != e["k"]))
+    kept = F.array_sort(F.transform(firsts, lambda e: F.struct(e["i"].alias("i"), e["v"].alias("v"))))
+    return staged.withColumn(out, F.transform(kept, lambda e: e["v"])).drop("_sorted")
 
 
 def explode_list(df: DataFrame, keys: list[str], column: str, sep: str,
@@ -88,44 +65,9 @@ def _prepare_mapping(mapping: DataFrame, old: str, new: str) -> DataFrame:
     return mapping.where(F.col(old).isNotNull()).select(fold(old).alias("_k"), F.col(new).alias("_new"))
 
 
-def mapping_as_map(spark, mapping: DataFrame, old: str, new: str) -> Column:
-    """Fold a small mapping into a ``map`` literal: folded old name to sorted new names.
-
-    New names are sorted ascending with NULL first, and repeated mapping rows
-    are kept, since each matching row yields one output item.
-    """
-    rows = (
-        _prepare_mapping(mapping, old, new)
-        .groupBy("_k")
-        .agg(F.sort_array(F.collect_list(F.struct(F.col("_new")))).alias("v"))
-        .collect()
-    )
-    keys = [r["_k"] for r in rows]
-    values = [[x[0] for x in r["v"]] for r in rows]
-    if not keys:
-        return F.create_map().cast("map<string,array<string>>")
-    return F.map_from_arrays(F.lit(keys).cast("array<string>"), F.lit(values).cast("array<array<string>>"))
-
-
-def _remap_items(items: Column, lookup: Column) -> tuple[Column, Column]:
-    """(new items, matched flag) for one row's items through a map literal."""
-    replaced = F.flatten(
-        F.transform(
-            items,
-            lambda x: F.coalesce(
-                F.transform(F.try_element_at(lookup, fold(x)), lambda n: F.coalesce(n, x)),
-                F.array(x),
-            ),
-        )
-    )
-    matched = F.exists(items, lambda x: F.map_contains_key(lookup, fold(x)))
-    return replaced, matched
-
-
 def remap_list(df: DataFrame, key: str, column: str, mapping: DataFrame, sep: str = ";", *,
                old: str = "old_name", new: str = "new_name", out: str | None = None,
-               distinct: bool = False, inline_limit: int = DEFAULT_INLINE_LIMIT,
-               strategy: str | None = None) -> DataFrame:
+               distinct: bool = False) -> DataFrame:
     """Rewrite each list's items through an old-to-new mapping.
 
     Items match mapping rows on ``lower(rtrim(.))``. A matched item becomes one
@@ -139,29 +81,12 @@ def remap_list(df: DataFrame, key: str, column: str, mapping: DataFrame, sep: st
     matching (the first occurrence keeps its spelling and place).
     """
     out = out or f"{column}_new"
-    spark = df.sparkSession
-    if strategy is None:
-        strategy = "join"
-    if strategy == "inline" and mapping.limit(inline_limit + 1).count() > inline_limit:
-        strategy = "join"
     items = split_list(column, sep)
     if distinct:
         items = drop_blank_items(items)
     staged = df.withColumn("_items", items)
     if distinct:
         staged = with_first_occurrences(staged, "_items", "_kept").drop("_items").withColumnRenamed("_kept", "_items")
-    if strategy == "inline":
-        lookup = mapping_as_map(spark, mapping, old, new)
-        replaced, matched = _remap_items(F.col("_items"), lookup)
-        return (
-            staged.where(F.col(column).isNotNull())
-            .withColumn("_matched", matched)
-            .where("_matched")
-            .withColumn(out, F.array_join(replaced, sep))
-            .drop("_items", "_matched")
-        )
-    if strategy != "join":
-        raise ValueError(f"unknown strategy {strategy!r}")
     carried = [c for c in df.columns if c != key]
     # The outer form keeps Spark from re-deriving the item array in an inferred
     # "non-empty" filter; a row whose array is empty yields one NULL item that

@@ -3,8 +3,7 @@
 Each pivot is one grouped aggregate. Ordinal slots are filled from a sorted
 per-group array rather than a ``pivot()`` over a slot column, which needs the
 same single shuffle but no extra ``row_number`` window. The width of a
-data-driven pivot is found first with one small aggregate job and checked
-against a cap before any column is planned.
+data-driven pivot is found first with one small aggregate job.
 """
 
 from __future__ import annotations
@@ -12,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_PIVOT_COLUMNS = 10_000
+from rehome.functions.dates import wall_clock_micros
 
 
 def pivot_ordinal(df: DataFrame, keys: list[str], value: str, *, order_by: list[Column] | None = None,
-                  prefix: str = "Col", max_columns: int = MAX_PIVOT_COLUMNS) -> DataFrame:
+                  prefix: str = "Col") -> DataFrame:
     """Spread each group's non-NULL values, sorted, over ``Col1..ColN``.
 
     N is the largest count of non-NULL values in one group; NULLs are dropped
@@ -24,14 +23,13 @@ def pivot_ordinal(df: DataFrame, keys: list[str], value: str, *, order_by: list[
     """
     order_by = order_by or [F.col(value)]
     parts = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_by)], F.col(value).alias("_v"))
+    present = df.where(F.col(value).isNotNull())
+    width = present.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     grouped = (
-        df.where(F.col(value).isNotNull())
+        present
         .groupBy(*keys)
         .agg(F.transform(F.sort_array(F.collect_list(parts)), lambda p: p["_v"]).alias("_vals"))
     )
-    width = grouped.agg(F.max(F.size("_vals"))).first()[0] or 0
-    if width > max_columns:
-        raise ValueError(f"pivot would need {width} columns, more than {max_columns}")
     return grouped.select(*keys, *[F.try_element_at("_vals", F.lit(i)).alias(f"{prefix}{i}") for i in range(1, width + 1)])
 
 
@@ -48,17 +46,14 @@ def pivot_two_slots(df: DataFrame, keys: list[str], value: str, *, fill, names:
     )
 
 
-def pivot_named(df: DataFrame, keys: list[str], column: str, value: str, *, agg=F.max,
-                max_columns: int = MAX_PIVOT_COLUMNS) -> DataFrame:
+def pivot_named(df: DataFrame, keys: list[str], column: str, value: str, *, agg=F.max) -> DataFrame:
     """One column per distinct value of ``column`` (sorted), holding ``agg(value)``.
 
-    The distinct names are collected in one bounded job and passed to
+    The distinct names are collected in one job and passed to
     ``pivot`` explicitly, so Spark does not run its own discovery pass.
     """
     names = [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct()
-             .orderBy(column).limit(max_columns + 1).collect()]
-    if len(names) > max_columns:
-        raise ValueError(f"more than {max_columns} pivot columns")
+             .orderBy(column).collect()]
     return df.groupBy(*keys).pivot(column, names).agg(agg(value))
 
 
@@ -73,7 +68,7 @@ def latest_household_scores(scores: DataFrame, contacts: DataFrame, key: str = "
     """
     from rehome.operators.windows import keep_first
 
-    newest = -F.unix_micros(F.col(date).cast("timestamp"))
+    newest = -wall_clock_micros(date)
     smaller_value = F.coalesce(F.col(value).cast("long"), F.lit(1 << 40))
     per_contact = keep_first(scores.select(contact, model, date, value), [contact, model], [newest, smaller_value])
     households = contacts.where(F.col(key).isNotNull()).select(contact, key)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rehome.functions.text import is_blank, not_blank, replace_all
 from rehome.operators.aggregates import find_duplicates
 from rehome.operators.windows import keep_first
+from rehome.sources.tables import new_version, save_table
 
 
 def repair_text(df: DataFrame, flagged: DataFrame, key: str, column: str,
@@ -23,14 +24,15 @@ def repair_text(df: DataFrame, flagged: DataFrame, key: str, column: str,
     """Apply ordered literal replacements to ``column`` only in rows whose key is flagged.
 
     The flagged keys are deduplicated before the join, so repeated flag rows
-    never multiply target rows; a NULL key is never flagged.
+    never multiply target rows; a NULL key is never flagged. Only rows whose text
+    would change take part in the join; the others are not moved.
     """
     hits = flagged.where(F.col(key).isNotNull()).select(key).distinct().withColumn("_hit", F.lit(True))
-    joined = df.join(hits, key, "left")
-    return joined.withColumn(
-        column,
-        F.when(F.col("_hit") & F.col(column).isNotNull(), replace_all(column, replacements)).otherwise(F.col(column)),
-    ).select(*df.columns)
+    repaired = replace_all(column, replacements)
+    damaged = F.coalesce(repaired != F.col(column), F.lit(False))
+    joined = df.where(damaged).join(hits, key, "left")
+    changed = joined.withColumn(column, F.when(F.col("_hit"), repaired).otherwise(F.col(column)))
+    return df.where(~damaged).unionByName(changed.select(*df.columns))
 
 
 def fill_blanks(target: DataFrame, source: DataFrame, on: str, column: str, *,
@@ -41,7 +43,8 @@ def fill_blanks(target: DataFrame, source: DataFrame, on: str, column: str, *,
     source row that sorts first by ``order_by`` among rows with a non-blank
     value (``min_by``, a partial aggregate, so a key shared by many rows costs
     one partial row per task). Rows with a NULL key, a non-blank value or no
-    source keep their value; nothing is inserted.
+    source keep their value; nothing is inserted. Only rows with a blank take
+    part in the join.
     """
     value = value or column
     order = F.struct(*[F.col(c) for c in order_by])
@@ -50,12 +53,9 @@ def fill_blanks(target: DataFrame, source: DataFrame, on: str, column: str, *,
         .groupBy(on)
         .agg(F.min_by(F.col(value), order).alias("_fill"))
     )
-    joined = target.join(src, on, "left")
-    return joined.withColumn(
-        column,
-        F.when(F.col(on).isNotNull() & is_blank(column) & F.col("_fill").isNotNull(), F.col("_fill"))
-        .otherwise(F.col(column)),
-    ).select(*target.columns)
+    open_ = F.coalesce(F.col(on).isNotNull() & is_blank(column), F.lit(False))
+    filled = target.where(open_).join(src, on, "left").withColumn(column, F.coalesce("_fill", column))
+    return target.where(~open_).unionByName(filled.select(*target.columns))
 
 
 def insert_missing_keys(target: DataFrame, source: DataFrame, key: str, defaults: dict[str, Column]) -> DataFrame:
@@ -98,14 +98,14 @@ def insert_unique(target: DataFrame, incoming: DataFrame, keys: list[str], order
     Keys compare NULL-safely, as a unique index treats NULLs as equal. In skip
     mode the first row per key by the ascending keys ``order_by`` (NULL first) is kept and keys already in the
     target are not added again. In fail mode a repeated key raises
-    ``DuplicateKeyError`` with a sample of the repeated keys and nothing is
-    appended.
+    ``DuplicateKeyError``, which names a table of all repeated keys with their
+    counts, and nothing is appended.
     """
     if on_duplicate == "fail":
         repeated = find_duplicates(incoming.select(*keys).unionByName(target.select(*keys)), keys)
-        sample = repeated.limit(20).collect()
-        if sample:
-            raise DuplicateKeyError(keys, [tuple(r[k] for k in keys) for r in sample])
+        report = f"repeated_keys_{new_version()}"
+        if not save_table(repeated, report).isEmpty():
+            raise DuplicateKeyError(keys, report)
         return target.unionByName(incoming.select(*target.columns))
     if on_duplicate != "skip":
         raise ValueError(f"unknown duplicate mode {on_duplicate!r}")
@@ -117,9 +117,9 @@ def insert_unique(target: DataFrame, incoming: DataFrame, keys: list[str], order
 
 
 class DuplicateKeyError(ValueError):
-    """Raised by ``insert_unique`` in fail mode; ``keys`` holds a sample of repeated keys."""
+    """Raised by ``insert_unique`` in fail mode; ``table`` holds every repeated key and its count."""
 
-    def __init__(self, columns: list[str], keys: list[tuple]):
+    def __init__(self, columns: list[str], table: str):
         self.columns = columns
-        self.keys = keys
-        super().__init__(f"duplicate key on {tuple(columns)}: {keys[:5]}")
+        self.table = table
+        super().__init__(f"duplicate key on {tuple(columns)}; all repeated keys are in table {table}")

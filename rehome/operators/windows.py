@@ -13,6 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rehome.functions.dates import wall_clock_micros
+from rehome.operators.filters import dense_id
+from rehome.sources.tables import write_once
+
 
 def keep_first(df: DataFrame, keys: list[str], order_by: list[Column]) -> DataFrame:
     """The first row of each key by ascending ``order_by`` (NULL first), columns unchanged.
@@ -38,7 +42,7 @@ def dedupe_keep_first(df: DataFrame, keys: list[str], order_by: list[Column]) ->
 
 def latest_per_key(df: DataFrame, keys: list[str], date: str, tiebreak: list[Column] | None = None) -> DataFrame:
     """The newest row of each key by ``date`` (NULL dates last), then ascending ``tiebreak``."""
-    newest_first = F.when(F.col(date).isNotNull(), -F.unix_micros(F.col(date).cast("timestamp")))
+    newest_first = F.when(F.col(date).isNotNull(), -wall_clock_micros(date))
     # NULL dates sort last: push them behind every real date.
     order = [F.coalesce(newest_first, F.lit(2**62)), *(tiebreak or [])]
     return keep_first(df, keys, order)
@@ -101,16 +105,16 @@ def rank_with_share(df: DataFrame, key: str, value: Column, *, total_col: str =
                     rank_col: str = "rank", pct_col: str = "pct", exclude: Column | None = None) -> DataFrame:
     """Total per key, rank by total (ties by key), and share of the grand total as ``decimal(5,2)``.
 
-    The totals are aggregated first, so the ranking window sees one row per
-    key, never the raw rows. The share is rounded half up with integer
+    The totals are aggregated and written once; ranks come from a distributed
+    numbering of them, so no task sees all keys. The share is rounded half up with integer
     arithmetic on the totals, so it is exact; excluded rows count nowhere.
     """
     if exclude is not None:
         df = df.where(~exclude)
     totals = df.groupBy(key).agg(F.sum(value).alias(total_col))
-    ranked = totals.withColumn(
-        rank_col, F.row_number().over(Window.orderBy(F.col(total_col).desc(), F.col(key).asc())).cast("int"))
-    grand = F.sum(total_col).over(Window.partitionBy())
+    totals = write_once(totals.withColumn("_falling", -F.col(total_col)), "rank_totals")
+    grand = F.lit(totals.agg(F.sum(total_col)).first()[0])
+    ranked = dense_id(totals, ["_falling", key], rank_col).withColumn(rank_col, F.col(rank_col).cast("int")).drop("_falling")
     hundredths = F.floor((F.col(total_col) * 20000 + grand) / (grand * 2))
     return ranked.withColumn(pct_col, (hundredths.cast("decimal(20,0)") / 100).cast("decimal(5,2)"))
 
@@ -140,7 +144,7 @@ def longest_running(df: DataFrame, start: str, as_of: str, where: Column | None
     at = F.lit(as_of).cast("timestamp_ntz")
     if where is not None:
         df = df.where(where)
-    aged = df.withColumn(ms_col, F.timestamp_diff("MILLISECOND", F.col(start), at).cast("long")).withColumn(
+    aged = df.withColumn(ms_col, F.floor((wall_clock_micros(at) - wall_clock_micros(start)) / 1000)).withColumn(
         text_col, duration_text(ms_col))
     return aged.orderBy(*(order_by or [F.col(ms_col).desc()]))
 

@@ -45,8 +45,8 @@ def read_stream_input(spark: SparkSession, data_dir: str, name: str,
     (the first run over a full table) is processed in bounded batches.
 
     A table stored as a folder is streamed as that folder. A table stored as a
-    single ``<name>.parquet`` file is streamed from its parent folder with a
-    name filter, so files appended as ``<name>*.parquet`` are picked up too.
+    single ``<name>.parquet`` file is streamed as just that file; to append to a
+    table, store it as a folder.
     """
     schema = read_input(spark, data_dir, name).schema
     base = data_dir.rstrip("/")
@@ -56,7 +56,7 @@ def read_stream_input(spark: SparkSession, data_dir: str, name: str,
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     if is_dir(path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
 def locations(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:

@@ -7,11 +7,10 @@ import shutil
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rehome.sources.files import export_blobs, file_inventory, write_files
 from rehome.sources.ranges import RangeLoad
-from rehome.sources.xml import quarantine, read_xml_files, shred_xml
+from rehome.sources.xml import parse_event_log, quarantine, read_xml_files, shred_xml
 
 # Made-up assessment payloads for the test: one complete, one with a missing
 # child and an escaped ampersand, one malformed (closing tag case differs),
@@ -42,19 +41,33 @@ def test_shred_keeps_text_exactly(spark, assessments):
                    (2, 1, "CSAPRecommendation", None, None)]
 
 
+def test_element_names_match_with_their_case(spark):
+    # Made-up documents for the test: names that differ from the wanted ones only by case.
+    docs = spark.createDataFrame([(1, "<Notes><note><Name>a</Name></note><Note><name>b</name><Name>c</Name>"
+                                      "<NAME>d</NAME></Note></Notes>"), (2, "<notes><Note/></notes>")],
+                                 "doc_id long, xml string")
+    got = shred_xml(docs, "xml", ["Notes", "Note"], ["Name"], keep=["doc_id"])
+    assert [tuple(r) for r in got.collect()] == [(1, 1, "c")]
+    events = spark.createDataFrame([(1, "<event timestamp='2014-03-09T02:30:00Z'><Data name='n'><value>1</value></Data>"
+                                        "<data name='n'><Value>2</Value><value>3</value></data></event>"),
+                                    (2, "<Event timestamp='2014-03-09T02:30:00Z'/>")], "doc_id long, xml string")
+    parsed = parse_event_log(events, "xml", data_fields={"n": "int"}, action_fields={}, keep=["doc_id"])
+    assert [(r.doc_id, r.n) for r in parsed.collect()] == [(1, 3)]
+
+
 def test_quarantine_reasons(spark, assessments):
     got = {r.doc_id: r.problem for r in quarantine(assessments, "xml", ["doc_id"]).collect()}
     assert got == {3: "malformed", 4: "malformed", 5: "empty", 6: "null"}
 
 
-def test_read_xml_files_with_declared_schema(spark, tmp_folder):
+def test_read_xml_files(spark, tmp_folder):
     for i, body in enumerate(["<Notes><Note><ID>007</ID><Name>A</Name></Note><Note><ID>8</ID></Note></Notes>",
                               "<Notes><Note><ID>9</ID><Name>B &amp; C</Name></Note></Notes>"]):
         with open(os.path.join(tmp_folder, f"notes_{i}.xml"), "w") as f:
             f.write(body)
-    schema = T.StructType([T.StructField("ID", T.StringType()), T.StructField("Name", T.StringType())])
-    got = sorted(tuple(r) for r in read_xml_files(spark, tmp_folder, "Note", schema).collect())
-    assert got == [("007", "A"), ("8", None), ("9", "B & C")]
+    got = read_xml_files(spark, tmp_folder, ["Notes", "Note"], ["ID", "Name"])
+    assert got.columns == ["file", "pos", "ID", "Name"]
+    assert sorted(tuple(r)[1:] for r in got.collect()) == [(1, "007", "A"), (1, "9", "B & C"), (2, "8", None)]
 
 
 def test_write_files_and_inventory(spark, tmp_folder):
@@ -109,6 +122,69 @@ def test_range_load_continues_after_a_failed_range_and_resumes(spark, tmp_folder
     assert load.loaded().select("id").distinct().count() == 2500
 
 
+def test_range_load_in_which_no_row_qualifies(spark, tmp_folder):
+    numbered = spark.range(1, 25).select("id", F.lit("x").alias("v"))
+    load = RangeLoad(spark, numbered, "id", 10, lambda rows: rows.where("v = 'y'"), os.path.join(tmp_folder, "out"),
+                     os.path.join(tmp_folder, "log"), "Test")
+    load.run()
+    assert load.loaded().count() == 0
+    assert sorted((r.id_from, r.record_count, r.error) for r in load.log_view().collect()) == [
+        (1, 0, ""), (11, 0, ""), (21, 0, "")]
+
+
+def test_range_load_logs_the_whole_error(spark, tmp_folder):
+    message = "long reason " * 400
+    fail = F.raise_error(F.concat(F.lit(message), F.col("id").cast("string"))).cast("long")
+    load = RangeLoad(spark, spark.range(1, 5).select("id"), "id", 10, lambda rows: rows.withColumn("v", fail),
+                     os.path.join(tmp_folder, "out"), os.path.join(tmp_folder, "log"), "Test")
+    load.run()
+    assert message in load.log_view().first()["error"]
+
+
+def _emails(spark, folder, first, last):
+    """Made-up email rows, all wanted, as one more file of the stored table."""
+    ids = spark.range(first, last).select(F.col("id").cast("decimal(22,0)").alias("ecid"))
+    rows = ids.select("ecid", F.col("ecid").alias("metadata_key"), F.lit("Quoted-Printable body").alias("journal_content"),
+                      F.lit("Y").alias("meets_criteria"))
+    rows.write.mode("append").parquet(os.path.join(folder, "email_content.parquet"))
+    rows.select("metadata_key", F.lit("l").alias("list_name")).write.mode("append").parquet(
+        os.path.join(folder, "wanted_emails.parquet"))
+
+
+def test_email_load_takes_up_new_files_and_repeats_a_stopped_numbering(spark, tmp_folder):
+    from rehome.plans import emails
+
+    _emails(spark, tmp_folder, 1, 6)
+    assert emails.load_valid_emails(spark, tmp_folder).count() == 5
+    _emails(spark, tmp_folder, 6, 16)
+    numbered = emails.valid_email_load(spark, tmp_folder).numbered.inputFiles()[0].removeprefix("file://")
+    os.remove(os.path.join(os.path.dirname(numbered), "_SUCCESS"))
+    os.remove(numbered)
+    loaded = emails.load_valid_emails(spark, tmp_folder)
+    assert sorted(r.id for r in loaded.collect()) == list(range(1, 16))
+
+
+def test_stream_reads_its_own_file_only(spark, tmp_folder):
+    from rehome.streaming.common import read_stream_input
+
+    _save(spark.range(3), os.path.join(tmp_folder, "scores.parquet"))
+    _save(spark.range(7), os.path.join(tmp_folder, "scores_archive.parquet"))
+    query = (read_stream_input(spark, tmp_folder, "scores").writeStream.format("memory").queryName("own_file")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.table("own_file").count() == 3
+
+
+def test_deep_folder_tree_is_listed_in_full(spark, tmp_folder):
+    folder = tmp_folder
+    for level in range(100):
+        folder = os.path.join(folder, f"d{level}")
+        os.makedirs(folder)
+        if level % 9 == 0:
+            open(os.path.join(folder, "_f.txt"), "w").close()
+    assert file_inventory(spark, tmp_folder).count() == 12
+
+
 def _save(df, path):
     import pyarrow.parquet as pq
 
@@ -127,12 +203,14 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf001, tmp_folder):
     perms = spark.read.parquet(os.path.join(sf001, "contact_permissions.parquet"))
     halves = listing.randomSplit([0.5, 0.5], seed=7)
     phalves = perms.orderBy(F.col("permission_date").desc_nulls_first()).randomSplit([0.5, 0.5], seed=3)
-    _save(halves[0], os.path.join(src, "file_listing.parquet"))
-    _save(phalves[0], os.path.join(src, "contact_permissions.parquet"))
+    for table in ("file_listing", "contact_permissions"):
+        os.makedirs(os.path.join(src, f"{table}.parquet"))
+    _save(halves[0], os.path.join(src, "file_listing.parquet", "1.parquet"))
+    _save(phalves[0], os.path.join(src, "contact_permissions.parquet", "1.parquet"))
     first = stream_match_new_files(spark, src).count()
     stream_dedupe_permissions(spark, src).count()
-    _save(halves[1], os.path.join(src, "file_listing_2.parquet"))
-    _save(phalves[1], os.path.join(src, "contact_permissions_2.parquet"))
+    _save(halves[1], os.path.join(src, "file_listing.parquet", "2.parquet"))
+    _save(phalves[1], os.path.join(src, "contact_permissions.parquet", "2.parquet"))
     after = stream_match_new_files(spark, src)
     whole = attach_resumes_last_first(spark, sf001)
     assert first < after.count() == whole.count()
@@ -163,14 +241,22 @@ def test_bucketed_table_is_read_back_bucketed(spark):
     assert "Exchange hashpartitioning" not in plan
 
 
+def test_one_file_for_each_bucket(spark):
+    from rehome.sources.tables import save_table
+
+    rows = spark.range(0, 5000, 1, 16).select(F.col("id").alias("k"))
+    table = save_table(rows, "bucket_files", bucket_by=["k"], buckets=10)
+    assert len(table.inputFiles()) == 10 and table.count() == 5000
+
+
 def test_xml_check_ignores_declared_encoding_and_rejects_two_roots(spark):
-    from rehome.sources.xml import with_xml_check
+    from rehome.sources.xml import parse_document
 
     # Made-up documents for the test.
-    docs = spark.createDataFrame([(1, '<?xml version="1.0" encoding="UTF-16"?><Notes><Note/></Notes>'),
-                                  (2, "<Notes/><Notes/>"), (3, "<Notes>é &amp; ü</Notes>"), (4, "<Notes>&nbsp;</Notes>")],
-                                 "doc_id long, xml string")
-    got = {r.doc_id: (r._problem, r._root) for r in with_xml_check(docs, "xml").collect()}
+    docs = dict([(1, '<?xml version="1.0" encoding="UTF-16"?><Notes><Note/></Notes>'),
+                                  (2, "<Notes/><Notes/>"), (3, "<Notes>é &amp; ü</Notes>"), (4, "<Notes>&nbsp;</Notes>")])
+    parsed = {k: parse_document(xml) for k, xml in docs.items()}
+    got = {k: (problem, root.tag if root is not None else None) for k, (problem, root) in parsed.items()}
     assert got == {1: (None, "Notes"), 2: ("malformed", None), 3: (None, "Notes"), 4: ("malformed", None)}
 
 
@@ -180,13 +266,13 @@ def test_latest_scores_stream_ignores_arrival_order(spark, sf001, tmp_folder):
     from rehome.plans.marketing import LATEST_SCORES_SQL
 
     src = os.path.join(tmp_folder, "scores")
-    os.makedirs(src)
+    os.makedirs(os.path.join(src, "model_scores.parquet"))
     scores = spark.read.parquet(os.path.join(sf001, "model_scores.parquet"))
     newest_first = scores.where(F.col("score_date") >= "2015-01-01")
     older = scores.where((F.col("score_date") < "2015-01-01") | F.col("score_date").isNull())
-    _save(newest_first, os.path.join(src, "model_scores.parquet"))
+    _save(newest_first, os.path.join(src, "model_scores.parquet", "1.parquet"))
     stream_latest_scores(spark, src).count()
-    _save(older, os.path.join(src, "model_scores_late.parquet"))
+    _save(older, os.path.join(src, "model_scores.parquet", "2.parquet"))
     got = stream_latest_scores(spark, src)
     _, expected = sql_rows(duckdb_views(sf001), LATEST_SCORES_SQL)
     assert rows_of(got) == expected

@@ -85,48 +85,32 @@ def test_merge_laws(spark, first, second):
     assert merge_lists(again, ["a", "b"], "/", "m").first()["m"] == merged
 
 
-def _remap(spark, items, strategy, distinct=False):
+def _remap(spark, items, distinct=False):
     df = spark.createDataFrame(list(enumerate(items)), "id long, s string")
     mapping = spark.createDataFrame(MAPPING, "old_name string, new_name string")
-    out = remap_list(df, "id", "s", mapping, ";", out="new", strategy=strategy, distinct=distinct)
+    out = remap_list(df, "id", "s", mapping, ";", out="new", distinct=distinct)
     return {r.id: r.new for r in out.collect()}
 
 
 # remap with a -> X, b -> X, n -> NULL.
-@pytest.mark.parametrize("strategy", ["inline", "join"])
-def test_remap_fixture(spark, strategy):
+def test_remap_fixture(spark):
     items = ["a;c;b", "A; a;;R&D;", "n;c", "c;d", "", None]
-    assert _remap(spark, items, strategy) == {0: "X;c;X", 1: "X;X;;R&D", 2: "n;c"}
+    assert _remap(spark, items) == {0: "X;c;X", 1: "X;X;;R&D", 2: "n;c"}
 
 
-@pytest.mark.parametrize("strategy", ["inline", "join"])
-def test_remap_distinct_fixture(spark, strategy):
+def test_remap_distinct_fixture(spark):
     items = ["a;c;b", "A; a;;R&D;", "n;c", "c;d", "", None]
-    assert _remap(spark, items, strategy, distinct=True) == {0: "X;c;X", 1: "X;R&D", 2: "n;c"}
+    assert _remap(spark, items, distinct=True) == {0: "X;c;X", 1: "X;R&D", 2: "n;c"}
 
 
-@pytest.mark.parametrize("strategy", ["inline", "join"])
-def test_remap_repeated_mapping_keys_expand_in_new_name_order(spark, strategy):
+def test_remap_repeated_mapping_keys_expand_in_new_name_order(spark):
     df = spark.createDataFrame([(1, "k;z"), (2, "K  ;k")], "id long, s string")
     mapping = spark.createDataFrame([("k", "B"), ("K ", "A"), ("k", None)], "old_name string, new_name string")
-    out = remap_list(df, "id", "s", mapping, ";", out="new", strategy=strategy)
+    out = remap_list(df, "id", "s", mapping, ";", out="new")
     got = {r.id: r.new for r in out.collect()}
     assert got == {1: "k;A;B;z", 2: "K  ;A;B;k;A;B"}
 
 
-def test_remap_strategies_agree_on_real_lists(spark, sf001):
-    from rehome.sources.tables import read_input
-
-    persons = read_input(spark, sf001, "persons").where("desired_locations IS NOT NULL")
-    mapping = read_input(spark, sf001, "rename_map")
-    a = remap_list(persons, "person_id", "desired_locations", mapping, strategy="inline").select(
-        "person_id", "desired_locations_new")
-    b = remap_list(persons, "person_id", "desired_locations", mapping, strategy="join").select(
-        "person_id", "desired_locations_new")
-    assert a.count() > 0
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
 def test_remap_one_to_one_keeps_item_count(spark):
     df = spark.createDataFrame([(1, "a;q;a;r")], "id long, s string")
     mapping = spark.createDataFrame([("a", "Z")], "old_name string, new_name string")

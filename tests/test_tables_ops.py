@@ -90,8 +90,10 @@ def test_concat_column_quotes_and_sorts(spark):
 def test_insert_unique_fail_and_skip(spark):
     target = spark.createDataFrame([], "id int, name string")
     incoming = spark.createDataFrame([(1, "x"), (2, "x")], "id int, name string")
-    with pytest.raises(DuplicateKeyError):
-        insert_unique(target, incoming, ["name"], [F.col("id")], on_duplicate="fail")
+    many = incoming.union(spark.range(100).selectExpr("id", "concat('n', id div 2)"))
+    with pytest.raises(DuplicateKeyError) as error:
+        insert_unique(target, many, ["name"], [F.col("id")], on_duplicate="fail")
+    assert spark.table(error.value.table).count() == 51
     once = insert_unique(target, incoming, ["name"], [F.col("id")])
     assert [tuple(r) for r in once.collect()] == [(1, "x")]
     again = insert_unique(once, incoming, ["name"], [F.col("id")])
@@ -318,3 +320,59 @@ def test_dedupe_and_missing_keys_are_idempotent(spark, sf001):
     second = insert_missing_keys(first, source, "k", {"v": F.lit("new")})
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect())) == [
         (1, "x"), (2, "new"), (3, "new")]
+
+
+def test_dense_ids_are_exactly_one_to_n_for_wide_rows(spark):
+    for name in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+        spark.conf.unset(name)
+    try:
+        rows = spark.range(600_000).select((F.col("id") % 1000).alias("k"), F.repeat(F.lit("wide "), 40).alias("body"))
+        got = dense_id(rows, ["k"], "n").agg(F.count("n"), F.count_distinct("n"), F.min("n"), F.max("n")).first()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert tuple(got) == (600_000, 600_000, 1, 600_000)
+
+
+def test_email_load_keeps_every_qualifying_row(spark, data_root):
+    import os
+
+    from rehome.plans.emails import load_valid_emails, qualifying_emails
+    from rehome.sources.tables import read_input
+
+    folder = os.path.join(data_root, "sf0.1")
+    expected = qualifying_emails(read_input(spark, folder, "email_content"), read_input(spark, folder, "wanted_emails"))
+    assert load_valid_emails(spark, folder).count() == expected.count() > 0
+
+
+@pytest.fixture
+def new_york(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_results_ignore_the_clock_change_of_the_session_zone(spark, new_york):
+    """02:30 doesn't exist in New York on 2014-03-09, but does in a column without a zone."""
+    from rehome.functions.dates import parse_compact_timestamp
+    from rehome.operators.pivots import latest_household_scores
+    from rehome.operators.windows import latest_per_key, longest_running
+
+    times = spark.createDataFrame([(1, "20140309024500"), (1, "20140309033000")], "k int, t string").select(
+        "k", parse_compact_timestamp("t").alias("t"))
+    assert sorted(r.s for r in times.select(F.col("t").cast("string").alias("s")).collect()) == [
+        "2014-03-09 02:45:00", "2014-03-09 03:30:00"]
+    assert latest_per_key(times, ["k"], "t").first()["t"].hour == 3
+    aged = longest_running(times, "t", "2014-03-09 04:00:00")
+    assert sorted(r.age_ms for r in aged.collect()) == [30 * 60_000, 75 * 60_000]
+    scores = times.selectExpr("k AS contact_id", "'M' AS model_name", "t AS score_date", "minute(t) AS rank")
+    homes = spark.createDataFrame([(1, 5)], "contact_id int, address_id int")
+    assert latest_household_scores(scores, homes).first()["rank"] == 30
+
+
+def test_ordinal_dates_beyond_year_9999(spark):
+    from rehome.functions.dates import ordinal_to_date
+
+    df = spark.createDataFrame([(10000001,), (12000366,), (12001366,)], "j int")
+    got = df.select(ordinal_to_date("j").cast("string").alias("d"))
+    assert [r.d for r in got.collect()] == ["+10000-01-01", "+12000-12-31", None]

@@ -209,7 +209,8 @@ def blocking_pairs(waits: DataFrame, sessions: DataFrame, snapshot: str = "snaps
                    attributes: list[str] | None = None) -> DataFrame:
     """Each waiting session beside the session blocking it, with both parties' attributes.
 
-    Waits of an ignored type, and waits without a blocker, are dropped. The
+    Waits of an ignored type (case ignored), and waits without a blocker, are
+    dropped, and repeated session rows count once. The
     sessions table is joined twice under prefixes (``waiter_`` and
     ``blocker_``); the snapshot id is part of every key so readings from
     different collections never pair up.
@@ -217,7 +218,8 @@ def blocking_pairs(waits: DataFrame, sessions: DataFrame, snapshot: str = "snaps
     attributes = attributes or [c for c in sessions.columns if c not in (snapshot, session)]
     w = waits.where(F.col(blocker).isNotNull() & (F.col(blocker) != 0) & (F.col(blocker) != F.col(session)))
     if ignored:
-        w = w.where(~F.col(wait_type).isin(ignored))
+        w = w.where(~fold(wait_type).isin([i.lower() for i in ignored]))
+    sessions = sessions.select(snapshot, session, *attributes).distinct()
     waiter = sessions.select(F.col(snapshot), F.col(session), *[F.col(a).alias(f"waiter_{a}") for a in attributes])
     blocking = sessions.select(F.col(snapshot), F.col(session).alias(blocker),
                                *[F.col(a).alias(f"blocker_{a}") for a in attributes])

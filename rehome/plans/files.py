@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehome.functions.dates import parse_compact_timestamp
@@ -45,6 +45,35 @@ def files_without_person(spark: SparkSession, data_dir: str) -> DataFrame:
     return files_without_match(files, persons, persons.where(F.col("record_type") == CANDIDATE))
 
 
+def masked(c: str) -> Column:
+    """The text with every character other than an ASCII letter replaced by one space."""
+    return F.regexp_replace(c, "[^A-Za-z]", " ")
+
+
+def letter_words(c: str) -> Column:
+    """The distinct lower-cased runs of ASCII letters in a text; none for NULL."""
+    return F.array_distinct(F.filter(F.split(F.lower(F.coalesce(masked(c), F.lit(""))), " "), lambda w: w != ""))
+
+
+def suggest_file_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People whose names occur, in any order, in the name of a file that no file-name rule ties to anyone.
+
+    A file is looked up under every pair of its words, and a person under one
+    word of each name, so only people with both words in the file name are
+    compared in full.
+    """
+    words = letter_words("file_name")
+    pairs = F.flatten(F.transform(words, lambda a: F.transform(words, lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    found = files_without_person(spark, data_dir).select(
+        "path", "file_name", masked("file_name").alias("masked_name"), words.alias("_words"), F.explode(pairs).alias("_pair"))
+    people = read_input(spark, data_dir, "persons").select(
+        "person_id", letter_words("first_name").alias("_first"), letter_words("last_name").alias("_last"))
+    people = people.where((F.size("_first") > 0) & (F.size("_last") > 0)).withColumn(
+        "_pair", F.struct(F.array_max("_first").alias("a"), F.array_max("_last").alias("b")))
+    whole = F.size(F.array_except(F.concat("_first", "_last"), F.col("_words"))) == 0
+    return found.join(people, "_pair").where(whole).select("path", "file_name", "masked_name", "person_id")
+
+
 def parse_file_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full path of every listed file split into folder, name, stem and extension."""
     files = read_input(spark, data_dir, "file_listing")
@@ -140,3 +169,15 @@ DUPLICATE_FILE_LISTINGS_SQL = """
 SELECT lower(rtrim(path, ' ')) AS path_key, lower(rtrim(file_name, ' ')) AS name_key, count(*) AS dup_count
 FROM file_listing GROUP BY 1, 2 HAVING count(*) > 1
 """
+
+SUGGEST_FILE_OWNERS_SQL = f"""
+WITH f AS (SELECT *, regexp_replace(file_name, '[^A-Za-z]', ' ', 'g') AS masked_name FROM ({FILES_WITHOUT_PERSON_SQL})),
+p AS (SELECT person_id, regexp_extract_all(lower(first_name), '[a-z]+') AS fw,
+             regexp_extract_all(lower(last_name), '[a-z]+') AS lw
+      FROM (SELECT person_id, regexp_replace(first_name, '[^A-Za-z]', ' ', 'g') AS first_name,
+                   regexp_replace(last_name, '[^A-Za-z]', ' ', 'g') AS last_name FROM persons))
+SELECT f.path, f.file_name, f.masked_name, p.person_id
+FROM f JOIN p ON len(fw) > 0 AND len(lw) > 0
+ AND list_has_all(regexp_extract_all(lower(masked_name), '[a-z]+'), fw)
+ AND list_has_all(regexp_extract_all(lower(masked_name), '[a-z]+'), lw)
+"""

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from rehome.functions.text import fold
 from rehome.operators import cleanup
 from rehome.operators.aggregates import concat_column, group_concat, latest_activity
+from rehome.operators.filters import add_missing_columns
 from rehome.operators.pivots import latest_household_scores, pivot_named, pivot_ordinal, pivot_two_slots
+from rehome.operators.updates import insert_missing_keys
 from rehome.operators.windows import keep_first
 from rehome.sources.delimited import export_delimited, TSV_UTF8, UTF16_BULK
 from rehome.sources.tables import read_input, save_table, write_clustered
@@ -103,13 +105,56 @@ def address_score_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per household address and one column per model, holding the latest rank.
 
     Built on the staged latest score per (address, model); the model names are
-    collected once (distinct, sorted, capped) and passed to ``pivot`` so the
+    collected once (distinct, sorted) and passed to ``pivot`` so the
     aggregate runs in a single pass. The wide table is written as a table.
     """
     staged = latest_score_per_address(spark, data_dir)
     return save_table(pivot_named(staged, ["address_id"], "model_name", "rank"), "address_score_pivot")
 
 
+# The score view as it was first stored: its models, and the last load that it covers.
+STORED_MODELS = ["LAPSE_RISK", "LOYALTY_TIER", "RESPONSE_2013"]
+STORED_UP_TO_LOAD = 12
+NO_SCORE = " "
+
+
+def stored_score_view(scores: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The household score view before its refresh: a row per scored address, a column per stored model."""
+    early = scores.where(F.col("load_batch") <= STORED_UP_TO_LOAD)
+    homes = contacts.where(F.col("address_id").isNotNull()).join(early.select("contact_id"), "contact_id", "left_semi")
+    latest = latest_household_scores(early, contacts).where(F.col("model_name").isin(STORED_MODELS))
+    ranks = latest.groupBy("address_id").pivot("model_name", STORED_MODELS).agg(F.max(F.col("rank").cast("string")))
+    view = homes.select("address_id").distinct().join(ranks, "address_id", "left")
+    return view.fillna(NO_SCORE, STORED_MODELS)
+
+
+def refresh_score_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The household score view brought up to date, in long form.
+
+    Missing addresses and models are added to the stored view with defaults,
+    then every household's latest ranks are filled in. The wide view is written
+    as table ``score_view`` and the number of addresses added as
+    ``score_view_added``.
+    """
+    scores, contacts = (read_input(spark, data_dir, t) for t in ("model_scores", "contacts"))
+    stored = save_table(stored_score_view(scores, contacts), "score_view_stored")
+    defaults = {model: F.lit(NO_SCORE) for model in STORED_MODELS}
+    view = insert_missing_keys(stored.withColumn("_new", F.lit(False)), contacts, "address_id",
+                               {**defaults, "_new": F.lit(True)})
+    view = add_missing_columns(view, scores, "model_name", NO_SCORE)
+    models = [c for c in view.columns if c not in ("address_id", "_new")]
+    ranks = latest_household_scores(scores, contacts).groupBy(F.col("address_id").alias("_address")).pivot(
+        "model_name", models).agg(F.max(F.col("rank").cast("string")))
+    ranks = ranks.select("_address", *[F.col(f"`{m}`").alias(f"_rank{i}") for i, m in enumerate(models)])
+    filled = view.join(ranks, F.col("address_id") == F.col("_address"), "left").select("address_id", "_new", *[
+        F.coalesce(f"_rank{i}", F.lit(NO_SCORE)).alias(m) for i, m in enumerate(models)])
+    wide = save_table(filled.withColumnRenamed("_new", "address_is_new"), "score_view")
+    save_table(wide.agg(F.count_if("address_is_new").alias("addresses_added")), "score_view_added")
+    cells = F.array(*[F.struct(F.lit(m).alias("model_name"), F.col(f"`{m}`").alias("rank"),
+                               (F.col("address_is_new") | F.lit(m not in STORED_MODELS)).alias("is_new")) for m in models])
+    return wide.select("address_id", F.explode(cells).alias("c")).select("address_id", "c.*")
+
+
 def model_name_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct model names as one bracket-quoted, comma-separated string."""
     scores = read_input(spark, data_dir, "model_scores")
@@ -242,3 +287,16 @@ WITH attrs AS (
 SELECT contact_id, first_name, last_name FROM contacts
 WHERE contact_id IN (SELECT entity_id FROM attrs WHERE name = 'city' AND starts_with(lower(value), 'fort'))
 """
+
+REFRESH_SCORE_VIEW_SQL = f"""
+WITH stored AS (SELECT DISTINCT c.address_id FROM contacts c JOIN model_scores s USING (contact_id)
+                WHERE s.load_batch <= 12 AND c.address_id IS NOT NULL),
+latest AS ({LATEST_SCORE_PER_ADDRESS_SQL})
+SELECT a.address_id, m.model_name, coalesce(CAST(l.rank AS VARCHAR), ' ') AS rank,
+       a.address_id NOT IN (SELECT address_id FROM stored)
+         OR m.model_name NOT IN ('LAPSE_RISK', 'LOYALTY_TIER', 'RESPONSE_2013') AS is_new
+FROM (SELECT DISTINCT address_id FROM contacts WHERE address_id IS NOT NULL) a
+CROSS JOIN (SELECT DISTINCT model_name FROM model_scores
+            UNION SELECT unnest(['LAPSE_RISK', 'LOYALTY_TIER', 'RESPONSE_2013'])) m
+LEFT JOIN latest l ON l.address_id = a.address_id AND l.model_name = m.model_name
+"""

@@ -152,27 +152,3 @@ FROM (SELECT event_id, ts, CAST(round(CAST(value AS DECIMAL(38, 10)), 2) AS DECI
         AND ts > TIMESTAMP '2024-01-20 00:00:00' - INTERVAL 7 DAY AND ts <= TIMESTAMP '2024-01-20 00:00:00'
       ORDER BY ts DESC, event_id DESC, value DESC LIMIT 1)
 """
-
-
-def index_statements(index_columns: DataFrame) -> DataFrame:
-    """Back up index definitions: one row per index with drop and create statement text.
-
-    ``index_columns`` holds ``(table_name, index_name, kind, column_name,
-    position, is_included)``, one row per index column. Key columns are listed
-    in position order, included columns after them; the statements are text
-    for a later restore and are never executed here.
-    """
-    from rehome.operators.aggregates import describe_groups
-
-    return describe_groups(
-        index_columns, ["table_name", "index_name", "kind"], "column_name", "position",
-        {
-            "drop_statement": "DROP INDEX {index_name} ON {table_name}",
-            "create_statement": "CREATE {kind} INDEX [{index_name}] ON {table_name} ({key_columns})",
-            "create_with_included": "CREATE {kind} INDEX [{index_name}] ON {table_name} ({key_columns}) "
-                                    "INCLUDE ({included_columns})",
-        },
-        lists={"key_columns": ~F.coalesce(F.col("is_included"), F.lit(False)),
-               "included_columns": F.coalesce(F.col("is_included"), F.lit(False))},
-    ).withColumn("create_statement", F.when(F.col("included_columns") != "", F.col("create_with_included"))
-                 .otherwise(F.col("create_statement"))).drop("create_with_included")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
+import pytest
 from helpers import duckdb_views
 
 from rehome.plans import emails, marketing
@@ -71,3 +73,41 @@ def test_command_line_runs_a_job(spark, sf001, capsys):
 
     assert main(["plans.staffing:merge_skill_lists", sf001]) == 0
     assert "plans.staffing:merge_skill_lists: 1100 rows" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_cutover_holds_what_the_single_jobs_give(spark, data_root, dataset):
+    from rehome.plans import cutover, documents, files, staffing
+
+    folder = f"{data_root}/{dataset}"
+
+    def column(job, name):
+        return {r.person_id: r[name] for r in job(spark, folder).collect()}
+
+    locations, urls = column(staffing.apply_location_remap, "desired_locations"), column(staffing.backfill_company_url, "company_url")
+    skills, resumes = column(staffing.merge_skill_lists, "skills"), column(staffing.repair_resume_text, "resume_text")
+    attached = {(r.person_id, r.external_file_name) for r in files.attach_resumes_last_first(spark, folder).collect()}
+    attached |= {(r.person_id, f"{r.path}\\{r.file_name}")
+                 for r in files.attach_resumes_first_last(spark, folder).collect()}
+    n_files = Counter(person for person, _ in attached)
+    results = Counter(r.person_id for r in documents.shred_assessment_results(spark, folder).collect())
+    persons = spark.read.parquet(f"{folder}/persons.parquet").where("record_type = 1").collect()
+    expected = {p.person_id: (p.person_id, p.user_id, p.external_id, p.first_name, p.last_name, locations[p.person_id],
+                              skills[p.person_id], urls[p.person_id], resumes[p.person_id], n_files[p.person_id],
+                              results[p.person_id]) for p in persons}
+    got = cutover.migrate_candidates(spark, folder).collect()
+    assert len(got) == len(persons) and {r.person_id: tuple(r) for r in got} == expected
+
+
+def test_head_blockers_follow_chains_and_rings(spark, tmp_folder):
+    from rehome.plans.servers import head_blockers
+
+    # Made-up waits: 60 heads a chain and a ring; 70 and 71 form a closed ring.
+    waits = [(1, 61, 60, 5, "LCK_M_X"), (1, 62, 61, 9, "lck_m_x"), (1, 63, 62, 1, "LCK_M_X"), (1, 62, 63, 2, "LCK_M_X"),
+             (1, 70, 71, 99, "LCK_M_X"), (1, 71, 70, 99, "LCK_M_X"), (1, 64, 60, 500, "async_network_io"),
+             (2, 60, 7, 3, "LCK_M_S")]
+    spark.createDataFrame(waits, "snapshot_id long, session_id long, blocking_session_id long, wait_ms long, "
+                                 "wait_type string").write.parquet(f"{tmp_folder}/wait_log.parquet")
+    spark.createDataFrame([(1, 60, "app")] * 2, "snapshot_id long, session_id long, login string").write.parquet(
+        f"{tmp_folder}/sessions.parquet")
+    assert sorted(tuple(r) for r in head_blockers(spark, tmp_folder).collect()) == [(1, 60, "app", 3, 9), (2, 7, None, 1, 3)]

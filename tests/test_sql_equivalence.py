@@ -11,7 +11,7 @@ import os
 import pytest
 from helpers import duckdb_views, rows_of, sql_rows
 
-from rehome.plans import documents, emails, files, hospitality, marketing, reports, staffing
+from rehome.plans import documents, emails, files, hospitality, marketing, reports, servers, staffing
 from rehome.streaming import jobs as streams
 
 CASES = [
@@ -66,6 +66,11 @@ CASES = [
     (reports.running_total_by_date, reports.RUNNING_TOTAL_BY_DATE_SQL),
     (reports.running_total_by_row, reports.RUNNING_TOTAL_BY_ROW_SQL),
     (reports.latest_size_reading, reports.LATEST_SIZE_READING_SQL),
+    (files.suggest_file_owners, files.SUGGEST_FILE_OWNERS_SQL),
+    (marketing.refresh_score_view, marketing.REFRESH_SCORE_VIEW_SQL),
+    (servers.blocking_pairs, servers.BLOCKING_PAIRS_SQL),
+    (servers.head_blockers, servers.HEAD_BLOCKERS_SQL),
+    (servers.index_drift, servers.INDEX_DRIFT_SQL),
 ]
 
 DATASETS = ["sf0.01", "odd"]

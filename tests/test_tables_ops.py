@@ -240,17 +240,21 @@ def test_last_first_row_shape(spark, ann):
 
 
 def test_index_statements(spark):
-    from rehome.plans.reports import index_statements
+    from rehome.plans.servers import index_statements
 
     # Made-up index catalog rows for the test.
     cols = spark.createDataFrame([
         ("dbo.t", "ix_b", "NONCLUSTERED", "b", 1, False), ("dbo.t", "ix_b", "NONCLUSTERED", "a", 2, False),
         ("dbo.t", "ix_b", "NONCLUSTERED", "z", 3, True), ("dbo.u", "cx", "CLUSTERED", "id", 1, None)],
         "table_name string, index_name string, kind string, column_name string, position int, is_included boolean")
-    got = {r.index_name: (r.drop_statement, r.create_statement) for r in index_statements(cols).collect()}
+    keys = spark.createDataFrame([("core.my table", "PK_]x", "PRIMARY KEY", "a]b", 1, False)], cols.schema)
+    got = {r.index_name: (r.drop_statement, r.create_statement) for r in index_statements(cols.union(keys)).collect()}
     assert got == {
-        "ix_b": ("DROP INDEX ix_b ON dbo.t", "CREATE NONCLUSTERED INDEX [ix_b] ON dbo.t (b, a) INCLUDE (z)"),
-        "cx": ("DROP INDEX cx ON dbo.u", "CREATE CLUSTERED INDEX [cx] ON dbo.u (id)"),
+        "ix_b": ("DROP INDEX [ix_b] ON [dbo].[t]",
+                 "CREATE NONCLUSTERED INDEX [ix_b] ON [dbo].[t] ([b], [a]) INCLUDE ([z])"),
+        "cx": ("DROP INDEX [cx] ON [dbo].[u]", "CREATE CLUSTERED INDEX [cx] ON [dbo].[u] ([id])"),
+        "PK_]x": ("ALTER TABLE [core].[my table] DROP CONSTRAINT [PK_]]x]",
+                  "ALTER TABLE [core].[my table] ADD CONSTRAINT [PK_]]x] PRIMARY KEY ([a]]b])"),
     }
 
 

@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-#: Cells of a filter; a task needs two bytes for each while it fills one, the driver an eighth of one.
+#: Cells of a filter; a task needs a byte or two for each while it fills one, the driver an eighth of one.
 FILTER_CELLS = 2 ** 25
 CELLS_PER_HASH = 3
 CHUNK_CELLS = 2 ** 19
+#: Groups of tasks whose filters are merged apart from each other first.
+MERGED_APART = 256
 
 
 def _cells(hashes: np.ndarray, total: int) -> np.ndarray:
@@ -34,7 +36,7 @@ def fill_filter(hashes: DataFrame, total: int = FILTER_CELLS, *, repeated: bool
 
     With ``repeated`` only cells hit at least twice count. Every task fills its
     own filter and emits it in chunks; chunks are merged in two steps, so that
-    no merging task holds more than about the square root of all task filters.
+    no merging task holds more than a small part of the task filters.
     The result has ``total / 8`` bytes at any number of rows.
     """
     chunk = min(CHUNK_CELLS, total)
@@ -42,11 +44,12 @@ def fill_filter(hashes: DataFrame, total: int = FILTER_CELLS, *, repeated: bool
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        once, again = np.zeros(total, bool), np.zeros(total, bool)
+        once, again = np.zeros(total, bool), np.zeros(total if repeated else 0, bool)
         for batch in batches:
             for probe in _cells(batch.column(0).to_numpy(zero_copy_only=False), total):
                 cells, hits = np.unique(probe, return_counts=True)
-                again[cells] |= once[cells] | (hits > 1)
+                if repeated:
+                    again[cells] |= once[cells] | (hits > 1)
                 once[cells] = True
         task = TaskContext.get().partitionId()
         for at in range(0, total, chunk):
@@ -61,15 +64,15 @@ def fill_filter(hashes: DataFrame, total: int = FILTER_CELLS, *, repeated: bool
         again = once.copy()
         for a, b in zip(group["once"], group["again"]):
             a = np.frombuffer(a, np.uint8)
-            again |= np.frombuffer(b, np.uint8) | (once & a)
+            if repeated:
+                again |= np.frombuffer(b, np.uint8) | (once & a)
             once |= a
         return pd.DataFrame({"chunk": group["chunk"].iloc[:1], "task": [0], "once": [once.tobytes()],
                              "again": [again.tobytes()]})
 
     schema = "chunk int, task int, once binary, again binary"
     filled = hashes.mapInArrow(fill, schema)
-    spread = max(1, int(hashes.rdd.getNumPartitions() ** 0.5))
-    merged = (filled.groupBy("chunk", F.col("task") % spread).applyInPandas(merge, schema)
+    merged = (filled.groupBy("chunk", F.col("task") % MERGED_APART).applyInPandas(merge, schema)
               .groupBy("chunk").applyInPandas(merge, schema))
     bits = np.zeros(total // 8, np.uint8)
     for row in merged.select("chunk", F.col("again" if repeated else "once").alias("bits")).toLocalIterator():

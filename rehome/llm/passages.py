@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -33,6 +34,8 @@ WINDOW = 13
 MARKER = 6
 U = np.uint64
 SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
+#: Part of a marker that is kept: markers only narrow the search, so a few false matches do no harm.
+MARKER_BITS = U(2 ** 40 - 1)
 #: Bytes hashed at a time.
 BYTES_AT_ONCE = 1 << 20
 
@@ -118,13 +121,11 @@ class WordHasher:
 def _some_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes | None]]]:
     """Ids and texts, a bounded number of bytes at a time (at least one text)."""
     for batch in batches:
-        ids, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_pylist()
-        start = held = 0
-        for i, text in enumerate(texts):
-            held += len(text or b"") + 1
-            if held >= BYTES_AT_ONCE or i == len(texts) - 1:
-                yield ids[start:i + 1], texts[start:i + 1]
-                start, held = i + 1, 0
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        cuts = [0, *(np.flatnonzero(np.diff(sizes // BYTES_AT_ONCE)) + 1).tolist(), len(batch)]
+        for start, end in zip(cuts, cuts[1:]):
+            part = batch.slice(start, end - start)
+            yield part.column(0).to_numpy(zero_copy_only=False), part.column(1).to_pylist()
 
 
 def _compact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,26 +140,36 @@ def _compact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "source_id": source[first], "source_start": source_pos[first]})
 
 
+def _later_copies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(id, source_id)`` of every document with exactly the text of one with a smaller id."""
+    texts = docs.where(F.col(text_col) != "").select(F.col(id_col).cast("long").alias("id"), F.md5(text_col).alias("digest"))
+    first = texts.groupBy("digest").agg(F.min("id").alias("source_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return texts.join(first, "digest").where("id > source_id").select("id", "source_id").distinct()
+
+
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW,
                    marker: int = MARKER, filter_cells: int = FILTER_CELLS) -> DataFrame:
     """``(id, start, end, source_id, source_start)``: runs of words that a document with a smaller id also has.
 
     Positions count words from 0, ``end`` is exclusive, and every span has at
-    least ``window`` words. Spans of one document may overlap. Ids are integers
-    and identify a text. NULL texts have no words.
+    least ``window`` words. Spans of one document may overlap. A copy of a whole
+    earlier text is one span with ``end`` NULL, however short; its windows are
+    left out of the search, as those of the first copy stand for them. Ids are
+    integers and identify a text. NULL texts have no words.
     """
     hasher = WordHasher(window, marker)
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), F.encode(text_col, "UTF-8"))
+    copies = stage(_later_copies(docs, id_col, text_col), "later_copies")
+    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = join_few(rows, copies, "id", filter_cells).where("source_id is null").select("id", F.encode("text", "UTF-8"))
 
     def markers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, some in _some_texts(batches):
+        for _, some in _some_texts(batches):
             row, _, _, _, marks = hasher.windows(some)
             if len(row):
                 new = np.r_[True, (marks[1:] != marks[:-1]) | (row[1:] != row[:-1])]
-                yield pa.RecordBatch.from_pydict({"marker": marks[new].view(np.int64), "id": ids[row[new]]})
+                yield pa.RecordBatch.from_pydict({"marker": (marks[new] & MARKER_BITS).view(np.int64)})
 
-    shared = (texts.mapInArrow(markers, "marker long, id long").groupBy("marker")
-              .agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("marker"))
+    shared = texts.mapInArrow(markers, "marker long").groupBy("marker").count().where("count > 1").select("marker")
     bits = docs.sparkSession.sparkContext.broadcast(fill_filter(shared, filter_cells).tobytes())
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,30 +177,34 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for ids, some in _some_texts(batches):
             row, pos, hashes, checks, marks = hasher.windows(some)
             if len(row):
+                marks &= MARKER_BITS
                 keep = hits(table, marks)
                 yield pa.RecordBatch.from_pydict({"edge": hashes[keep].view(np.int64), "id": ids[row[keep]],
                                                   "place": pos[keep] << 16 | checks[keep]})
 
     found = texts.mapInArrow(edges, "edge long, id long, place long")
-    sources = found.groupBy("edge").agg(
-        F.min("id").alias("source_id"), F.max("id").alias("_most"), F.min_by("place", "id").alias("source_place"))
+    sources = found.groupBy("edge").agg(F.min("id").alias("source_id"), F.min_by("place", "id").alias("source_place"))
     check = F.lit((1 << 16) - 1)
-    repeated = (found.join(sources.where("source_id < _most"), "edge")
+    repeated = (found.join(sources, "edge")
                 .where((F.col("id") > F.col("source_id"))
                        & (F.col("place").bitwiseAND(check) == F.col("source_place").bitwiseAND(check)))
                 .select("id", F.shiftright("place", 16).alias("pos"), "source_id",
                         F.shiftright("source_place", 16).alias("source_pos")))
     paths = repeated.repartition("id").sortWithinPartitions("id", "pos").mapInArrow(
         _compact, "id long, start long, edges long, source_id long, source_start long")
-    return paths.select("id", "start", (F.col("start") + F.col("edges") + (window - 1)).alias("end"),
-                        "source_id", "source_start")
+    spans = paths.select("id", "start", (F.col("start") + F.col("edges") + (window - 1)).alias("end"),
+                         "source_id", "source_start")
+    return spans.union(copies.selectExpr("id", "0L", "null", "source_id", "0L"))
 
 
-def _cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+def _cut(window: int, texts: pd.Series, starts: pd.Series, copied: pd.Series, ends: pd.Series) -> pd.DataFrame:
     rows = []
-    for text, first, last in zip(texts, starts, ends):
+    for text, first, copy, last in zip(texts, starts, copied, ends):
         words = (text or b"").split()
-        if first is None:
+        if copy is True and len(words) >= window:
+            rows.append((len(words), len(words), b""))
+            continue
+        if copy is True:
             rows.append((len(words), 0, b" ".join(words)))
             continue
         depth = np.bincount(first, minlength=len(words) + 1) - np.bincount(last, minlength=len(words) + 1)
@@ -213,10 +228,21 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     docs = docs.drop(*[c for c in added if c not in (id_col, text_col)])
     spans = repeated_spans(docs, id_col, text_col, window, marker, filter_cells)
     cuts = spans.groupBy(F.col("id").alias("_cut_id")).agg(
-        F.collect_list("start").alias("_starts"), F.collect_list("end").alias("_ends"))
+        F.collect_list("start").alias("_starts"), F.collect_list("end").alias("_ends"),
+        F.bool_or(F.col("end").isNull()).alias("_copied"))
     joined = join_few(docs.withColumn("_cut_id", F.col(id_col).cast("long")), stage(cuts, "repeated_spans"),
                       "_cut_id", filter_cells)
-    cut_words = pandas_udf(_cut, "n_words long, n_removed long, kept_text binary")
-    cut = joined.withColumn("_cut", cut_words(F.encode(text_col, "UTF-8"), "_starts", "_ends"))
-    return cut.select(*docs.columns, "_cut.n_words", "_cut.n_removed",
-                      F.col("_cut.kept_text").cast("string").alias("kept_text"))
+
+    @pandas_udf("n_words long, n_removed long, kept_text binary")
+    def cut_words(texts: pd.Series, starts: pd.Series, copied: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        return _cut(window, texts, starts, copied, ends)
+
+    cut = joined.where("_starts is not null").withColumn(
+        "_cut", cut_words(F.encode(text_col, "UTF-8"), "_starts", "_copied", "_ends"))
+    spaces, text = r"[\x20\x09-\x0D]+", F.coalesce(text_col, F.lit(""))
+    whole = joined.where("_starts is null").select(
+        *docs.columns, F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("n_words"),
+        F.lit(0).cast("long").alias("n_removed"),
+        F.regexp_replace(F.regexp_replace(text, rf"^{spaces}|{spaces}$", ""), spaces, " ").alias("kept_text"))
+    return whole.union(cut.select(*docs.columns, "_cut.n_words", "_cut.n_removed",
+                                  F.col("_cut.kept_text").cast("string")))

@@ -16,14 +16,14 @@ from __future__ import annotations
 import base64
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql import types as T
 
 #: Splits a text into pieces that are encoded separately: contractions, letters, digits, other
 #: signs (each with a leading space if there is one) and white space.
@@ -34,6 +34,7 @@ WORD_BYTES = 100
 #: Encoded words and judged token pairs that a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 150_000
 REMEMBERED_PAIRS = 200_000
+ROWS_AT_ONCE = 256
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -250,31 +251,49 @@ class SharedVocabulary:
         return held["tokens"]
 
 
-def encode_text(text: str | Column, vocabulary: SharedVocabulary) -> Column:
-    """A text column as packed token ids (binary, little-endian unsigned 32-bit).
+def _with_binary(df: DataFrame, name: str, source: Column, worker: Callable[[], Callable],
+                 without: str | None = None) -> DataFrame:
+    """``df`` plus a binary column computed from ``source``, few rows at a time to bound a worker's memory.
+
+    ``worker`` runs once in every task and returns the function of one value.
+    Column ``without`` is left out.
+    """
+    kept = [field for field in df.schema.fields if field.name not in (name, without)]
+    schema = T.StructType([*kept, T.StructField(name, T.BinaryType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        convert = worker()
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                *others, values = batch.slice(start, ROWS_AT_ONCE).columns
+                new = pa.array([convert(value) for value in values.to_pylist()], pa.binary())
+                yield pa.RecordBatch.from_arrays([*others, new], schema.names)
+
+    return df.select(*[field.name for field in kept], source.alias(name)).mapInArrow(run, schema)
+
+
+def encode_texts(docs: DataFrame, vocabulary: SharedVocabulary, text_col: str = "text",
+                 ids_col: str = "ids") -> DataFrame:
+    """``docs`` with ``ids_col`` in place of ``text_col``: packed ids (little-endian unsigned 32-bit).
 
     NULL counts as empty and gives no ids. Bytes that are not UTF-8 are read as
-    replacement characters.
+    replacement characters. An existing column ``ids_col`` is replaced.
     """
 
-    @pandas_udf("binary")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = vocabulary.encoder()
-        for batch in texts:
-            yield pd.Series([encoder.encode(t.decode("utf-8", "replace")) for t in batch], dtype=object)
+    def worker():
+        encode = vocabulary.encoder().encode
+        return lambda text: encode(text.decode("utf-8", "replace"))
 
-    text = F.col(text) if isinstance(text, str) else text
-    return encode(F.encode(F.coalesce(text, F.lit("")), "UTF-8"))
+    text = F.encode(F.coalesce(text_col, F.lit("")), "UTF-8")
+    return _with_binary(docs, ids_col, text, worker, without=text_col)
 
 
-def decode_ids(ids: str | Column, vocabulary: SharedVocabulary) -> Column:
-    """The bytes that packed token ids stand for; NULL stays NULL. Unknown ids raise an error."""
+def decode_ids(docs: DataFrame, vocabulary: SharedVocabulary, ids_col: str = "ids",
+               bytes_col: str = "decoded") -> DataFrame:
+    """``docs`` plus the bytes that packed ids stand for; NULL stays NULL. Unknown ids raise an error."""
 
-    @pandas_udf("binary")
-    def decode(packed: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def worker():
         token = vocabulary.token_bytes().__getitem__
-        for batch in packed:
-            yield pd.Series([None if p is None else b"".join(map(token, np.frombuffer(p, "<u4").tolist()))
-                             for p in batch], dtype=object)
+        return lambda ids: None if ids is None else b"".join(map(token, np.frombuffer(ids, "<u4").tolist()))
 
-    return decode(F.col(ids) if isinstance(ids, str) else ids)
+    return _with_binary(docs, bytes_col, F.col(ids_col), worker)

@@ -25,9 +25,8 @@ def tokenizer_file(name: str) -> str:
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of each document's ids and of the text decoded from them."""
     vocabulary = byte_bpe.SharedVocabulary(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
-    ids = read_input(spark, data_dir, "documents").select(
-        "doc_id", byte_bpe.encode_text("text", vocabulary).alias("ids"))
-    both = ids.withColumn("decoded", byte_bpe.decode_ids("ids", vocabulary))
+    docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    both = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, vocabulary), vocabulary)
     return both.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents' token ids, packed as little-endian unsigned 32-bit integers, and their number."""
     vocabulary = byte_bpe.SharedVocabulary(spark, jobs.tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoded = docs.select("doc_id", "source", byte_bpe.encode_text("text", vocabulary).alias("ids"))
+    encoded = byte_bpe.encode_texts(docs.select("doc_id", "source", "text"), vocabulary)
     return encoded.withColumn("n_tokens", F.expr("octet_length(ids) div 4"))
 
 

@@ -20,11 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rehome.llm.byte_bpe import LONE_SPACE, REMEMBERED_WORDS
+from rehome.llm.byte_bpe import LONE_SPACE
 from rehome.llm.range_coder import BLOCK_IDS, decode_block, encode_block
 from rehome.llm.staging import stage
 from rehome.sources.files import write_files
 
+#: Encoded words that a Python worker remembers before it starts afresh, and words encoded in one line.
+REMEMBERED_WORDS = 300_000
+WORDS_IN_LINE = 1_000
+SPACE = "\u0120"  # how byte-level vocabularies write a space
 MAGIC = b"IDS1"
 #: Magic, version of the layout, documents, ids in all, and bytes of the document table.
 HEADER = "<4sIQQQ"
@@ -70,20 +74,37 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.opens_word[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
         self.known: dict[str, bytes] = {}
 
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words: those with just one space, at their start, in lines cut at the ids that open a word."""
+        plain = [w for w in words if w.rfind(" ") == 0 and not w[-1].isspace()]
+        for start in range(0, len(plain), WORDS_IN_LINE):
+            line = plain[start:start + WORDS_IN_LINE]
+            ids = self._encode(["".join(line)])[0]
+            ends = (np.append(np.flatnonzero(self.opens_word[ids]), len(ids)) * 4).tolist()
+            if len(ends) == len(line) + 1:
+                packed = ids.tobytes()
+                self.known.update(zip(line, [packed[i:j] for i, j in zip(ends, ends[1:])]))
+        rest = [w for w in words if w not in self.known]
+        self.known.update(zip(rest, [ids.tobytes() for ids in self._encode(rest)]))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed unsigned 32-bit ids of each text, without special tokens around them."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
         known, split = self.known, []
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
         for text in texts:
             first, *rest = LONE_SPACE.split(text)
             split.append([first, *[" " + word for word in rest]])
-        new = list({part for parts in split for part in parts if part not in known})
-        for part, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[part] = array("I", encoding.ids).tobytes()
-        return [b"".join([known[part] for part in parts]) for parts in split]
+        self._learn(list({word for words in split for word in words if word not in known}))
+        return [b"".join([known[word] for word in words]) for words in split]
 
 
 def write_token_files(docs: DataFrame, definition: str, root: str, end_id: int, id_col: str = "doc_id",

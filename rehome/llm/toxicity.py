@@ -139,9 +139,9 @@ def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         toxic, clean = Counter(), Counter()
         for text, label in zip(batch["text"], batch["label"]):
             (toxic if label == 1 else clean).update(text_terms(text))
-        yield pd.DataFrame({"term": list(toxic), "toxic": list(toxic.values()), "clean": [clean[t] for t in toxic]})
-        rest = [t for t in clean if t not in toxic]
-        yield pd.DataFrame({"term": rest, "toxic": 0, "clean": [clean[t] for t in rest]})
+        terms = list(toxic.keys() | clean.keys())
+        yield pd.DataFrame({"term": pd.Series(terms, dtype=object), "toxic": [toxic[t] for t in terms],
+                            "clean": [clean[t] for t in terms]})
 
 
 def fit(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",

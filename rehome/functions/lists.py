@@ -32,12 +32,6 @@ def folded_items(items: Column) -> Column:
     return F.transform(items, lambda x: fold(x))
 
 
-def dedupe_folded(items: Column, folded: Column | None = None) -> Column:
-    """Keep the first item of each folded key, in first-seen order and spelling."""
-    keys = folded if folded is not None else folded_items(items)
-    return F.filter(items, lambda x, i: F.array_position(keys, F.element_at(keys, i + 1)) == i + 1)
-
-
 def drop_blank_items(items: Column) -> Column:
     """Remove items that are empty once spaces are removed."""
     return F.filter(items, lambda x: F.trim(x) != F.lit(""))

@@ -32,8 +32,8 @@ LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: Pieces up to this length share the last tokens of their prefixes; a longer one gets its own table.
 WORD_BYTES = 100
 #: Encoded words and judged token pairs that a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 150_000
-REMEMBERED_PAIRS = 200_000
+REMEMBERED_WORDS = 400_000
+REMEMBERED_PAIRS = 300_000
 ROWS_AT_ONCE = 256
 
 

@@ -154,7 +154,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     prints = stage(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     nodes = prints.groupBy("fingerprint").agg(F.min("id").alias("least_id"))
-    keyed = nodes.select(F.explode(F.array(*variant_keys("fingerprint", max_distance))).alias("key"), "fingerprint")
+    # A few bytes a row become 64 rows, so the rows are spread before they multiply.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = nodes.repartition(tasks, "fingerprint")
+    keyed = spread.select(F.explode(F.array(*variant_keys("fingerprint", max_distance))).alias("key"), "fingerprint")
     runs = keyed.select("key.bit", "key.rest", "fingerprint").repartition("bit", "rest") \
         .sortWithinPartitions("bit", "rest")
     links = runs.mapInArrow(partial(_link_runs, max_distance), "a long, b long")

@@ -171,7 +171,8 @@ def mix(docs: DataFrame, size_col: str, sources_col: str, weights: Mapping | Non
           owned[members[0]] if members else 0, targets[members[0]] if members else 0.0)
          for key, (members, total, count) in totals.items()],
         f"{group} string, _base long, _rest long, _buckets long, source_size long, target double")
-    dealt = keyed.join(plan, group).withColumn(bucket, F.pmod(F.col(order), F.col("_buckets")))
+    # The plan comes from the driver, so it is small enough for every executor.
+    dealt = keyed.join(F.broadcast(plan), group).withColumn(bucket, F.pmod(F.col(order), F.col("_buckets")))
 
     # Whole buckets are used once more until one no longer fits; that one is dealt with by document.
     earlier = Window.partitionBy(group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)

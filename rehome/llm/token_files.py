@@ -181,5 +181,7 @@ def read_token_files(spark: SparkSession, root: str) -> DataFrame:
     earlier = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.mapInArrow(totals, "path string, total long").select(
         "path", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("first"))
+    # Stored, so that the planner knows how small they are and leaves the documents where they are read.
+    starts = stage(starts, "token_file_starts")
     read = files.mapInArrow(documents, "path string, id long, before long, ids binary")
     return read.join(starts, "path").select("id", (F.col("first") + F.col("before")).alias("start"), "ids")

@@ -16,7 +16,6 @@ counts as repeated.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,7 +36,7 @@ SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
 #: Part of a marker that is kept: markers only narrow the search, so a few false matches do no harm.
 MARKER_BITS = U(2 ** 40 - 1)
 #: Bytes hashed at a time.
-BYTES_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 18
 
 
 def _scramble(x: np.ndarray) -> np.ndarray:

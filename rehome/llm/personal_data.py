@@ -27,18 +27,44 @@ from rehome.llm.bloom import join_few
 from rehome.llm.staging import free_name, stage
 
 #: Common given names by script and gender. They tell names from other capitalised words, and
-#: surrogates are drawn from them.
+#: surrogates are drawn from them. Names that are also common words or places are left out.
 GIVEN_NAMES = {
-    ("latin", "female"): "Ana Anna Carla Carmen Charlotte Claire Elena Elizabeth Emily Emma Eva Julia Julie Karen "
-                         "Laura Linda Lisa Lucia Maria Marie Martina Mary Patricia Petra Sarah Sofia Sophie Susan",
-    ("latin", "male"): "Andreas Antonio Carlos Daniel David Felix Francisco George Hans James Javier Jean John Jorge "
-                       "Juan Luis Lukas Mark Martin Michael Miguel Pablo Paul Peter Pierre Robert Stefan Thomas William",
-    ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
-    ("cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Павел Сергей Юрий",
+    ("latin", "female"):
+        "Agnes Alice Alicia Amanda Amy Ana Andrea Angela Anita Anja Ann Anna Anne Annie Antonia Astrid Barbara Beatriz "
+        "Birgit Brenda Brigitte Camille Carla Carmen Carol Caroline Catherine Cecilia Charlotte Chloé Christina "
+        "Christine Claire Clara Claudia Cristina Cynthia Deborah Denise Diana Donna Dorothy Elena Elisabeth Elizabeth "
+        "Ellen Emily Emma Erika Eva Evelyn Fatima Fiona Francesca Françoise Gabriela Giulia Hannah Heather Heidi Helen "
+        "Helga Inés Ingrid Irene Isabel Isabelle Jane Janet Jennifer Jessica Joan Johanna Josefina Judith Julia Julie "
+        "Karen Katharina Katherine Kathleen Kelly Kimberly Laura Linda Lisa Lucia Lucía Magdalena Manon Margaret Maria "
+        "María Marie Marta Martina Mary Megan Melissa Michelle Monica Monika Mónica Nancy Natalia Nathalie Nicole "
+        "Nora Olivia Pamela Patricia Paula Petra Pilar Rachel Rebecca Renate Rosa Ruth Sabine Samantha Sandra Sara "
+        "Sarah Sharon Silvia Simone Sofia Sofía Sophie Stephanie Susan Susanne Sylvie Teresa Theresa Ursula Valentina "
+        "Valérie Vanessa Yvonne",
+    ("latin", "male"):
+        "Adam Ahmed Alain Alan Albert Alberto Alejandro Alexander Alfred Alfonso Ali Andrew Andreas Andrés Anthony "
+        "Antoine Antonio Arthur Benjamin Bernard Bernd Brian Bruno Carl Carlos Charles Christopher Claude Daniel David "
+        "Dennis Diego Dieter Donald Douglas Edward Eduardo Emil Enrique Eric Ernst Fabian Felix Fernando Florian "
+        "Francesco Francisco François Franz Friedrich Gary George Georg Gérard Giovanni Giuseppe Gregory Guillaume "
+        "Günter Hans Harold Heinrich Helmut Henri Henry Hugo Ian Ignacio Ivan Jacques James Jan Jason Javier Jean "
+        "Jeffrey Jerry João Joachim Joe Johann John Jonathan Jorge José Joseph Joshua Juan Jürgen Karl Kenneth Kevin "
+        "Klaus Larry Laurent Louis Luca Lucas Luis Lukas Manuel Marco Mark Markus Martin Matthew Matthias Michael "
+        "Michel Miguel Mohamed Mohammed Muhammad Nicholas Nicolas Oliver Olivier Oscar Otto Pablo Patrick Paul Pedro "
+        "Peter Philip Philippe Pierre Rafael Ralph Raymond Raúl Ricardo Richard Robert Roberto Roger Ronald Rudolf "
+        "Ryan Samuel Scott Sebastian Sergio Simon Stefan Stephen Steven Thomas Timothy Tobias Uwe Walter Werner "
+        "Wilhelm William Wolfgang",
+    ("cyrillic", "female"):
+        "Александра Алина Алла Анастасия Анна Валентина Валерия Виктория Галина Дарья Евгения Екатерина Елена "
+        "Елизавета Зинаида Ирина Ксения Лариса Лидия Людмила Маргарита Марина Мария Надежда Наталия Наталья Нина Оксана "
+        "Ольга Полина Светлана София Тамара Татьяна Юлия",
+    ("cyrillic", "male"):
+        "Александр Алексей Анатолий Андрей Антон Артём Борис Вадим Валерий Василий Виктор Виталий Владимир Вячеслав "
+        "Геннадий Георгий Григорий Денис Дмитрий Евгений Иван Игорь Илья Кирилл Константин Леонид Максим Михаил Никита "
+        "Николай Олег Павел Пётр Роман Сергей Степан Юрий",
 }
-#: Forms of address that introduce a surname, with the gender that they tell.
-TITLES = {"Mr": "male", "Mrs": "female", "Ms": "female", "Herr": "male", "Frau": "female", "Monsieur": "male",
-          "Madame": "female", "Mme": "female", "Señor": "male", "Señora": "female", "Sr": "male", "Sra": "female"}
+#: Forms of address that introduce a name, with the gender that they tell.
+TITLES = {"Mr": "male", "Mrs": "female", "Ms": "female", "Miss": "female", "Herr": "male", "Frau": "female",
+          "Monsieur": "male", "Madame": "female", "Mme": "female", "Señor": "male", "Señora": "female", "Sr": "male",
+          "Sra": "female"}
 GENDER = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names.split()}
 
 EMAIL = re.compile(r"[\w.+-]*\w@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
@@ -49,10 +75,14 @@ NUMBERS = re.compile(r"""
   | (?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))
   | (?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))
   | (?P<secret>(?<![\w-])(?=[A-Za-z_-]{0,40}\d)[\w-]{32,}(?![\w-]))""", re.VERBOSE | re.ASCII)
-NAMES = re.compile(r"(%s)\.? ([^\W\d_]+)|(%s) ([^\W\d_]+)" % ("|".join(TITLES), "|".join(GENDER)))
+CAPITAL = "[A-ZÀ-ÖØ-ÞЀ-Я%s]" % "".join(c for c in map(chr, range(0x100, 0x250)) if c.isupper())
+#: Small words inside a name, as in "Ana de la Cruz".
+PARTICLES = "(?:(?:bin|da|de|del|den|der|di|dos|du|la|las|los|van|von) ){0,3}"
+#: One more part of a name: an initial, or a word that may be hyphenated or begin like "O'Brien".
+NAME_PART = re.compile(rf" {PARTICLES}(?:{CAPITAL}\.(?!\w)|((?:{CAPITAL}['’])?{CAPITAL}[^\W\d_]+(?:-{CAPITAL}[^\W\d_]+)*))")
 #: Quick searches for the places where the patterns above can match at all.
 DIGITS = re.compile(r"\d+(?:[ .()-]{1,3}\d+)*", re.ASCII)
-CAPITALS = re.compile(r"[A-ZÀ-ÞЀ-Я]\w+\.? (?=[A-ZÀ-ÞЀ-Я]\w)")
+CAPITALS = re.compile(rf"({CAPITAL}\w+(?:-{CAPITAL}\w+)*)(\.?)(?= {PARTICLES}{CAPITAL})")
 VOWELS, CONSONANTS = {"latin": "aeiou", "cyrillic": "аеиоу"}, {"latin": "bdfgklmnprstv", "cyrillic": "бвгдзклмнпрст"}
 
 
@@ -72,6 +102,29 @@ def _numbers(text: str) -> Iterator[tuple[int, int, str]]:
             yield m.start(), m.end(), m.lastgroup
 
 
+def _names(text: str) -> Iterator[tuple[int, int, str]]:
+    """The parts of every full name: all capitalised words after a form of address or a common given name."""
+    end = 0
+    for first in CAPITALS.finditer(text):
+        start, word = first.start(), first[1]
+        title, given = TITLES.get(word), GENDER.get(word.split("-")[0])
+        if start < end or not (title or given and not first[2]) or text[start - 1:start].isalnum():
+            continue
+        at, parts = first.end(), []
+        while (part := NAME_PART.match(text, at)) and part[1] not in TITLES:
+            at = part.end()
+            if part[1]:
+                parts.append(part)
+        if at == first.end():
+            continue
+        end = at
+        if not title:
+            yield start, first.end(), f"{given} name"
+        for i, part in enumerate(parts):
+            gender = GENDER.get(part[1].split("-")[0]) or (title if i == 0 and len(parts) > 1 else None)
+            yield *part.span(1), f"{gender} name" if gender else "surname"
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of every value found, in order and without overlaps.
 
@@ -81,21 +134,13 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     """
     found = [(m.start(), m.end(), "email") for m in EMAIL.finditer(text)] if "@" in text else []
     found += _numbers(text)
-    surnames = {}
-    for place in CAPITALS.finditer(text):
-        m = NAMES.match(text, place.start())
-        if not m or text[:m.start()][-1:].isalnum():
-            continue
-        surname = m[2] or m[4]
-        if surname not in TITLES:
-            if m[3]:
-                found.append((*m.span(3), f"{GENDER[m[3]]} name"))
-            kind = f"{GENDER[surname]} name" if surname in GENDER else "surname"
-            surnames[surname] = kind
-            found.append((*m.span(2 if m[2] else 4), kind))
-    if surnames:
-        again = re.compile(r"\b(?:%s)\b" % "|".join(map(re.escape, surnames)))
-        found += [(*m.span(), surnames[m[0]]) for m in again.finditer(text)]
+    names = {}
+    for start, end, kind in _names(text):
+        found.append((start, end, kind))
+        names.setdefault(text[start:end], kind)
+    if names:
+        again = re.compile(r"\b(?:%s)\b" % "|".join(map(re.escape, sorted(names, key=len, reverse=True))))
+        found += [(*m.span(), names[m[0]]) for m in again.finditer(text)]
     found.sort(key=lambda e: (e[0], -e[1]))
     kept, end = [], 0
     for entity in found:

@@ -168,6 +168,19 @@ def test_entities_and_surrogates_keep_kind_and_layout():
     assert find_entities("Clean text. The End, 12 or 1,234.50 of 2014-03-09") == []
 
 
+def test_every_part_of_a_name_is_found_and_remembered():
+    # Made-up people for the test; "Kelvo" and "Zanto" are no listed given names.
+    for text, names in [
+            ("Mary Jones called. Mary left.", ["Mary", "Jones", "Mary"]),
+            ("Mr. Kelvo Carter met Kevin Zanto. Kelvo and Carter left.", "Kelvo Carter Kevin Zanto Kelvo Carter".split()),
+            ("Mrs. O'Brien, Herr von Trapp, Jean-Luc Smith-Lee", ["O'Brien", "Trapp", "Jean-Luc", "Smith-Lee"]),
+            ("Mr. J. Miller saw John F. Žižek", ["Miller", "John", "Žižek"]),
+            ("Ask Mary. Jones left. Mary I know", [])]:
+        assert [text[a:b] for a, b, _ in find_entities(text)] == names
+    kinds = [kind for _, _, kind in find_entities("Frau Zanto Carter and Mr. Carter")]
+    assert kinds == ["female name", "surname", "surname"]
+
+
 def test_replacement_keeps_people_apart_and_together(spark):
     names = [f"{a}{b}son" for a in "BDFGKLMNPRST" for b in "aeiou"]
     rows = [(i, f"Mr. {n} met Mr. {names[0]}. {n} left 10.0.{i % 7}.9") for i, n in enumerate(names)]

@@ -178,7 +178,8 @@ def _word(draw: _Draw, length: int, script: str = "latin") -> str:
 def surrogate(value: str, kind: str, key: bytes, attempt: int = 0) -> str:
     """A replacement of the same kind and layout; another ``attempt`` gives another one.
 
-    After eight attempts the layout may grow, as few values of it may be left.
+    After eight attempts the layout may grow, as few values of it may be left;
+    network addresses then come from the IPv6 range for documentation.
     """
     draw, longer = _Draw(key, kind, value, attempt), attempt // 8
     if kind.endswith("name"):
@@ -194,6 +195,8 @@ def surrogate(value: str, kind: str, key: bytes, attempt: int = 0) -> str:
                         for c in value.split("@")[0])
         return f"{local}{_word(draw, longer)}@{_word(draw, 5)}{draw.below(10)}.example.{value.rpartition('.')[2]}"
     if kind == "address":
+        if longer:
+            return str(ipaddress.IPv6Address((0x20010DB8 << 96) + draw.below(1 << 96)))
         return str(ipaddress.IPv4Address((10 << 24) + draw.below(1 << 24)))
     hexadecimal = kind == "secret" and re.fullmatch(r"[0-9a-fA-F]+", value)
     letters = "abcdef" if hexadecimal else "abcdefghijklmnopqrstuvwxyz"

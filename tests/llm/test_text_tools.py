@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ipaddress
 import os
 import random
 import zlib
@@ -181,6 +182,12 @@ def test_every_part_of_a_name_is_found_and_remembered():
     assert kinds == ["female name", "surname", "surname"]
 
 
+def test_addresses_never_run_out():
+    private, wide = ipaddress.ip_network("10.0.0.0/8"), ipaddress.ip_network("2001:db8::/32")
+    drawn = [ipaddress.ip_address(surrogate("192.0.2.7", "address", b"k", attempt)) for attempt in range(40)]
+    assert all(a in private for a in drawn[:8]) and all(a in wide for a in drawn[8:]) and len(set(drawn)) == 40
+
+
 def test_replacement_keeps_people_apart_and_together(spark):
     names = [f"{a}{b}son" for a in "BDFGKLMNPRST" for b in "aeiou"]
     rows = [(i, f"Mr. {n} met Mr. {names[0]}. {n} left 10.0.{i % 7}.9") for i, n in enumerate(names)]

@@ -29,6 +29,8 @@ MAX_TERMS = 4_000
 #: Lengths of the word beginnings that serve as patterns; they are written with a trailing hyphen.
 BEGINNINGS = (4, 5, 6)
 LEXICONS, PATTERN_LISTS = 16, 8
+#: Log odds of every text if nothing is known of toxic ones.
+NO_EVIDENCE = -7.0
 WORDS = re.compile(r"[^\W\d_]+")
 
 
@@ -150,8 +152,9 @@ def fit(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col:
 
     ``labels`` holds 0 or 1 for some ids; other values and NULL are left out,
     and of several labels of one document the highest counts. Pass only
-    documents and labels that may be learned from. Without any toxic review the
-    model scores every text alike, at a half if there are no reviews at all.
+    documents and labels that may be learned from. If the reviews name no toxic
+    document, or no word marks at least two toxic ones, nothing speaks against
+    any text: the model then scores all alike, close to zero.
     """
     reviewed = (labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
                 .groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("label")))
@@ -166,11 +169,13 @@ def fit(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col:
               .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic > 1"))
     totals = reviewed.agg(F.avg("label")).first()[0]
     if not totals:
-        return ToxicityModel({}, 0.0 if totals is None else -7.0)
+        return ToxicityModel({}, NO_EVIDENCE)
     excess = F.col("toxic") - totals * (F.col("toxic") + F.col("clean"))
     strength = excess / F.sqrt(F.col("toxic") + 3 * F.col("clean"))
     best = counts.where(excess > 0).orderBy(strength.desc(), "term").limit(MAX_TERMS)
     terms = {row["term"]: i for i, row in enumerate(best.select("term").toLocalIterator())}
+    if not terms:
+        return ToxicityModel({}, NO_EVIDENCE)
 
     @pandas_udf("array<int>")
     def known_terms(texts: pd.Series) -> pd.Series:

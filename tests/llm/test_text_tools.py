@@ -146,6 +146,15 @@ def test_toxicity_on_held_out_documents(spark):
     assert df.select(none.score("text")).distinct().count() == 1
 
 
+@pytest.mark.parametrize("reviews", [[], [(1, None), (3, None)], [(1, 1), (3, 0)]])
+def test_no_document_is_dropped_without_evidence(spark, tmp_folder, reviews):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(i, f"plain text {i}") for i in range(20)] + [(20, None)], "doc_id long, text string")
+    spark.createDataFrame(reviews, "doc_id long, toxic int").write.parquet(os.path.join(tmp_folder, "labels.parquet"))
+    assert corpus_pipeline.remove_toxic(spark, docs, tmp_folder).count() == 21
+
+
 # Made-up personal data for the tests.
 PERSONAL = """Mr. Miller (ann.lee+x@mail.example.org, +1 (017) 555-7713) paid with 4111 1111 1111 1111 from 10.1.2.3.
 Maria Ivanova wrote to MILLER; Miller said token = "04dbebab91ab85687d33e04dbebab91ab85687d3" to Анна Петрова."""

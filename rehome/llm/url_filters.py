@@ -55,17 +55,9 @@ def apply_rules(pages: DataFrame, rules: DataFrame, host: str = "host", path: st
 
 
 def page_address(url: Column) -> Column:
-    """Host, path and query: what tells pages apart, whatever the scheme or fragment."""
-    return F.concat(url_host(url), url_path(url), F.regexp_extract(_after_scheme(url), r"\?[^#]*", 0))
-
-
-def plain_address(url: Column) -> Column:
-    """The address that a site redirects variants of a page to.
-
-    Drops ``www.`` and ``m.`` before the host, the query, and ``.html`` or a slash at the end.
-    """
-    return F.concat(F.regexp_replace(url_host(url), r"^(www|m)\.(?=[^.]+\.)", ""),
-                    F.regexp_replace(url_path(url), r"(\.html?|/)$", ""))
+    """Host, path and query: what tells pages apart, whatever the scheme or fragment. An empty path is ``/``."""
+    path = F.when((url_path(url) == "") & (url_host(url) != ""), "/").otherwise(url_path(url))
+    return F.concat(url_host(url), path, F.regexp_extract(_after_scheme(url), r"\?[^#]*", 0))
 
 
 def _resolve(target: Column, url: Column) -> Column:
@@ -73,22 +65,26 @@ def _resolve(target: Column, url: Column) -> Column:
     return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
             .when(F.startswith(target, F.lit("//")), F.concat(F.lit("http:"), target))
             .when(F.startswith(target, F.lit("/")), F.concat(F.lit("http://"), url_host(url), target))
+            .when(F.startswith(target, F.lit("?")), F.concat(F.lit("http://"), url_host(url), url_path(url), target))
             .when(target != "", F.concat(F.lit("http://"), url_host(url),
                                          F.regexp_replace(F.concat(url_path(url), F.lit("/")), r"[^/]*/$", ""), target)))
 
 
 def alias_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``(a, b)``: addresses of the same page, from its variants, canonical link and immediate redirect."""
+    """``(a, b)``: addresses of the same page, from its canonical link and immediate redirect.
+
+    Addresses that merely look alike are not linked: one script may serve a whole site, each page by its query.
+    """
     url, html = F.col(url_col), F.col(html_col)
     canonical = F.regexp_extract(html, r"(?i)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>", 0)
     refresh = F.regexp_extract(html, r"(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>", 0)
     targets = F.array(
         F.regexp_extract(canonical, r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1),
         F.regexp_extract(refresh, r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1))
-    linked = pages.select(url.alias("url"), F.explode(F.filter(targets, lambda t: t != "")).alias("target")).select(
-        page_address(F.col("url")).alias("a"), page_address(_resolve(F.col("target"), F.col("url"))).alias("b"))
-    variants = pages.select(page_address(url).alias("a"), plain_address(url).alias("b"))
-    return variants.union(linked).where("a <> '' and b <> ''")
+    linked = pages.select(url.alias("url"), F.explode(F.filter(targets, lambda t: t != "")).alias("target"))
+    target = F.replace("target", F.lit("&amp;"), F.lit("&"))
+    return linked.select(page_address(F.col("url")).alias("a"), page_address(_resolve(target, F.col("url"))).alias("b")
+                         ).where("a <> '' and b <> ''")
 
 
 def judge_pages(pages: DataFrame, rules: DataFrame, links: DataFrame, url_col: str = "url") -> DataFrame:

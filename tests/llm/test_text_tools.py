@@ -242,3 +242,16 @@ def test_page_rules_and_aliases(spark):
         (9, "notbad.example", "/x/", None, "allow")]
     assert [r.verdict for r in got if r.page_id == 8] == ["block", "block"]
     assert judge_pages(pages.where("page_id < 0"), rules, alias_links(pages).where("a = ''")).count() == 0
+
+
+def test_pages_that_differ_in_their_query_are_judged_apart(spark):
+    # Made-up forum for the test: page 7 redirects to a blocked site, page 8 names page 7 as canonical.
+    pages = spark.createDataFrame([
+        (7, "http://forum.example/view?id=7&p=1", '<meta http-equiv=refresh content="0; url=http://bad.example">'),
+        (8, "http://forum.example/view?id=8", '<link rel="canonical" href="?id=7&amp;p=1">'),
+        (9, "http://forum.example/view?id=9", None), (10, "http://forum.example/view", None),
+        (11, "http://mirror.example/", '<link rel="canonical" href="http://bad.example/">')],
+        "page_id int, url string, html string")
+    rules = spark.createDataFrame([("bad.example", "/", "block")], "host string, path string, verdict string")
+    got = judge_pages(pages, rules, alias_links(pages)).collect()
+    assert {r.page_id: r.verdict for r in got} == {7: "block", 8: "block", 9: "allow", 10: "allow", 11: "block"}

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rehome.llm import byte_bpe, exact_dedup, mixing, near_dedup, passages, personal_data, topk_search, toxicity, url_filters
+from rehome.llm import (byte_bpe, exact_dedup, manifest, mixing, near_dedup, passages, personal_data, topk_search, toxicity,
+                        url_filters, vector_codes, word_bpe)
 from rehome.llm import token_files as token_file_format
 from rehome.llm.staging import stage
 from rehome.sources.tables import new_version, read_input, work_path
@@ -124,3 +125,40 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_file_format.read_token_files(spark, root).select(
         F.col("id").alias("doc_id"), "start", F.expr("octet_length(ids) div 4").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
+
+
+def verify_copies(docs: DataFrame, copy_col: str) -> DataFrame:
+    """Check each document's copy against the manifest of all documents.
+
+    ``copy_col`` holds the text as it was received. The result has the
+    document's own digests and ``folded_root``, the dataset's digest as it
+    follows from the copy and the document's proof; it equals ``root`` only if the copy is true.
+    """
+    digest = lambda text: manifest.row_digest("doc_id", "source", "lang", "n_chars", text)
+    rows = docs.select("doc_id", "source", digest("text").alias("leaf"), digest(copy_col).alias("copy_leaf"))
+    proven = manifest.prove_rows(rows, "source", ["doc_id"], "leaf")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", manifest.path_digest().alias("proof_sha256"),
+        manifest.fold_path("copy_leaf").alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's short code, and how far it is from what the code stands for, by itself and for its label."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = stage(read_input(spark, data_dir, "embeddings").where(finite).select(
+        "vec_id", "label", F.transform("embedding", lambda x: F.floor(x.cast("double") * 4096)).alias("vector")), "vectors")
+    books = vector_codes.fit_codebooks(vectors)
+    coded = stage(vector_codes.encode_vectors(vectors, books), "vector_codes")
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def encode_documents_in_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count and digests of each document's ids in a vocabulary of lower-case words, and of the decoded text."""
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        coder = word_bpe.SharedCoder(spark, file.read())
+    docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    both = word_bpe.decode_ids(word_bpe.encode_texts(docs, coder), coder)
+    return both.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

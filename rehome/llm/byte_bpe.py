@@ -31,9 +31,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: Pieces up to this length share the last tokens of their prefixes; a longer one gets its own table.
 WORD_BYTES = 100
-#: Encoded words and judged token pairs that a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
-REMEMBERED_PAIRS = 300_000
+#: Bytes of encoded words, and judged token pairs and prefixes, that a Python worker remembers before it
+#: starts afresh; a dictionary entry counts for its overhead too.
+REMEMBERED_BYTES = 2 ** 25
+ENTRY_BYTES = 200
+REMEMBERED_PAIRS = 150_000
 ROWS_AT_ONCE = 256
 
 
@@ -173,6 +175,7 @@ class TextEncoder:
         self.vocabulary = vocabulary
         self.pieces = regex.compile(pattern).findall
         self.known: dict[str, bytes] = {}
+        self.held = 0
         self.last: dict[bytes, int] = {}
 
     def _last_token(self, prefix: bytes) -> int:
@@ -216,15 +219,17 @@ class TextEncoder:
         each part, with its space, is looked up before it is encoded.
         """
         known = self.known
-        if len(known) > REMEMBERED_WORDS:
+        if self.held > REMEMBERED_BYTES:
             known.clear()
-        if len(self.last) > REMEMBERED_WORDS:
+            self.held = 0
+        if len(self.last) > REMEMBERED_PAIRS:
             self.last.clear()
         first, *rest = LONE_SPACE.split(text)
         parts = [first, *[" " + word for word in rest]]
         for part in parts:
             if part not in known:
-                known[part] = self._packed(part)
+                known[part] = ids = self._packed(part)
+                self.held += len(part) + len(ids) + ENTRY_BYTES
         return b"".join([known[part] for part in parts])
 
 

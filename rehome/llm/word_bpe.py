@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 NO_PAIR = np.iinfo(np.int64).max
 #: Leaves of all trees that are worked on at once, and bytes of text in a slice; both bound a worker's memory.
 LEAVES_AT_ONCE = 2 ** 20
-SLICE_BYTES = 2 ** 24
+SLICE_BYTES = 2 ** 23
 
 
 def gather_runs(values: np.ndarray, starts: np.ndarray, counts: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ from rehome.functions.text import col_of
 def parse_compact_timestamp(c: str | Column) -> Column:
     """``yyyyMMddHHmmss`` text to ``timestamp_ntz``; anything else gives NULL."""
     written = F.regexp_replace(col_of(c), "^(....)(..)(..)(..)(..)(..)$", "$1-$2-$3 $4:$5:$6")
-    return F.when(col_of(c).rlike("^[0-9]{14}$"), written.try_cast("timestamp_ntz"))
+    return F.when(col_of(c).rlike(r"^[0-9]{14}\z"), written.try_cast("timestamp_ntz"))
 
 
 def wall_clock_micros(c: str | Column) -> Column:

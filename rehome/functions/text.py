@@ -83,6 +83,26 @@ def _regex_literal(s: str) -> str:
     return "".join(out)
 
 
+def header_line(header: Column, name: str) -> Column:
+    """What follows ``name:`` in the first line of a mail header that starts so, without spaces around it."""
+    pattern = rf"(?imd)^{_regex_literal(name)}:([^\n]*?)(?:\r?\n|\z)"
+    return F.when(header.rlike(pattern), F.trim(F.regexp_extract(header, pattern, 1)))
+
+
+def decode_quoted_printable(c: str | Column) -> Column:
+    """Text with its ``=XX`` bytes and soft line breaks decoded, as UTF-8 or else as ISO-8859-1.
+
+    The text is cut before every coded byte. So the code is the first two
+    characters of each part but the first, and nothing is decoded twice.
+    """
+    parts = F.split(col_of(c), "=(?=[0-9A-Fa-f]{2})")
+    plain = lambda part: F.hex(F.encode(F.regexp_replace(part, "=\r?\n", ""), "UTF-8"))
+    coded = lambda part, at: F.when(at == 0, plain(part)).otherwise(
+        F.concat(F.substring(part, 1, 2), plain(F.substring(part, F.lit(3), F.length(part)))))
+    data = F.unhex(F.array_join(F.transform(parts, coded), ""))
+    return F.when(F.is_valid_utf8(data.cast("string")), data.cast("string")).otherwise(F.decode(data, "ISO-8859-1"))
+
+
 def quote_places(c: str | Column) -> Column:
     """Turn ``A (B, C)``, ``A, B`` or ``A`` into adjacent double-quoted parts.
 

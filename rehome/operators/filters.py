@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -82,10 +83,30 @@ def dense_id(df: DataFrame, order_by: list[str], out: str = "id") -> DataFrame:
             .drop("_place", "_part", "_offset"))
 
 
-def add_missing_columns(df: DataFrame, names: DataFrame, name_col: str, default: str = " ") -> DataFrame:
-    """Add a string column (value ``default``) for each distinct name not yet in the schema."""
-    found = [r[0] for r in names.select(name_col).where(F.col(name_col).isNotNull()).distinct()
-             .orderBy(name_col).collect()]
-    existing = {c.lower() for c in df.columns}
-    new = [n for n in found if n.lower() not in existing]
-    return df.withColumns({n: F.lit(default) for n in new}) if new else df
+def name_columns(values: DataFrame, column: str, known: dict[str, str] | None = None,
+                 taken: list[str] | None = None) -> dict[str, str]:
+    """A column name for every distinct non-NULL value of ``column``, after those ``known`` already.
+
+    Values are compared exactly, but column names ignore case. So a value whose
+    name is ``taken`` or differs from an earlier one only by case gets a number,
+    as in ``score_2``. Dots and backticks, which have a meaning in column names,
+    become underscores. Only the distinct values reach the driver.
+    """
+    names = dict(known or {})
+    used = {name.lower() for name in [*names.values(), *(taken or [])]}
+    for (value,) in values.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column).collect():
+        if value in names:
+            continue
+        plain = re.sub("[.`]", "_", value) or "blank"
+        name, number = plain, 1
+        while name.lower() in used:
+            number += 1
+            name = f"{plain}_{number}"
+        used.add(name.lower())
+        names[value] = name
+    return names
+
+
+def add_missing_columns(df: DataFrame, names: dict[str, str], default: str = " ") -> DataFrame:
+    """Add a string column (value ``default``) for each of ``name_columns``' names not yet in the schema."""
+    return df.withColumns({name: F.lit(default) for name in names.values() if name not in df.columns})

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rehome.functions.dates import parse_compact_timestamp
 from rehome.functions.text import fold, not_blank
 from rehome.operators.sets import union_distinct
+from rehome.sources.tables import write_once
 
 
 def _like_ci(value: Column, pattern: str) -> Column:
@@ -230,3 +231,28 @@ def semi_any(df: DataFrame, others: list[DataFrame], key: str) -> DataFrame:
     """Rows of ``df`` whose key appears in any of ``others``."""
     keys = reduce(DataFrame.unionByName, [o.select(key) for o in others]).distinct()
     return df.join(keys, key, "left_semi")
+
+
+def reach(edges: DataFrame, starts: DataFrame, within: str) -> DataFrame:
+    """``(within, head, member)``: everything that leads to a start over any number of ``member -> target`` edges.
+
+    ``starts`` holds ``(within, head)``; a head is no member of its own group
+    unless it lies on a ring. Paths double in every round: what is known to
+    reach a head within n steps is joined to paths of exactly n steps, and those
+    to themselves. So the number of rounds grows with the logarithm of the
+    longest chain, and rings come to an end. Rounds are written to the workspace.
+    """
+    jumps = write_once(edges.select(within, "member", "target").distinct(), "reach")
+    first = starts.select(within, "head", F.col("head").alias("target")).distinct()
+    found = write_once(jumps.join(first, [within, "target"]).select(within, "head", "member").distinct(), "reach")
+    count = found.count()
+    while True:
+        behind = found.select(within, "head", F.col("member").alias("target"))
+        longer = jumps.join(behind, [within, "target"]).select(within, "head", "member")
+        found = write_once(found.union(longer).distinct(), "reach")
+        count, before = found.count(), count
+        if count == before:
+            return found
+        onward = jumps.select(within, F.col("member").alias("target"), F.col("target").alias("next"))
+        jumps = write_once(jumps.join(onward, [within, "target"]).select(
+            within, "member", F.col("next").alias("target")).distinct(), "reach")

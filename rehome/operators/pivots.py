@@ -1,9 +1,7 @@
 """Pivots: spread ordered values over numbered or named columns.
 
-Each pivot is one grouped aggregate. Ordinal slots are filled from a sorted
-per-group array rather than a ``pivot()`` over a slot column, which needs the
-same single shuffle but no extra ``row_number`` window. The width of a
-data-driven pivot is found first with one small aggregate job.
+Each pivot is one grouped aggregate. The width of a data-driven pivot is found
+first with one small aggregate job.
 """
 
 from __future__ import annotations
@@ -12,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rehome.functions.dates import wall_clock_micros
+from rehome.operators.filters import dense_id
+from rehome.sources.tables import write_once
 
 
 def pivot_ordinal(df: DataFrame, keys: list[str], value: str, *, order_by: list[Column] | None = None,
@@ -19,18 +19,24 @@ def pivot_ordinal(df: DataFrame, keys: list[str], value: str, *, order_by: list[
     """Spread each group's non-NULL values, sorted, over ``Col1..ColN``.
 
     N is the largest count of non-NULL values in one group; NULLs are dropped
-    first so they never take a slot.
+    first so they never take a slot. All rows are numbered in one distributed
+    sort, and a value's slot is its distance from its group's first number, so
+    a group with most of the rows is neither sorted nor gathered in one task.
     """
     order_by = order_by or [F.col(value)]
-    parts = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_by)], F.col(value).alias("_v"))
-    present = df.where(F.col(value).isNotNull())
-    width = present.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    grouped = (
-        present
-        .groupBy(*keys)
-        .agg(F.transform(F.sort_array(F.collect_list(parts)), lambda p: p["_v"]).alias("_vals"))
-    )
-    return grouped.select(*keys, *[F.try_element_at("_vals", F.lit(i)).alias(f"{prefix}{i}") for i in range(1, width + 1)])
+    present = df.where(F.col(value).isNotNull()).select(
+        F.struct(*keys).alias("_group"), F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_by)]).alias("_order"),
+        F.col(value).alias("_value"))
+    numbered = dense_id(present, ["_group", "_order"], "_number")
+    groups = write_once(numbered.groupBy(F.col("_group").alias("_of")).agg(
+        F.min("_number").alias("_first"), F.count(F.lit(1)).alias("_size")), "pivot_groups")
+    slots = range(groups.agg(F.max("_size")).first()[0] or 0)
+    placed = numbered.join(groups, F.col("_group").eqNullSafe(F.col("_of"))).withColumn(
+        "_slot", F.col("_number") - F.col("_first"))
+    if not slots:
+        return placed.select("_group.*")
+    spread = placed.groupBy("_group").pivot("_slot", list(slots)).agg(F.first("_value"))
+    return spread.select("_group.*", *[F.col(str(slot)).alias(f"{prefix}{slot + 1}") for slot in slots])
 
 
 def pivot_two_slots(df: DataFrame, keys: list[str], value: str, *, fill, names: tuple[str, str] = ("slot_1", "slot_2")) -> DataFrame:
@@ -46,15 +52,14 @@ def pivot_two_slots(df: DataFrame, keys: list[str], value: str, *, fill, names:
     )
 
 
-def pivot_named(df: DataFrame, keys: list[str], column: str, value: str, *, agg=F.max) -> DataFrame:
-    """One column per distinct value of ``column`` (sorted), holding ``agg(value)``.
+def pivot_named(df: DataFrame, keys: list[str], column: str, value: str, names: dict[str, str], *,
+                agg=F.max) -> DataFrame:
+    """One column for each value of ``column`` in ``names``, under the name given there, holding ``agg(value)``.
 
-    The distinct names are collected in one job and passed to
-    ``pivot`` explicitly, so Spark does not run its own discovery pass.
+    ``filters.name_columns`` finds the names, so values that differ only in case
+    have a column each.
     """
-    names = [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct()
-             .orderBy(column).collect()]
-    return df.groupBy(*keys).pivot(column, names).agg(agg(value))
+    return df.groupBy(*keys).pivot(column, list(names)).agg(agg(value)).toDF(*keys, *names.values())
 
 
 def latest_household_scores(scores: DataFrame, contacts: DataFrame, key: str = "address_id",
@@ -75,11 +80,3 @@ def latest_household_scores(scores: DataFrame, contacts: DataFrame, key: str = "
     joined = per_contact.join(households, contact, "inner").select(key, model, date, value, contact)
     latest = keep_first(joined, [key, model], [newest, smaller_value, F.col(contact)])
     return latest.select(key, model, date, value)
-
-
-def pivot_latest_scores(scores: DataFrame, contacts: DataFrame, key: str = "address_id",
-                        model: str = "model_name", date: str = "score_date", value: str = "rank", *,
-                        contact: str = "contact_id") -> DataFrame:
-    """One row per household ``key`` and one column per model, holding the latest ``value``."""
-    latest = latest_household_scores(scores, contacts, key, model, date, value, contact=contact)
-    return pivot_named(latest, [key], model, value)

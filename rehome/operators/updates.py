@@ -8,15 +8,10 @@ write succeeds.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rehome.functions.text import is_blank, not_blank, replace_all
-from rehome.operators.aggregates import find_duplicates
-from rehome.operators.windows import keep_first
-from rehome.sources.tables import new_version, save_table
 
 
 def repair_text(df: DataFrame, flagged: DataFrame, key: str, column: str,
@@ -89,37 +84,3 @@ def fill_calendar(target: DataFrame, date: str, first: str, last: str, audit: di
 
 def _type_of(expr: Column, spark) -> str:
     return spark.range(1).select(expr.alias("x")).schema["x"].dataType.simpleString()
-
-
-def insert_unique(target: DataFrame, incoming: DataFrame, keys: list[str], order_by: list[Column],
-                  on_duplicate: str = "skip") -> DataFrame:
-    """Append ``incoming`` under a unique key: skip repeated keys or fail on them.
-
-    Keys compare NULL-safely, as a unique index treats NULLs as equal. In skip
-    mode the first row per key by the ascending keys ``order_by`` (NULL first) is kept and keys already in the
-    target are not added again. In fail mode a repeated key raises
-    ``DuplicateKeyError``, which names a table of all repeated keys with their
-    counts, and nothing is appended.
-    """
-    if on_duplicate == "fail":
-        repeated = find_duplicates(incoming.select(*keys).unionByName(target.select(*keys)), keys)
-        report = f"repeated_keys_{new_version()}"
-        if not save_table(repeated, report).isEmpty():
-            raise DuplicateKeyError(keys, report)
-        return target.unionByName(incoming.select(*target.columns))
-    if on_duplicate != "skip":
-        raise ValueError(f"unknown duplicate mode {on_duplicate!r}")
-    first = keep_first(incoming, keys, order_by)
-    existing = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
-    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in keys])
-    fresh = first.join(existing, cond, "left_anti")
-    return target.unionByName(fresh.select(*target.columns))
-
-
-class DuplicateKeyError(ValueError):
-    """Raised by ``insert_unique`` in fail mode; ``table`` holds every repeated key and its count."""
-
-    def __init__(self, columns: list[str], table: str):
-        self.columns = columns
-        self.table = table
-        super().__init__(f"duplicate key on {tuple(columns)}; all repeated keys are in table {table}")

@@ -106,17 +106,21 @@ def rank_with_share(df: DataFrame, key: str, value: Column, *, total_col: str =
     """Total per key, rank by total (ties by key), and share of the grand total as ``decimal(5,2)``.
 
     The totals are aggregated and written once; ranks come from a distributed
-    numbering of them, so no task sees all keys. The share is rounded half up with integer
-    arithmetic on the totals, so it is exact; excluded rows count nowhere.
+    numbering of them, so no task sees all keys. The share is rounded half up with exact
+    decimals; it is 0 if the grand total is. Excluded rows count nowhere.
     """
     if exclude is not None:
         df = df.where(~exclude)
     totals = df.groupBy(key).agg(F.sum(value).alias(total_col))
     totals = write_once(totals.withColumn("_falling", -F.col(total_col)), "rank_totals")
-    grand = F.lit(totals.agg(F.sum(total_col)).first()[0])
+    grand = totals.agg(F.sum(F.col(total_col).cast("decimal(19,0)"))).first()[0] or 0
     ranked = dense_id(totals, ["_falling", key], rank_col).withColumn(rank_col, F.col(rank_col).cast("int")).drop("_falling")
-    hundredths = F.floor((F.col(total_col) * 20000 + grand) / (grand * 2))
-    return ranked.withColumn(pct_col, (hundredths.cast("decimal(20,0)") / 100).cast("decimal(5,2)"))
+    if not grand:
+        return ranked.withColumn(pct_col, F.lit(0).cast("decimal(5,2)"))
+    # Hundredths are floor(share + 1/2), both sides of the fraction doubled.
+    ranked = ranked.withColumn("_share", F.col(total_col).cast("decimal(19,0)") * 20000 + F.lit(grand))
+    hundredths = F.expr(f"(_share - pmod(_share, {2 * grand}BD)) div {2 * grand}BD")
+    return ranked.withColumn(pct_col, (hundredths.cast("decimal(20,0)") / 100).cast("decimal(5,2)")).drop("_share")
 
 
 def running_total_range(df: DataFrame, keys: list[str], order: str, value: Column,

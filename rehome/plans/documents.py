@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rehome.functions.text import fold
+from rehome.functions.text import fold, not_blank
 from rehome.operators.filters import search_text
+from rehome.operators.mentions import find_mentions
 from rehome.sources.tables import read_input, save_table
 from rehome.sources.xml import count_records, parse_event_log, quarantine, shred_xml, with_xml_records
 
@@ -116,6 +117,16 @@ def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                        exclude_prefixes=SEARCH_EXCLUDE_PREFIXES)
 
 
+def find_applicant_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored document, malformed ones included, that mentions a person's old applicant id."""
+    docs = _documents(spark, data_dir)
+    persons = read_input(spark, data_dir, "persons").where(not_blank("external_id")).select(
+        "person_id", "external_id", F.lower("external_id").alias("term"))
+    found = find_mentions(docs, "doc_id", "xml", persons, "term")
+    return found.join(persons, "term").join(docs.select("doc_id", "doc_kind"), "doc_id").select(
+        "doc_id", "doc_kind", "person_id", "external_id")
+
+
 SUMMARY_METRICS = ["candidates", "users", "files", "folders", "documents", "document_mb", "notes"]
 
 
@@ -179,3 +190,8 @@ DOCUMENT_BLOB_MANIFEST_SQL = """
 SELECT doc_id, CAST(doc_id AS VARCHAR) || '.xml' AS file_name, octet_length(encode(xml)) AS bytes
 FROM xml_documents WHERE xml IS NOT NULL
 """
+
+FIND_APPLICANT_MENTIONS_SQL = """
+SELECT doc_id, doc_kind, person_id, external_id
+FROM xml_documents JOIN persons ON rtrim(external_id, ' ') <> '' AND contains(lower(xml), lower(external_id))
+"""

@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rehome.functions.text import fold, text_after_marker
+from rehome.functions.text import decode_quoted_printable, fold, header_line, text_after_marker
 from rehome.operators.filters import dense_id
 from rehome.operators.joins import keep_listed
 from rehome.sources.ranges import RangeLoad
@@ -19,15 +19,20 @@ RANGE_WIDTH = 10_000
 OP_TYPE = "ValidEmails"
 
 
-def qualifying_emails(emails: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Wanted, qualifying rows with the body cut after the encoding marker.
+def wanted_emails(emails: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Wanted, qualifying rows.
 
     A row qualifies when ``meets_criteria`` is ``y`` (case and trailing spaces
     ignored) and its message key is wanted; repeats in the wanted list never
     multiply rows (a semi join).
     """
-    ok = keep_listed(emails, wanted, ["metadata_key"], where=fold("meets_criteria") == "y")
-    return ok.withColumn("journal_content", text_after_marker("journal_content", ENCODING_MARKER))
+    return keep_listed(emails, wanted, ["metadata_key"], where=fold("meets_criteria") == "y")
+
+
+def qualifying_emails(emails: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted_emails`` with the body cut after the encoding marker."""
+    return wanted_emails(emails, wanted).withColumn(
+        "journal_content", text_after_marker("journal_content", ENCODING_MARKER))
 
 
 def _input_state(*tables: DataFrame) -> str:
@@ -101,6 +106,23 @@ def wanted_emails_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def decode_valid_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wanted, qualifying emails as readable messages, written as table ``decoded_emails``."""
+    emails, wanted = (read_input(spark, data_dir, name) for name in ("email_content", "wanted_emails"))
+    valid = wanted_emails(emails, wanted).select("ecid", "metadata_key", "journal_content").dropDuplicates(["ecid"])
+    # The header ends with the line before the first empty one.
+    end = r"(?s)\A((?:.*?\n)??)\r?\n(.*)\z"
+    content, has_body = F.col("journal_content"), F.col("journal_content").rlike(end)
+    parts = valid.withColumns({
+        "header": F.when(has_body, F.regexp_extract(content, end, 1)).otherwise(content),
+        "text": F.when(has_body, F.regexp_extract(content, end, 2)).when(content.isNotNull(), "")})
+    coded = F.lower(header_line(F.col("header"), "Content-Transfer-Encoding")) == ENCODING_MARKER
+    return save_table(parts.select(
+        "ecid", "metadata_key", header_line(F.col("header"), "From").alias("sender"),
+        header_line(F.col("header"), "To").alias("recipient"), header_line(F.col("header"), "Subject").alias("subject"),
+        F.when(coded, decode_quoted_printable("text")).otherwise(F.col("text")).alias("body")), "decoded_emails")
+
+
 # ----------------------------------------------------------------------------
 # The result of each job stated as SQL (DuckDB dialect, tables registered as views
 # under their names); the tests run both and compare.

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from rehome.functions.dates import ordinal_to_date
 from rehome.operators.cleanup import add_period_bounds, format_dates
 from rehome.operators.joins import find_unused, usage_by_member
-from rehome.operators.updates import insert_unique
 from rehome.operators.windows import longest_running, rank_with_share
-from rehome.sources.tables import read_input, save_table
+from rehome.sources.keyed import KeyedTable
+from rehome.sources.tables import new_version, read_input, save_table, work_path
 
 DUE_AS_OF = "2014-07-14 15:20:00"
 # Confirmation numbers shown to guests are the reservation number minus this offset.
@@ -98,10 +98,9 @@ def append_new_reservations(spark: SparkSession, data_dir: str, mode: str = "ski
     raises ``DuplicateKeyError`` and nothing is written.
     """
     incoming = read_input(spark, data_dir, "reservations")
-    target = spark.createDataFrame([], incoming.schema)
-    new_state = insert_unique(target, incoming, RESERVATION_KEY, [F.col(c) for c in RESERVATION_ORDER],
-                              on_duplicate=mode)
-    return save_table(new_state, "reservation_links")
+    links = KeyedTable(spark, work_path(spark, "keyed", "reservation_links", new_version()), incoming.schema, RESERVATION_KEY)
+    links.append(incoming, [F.col(c) for c in RESERVATION_ORDER], on_duplicate=mode)
+    return links.read()
 
 
 def property_stay_share(spark: SparkSession, data_dir: str) -> DataFrame:

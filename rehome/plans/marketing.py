@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rehome.functions.text import fold
 from rehome.operators import cleanup
 from rehome.operators.aggregates import concat_column, group_concat, latest_activity
-from rehome.operators.filters import add_missing_columns
+from rehome.operators.filters import add_missing_columns, name_columns
 from rehome.operators.pivots import latest_household_scores, pivot_named, pivot_ordinal, pivot_two_slots
 from rehome.operators.updates import insert_missing_keys
 from rehome.operators.windows import keep_first
@@ -104,12 +104,20 @@ def latest_score_per_address(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_score_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per household address and one column per model, holding the latest rank.
 
-    Built on the staged latest score per (address, model); the model names are
-    collected once (distinct, sorted) and passed to ``pivot`` so the
-    aggregate runs in a single pass. The wide table is written as a table.
+    Built on the staged latest score per (address, model). The wide table is
+    written as a table, and which column belongs to which model as
+    ``address_score_pivot_columns``; models whose names differ only in case have
+    a column each.
     """
     staged = latest_score_per_address(spark, data_dir)
-    return save_table(pivot_named(staged, ["address_id"], "model_name", "rank"), "address_score_pivot")
+    names = name_columns(staged, "model_name", taken=["address_id"])
+    save_names(spark, names, "address_score_pivot_columns")
+    return save_table(pivot_named(staged, ["address_id"], "model_name", "rank", names), "address_score_pivot")
+
+
+def save_names(spark: SparkSession, names: dict[str, str], table: str) -> None:
+    """Write which column stands for which model."""
+    save_table(spark.createDataFrame(list(names.items()), "model_name string, column_name string"), table)
 
 
 # The score view as it was first stored: its models, and the last load that it covers.
@@ -133,25 +141,24 @@ def refresh_score_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Missing addresses and models are added to the stored view with defaults,
     then every household's latest ranks are filled in. The wide view is written
-    as table ``score_view`` and the number of addresses added as
-    ``score_view_added``.
+    as table ``score_view``, its column for each model as ``score_view_columns``
+    and the number of addresses added as ``score_view_added``.
     """
     scores, contacts = (read_input(spark, data_dir, t) for t in ("model_scores", "contacts"))
     stored = save_table(stored_score_view(scores, contacts), "score_view_stored")
-    defaults = {model: F.lit(NO_SCORE) for model in STORED_MODELS}
-    view = insert_missing_keys(stored.withColumn("_new", F.lit(False)), contacts, "address_id",
-                               {**defaults, "_new": F.lit(True)})
-    view = add_missing_columns(view, scores, "model_name", NO_SCORE)
-    models = [c for c in view.columns if c not in ("address_id", "_new")]
-    ranks = latest_household_scores(scores, contacts).groupBy(F.col("address_id").alias("_address")).pivot(
-        "model_name", models).agg(F.max(F.col("rank").cast("string")))
-    ranks = ranks.select("_address", *[F.col(f"`{m}`").alias(f"_rank{i}") for i, m in enumerate(models)])
-    filled = view.join(ranks, F.col("address_id") == F.col("_address"), "left").select("address_id", "_new", *[
-        F.coalesce(f"_rank{i}", F.lit(NO_SCORE)).alias(m) for i, m in enumerate(models)])
-    wide = save_table(filled.withColumnRenamed("_new", "address_is_new"), "score_view")
+    names = name_columns(scores, "model_name", {m: m for m in STORED_MODELS}, ["address_id", "address_is_new"])
+    save_names(spark, names, "score_view_columns")
+    defaults = {name: F.lit(NO_SCORE) for name in names.values()}
+    view = insert_missing_keys(add_missing_columns(stored, names, NO_SCORE).withColumn("address_is_new", F.lit(False)),
+                               contacts, "address_id", {**defaults, "address_is_new": F.lit(True)})
+    latest = latest_household_scores(scores, contacts).withColumn("rank", F.col("rank").cast("string"))
+    ranks = pivot_named(latest, ["address_id"], "model_name", "rank", names)
+    wide = save_table(view.select("address_id", "address_is_new").join(ranks, "address_id", "left").fillna(
+        NO_SCORE, list(names.values())), "score_view")
     save_table(wide.agg(F.count_if("address_is_new").alias("addresses_added")), "score_view_added")
-    cells = F.array(*[F.struct(F.lit(m).alias("model_name"), F.col(f"`{m}`").alias("rank"),
-                               (F.col("address_is_new") | F.lit(m not in STORED_MODELS)).alias("is_new")) for m in models])
+    cells = F.array(*[F.struct(F.lit(model).alias("model_name"), F.col(f"`{name}`").alias("rank"),
+                               (F.col("address_is_new") | F.lit(model not in STORED_MODELS)).alias("is_new"))
+                      for model, name in names.items()])
     return wide.select("address_id", F.explode(cells).alias("c")).select("address_id", "c.*")
 
 
@@ -181,6 +188,34 @@ def dedupe_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(kept.select(*perms.columns), "contact_permissions_deduped")
 
 
+def household_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One marketing profile per household, written as table ``household_profiles``.
+
+    Permissions are reduced to one row per contact and stays to distinct ones
+    per household before they are counted, so repeated rows change nothing.
+    """
+    contacts = read_input(spark, data_dir, "contacts").where((F.col("contact_id") != 0) & F.col("address_id").isNotNull())
+    members = contacts.select("contact_id", "address_id")
+    emails = read_input(spark, data_dir, "contact_permissions").where(fold("permission_type") == "email")
+    # The greatest of these is the newest permission, of equally new ones one that refuses.
+    newest = F.max(F.struct("permission_date", F.col("opt_in") != "Y"))
+    willing = emails.groupBy("contact_id").agg(newest.alias("newest")).where(~F.col("newest.col2")).select("contact_id")
+    consent = members.join(willing, "contact_id").groupBy("address_id").agg(F.count(F.lit(1)).alias("email_contacts"))
+    stays = read_input(spark, data_dir, "reservations").where(F.col("resv_status") != "CANCELLED").select(
+        "contact_id", "resv_no", "property_id").distinct().join(members, "contact_id")
+    counted = stays.groupBy("address_id").agg(F.count_distinct("resv_no").alias("total_stays"),
+                                              F.count_distinct("property_id").alias("prop_total"))
+    phones = group_concat(contacts, ["address_id"], "phone_number", ", ", out="phone_numbers",
+                          order_by=[F.col("phone_number"), F.col("contact_id")])
+    activity = latest_activity(contacts, ["address_id"], ["created_date", "modified_date", "obj_modified_date"])
+    profile = contacts.groupBy("address_id").agg(F.count(F.lit(1)).alias("contacts"))
+    for part in (phones, activity, consent, counted):
+        profile = profile.join(part, "address_id", "left")
+    return save_table(profile.fillna(0, ["email_contacts", "total_stays", "prop_total"]).select(
+        "address_id", "contacts", "phone_numbers", "latest_date", "email_contacts", "total_stays", "prop_total"),
+        "household_profiles")
+
+
 # ----------------------------------------------------------------------------
 # The result of each job stated as SQL (DuckDB dialect, tables registered as views
 # under their names); the tests run both and compare.
@@ -300,3 +335,18 @@ CROSS JOIN (SELECT DISTINCT model_name FROM model_scores
             UNION SELECT unnest(['LAPSE_RISK', 'LOYALTY_TIER', 'RESPONSE_2013'])) m
 LEFT JOIN latest l ON l.address_id = a.address_id AND l.model_name = m.model_name
 """
+
+HOUSEHOLD_PROFILES_SQL = """
+WITH c AS (SELECT * FROM contacts WHERE contact_id <> 0 AND address_id IS NOT NULL),
+p AS (SELECT contact_id, bool_and(opt_in = 'Y') AS willing FROM (
+        SELECT *, rank() OVER (PARTITION BY contact_id ORDER BY permission_date DESC NULLS LAST) AS r
+        FROM contact_permissions WHERE lower(rtrim(permission_type, ' ')) = 'email') WHERE r = 1 GROUP BY contact_id),
+s AS (SELECT address_id, count(DISTINCT resv_no) AS total_stays, count(DISTINCT property_id) AS prop_total
+      FROM reservations JOIN c USING (contact_id) WHERE resv_status <> 'CANCELLED' GROUP BY address_id)
+SELECT address_id, count(*) AS contacts, string_agg(phone_number, ', ' ORDER BY phone_number, contact_id) AS phone_numbers,
+       greatest(max(created_date), max(modified_date), max(obj_modified_date)) AS latest_date,
+       count(*) FILTER (willing) AS email_contacts, coalesce(any_value(total_stays), 0) AS total_stays,
+       coalesce(any_value(prop_total), 0) AS prop_total
+FROM c LEFT JOIN p USING (contact_id) LEFT JOIN s USING (address_id)
+GROUP BY address_id
+"""

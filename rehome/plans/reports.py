@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from rehome.operators.aggregates import materialize_summary, row_counts
 from rehome.operators.joins import resolve_attribute_chain
 from rehome.operators.windows import latest_snapshot, running_total_range, running_total_rows
-from rehome.sources.tables import read_input, save_table
+from rehome.sources.tables import read_input, save_table, write_once
 
 MIGRATION_TABLES = ["persons", "rename_map", "file_listing", "xml_documents", "resume_parses", "email_content",
                     "wanted_emails", "contacts", "model_scores", "contact_permissions", "reservations", "hotels"]
@@ -98,6 +99,46 @@ def latest_size_reading(spark: SparkSession, data_dir: str, name: str = READING_
     )
 
 
+#: Child column, parent column, the columns that must agree too, and which child rows count.
+REFERENCES = [
+    ("resume_parses.user_id", "persons.user_id", [], None),
+    ("xml_documents.source_key", "persons.external_id", [], "doc_kind = 'assessment'"),
+    ("model_scores.contact_id", "contacts.contact_id", [], None),
+    ("contact_permissions.contact_id", "contacts.contact_id", [], None),
+    ("reservations.contact_id", "contacts.contact_id", [], None),
+    ("reservations.property_id", "hotels.property_id", [], None),
+    ("wanted_emails.metadata_key", "email_content.metadata_key", [], None),
+    ("wait_log.session_id", "sessions.session_id", ["snapshot_id"], None),
+    ("wait_log.blocking_session_id", "sessions.session_id", ["snapshot_id"], None),
+]
+
+
+def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows and keys of each reference between the tables lead nowhere.
+
+    Child rows are counted per key before they are looked up, so a key that many
+    rows share is one row in the join. The broken keys of all references are written
+    as table ``broken_keys``.
+    """
+    found = []
+    for child, parent, scope, which in REFERENCES:
+        table, column = child.split(".")
+        rows = read_input(spark, data_dir, table).where(F.expr(which or "true") & F.col(column).isNotNull())
+        per_key = rows.groupBy(*scope, F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("key_rows"))
+        table, column = parent.split(".")
+        known = read_input(spark, data_dir, table).select(*scope, F.col(column).alias("value"), F.lit(True).alias("known"))
+        looked_up = per_key.join(known.distinct(), [*scope, "value"], "left")
+        found.append(looked_up.select(F.lit(child).alias("child"), F.concat_ws("/", *scope, "value").alias("key"),
+                                      "key_rows", F.col("known").isNull().alias("broken")))
+    keys = write_once(reduce(DataFrame.unionByName, found), "reference_keys")
+    save_table(keys.where("broken").drop("broken"), "broken_keys")
+    counts = keys.groupBy("child").agg(
+        F.sum("key_rows").alias("child_rows"), F.sum(F.when(F.col("broken"), F.col("key_rows"))).alias("broken_rows"),
+        F.count_if("broken").alias("broken_keys"))
+    names = spark.createDataFrame([(child, parent) for child, parent, *_ in REFERENCES], "child string, parent string")
+    return names.join(counts, "child", "left").fillna(0, ["child_rows", "broken_rows", "broken_keys"])
+
+
 # ----------------------------------------------------------------------------
 # The result of each job stated as SQL (DuckDB dialect, tables registered as views
 # under their names); the tests run both and compare.
@@ -152,3 +193,16 @@ FROM (SELECT event_id, ts, CAST(round(CAST(value AS DECIMAL(38, 10)), 2) AS DECI
         AND ts > TIMESTAMP '2024-01-20 00:00:00' - INTERVAL 7 DAY AND ts <= TIMESTAMP '2024-01-20 00:00:00'
       ORDER BY ts DESC, event_id DESC, value DESC LIMIT 1)
 """
+
+
+def _reference_sql(child: str, parent: str, scope: list[str], which: str | None) -> str:
+    (table, column), (other, key) = child.split("."), parent.split(".")
+    same = " AND ".join([f"p.{key} = c.{column}", *[f"p.{s} = c.{s}" for s in scope]])
+    broken = f"FILTER (NOT EXISTS (SELECT 1 FROM {other} p WHERE {same}))"
+    return f"""
+SELECT '{child}' AS child, '{parent}' AS parent, count(*) AS child_rows, count(*) {broken} AS broken_rows,
+       count(DISTINCT ({", ".join([*scope, column])},)) {broken} AS broken_keys
+FROM {table} c WHERE {column} IS NOT NULL AND {which or "true"}"""
+
+
+BROKEN_REFERENCES_SQL = " UNION ALL ".join(_reference_sql(*reference) for reference in REFERENCES)

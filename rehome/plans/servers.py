@@ -22,27 +22,6 @@ def blocking_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.blocking_pairs(waits, sessions, ignored=IGNORED_WAITS, attributes=["login", "host", "status"])
 
 
-def reach(edges: DataFrame, starts: DataFrame, within: str) -> DataFrame:
-    """``(within, head, member)``: everything that leads to a start over any number of ``member -> target`` edges.
-
-    Each round follows all open ends by one edge and keeps what is new, so
-    rings come to an end. Rounds are written to the workspace.
-    """
-    found = write_once(starts.select(within, F.col("head"), F.col("head").alias("member")), "reach")
-    rounds, fresh = [], found
-    while not fresh.isEmpty():
-        step = fresh.withColumnRenamed("member", "target").join(edges, [within, "target"]).select(
-            within, "head", "member").distinct()
-        for known in [found, *rounds]:
-            step = step.join(known, [within, "head", "member"], "left_anti")
-        fresh = write_once(step, "reach")
-        rounds.append(fresh)
-    out = rounds[0]
-    for more in rounds[1:]:
-        out = out.union(more)
-    return out
-
-
 def head_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions that block others and wait for none, with the number of sessions behind each.
 
@@ -58,7 +37,7 @@ def head_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     waiting = used.select("snapshot_id", F.col("member").alias("head"))
     heads = used.select("snapshot_id", F.col("target").alias("head")).distinct().join(
         waiting, ["snapshot_id", "head"], "left_anti")
-    behind = reach(used.select("snapshot_id", "member", "target"), heads, "snapshot_id")
+    behind = joins.reach(used.select("snapshot_id", "member", "target"), heads, "snapshot_id")
     longest = used.groupBy("snapshot_id", "member").agg(F.max("wait_ms").alias("wait_ms"))
     counted = behind.join(longest, ["snapshot_id", "member"]).groupBy("snapshot_id", "head").agg(
         F.count(F.lit(1)).alias("blocked_sessions"), F.max("wait_ms").alias("longest_wait_ms"))
@@ -74,27 +53,34 @@ def quoted(name: str | Column) -> Column:
     return F.concat(F.lit("["), F.replace(name, F.lit("]"), F.lit("]]")), F.lit("]"))
 
 
-def index_statements(index_columns: DataFrame) -> DataFrame:
-    """One row per index with the statements that drop it and create it again.
+def index_definitions(index_columns: DataFrame) -> DataFrame:
+    """One row per index with ``key_names`` in position order and ``included_names`` after them.
 
     ``index_columns`` holds ``(table_name, index_name, kind, column_name,
-    position, is_included)``, one row per index column. Key columns are listed
-    in position order, included columns after them. Keys and unique constraints
-    are dropped and added as constraints. The statements are text for a later
-    restore and are never run here.
+    position, is_included)``, one row per index column.
     """
     included = F.coalesce(F.col("is_included"), F.lit(False))
-    entry = F.struct("position", quoted("column_name").alias("name"))
-    names = lambda entries: F.array_join(F.transform(F.array_sort(entries), lambda e: e["name"]), ", ")
-    grouped = index_columns.groupBy("table_name", "index_name", "kind").agg(
-        names(F.collect_list(F.when(~included, entry))).alias("key_columns"),
-        names(F.collect_list(F.when(included, entry))).alias("included_columns"))
+    names = lambda entries: F.transform(F.array_sort(entries), lambda e: e["column_name"])
+    entry = F.struct("position", "column_name")
+    return index_columns.groupBy("table_name", "index_name", "kind").agg(
+        names(F.collect_list(F.when(~included, entry))).alias("key_names"),
+        names(F.collect_list(F.when(included, entry))).alias("included_names"))
+
+
+def index_statements(definitions: DataFrame) -> DataFrame:
+    """``definitions`` with the statements that drop each index and create it again.
+
+    Keys and unique constraints are dropped and added as constraints. The
+    statements are text for a later restore and are never run here.
+    """
+    names = lambda column: F.array_join(F.transform(column, quoted), ", ")
+    listed = definitions.withColumns({"key_columns": names("key_names"), "included_columns": names("included_names")})
     parts = F.split("table_name", r"\.", 2)
     table = F.array_join(F.transform(parts, quoted), ".")
-    constraint = F.upper("kind").isin("PRIMARY KEY", "UNIQUE CONSTRAINT")
+    constraint = F.upper("kind").isin(CONSTRAINTS)
     index, keys = quoted("index_name"), F.concat(F.lit(" ("), F.col("key_columns"), F.lit(")"))
     extra = F.when(F.col("included_columns") != "", F.concat(F.lit(" INCLUDE ("), "included_columns", F.lit(")")))
-    return grouped.withColumns({
+    return listed.withColumns({
         "drop_statement": F.when(constraint, F.concat(F.lit("ALTER TABLE "), table, F.lit(" DROP CONSTRAINT "), index))
         .otherwise(F.concat(F.lit("DROP INDEX "), index, F.lit(" ON "), table)),
         "create_statement": F.when(constraint, F.concat(
@@ -102,32 +88,61 @@ def index_statements(index_columns: DataFrame) -> DataFrame:
             F.regexp_replace(F.upper("kind"), " CONSTRAINT$", ""), keys))
         .otherwise(F.concat(F.lit("CREATE "), F.upper("kind"), F.lit(" INDEX "), index, F.lit(" ON "), table, keys,
                             F.coalesce(extra, F.lit("")))),
-    })
+    }).drop("key_names", "included_names")
 
 
 def describe_index_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The definition of every index as drop and create statements, written as a table."""
-    return save_table(index_statements(read_input(spark, data_dir, "index_columns")), "index_statements")
+    return save_table(index_statements(index_definitions(read_input(spark, data_dir, "index_columns"))), "index_statements")
 
 
+CONSTRAINTS = ["PRIMARY KEY", "UNIQUE CONSTRAINT"]
 MODEL_SCHEMA = "core"
 SCRATCH_TABLES = ["temp", "pstmp"]
 
 
+def indexed_columns(index_columns: DataFrame) -> DataFrame:
+    """Index columns with schema and table apart and all names in lower case."""
+    name = F.lower("table_name")
+    return index_columns.where(F.contains(name, F.lit("."))).withColumns({
+        "schema_name": F.substring_index(name, ".", 1), "table_name": F.regexp_replace(name, r"^[^.]*\.", ""),
+        "index_name": F.lower("index_name"), "column_name": F.lower("column_name")})
+
+
+def scratch_table(table: str = "table_name") -> Column:
+    return F.col(table).rlike(f"^({'|'.join(SCRATCH_TABLES)})")
+
+
 def index_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indexed columns of the model schema that a client's schema lacks, scratch tables left out."""
-    name = F.lower("table_name")
-    held = read_input(spark, data_dir, "index_columns").where(F.contains(name, F.lit("."))).select(
-        F.substring_index(name, ".", 1).alias("schema_name"), F.regexp_replace(name, r"^[^.]*\.", "").alias("table_name"),
-        F.lower("column_name").alias("column_name")).distinct()
-    held = write_once(held, "indexed_columns")
-    clients = held.where(F.col("schema_name") != MODEL_SCHEMA)
-    # A client's schema holds about what the model's does, so what they should hold is as large as what they do.
-    names = clients.agg(F.collect_set("schema_name")).scalar()
-    expected = held.where(F.col("schema_name") == MODEL_SCHEMA).select(
-        F.explode(names).alias("schema_name"), "table_name", "column_name")
-    return inventory_diff(expected, clients, ["schema_name", "table_name", "column_name"], name="table_name",
-                          exclude_prefixes=SCRATCH_TABLES)
+    held = indexed_columns(read_input(spark, data_dir, "index_columns"))
+    wanted = held.withColumn("column_name", F.when(~scratch_table(), F.col("column_name")))
+    return inventory_diff(wanted, "schema_name", "table_name", "column_name", MODEL_SCHEMA)
+
+
+def align_client_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statements that give client schemas the model schema's indexes, written as table ``index_alignment``.
+
+    A client that lacks an index gets it created; one whose index of that name
+    has another kind, other key columns or other included columns gets it replaced.
+    Constraints, and indexes that only a client has, are left alone.
+    """
+    columns = indexed_columns(read_input(spark, data_dir, "index_columns"))
+    whole = index_definitions(columns.withColumn("table_name", F.concat_ws(".", "schema_name", "table_name")))
+    content = F.to_json(F.struct("index_name", "kind", "key_names", F.array_sort(F.array_distinct("included_names"))))
+    indexes = write_once(whole.withColumns({
+        "schema_name": F.substring_index("table_name", ".", 1), "table_name": F.regexp_replace("table_name", r"^[^.]*\.", ""),
+    }).withColumn("content", F.when(~F.upper("kind").isin(CONSTRAINTS) & ~scratch_table(), content)), "index_definitions")
+    lacking = inventory_diff(indexes, "schema_name", "table_name", "content", MODEL_SCHEMA)
+    wanted = lacking.join(indexes.where(F.col("schema_name") == MODEL_SCHEMA).drop("schema_name"), ["table_name", "content"])
+    same_name = ["schema_name", "table_name", "index_name"]
+    held = indexes.select(*same_name).distinct().withColumn("held", F.lit(True))
+    named = wanted.join(held, same_name, "left").withColumns({
+        "plain_name": F.col("table_name"), "table_name": F.concat_ws(".", "schema_name", "table_name")})
+    return save_table(index_statements(named).select(
+        "schema_name", F.col("plain_name").alias("table_name"), "index_name",
+        F.when(F.col("held"), "replace").otherwise("create").alias("action"),
+        F.when(F.col("held"), F.col("drop_statement")).alias("drop_statement"), "create_statement"), "index_alignment")
 
 
 # ----------------------------------------------------------------------------
@@ -173,3 +188,33 @@ FROM (SELECT DISTINCT schema_name FROM held WHERE schema_name <> 'core') c
 JOIN held m ON m.schema_name = 'core' AND NOT starts_with(m.table_name, 'temp') AND NOT starts_with(m.table_name, 'pstmp')
 EXCEPT SELECT * FROM held
 """
+
+_DEFINITIONS = """
+    SELECT schema_name, table_name, index_name, kind,
+           list(column_name ORDER BY position) FILTER (NOT is_included) AS keys,
+           list(column_name ORDER BY position) FILTER (is_included) AS included
+    FROM (SELECT split_part(lower(table_name), '.', 1) AS schema_name,
+                 substr(lower(table_name), instr(table_name, '.') + 1) AS table_name, lower(index_name) AS index_name,
+                 lower(column_name) AS column_name, kind, position, is_included
+          FROM index_columns WHERE contains(table_name, '.'))
+    GROUP BY ALL"""
+
+_BRACKETED = "list_transform({0}, lambda x: '[' || replace(x, ']', ']]') || ']')"
+
+ALIGN_CLIENT_INDEXES_SQL = f"""
+WITH d AS ({_DEFINITIONS}),
+m AS (SELECT c.client, d.*, array_to_string({_BRACKETED.format("[client, table_name]")}, '.') AS full_name,
+             {_BRACKETED.format("[index_name]")}[1] AS name
+      FROM d, (SELECT DISTINCT schema_name AS client FROM d WHERE schema_name <> 'core') c
+      WHERE schema_name = 'core' AND kind NOT IN ('PRIMARY KEY', 'UNIQUE CONSTRAINT')
+        AND NOT starts_with(table_name, 'temp') AND NOT starts_with(table_name, 'pstmp'))
+SELECT m.client AS schema_name, m.table_name, m.index_name,
+       CASE WHEN o.index_name IS NULL THEN 'create' ELSE 'replace' END AS action,
+       CASE WHEN o.index_name IS NOT NULL THEN 'DROP INDEX ' || m.name || ' ON ' || m.full_name END AS drop_statement,
+       'CREATE ' || m.kind || ' INDEX ' || m.name || ' ON ' || m.full_name || ' ('
+         || array_to_string({_BRACKETED.format("m.keys")}, ', ') || ')'
+         || coalesce(' INCLUDE (' || array_to_string({_BRACKETED.format("m.included")}, ', ') || ')', '') AS create_statement
+FROM m LEFT JOIN d o ON o.schema_name = m.client AND o.table_name = m.table_name AND o.index_name = m.index_name
+WHERE o.kind IS DISTINCT FROM m.kind OR o.keys IS DISTINCT FROM m.keys
+   OR list_sort(list_distinct(o.included)) IS DISTINCT FROM list_sort(list_distinct(m.included))
+"""

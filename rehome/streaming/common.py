@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import rehome
 from rehome.sources.storage import exists, is_dir
-from rehome.sources.tables import read_input, work_path
+from rehome.sources.tables import read_input, save_table, work_path, write_once
 
 def job_fingerprint(*modules) -> str:
     """Digest of the package version and the source of the modules that define a job.
@@ -93,23 +93,29 @@ def _latest_snapshot(spark: SparkSession, snapshots: str) -> int | None:
     return row[0] if row else None
 
 
-def current_state(spark: SparkSession, changes: str, keys: list[str], schema,
-                  snapshots: str | None = None) -> DataFrame:
-    """The newest change of every key: ``max_by`` over the batch id (a partial aggregate).
+def read_changes(spark: SparkSession, changes: str, snapshots: str | None = None) -> DataFrame:
+    """The change log with its ``batch_id``.
 
     With ``snapshots``, the newest snapshot stands for every batch up to the id
     it covers, so only that snapshot and later change folders are read
     (partition pruning on ``batch_id``); older folders stay on storage but are
     never scanned again.
     """
-    if not exists(changes):
-        return spark.createDataFrame([], schema)
     log = spark.read.parquet(changes)
     upto = _latest_snapshot(spark, snapshots) if snapshots else None
-    if upto is not None:
-        base = spark.read.parquet(snapshots).where(F.col("upto") == upto).drop("upto").withColumn(
-            "batch_id", F.lit(upto).cast(log.schema["batch_id"].dataType))
-        log = base.unionByName(log.where(F.col("batch_id") > upto))
+    if upto is None:
+        return log
+    base = spark.read.parquet(snapshots).where(F.col("upto") == upto).drop("upto").withColumn(
+        "batch_id", F.lit(upto).cast(log.schema["batch_id"].dataType))
+    return base.unionByName(log.where(F.col("batch_id") > upto))
+
+
+def current_state(spark: SparkSession, changes: str, keys: list[str], schema,
+                  snapshots: str | None = None) -> DataFrame:
+    """The newest change of every key: ``max_by`` over the batch id (a partial aggregate)."""
+    if not exists(changes):
+        return spark.createDataFrame([], schema)
+    log = read_changes(spark, changes, snapshots)
     rest = [c for c in log.columns if c not in keys and c != "batch_id"]
     newest = F.max_by(F.struct(*[F.col(c) for c in rest]), F.col("batch_id"))
     return log.groupBy(*keys).agg(newest.alias("_n")).select(*keys, *[F.col("_n")[c].alias(c) for c in rest])
@@ -124,8 +130,6 @@ def run_upsert(aggregated: DataFrame, name: str, data_dir: str, keys: list[str])
     covering the last batch, so the next run reads the snapshot plus only the
     batches after it. A micro-batch writes only what it changed.
     """
-    from rehome.sources.tables import save_table
-
     spark = aggregated.sparkSession
     checkpoint, sink = locations(spark, name, data_dir)
     changes = f"{sink}/changes"
@@ -138,7 +142,40 @@ def run_upsert(aggregated: DataFrame, name: str, data_dir: str, keys: list[str])
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     state = save_table(current_state(spark, changes, keys, aggregated.schema, snapshots), name)
+    _keep_snapshot(state, query, changes, snapshots)
+    return state
+
+
+def _keep_snapshot(state: DataFrame, query, changes: str, snapshots: str) -> None:
+    """Store ``state`` as the snapshot that covers all batches up to the query's last one."""
     last = query.lastProgress["batchId"] if query.lastProgress else None
-    if last is not None and last >= 0 and (_latest_snapshot(spark, snapshots) or -1) < last and exists(changes):
+    covered = _latest_snapshot(state.sparkSession, snapshots)
+    if last is not None and last >= 0 and (covered is None or covered < last) and exists(changes):
         state.write.mode("overwrite").parquet(f"{snapshots}/upto={last}")
+
+
+def run_totals(amounts: DataFrame, name: str, data_dir: str, keys: list[str]) -> DataFrame:
+    """Keep the sums of a stream's other columns for each key, and return them.
+
+    Each micro-batch is added up per key and written to a folder named by its id,
+    so one that is repeated after a failure still counts once. The
+    checkpoint is the ledger of the files already added: a later run reads only
+    new files, and adds their sums to the snapshot that the last run left.
+    Amounts to be taken out come as negative numbers; NULLs add nothing.
+    """
+    spark = amounts.sparkSession
+    checkpoint, sink = locations(spark, name, data_dir)
+    changes, snapshots = f"{sink}/changes", f"{sink}/snapshots"
+
+    def added_up(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in amounts.schema.fields if f.name not in keys]
+        return rows.groupBy(*keys).agg(*sums)
+
+    query = (amounts.writeStream.foreachBatch(lambda batch, batch_id: write_changes(added_up(batch), changes, batch_id))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    if not exists(changes):
+        return spark.createDataFrame([], amounts.schema)
+    state = write_once(added_up(read_changes(spark, changes, snapshots)), "stream_totals")
+    _keep_snapshot(state, query, changes, snapshots)
     return state

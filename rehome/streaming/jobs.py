@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from rehome.functions.text import fold
 from rehome.operators.joins import match_files_last_first
 from rehome.plans.emails import qualifying_emails
-from rehome.sources.tables import read_input
-from rehome.streaming.common import read_stream_input, run_append, run_upsert
+from rehome.plans.reports import money
+from rehome.sources.tables import read_input, save_table
+from rehome.streaming.common import read_stream_input, run_append, run_totals, run_upsert
 
 
 def stream_match_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +67,21 @@ def stream_dedupe_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
         "contact_id", "type_key", "_first.permission_type", "_first.permission_date", "_first.opt_in", "_first.source")
     state = run_upsert(kept, "deduped_permissions", data_dir, ["contact_id", "type_key"])
     return state.select("contact_id", "permission_type", "permission_date", "opt_in", "source")
+
+
+def stream_sales_summary(spark: SparkSession, log_dir: str, parts: DataFrame) -> DataFrame:
+    """Sales total and line count per product, kept current from a log of added and removed order lines.
+
+    ``line_changes`` in ``log_dir`` holds order lines with ``change`` 1 or -1. A
+    product whose lines are all taken out has no row, and one without any price
+    left has no total. Later runs read only what the log has gained since.
+    """
+    lines = read_stream_input(spark, log_dir, "line_changes")
+    price = money("l_extendedprice") * F.col("change")
+    state = run_totals(lines.select(
+        F.col("l_partkey").alias("p_partkey"), price.cast("decimal(38,2)").alias("total"),
+        F.when(price.isNotNull(), F.col("change")).cast("long").alias("priced"),
+        F.col("change").cast("long").alias("line_count")), "sales_summary", log_dir, ["p_partkey"])
+    left = state.where(F.col("line_count") > 0).withColumn("total", F.when(F.col("priced") > 0, F.col("total")))
+    return save_table(parts.select("p_partkey", "p_name").join(left, "p_partkey").select(
+        "p_partkey", "p_name", "total", "line_count"), "sales_summary")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime
 import math
+import os
+import re
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from helpers import duckdb_views
 
-from rehome.plans import emails, marketing
+from rehome.plans import cutover, emails, marketing
 
 
 def test_household_phone_pivot_spreads_sorted_numbers(spark, sf001):
@@ -111,3 +115,81 @@ def test_head_blockers_follow_chains_and_rings(spark, tmp_folder):
     spark.createDataFrame([(1, 60, "app")] * 2, "snapshot_id long, session_id long, login string").write.parquet(
         f"{tmp_folder}/sessions.parquet")
     assert sorted(tuple(r) for r in head_blockers(spark, tmp_folder).collect()) == [(1, 60, "app", 3, 9), (2, 7, None, 1, 3)]
+
+
+def test_decoded_emails_match_a_line_by_line_reader(spark, tmp_folder):
+    # Made-up messages with every kind of line end, code and header.
+    contents = [
+        None, "", "\n", "\r\nonly a body\n", "From: a@x.example\nTo: b", "from:  A B \r\nSUBJECT: =41 \r\n\r\nplain =41\n",
+        "To: x\r\nContent-Transfer-Encoding:  Quoted-Printable \r\n\r\nsoft=\r\nbreak =C3=A9 =e9= == =4=\n1 ==41 =3D41 end=",
+        "Content-Transfer-Encoding: quoted-printable\n\nvalid =C3=A9\n\nfrom: nobody", "X: 1\nContent-Transfer-Encoding: 8bit\n"
+        "Content-Transfer-Encoding: quoted-printable\n\n=41", " From: no\nXFrom: no\nFrom:yes\rstill\nFrom: second\n\n"]
+    rows = [(Decimal(i), Decimal(1), c, "Y ") for i, c in enumerate(contents)]
+    spark.createDataFrame(rows + rows[5:6], "ecid decimal(22,0), metadata_key decimal(22,0), journal_content string, "
+                                            "meets_criteria string").write.parquet(f"{tmp_folder}/email_content.parquet")
+    spark.createDataFrame([(Decimal(1),)], "metadata_key decimal(22,0)").write.parquet(f"{tmp_folder}/wanted_emails.parquet")
+
+    def read(content):
+        if content is None:
+            return (None,) * 4
+        lines = re.findall(r"[^\n]*\n|[^\n]+\Z", content)
+        bare = [re.sub(r"\r?\n\Z", "", line) for line in lines]
+        end = next((n for n, line in enumerate(bare) if not line), len(lines))
+        body = "".join(lines[end + 1:])
+        value = lambda name: next((b[len(name) + 1:].strip(" ") for b in bare[:end] if b.lower().startswith(name + ":")), None)
+        if (value("content-transfer-encoding") or "").lower() == "quoted-printable":
+            code = re.compile(rb"=(\r?\n|[0-9A-Fa-f]{2})")
+            data = code.sub(lambda m: b"" if m[1].endswith(b"\n") else bytes.fromhex(m[1].decode()), body.encode())
+            try:
+                body = data.decode()
+            except UnicodeDecodeError:
+                body = data.decode("latin-1")
+        return value("from"), value("to"), value("subject"), body
+
+    from rehome.plans.emails import decode_valid_emails
+
+    got = {int(r.ecid): tuple(r)[2:] for r in decode_valid_emails(spark, tmp_folder).collect()}
+    assert got == {i: read(c) for i, c in enumerate(contents)}
+
+
+def test_notes_go_to_candidates_or_are_set_aside(spark, tmp_folder):
+    # Made-up notes: shared, blank, unknown and padded applicant ids, and dates in several forms.
+    note = lambda *fields: "<Note>" + "".join(f"<{k}>{v}</{k}>" for k, v in fields) + "</Note>"
+    docs = [(1, "reference_note", "<Notes>" + note(("ApplicantID", "A1"), ("Comments", " x "), ("ContactDate", "2014-02-28"))
+             + note(("ApplicantID", "A1"), ("ContactDate", "2014-02-30")) + note(("ApplicantID", "A1 "), ("Comments", "")) + "</Notes>"),
+            (2, "education_note", "<Notes>" + note(("ApplicantID", "A2"), ("Notes", "")) + note(("ApplicantID", " "))
+             + note(("Notes", "n")) + "</Notes>"), (3, "education_note", "<Notes>")]
+    spark.createDataFrame(docs, "doc_id long, doc_kind string, xml string").write.parquet(f"{tmp_folder}/xml_documents.parquet")
+    people = [(1, 1, "A1"), (2, 1, "A1"), (3, 2, "A1"), (4, 1, "A2"), (5, 1, " "), (6, 1, None)]
+    spark.createDataFrame(people, "person_id long, record_type int, external_id string").write.parquet(
+        f"{tmp_folder}/persons.parquet")
+    got = {tuple(r) for r in cutover.migrate_notes(spark, tmp_folder).collect()}
+    date = datetime.date(2014, 2, 28)
+    assert got == {(p, "reference_note", 1, n, d, t) for p in (1, 2) for n, d, t in ((1, date, " x "), (2, None, None))} | {
+        (4, "education_note", 2, 1, None, "")}
+    aside = {(r.doc_id, r.note_pos) for r in spark.table("unclaimed_notes").collect()}
+    assert aside == {(1, 3), (2, 2), (2, 3)}
+
+
+def test_cutover_log_restores_the_old_state(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    log = cutover.cutover_change_log(spark, folder)
+    after = spark.table("persons_after_cutover")
+    back = cutover.put_values(after, log, "person_id", cutover.CUT_OVER, "old_value")
+    persons = spark.read.parquet(f"{folder}/persons.parquet")
+    assert after.exceptAll(persons).count() > 0
+    assert back.exceptAll(persons).count() == 0 == persons.exceptAll(back).count()
+
+
+def test_index_statements_leave_nothing_to_align(spark, tmp_folder):
+    from rehome.plans.servers import align_client_indexes
+
+    # Made-up catalogs: one client lacks an index, one has other columns, one holds a scratch table only.
+    model = [("ix", "NONCLUSTERED", "A", 1, False), ("ix", "NONCLUSTERED", "b]", 5, False), ("ix", "NONCLUSTERED", "c", 2, True)]
+    rows = [("core.T", *r) for r in model] + [("core.t", "pk", "PRIMARY KEY", "a", 1, False), ("core.temp1", "x", "CLUSTERED", "a", 1, False)]
+    rows += [("C1.t", "IX", *r[1:]) for r in model[:2]] + [("c2.t", *r) for r in model] + [("c3.tempx", "x", "CLUSTERED", "a", 1, False)]
+    spark.createDataFrame(rows, "table_name string, index_name string, kind string, column_name string, position int, "
+                                "is_included boolean").write.parquet(f"{tmp_folder}/index_columns.parquet")
+    create = lambda s: f"CREATE NONCLUSTERED INDEX [ix] ON [{s}].[t] ([a], [b]]]) INCLUDE ([c])"
+    assert sorted(tuple(r) for r in align_client_indexes(spark, tmp_folder).collect()) == [
+        ("c1", "t", "ix", "replace", "DROP INDEX [ix] ON [c1].[t]", create("c1")), ("c3", "t", "ix", "create", None, create("c3"))]

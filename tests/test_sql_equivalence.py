@@ -11,7 +11,7 @@ import os
 import pytest
 from helpers import duckdb_views, rows_of, sql_rows
 
-from rehome.plans import documents, emails, files, hospitality, marketing, reports, servers, staffing
+from rehome.plans import cutover, documents, emails, files, hospitality, marketing, reports, servers, staffing
 from rehome.streaming import jobs as streams
 
 CASES = [
@@ -71,6 +71,11 @@ CASES = [
     (servers.blocking_pairs, servers.BLOCKING_PAIRS_SQL),
     (servers.head_blockers, servers.HEAD_BLOCKERS_SQL),
     (servers.index_drift, servers.INDEX_DRIFT_SQL),
+    (servers.align_client_indexes, servers.ALIGN_CLIENT_INDEXES_SQL),
+    (marketing.household_profiles, marketing.HOUSEHOLD_PROFILES_SQL),
+    (reports.broken_references, reports.BROKEN_REFERENCES_SQL),
+    (cutover.cutover_change_log, cutover.CUTOVER_CHANGE_LOG_SQL),
+    (documents.find_applicant_mentions, documents.FIND_APPLICANT_MENTIONS_SQL),
 ]
 
 DATASETS = ["sf0.01", "odd"]

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from rehome.operators.aggregates import concat_column, describe_groups, find_duplicates, group_concat, max_lengths
-from rehome.operators.filters import add_missing_columns, dense_id, search_text
-from rehome.operators.joins import match_files_any_rule, match_files_last_first
+from rehome.operators.filters import add_missing_columns, dense_id, name_columns, search_text
+from rehome.operators.joins import match_files_any_rule, match_files_last_first, reach
+from rehome.operators.mentions import find_mentions
 from rehome.operators.pivots import pivot_named, pivot_ordinal, pivot_two_slots
 from rehome.operators.sets import inventory_diff, union_distinct
-from rehome.operators.updates import (DuplicateKeyError, fill_blanks, fill_calendar, insert_missing_keys,
-                                      insert_unique, repair_text)
+from rehome.operators.updates import fill_blanks, fill_calendar, insert_missing_keys, repair_text
 from rehome.operators.windows import keep_first, rank_with_share, running_total
+from rehome.sources.keyed import DuplicateKeyError, KeyedTable
 
 LEDGER = [
     (1, 1, "2011-01-01", "500"), (2, 1, "2011-01-15", "50"), (3, 1, "2011-01-22", "250"), (4, 1, "2011-01-24", "75"),
@@ -77,34 +79,64 @@ def test_pivot_two_slots(spark, phones):
 
 def test_pivot_named(spark):
     df = spark.createDataFrame([(1, "m b", 3), (1, "A", 5), (2, "A", 1)], "k int, model string, r int")
-    out = pivot_named(df, ["k"], "model", "r")
+    out = pivot_named(df, ["k"], "model", "r", name_columns(df, "model"))
     assert out.columns == ["k", "A", "m b"]
 
 
+def test_values_that_differ_in_case_have_columns_of_their_own(spark, tmp_folder):
+    rows = [(1, m, i) for i, m in enumerate(["resp", "RESP", "Resp", "k", "a.b", "", "RESP_2"])] + [(2, None, 9)]
+    df = spark.createDataFrame(rows, "k int, model string, r int")
+    names = name_columns(df, "model", {"resp": "resp"}, taken=["k"])
+    assert len({n.lower() for n in names.values()} | {"k"}) == len(names) + 1 == 8
+    wide = pivot_named(df, ["k"], "model", "r", names)
+    wide.write.parquet(tmp_folder + "/wide")
+    row = spark.read.parquet(tmp_folder + "/wide").where("k = 1").first()
+    assert {model: row[name] for model, name in names.items()} == {m: r for k, m, r in rows if k == 1}
+    assert add_missing_columns(df, {"R": "r", "Y": "y"}).columns == ["k", "model", "r", "y"]
+
+
+def test_pivot_ordinal_of_one_large_group(spark):
+    df = spark.range(300).select(F.when(F.col("id") < 290, 1).alias("k"), (F.col("id") * 7 % 300).alias("v")).repartition(9)
+    rows = {r.k: [x for x in r[1:] if x is not None] for r in pivot_ordinal(df, ["k"], "v").collect()}
+    assert rows == {1: sorted(n * 7 % 300 for n in range(290)), None: sorted(n * 7 % 300 for n in range(290, 300))}
+    assert pivot_ordinal(df.limit(0), ["k"], "v").collect() == []
+
+
 def test_concat_column_quotes_and_sorts(spark):
     df = spark.createDataFrame([("b]x",), ("a",), ("a",), (None,)], "v string")
     assert concat_column(df, "v", ",", quote=True).first()[0] == "[a],[b]]x]"
 
 
-# duplicates and unique inserts.
-def test_insert_unique_fail_and_skip(spark):
-    target = spark.createDataFrame([], "id int, name string")
-    incoming = spark.createDataFrame([(1, "x"), (2, "x")], "id int, name string")
-    many = incoming.union(spark.range(100).selectExpr("id", "concat('n', id div 2)"))
+def test_keyed_table_skips_repeated_keys_or_fails_on_them(spark, tmp_folder):
+    rows = spark.createDataFrame([(1, "x"), (2, "x"), (3, None), (4, None)], "id int, name string")
+    table = KeyedTable(spark, f"{tmp_folder}/names", rows.schema, ["name"])
+    assert table.read().collect() == []
     with pytest.raises(DuplicateKeyError) as error:
-        insert_unique(target, many, ["name"], [F.col("id")], on_duplicate="fail")
-    assert spark.table(error.value.table).count() == 51
-    once = insert_unique(target, incoming, ["name"], [F.col("id")])
-    assert [tuple(r) for r in once.collect()] == [(1, "x")]
-    again = insert_unique(once, incoming, ["name"], [F.col("id")])
-    assert again.count() == 1
-
-
-def test_insert_unique_treats_null_keys_as_equal(spark):
-    target = spark.createDataFrame([(1, None)], "id int, name string")
-    incoming = spark.createDataFrame([(2, None), (3, "y")], "id int, name string")
-    assert {tuple(r) for r in insert_unique(target, incoming, ["name"], [F.col("id")]).collect()} == {
-        (1, None), (3, "y")}
+        table.append(rows, [], on_duplicate="fail")
+    assert spark.table(error.value.table).count() == 2 and table.read().collect() == []
+    for _ in range(2):
+        table.append(rows, [F.col("id")])
+        assert {tuple(r) for r in table.read().collect()} == {(1, "x"), (3, None)}
+    with pytest.raises(DuplicateKeyError):
+        table.append(rows.where("id = 3"), [], on_duplicate="fail")
+    table.append(rows.selectExpr("id", "concat('n', id) AS name"), [], on_duplicate="fail")
+    table.append(rows.limit(0), [F.col("id")])
+    assert table.read().count() == 6
+
+
+def test_keyed_table_reads_only_files_that_may_hold_a_key(spark, tmp_folder):
+    ids = lambda start, end: spark.range(start, end).selectExpr("id", "concat('k', id) AS name", "id % 3 AS v")
+    table = KeyedTable(spark, f"{tmp_folder}/keyed", ids(0, 1).schema, ["id", "name"], buckets=4, sections=2)
+    for start in (0, 4000, 8000):
+        table.append(ids(start, start + 4000), [F.col("v")])
+    assert len(table.files_for(ids(0, 12_000))) == 12
+    assert table.files_for(ids(12_000, 20_000)) == []
+    assert 1 <= len(table.files_for(ids(5000, 5001))) <= 2
+    # None of these keys is stored, though all lie between stored ones; the filters turn nearly all away.
+    absent = ids(100, 105).selectExpr("id", "concat('x', id) AS name")
+    assert len(table.files_for(absent)) <= 1
+    table.append(ids(3990, 4010).union(ids(12_000, 12_005)), [F.col("v")])
+    assert table.read().count() == 12_005 and table.read().distinct().count() == 12_005
 
 
 def test_find_duplicates(spark):
@@ -176,6 +208,27 @@ def test_rank_with_share(spark):
     assert got == [("a", 5, 1, Decimal("45.45")), ("c", 5, 2, Decimal("45.45")), ("b", 1, 3, Decimal("9.09"))]
 
 
+@pytest.mark.parametrize("totals, shares", [
+    ([0, 0], ["0.00", "0.00"]),
+    ([10 ** 15, 1], ["100.00", "0.00"]),
+    ([2 * 10 ** 15 - 1, 38_000 * 10 ** 15 // 2000 + 1], ["9.52", "90.48"]),
+    ([3, -1], ["150.00", "-50.00"])])
+def test_shares_of_unusual_totals(spark, totals, shares):
+    df = spark.createDataFrame([(str(i), t) for i, t in enumerate(totals)], "k string, v long")
+    got = {r.k: str(r.pct) for r in rank_with_share(df, "k", F.col("v")).collect()}
+    assert got == {str(i): share for i, share in enumerate(shares)}
+
+
+def test_reach_follows_long_chains_and_ends_on_rings(spark):
+    chain = [("a", n, n - 1) for n in range(1, 1001)]
+    ring = [("a", 2001, 2002), ("a", 2002, 2003), ("a", 2003, 2001), ("b", 2, 1), ("b", 1, 2), ("b", 1, 0)]
+    edges = spark.createDataFrame(chain + ring, "s string, member long, target long")
+    heads = spark.createDataFrame([("a", 0), ("b", 0), ("b", 7)], "s string, head long")
+    expected = {("a", 0, n) for n in range(1, 1001)} | {("b", 0, 1), ("b", 0, 2)}
+    assert {tuple(r) for r in reach(edges, heads, "s").collect()} == expected
+    assert reach(edges.limit(0), heads, "s").collect() == [] == reach(edges, heads.limit(0), "s").collect()
+
+
 def test_max_lengths_ignores_trailing_spaces(spark):
     df = spark.createDataFrame([(10002354, "ab  ", None), (7, " a", None)], "n long, s string, e string")
     assert tuple(max_lengths(df).first()) == (8, 2, None)
@@ -188,18 +241,31 @@ def test_search_text_is_literal(spark):
     assert [tuple(r) for r in out.collect()] == [("p1", "proc")]
 
 
-def test_add_missing_columns(spark):
-    df = spark.createDataFrame([(1,)], "id int")
-    names = spark.createDataFrame([("b",), ("a",), ("ID",), ("a",)], "n string")
-    out = add_missing_columns(df, names, "n")
-    assert out.columns == ["id", "a", "b"] and out.first()["a"] == " "
+def test_mentions_of_many_terms_match_a_plain_search(spark):
+    rng = random.Random(3)
+    word = lambda low, high: "".join(rng.choices("abAB1 é%", k=rng.randint(low, high)))
+    texts = [(i, word(0, 200)) for i in range(300)] + [(300, None), (301, ""), (302, "aaaa" * 5000)]
+    terms = [word(1, 12) for _ in range(400)] + [None, "", "a" * 100]
+    docs, wanted = spark.createDataFrame(texts, "id long, t string"), spark.createDataFrame([(t,) for t in terms], "term string")
+    lowered = {t.lower() for t in terms if t}
+    expected = {(i, term) for i, text in texts if text for term in lowered if term in text.lower()}
+    rows = [tuple(r) for r in find_mentions(docs.repartition(5), "id", "t", wanted, "term").collect()]
+    assert len(rows) == len(expected) and set(rows) == expected
+    assert find_mentions(docs, "id", "t", wanted.limit(0), "term").collect() == []
 
 
 def test_union_distinct_and_diff(spark):
     a = spark.createDataFrame([(1, "x"), (1, "x"), (2, "tmp_y")], "id int, t string")
     b = spark.createDataFrame([(3, "z")], "id int, t string")
     assert union_distinct(a, b).count() == 3
-    assert inventory_diff(a, b, ["id", "t"], name="t", exclude_prefixes=["tmp_"]).count() == 1
+
+
+def test_inventory_diff_lists_what_owners_lack(spark):
+    held = spark.createDataFrame([("m", "t", "a"), ("m", "t", "b"), ("m", "u", "a"), ("c", "t", "b"), ("c", "t", "z"),
+                                  ("d", "u", "a"), ("d", "t", "b"), ("d", "t", "a"), ("e", "v", "x")], "s string, t string, c string")
+    lacking = {tuple(r) for r in inventory_diff(held, "s", "t", "c", "m").collect()}
+    assert lacking == {("c", "t", "a"), ("c", "u", "a"), ("e", "t", "a"), ("e", "t", "b"), ("e", "u", "a")}
+    assert inventory_diff(held, "s", "t", "c", "none").collect() == []
 
 
 def test_describe_groups_renders_templates(spark):
@@ -240,7 +306,7 @@ def test_last_first_row_shape(spark, ann):
 
 
 def test_index_statements(spark):
-    from rehome.plans.servers import index_statements
+    from rehome.plans.servers import index_definitions, index_statements
 
     # Made-up index catalog rows for the test.
     cols = spark.createDataFrame([
@@ -248,7 +314,7 @@ def test_index_statements(spark):
         ("dbo.t", "ix_b", "NONCLUSTERED", "z", 3, True), ("dbo.u", "cx", "CLUSTERED", "id", 1, None)],
         "table_name string, index_name string, kind string, column_name string, position int, is_included boolean")
     keys = spark.createDataFrame([("core.my table", "PK_]x", "PRIMARY KEY", "a]b", 1, False)], cols.schema)
-    got = {r.index_name: (r.drop_statement, r.create_statement) for r in index_statements(cols.union(keys)).collect()}
+    got = {r.index_name: (r.drop_statement, r.create_statement) for r in index_statements(index_definitions(cols.union(keys))).collect()}
     assert got == {
         "ix_b": ("DROP INDEX [ix_b] ON [dbo].[t]",
                  "CREATE NONCLUSTERED INDEX [ix_b] ON [dbo].[t] ([b], [a]) INCLUDE ([z])"),

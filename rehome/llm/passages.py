@@ -9,9 +9,8 @@ filter built from the other markers tells which windows to compare at all.
 
 Each repeated edge gets the coordinates of its first source by a join.
 Where neighbouring edges of a document continue at neighbouring coordinates of
-one source, the path does not branch, and they compact into one span. A second
-hash of the words is compared at the source's coordinates before an edge
-counts as repeated.
+one source, the path does not branch, and they compact into one span. Edges are
+equal if two independent hashes of their words are.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from rehome.llm.bloom import FILTER_CELLS, fill_filter, hits, join_few
-from rehome.llm.staging import stage
+from rehome.llm.staging import set_aside, stage
 
 WINDOW = 13
 MARKER = 6
@@ -178,17 +177,13 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             if len(row):
                 marks &= MARKER_BITS
                 keep = hits(table, marks)
-                yield pa.RecordBatch.from_pydict({"edge": hashes[keep].view(np.int64), "id": ids[row[keep]],
-                                                  "place": pos[keep] << 16 | checks[keep]})
-
-    found = texts.mapInArrow(edges, "edge long, id long, place long")
-    sources = found.groupBy("edge").agg(F.min("id").alias("source_id"), F.min_by("place", "id").alias("source_place"))
-    check = F.lit((1 << 16) - 1)
-    repeated = (found.join(sources, "edge")
-                .where((F.col("id") > F.col("source_id"))
-                       & (F.col("place").bitwiseAND(check) == F.col("source_place").bitwiseAND(check)))
-                .select("id", F.shiftright("place", 16).alias("pos"), "source_id",
-                        F.shiftright("source_place", 16).alias("source_pos")))
+                yield pa.RecordBatch.from_pydict({"edge": hashes[keep].view(np.int64), "check": checks[keep].astype(np.int32),
+                                                  "id": ids[row[keep]], "pos": pos[keep].astype(np.int32)})
+
+    found = texts.mapInArrow(edges, "edge long, check int, id long, pos int")
+    sources = found.groupBy("edge", "check").agg(F.min("id").alias("source_id"), F.min_by("pos", "id").alias("source_pos"))
+    repeated = found.join(sources, ["edge", "check"]).where("id > source_id").select(
+        "id", F.col("pos").cast("long"), "source_id", F.col("source_pos").cast("long"))
     paths = repeated.repartition("id").sortWithinPartitions("id", "pos").mapInArrow(
         _compact, "id long, start long, edges long, source_id long, source_start long")
     spans = paths.select("id", "start", (F.col("start") + F.col("edges") + (window - 1)).alias("end"),
@@ -224,7 +219,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     added names are replaced.
     """
     added = ["n_words", "n_removed", "kept_text"]
-    docs = docs.drop(*[c for c in added if c not in (id_col, text_col)])
+    docs, restore = set_aside(docs.drop(*[c for c in added if c not in (id_col, text_col)]), id_col, text_col)
     spans = repeated_spans(docs, id_col, text_col, window, marker, filter_cells)
     cuts = spans.groupBy(F.col("id").alias("_cut_id")).agg(
         F.collect_list("start").alias("_starts"), F.collect_list("end").alias("_ends"),
@@ -242,6 +237,6 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     whole = joined.where("_starts is null").select(
         *docs.columns, F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("n_words"),
         F.lit(0).cast("long").alias("n_removed"),
-        F.regexp_replace(F.regexp_replace(text, rf"^{spaces}|{spaces}$", ""), spaces, " ").alias("kept_text"))
-    return whole.union(cut.select(*docs.columns, "_cut.n_words", "_cut.n_removed",
-                                  F.col("_cut.kept_text").cast("string")))
+        F.regexp_replace(F.regexp_replace(text, rf"^{spaces}|{spaces}\z", ""), spaces, " ").alias("kept_text"))
+    return restore(whole.union(cut.select(*docs.columns, "_cut.n_words", "_cut.n_removed",
+                                          F.col("_cut.kept_text").cast("string"))))

@@ -7,7 +7,10 @@ planner real sizes, and a lost executor costs only a re-read.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rehome.sources.tables import new_version, work_path
 
@@ -27,3 +30,18 @@ def free_name(df: DataFrame, base: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def set_aside(df: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``df`` with numbered names for all columns but the ``used`` ones, and a function that restores them.
+
+    So the columns that an operator merely carries along can have any names,
+    those of its own helper columns included.
+    """
+    names = {f"_aside{n}": c for n, c in enumerate(df.columns) if c not in used}
+    short = {c: n for n, c in names.items()}
+
+    def restore(result: DataFrame) -> DataFrame:
+        return result.select(*[F.col(f"`{c}`").alias(names.get(c, c)) for c in result.columns])
+
+    return df.select(*[F.col(f"`{c}`").alias(short.get(c, c)) for c in df.columns]), restore

@@ -139,6 +139,7 @@ def test_links_of_every_small_distance_are_found(spark):
 
 
 def test_repeated_passages(spark, texts):
+    texts = texts + [(10 ** 6 + i, f" a  b {end}") for i, end in enumerate(["", "\u2028", "\x85", "\n", "\u2029\n", "\r\n"])]
     first, expected = {}, {}
     for i, t in texts:
         words = (t or "").encode().split()
@@ -148,7 +149,9 @@ def test_repeated_passages(spark, texts):
                 gone[p:p + 13] = True
         expected[i] = (len(words), int(gone.sum()), b" ".join(w for w, g in zip(words, gone) if not g).decode())
     docs = _docs(spark, texts)
-    rows = remove_repeated_passages(docs, filter_cells=CELLS * 16).collect()
+    named = docs.withColumns({"_starts": F.lit(1), "_cut_id": F.lit(2), "a.b": F.lit(3)})
+    rows = remove_repeated_passages(named, filter_cells=CELLS * 16).collect()
+    assert {(r["_starts"], r["_cut_id"], r["a.b"]) for r in rows} == {(1, 2, 3)}
     assert len(rows) == len(texts)
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in rows} == expected
     assert any(e[1] and e[2] for e in expected.values())

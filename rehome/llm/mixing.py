@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rehome.llm.staging import free_name, stage
+from rehome.llm.staging import free_name, set_aside, stage
 
 MAX_USES = 3
 #: About so many documents are dealt with one by one where a group's share ends.
@@ -146,7 +146,8 @@ def mix(docs: DataFrame, size_col: str, sources_col: str, weights: Mapping | Non
     each distinct set of sources, never documents.
     """
     added = ["uses", "source_size", "target"]
-    docs = docs.drop(*[c for c in added if c not in (id_col, size_col, sources_col)])
+    docs, restore = set_aside(docs.drop(*[c for c in added if c not in (id_col, size_col, sources_col)]),
+                              id_col, size_col, sources_col)
     size, group, order, bucket = (free_name(docs, f"_{x}") for x in ("size", "group", "order", "bucket"))
     sources = F.col(sources_col)
     if docs.schema[sources_col].dataType.typeName() != "array":
@@ -190,4 +191,4 @@ def mix(docs: DataFrame, size_col: str, sources_col: str, weights: Mapping | Non
             .join(extra, F.col(id_col) == F.col("_extra_id"), "left"))
     more = F.when(F.col("_whole") | F.col("_extra_id").isNotNull(), 1).otherwise(0)
     uses = F.when((F.col(size) == 0) & (F.col(group) != "[]"), 1).otherwise(F.col("_base") + more)
-    return used.withColumn("uses", uses.cast("int")).select(docs.columns + added)
+    return restore(used.withColumn("uses", uses.cast("int")).select(docs.columns + added))

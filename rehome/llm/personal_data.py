@@ -69,12 +69,14 @@ GENDER = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in
 
 EMAIL = re.compile(r"[\w.+-]*\w@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
 NUMBERS = re.compile(r"""
-    (?P<address>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d))
+    (?P<address>(?<![\w.])(?<!ersion[ ])(?<!elease[ ])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d))
   | (?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\w)
       | (?<!\w)\(\d{3}\)[ ]?\d{3}[.-]\d{4}(?!\w) | (?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-]))
-  | (?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))
+  | (?P<card>(?<![\w.-])(?!(?:19|20)\d\d(?:0[1-9]|1[0-2])(?:0[1-9]|[12]\d|3[01])(?:[01]\d|2[0-3])(?:[0-5]\d){2}(?![\w-]))\d(?:[ -]?\d){12,18}(?![\w-]))
   | (?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))
   | (?P<secret>(?<![\w-])(?=[A-Za-z_-]{0,40}\d)[\w-]{32,}(?![\w-]))""", re.VERBOSE | re.ASCII)
+#: Country calling codes have one to three digits, told apart by how they begin.
+CALLING_CODE = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})")
 CAPITAL = "[A-ZÀ-ÖØ-ÞЀ-Я%s]" % "".join(c for c in map(chr, range(0x100, 0x250)) if c.isupper())
 #: Small words inside a name, as in "Ana de la Cruz".
 PARTICLES = "(?:(?:bin|da|de|del|den|der|di|dos|du|la|las|los|van|von) ){0,3}"
@@ -130,14 +132,16 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
 
     A name is found by a form of address or a common given name before another
     capitalised word. Its parts are separate values, so that a person called by
-    one of them later remains the same.
+    one of them later, in capitals too, remains the same.
     """
     found = [(m.start(), m.end(), "email") for m in EMAIL.finditer(text)] if "@" in text else []
     found += _numbers(text)
     names = {}
     for start, end, kind in _names(text):
         found.append((start, end, kind))
-        names.setdefault(text[start:end], kind)
+        name = text[start:end]
+        for written in (name, name.capitalize() if name.isupper() else name.upper()):
+            names.setdefault(written, kind)
     if names:
         again = re.compile(r"\b(?:%s)\b" % "|".join(map(re.escape, sorted(names, key=len, reverse=True))))
         found += [(*m.span(), names[m[0]]) for m in again.finditer(text)]
@@ -175,9 +179,34 @@ def _word(draw: _Draw, length: int, script: str = "latin") -> str:
     return "".join(letters[i % 2][draw.below(len(letters[i % 2]))] for i in range(length))
 
 
+def plain_form(value: str, kind: str) -> str:
+    """What two ways to write the same value have in common: neither case nor separators."""
+    if kind in ("phone", "card"):
+        return ("+" if value[0] == "+" else "") + "".join(c for c in value if c.isdigit())
+    return value if kind in ("secret", "address") else value.lower()
+
+
+def written_like(plain: str, value: str, kind: str) -> str:
+    """A surrogate in plain form, in the layout and case of ``value``."""
+    if kind in ("phone", "card"):
+        digits = iter(plain.lstrip("+"))
+        return "".join([next(digits, "") if c.isdigit() else c for c in value] + [*digits])
+    if kind == "email" or kind.endswith("name"):
+        return plain.upper() if value.isupper() else plain[0].upper() + plain[1:] if value[0].isupper() else plain
+    return plain
+
+
 def surrogate(value: str, kind: str, key: bytes, attempt: int = 0) -> str:
     """A replacement of the same kind and layout; another ``attempt`` gives another one.
 
+    Values that differ only in layout or case have replacements that do, too.
+    """
+    return written_like(plain_surrogate(plain_form(value, kind), kind, key, attempt), value, kind)
+
+
+def plain_surrogate(value: str, kind: str, key: bytes, attempt: int = 0) -> str:
+    """The plain form of the replacement for a value in plain form.
+
     After eight attempts the layout may grow, as few values of it may be left;
     network addresses then come from the IPv6 range for documentation.
     """
@@ -185,11 +214,11 @@ def surrogate(value: str, kind: str, key: bytes, attempt: int = 0) -> str:
     if kind.endswith("name"):
         script = "cyrillic" if "Ѐ" <= value[0] <= "ӿ" else "latin"
         if kind == "surname":
-            name = _word(draw, max(4, len(value)) + longer, script).capitalize()
+            name = _word(draw, max(4, len(value)) + longer, script)
         else:
             names = GIVEN_NAMES[script, kind.split()[0]].split()
             name = names[draw.below(len(names))] + (_word(draw, 1 + attempt, script) if attempt > 3 else "")
-        return name.upper() if value.isupper() else name
+        return name.lower()
     if kind == "email":
         local = "".join(str(draw.below(10)) if c.isdigit() else _word(draw, 1) if c.isalpha() else c
                         for c in value.split("@")[0])
@@ -200,7 +229,7 @@ def surrogate(value: str, kind: str, key: bytes, attempt: int = 0) -> str:
         return str(ipaddress.IPv4Address((10 << 24) + draw.below(1 << 24)))
     hexadecimal = kind == "secret" and re.fullmatch(r"[0-9a-fA-F]+", value)
     letters = "abcdef" if hexadecimal else "abcdefghijklmnopqrstuvwxyz"
-    out, keep = [], 1 if kind == "card" else len(re.match(r"\+\d*", value)[0]) if value.startswith("+") else 0
+    out, keep = [], 1 if kind == "card" else len(CALLING_CODE.match(value)[0]) if value.startswith("+") else 0
     for i, c in enumerate(value):
         if i < keep or not c.isalnum():
             out.append(c)
@@ -218,7 +247,7 @@ def surrogate(value: str, kind: str, key: bytes, attempt: int = 0) -> str:
 
 def _entities(texts: pd.Series) -> pd.Series:
     return pd.Series([[{"kind": k, "value": v} for k, v in dict.fromkeys(
-        (kind, text[a:b]) for a, b, kind in find_entities(text))] for text in texts], dtype=object)
+        (kind, plain_form(text[a:b], kind)) for a, b, kind in find_entities(text))] for text in texts], dtype=object)
 
 
 def _replace(texts: pd.Series, values: pd.Series, surrogates: pd.Series) -> pd.DataFrame:
@@ -226,15 +255,16 @@ def _replace(texts: pd.Series, values: pd.Series, surrogates: pd.Series) -> pd.D
     for text, olds, news in zip(texts, values, surrogates):
         new, parts, at = dict(zip(olds, news)), [], 0
         entities = find_entities(text)
-        for start, end, _ in entities:
-            parts += [text[at:start], new[text[start:end]]]
+        for start, end, kind in entities:
+            value = text[start:end]
+            parts += [text[at:start], written_like(new[plain_form(value, kind)], value, kind)]
             at = end
         rows.append(("".join([*parts, text[at:]]), len(entities)))
     return pd.DataFrame(rows, columns=["text", "n_replaced"])
 
 
 def assign_surrogates(values: DataFrame, key: bytes) -> DataFrame:
-    """``(value, surrogate)`` for distinct ``(kind, value)``, one surrogate each and none used twice.
+    """``(value, surrogate)`` for distinct ``(kind, value)``, one surrogate each and none used twice; all in plain form.
 
     Where surrogates clash, the smallest value keeps its own and the others draw
     again, as do all whose surrogate is itself a value to be replaced.
@@ -243,7 +273,7 @@ def assign_surrogates(values: DataFrame, key: bytes) -> DataFrame:
     def drawn(df: DataFrame, attempt: int) -> DataFrame:
         @pandas_udf("string")
         def draw(old: pd.Series, kind: pd.Series) -> pd.Series:
-            return pd.Series([surrogate(v, k, key, attempt) for v, k in zip(old, kind)], dtype=object)
+            return pd.Series([plain_surrogate(v, k, key, attempt) for v, k in zip(old, kind)], dtype=object)
 
         return df.withColumn("surrogate", draw("value", "kind"))
 

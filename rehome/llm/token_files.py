@@ -12,22 +12,27 @@ from __future__ import annotations
 import os
 import struct
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rehome.llm.byte_bpe import LONE_SPACE
 from rehome.llm.range_coder import BLOCK_IDS, decode_block, encode_block
 from rehome.llm.staging import stage
+from rehome.llm.word_bpe import gather_runs, run_starts
 from rehome.sources.files import write_files
+from rehome.sources.storage import exists
 
 #: Encoded words that a Python worker remembers before it starts afresh, and words encoded in one line.
 REMEMBERED_WORDS = 300_000
 WORDS_IN_LINE = 1_000
+#: Texts encoded at once: the more, the fewer words are met again in the next ones.
+ROWS_AT_ONCE = 4_000
+#: White space but for what RE2 calls so itself.
+OTHER_SPACE = r"\x0B\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 SPACE = "\u0120"  # how byte-level vocabularies write a space
 MAGIC = b"IDS1"
 #: Magic, version of the layout, documents, ids in all, and bytes of the document table.
@@ -65,8 +70,8 @@ def unpack_file(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class WordTokenizer:
     """A tokenizer that encodes each word once.
 
-    For tokenizers whose pieces never reach over a single space between two
-    other characters, as byte-level ones don't.
+    For tokenizers in which a space before a word always begins a new piece, as
+    it does in byte-level ones.
     """
 
     def __init__(self, definition: str):
@@ -77,6 +82,9 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.opens_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.opens_word[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
+        # White space before a special token is one piece, so no text is cut there.
+        special = "".join({f"\\x{{{ord(t.content[0]):X}}}" for t in self.tokenizer.get_added_tokens_decoder().values()})
+        self.word_start = rf" ([^\s{OTHER_SPACE}{special}])"
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -95,16 +103,23 @@ class WordTokenizer:
         rest = [w for w in words if w not in self.known]
         self.known.update(zip(rest, [ids.tobytes() for ids in self._encode(rest)]))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed unsigned 32-bit ids of each text, without special tokens around them."""
-        known, split = self.known, []
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        for text in texts:
-            first, *rest = LONE_SPACE.split(text)
-            split.append([first, *[" " + word for word in rest]])
-        self._learn(list({word for words in split for word in words if word not in known}))
-        return [b"".join([known[word] for word in words]) for words in split]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, without special tokens around them, and their number in each text."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        # The cuts are marked by the first character that no text holds, which is nearly always NUL.
+        mark = next(m for m in map(chr, range(0xD800)) if not pc.any(pc.match_substring(texts, m)).as_py())
+        words = pc.split_pattern(pc.replace_substring_regex(texts, self.word_start, f"{mark} \\1"), mark)
+        seen = words.flatten().dictionary_encode()
+        distinct = seen.dictionary.to_pylist()
+        self._learn([word for word in distinct if word not in self.known])
+        packed = [self.known[word] for word in distinct]
+        counts = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        ids, lengths = gather_runs(np.frombuffer(b"".join(packed), np.uint32), run_starts(counts), counts,
+                                   seen.indices.to_numpy())
+        reached = np.concatenate([[0], np.cumsum(lengths)])
+        ends = np.cumsum(pc.list_value_length(words).to_numpy())
+        return ids, np.diff(reached[np.concatenate([[0], ends])])
 
 
 def write_token_files(docs: DataFrame, definition: str, root: str, end_id: int, id_col: str = "doc_id",
@@ -127,7 +142,6 @@ def write_token_files(docs: DataFrame, definition: str, root: str, end_id: int,
         held = shared.value
         if "tokenizer" not in held:
             held["tokenizer"] = WordTokenizer(held["definition"])
-        end = array("I", [end_id]).tobytes()
         doc_ids, documents, size, files = [], [], 0, 0
 
         def file() -> pa.RecordBatch:
@@ -135,12 +149,12 @@ def write_token_files(docs: DataFrame, definition: str, root: str, end_id: int,
             return pa.RecordBatch.from_pydict({"name": [name], "content": [pack_file(doc_ids, documents, vocabulary)]})
 
         for batch in batches:
-            texts = [(t or b"").decode("utf-8", "replace") for t in batch.column(1).to_pylist()]
-            for start in range(0, len(texts), 256):
-                encoded = held["tokenizer"].encode(texts[start:start + 256])
-                for doc_id, ids in zip(batch.column(0).slice(start, 256).to_pylist(), encoded):
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                ids, counts = held["tokenizer"].encode(part.column(1))
+                for doc_id, own in zip(part.column(0).to_pylist(), np.split(ids, np.cumsum(counts)[:-1])):
                     doc_ids.append(doc_id)
-                    documents.append(np.frombuffer(ids + end, np.uint32).astype(np.int32))
+                    documents.append(np.append(own, end_id).astype(np.int32))
                     size += len(documents[-1])
                     if size >= BLOCK_IDS:
                         yield file()
@@ -149,7 +163,7 @@ def write_token_files(docs: DataFrame, definition: str, root: str, end_id: int,
             yield file()
 
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.raise_error(F.lit("a document has no id"))).alias("id"),
-                       F.encode(text_col, "UTF-8").alias("text"))
+                       F.make_valid_utf8(F.coalesce(text_col, F.lit(""))).alias("text"))
     files = rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(pack, "name string, content binary")
     return stage(write_files(files, F.col("name"), F.col("content"), root), "token_files_written")
 
@@ -158,7 +172,8 @@ def read_token_files(spark: SparkSession, root: str) -> DataFrame:
     """``(id, start, ids)`` of every document under ``root``.
 
     ``start`` counts the ids of all documents before it, and ``ids`` holds its
-    own as little-endian unsigned 32-bit integers. Damaged files raise an error.
+    own as little-endian unsigned 32-bit integers. Damaged files raise an error;
+    a table without documents has no files and gives no rows.
     """
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,6 +191,8 @@ def read_token_files(spark: SparkSession, root: str) -> DataFrame:
                     "path": [path] * len(doc_ids), "id": doc_ids, "before": ends - lengths,
                     "ids": [packed[a:b].tobytes() for a, b in zip((ends - lengths).tolist(), ends.tolist())]})
 
+    if not exists(root):
+        return spark.createDataFrame([], "id long, start long, ids binary")
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.ids").load(root).select("path", "content")
     # One row for each file of two million ids or more, so a single task can add them up.
     earlier = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)

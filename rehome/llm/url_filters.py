@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rehome.llm.components import connected_components
-from rehome.llm.staging import stage
+from rehome.llm.staging import set_aside, stage
 
 
 def _after_scheme(url: Column) -> Column:
@@ -96,7 +96,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, links: DataFrame, url_col: s
     host and path, fits no rule and has no aliases. Repeated pages are judged
     alike; existing columns of the added names are replaced.
     """
-    pages = pages.drop(*[c for c in ("host", "path", "rule", "verdict") if c != url_col])
+    pages, restore = set_aside(pages.drop(*[c for c in ("host", "path", "rule", "verdict") if c != url_col]), url_col)
     members = stage(connected_components(links), "page_aliases")
     address = F.concat(F.lit("x://"), F.col("node"))
     blocked = (apply_rules(members.withColumns({"host": url_host(address), "path": url_path(address)}), rules)
@@ -105,5 +105,5 @@ def judge_pages(pages: DataFrame, rules: DataFrame, links: DataFrame, url_col: s
     url = F.col(url_col)
     judged = apply_rules(pages.withColumns({"host": url_host(url), "path": url_path(url)}), rules)
     verdict = F.coalesce("rule_verdict", F.when(F.col("_alias").isNotNull(), "block"), F.lit("allow"))
-    return (judged.join(aliases, page_address(url) == F.col("_alias"), "left")
-            .withColumn("verdict", verdict).drop("rule_verdict", "_alias"))
+    return restore(judged.join(aliases, page_address(url) == F.col("_alias"), "left")
+                   .withColumn("verdict", verdict).drop("rule_verdict", "_alias"))

@@ -82,7 +82,7 @@ def test_mix_meets_targets(spark, monkeypatch):
     rng = random.Random(4)
     rows = [(i, rng.choice(["a", "b", "c", "d", None, ""]) if i % 3 else "a", rng.randint(1, 60), "x") for i in range(3000)]
     rows += [(3001, "b", None, "x"), (3002, "b", -5, "x"), (3003, "b", 0, "x"), (None, "c", 7, "x")]
-    df = spark.createDataFrame(rows, "doc_id long, source string, size long, _size string")
+    df = spark.createDataFrame(rows, "doc_id long, source string, size long, _base string")
     got = mix(df.repartition(7), "size", "source").collect()
     assert len(got) == len(rows) and all(0 <= r.uses <= 3 for r in got)
     again = mix(df.repartition(2), "size", "source").collect()

@@ -103,6 +103,8 @@ def test_token_files_hold_every_document_in_order(spark, tokenizer_dir, tmp_fold
     with open(path, encoding="utf-8") as file:
         definition = file.read()
     texts = ODD_TEXTS + [f"some words, number {i}.\nAnd more" for i in range(300)]
+    rng, parts = random.Random(2), [" ", "  ", "a", "<|endoftext|>", "\xa0", "\x1c", "\n", "'s", "\0", "é", "\u2003", "."]
+    texts += ["".join(rng.choices(parts, k=30)) for _ in range(1000)]
     docs = spark.createDataFrame([(i * 3 - 9, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, id string")
     write_token_files(docs.repartition(6), definition, os.path.join(tmp_folder, "files"), 2)
     tokenizer, start, expected = Tokenizer.from_str(definition), 0, []
@@ -114,6 +116,16 @@ def test_token_files_hold_every_document_in_order(spark, tokenizer_dir, tmp_fold
     assert sorted(map(tuple, rows)) == expected
 
 
+def test_no_documents_give_no_token_files(spark, tokenizer_dir, tmp_folder):
+    from rehome.llm.token_files import read_token_files, write_token_files
+
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert write_token_files(docs, definition, os.path.join(tmp_folder, "none"), 2).collect() == []
+    assert read_token_files(spark, os.path.join(tmp_folder, "none")).collect() == []
+
+
 def test_label_model_finds_good_voters_and_discounts_copies():
     rng = np.random.default_rng(0)
     truth = rng.random(4000) < 0.2
@@ -163,7 +175,7 @@ Maria Ivanova wrote to MILLER; Miller said token = "04dbebab91ab85687d33e04dbeba
 def test_entities_and_surrogates_keep_kind_and_layout():
     found = [(PERSONAL[a:b], kind) for a, b, kind in find_entities(PERSONAL)]
     assert [k for _, k in found] == ["surname", "email", "phone", "card", "address", "female name", "surname", "surname",
-                                     "secret", "female name", "surname"]
+                                     "surname", "secret", "female name", "surname"]
     for value, kind in found:
         new = surrogate(value, kind, b"k")
         assert new != value and new == surrogate(value, kind, b"k") != surrogate(value, kind, b"other")
@@ -191,6 +203,19 @@ def test_every_part_of_a_name_is_found_and_remembered():
     assert kinds == ["female name", "surname", "surname"]
 
 
+def test_one_value_written_in_several_ways_stays_one(spark):
+    # Made-up values for the test.
+    text = ("Ann@x.org ann@x.org +1 (017) 555 7713 +1 017 555 7713 +10175557713 Mr. Miller came. MILLER and Miller left. "
+            "Version 1.2.3.4 of 20140309023000")
+    new = replace_personal_data(spark.createDataFrame([(text,)], "text string"), b"key").first()["text"]
+    mail, same_mail, *rest = new.split()
+    assert mail != same_mail == mail.lower() != "ann@x.org"
+    digits = ["".join(c for c in part if c.isdigit()) for part in (new[len(mail) * 2 + 2:].split("Mr.")[0].split(" +"))]
+    assert len(set(digits)) == 1 and digits[0].startswith("1") and digits[0] != "10175557713"
+    name = new.split("Mr. ")[1].split()[0]
+    assert name != "Miller" and f"{name} came. {name.upper()} and {name} left. Version 1.2.3.4 of 20140309023000" in new
+
+
 def test_addresses_never_run_out():
     private, wide = ipaddress.ip_network("10.0.0.0/8"), ipaddress.ip_network("2001:db8::/32")
     drawn = [ipaddress.ip_address(surrogate("192.0.2.7", "address", b"k", attempt)) for attempt in range(40)]
@@ -244,6 +269,14 @@ def test_page_rules_and_aliases(spark):
     assert judge_pages(pages.where("page_id < 0"), rules, alias_links(pages).where("a = ''")).count() == 0
 
 
+def test_pages_keep_columns_with_any_name(spark):
+    pages = spark.createDataFrame([("http://a.com/x", 1, 2, 3)], "url string, _host int, `a.b` int, _alias int")
+    rules = spark.createDataFrame([("com", "/", "block")], "host string, path string, verdict string")
+    judged = judge_pages(pages, rules, spark.createDataFrame([], "a string, b string"))
+    assert judged.columns == ["url", "_host", "a.b", "_alias", "host", "path", "rule", "verdict"]
+    assert tuple(judged.first())[1:4] == (1, 2, 3) and judged.first()["verdict"] == "block"
+
+
 def test_pages_that_differ_in_their_query_are_judged_apart(spark):
     # Made-up forum for the test: page 7 redirects to a blocked site, page 8 names page 7 as canonical.
     pages = spark.createDataFrame([

@@ -60,8 +60,9 @@ def _load_id(data_dir: str, state: str) -> str:
 def valid_email_load(spark: SparkSession, data_dir: str) -> RangeLoad:
     """The restartable range load of valid emails for the tables in ``data_dir``.
 
-    All email rows are numbered 1..N in ``ecid`` order once, and the numbering
-    is written so a resumed load sees the same ids. Progress belongs to the input
+    All email rows are numbered 1..N in ``ecid`` order once, without their
+    bodies, and the numbering is written so a resumed load sees the same ids. Only
+    qualifying bodies are then joined to it, by ``ecid``; rows that share one are copies. Progress belongs to the input
     files as they are, so new or changed files start a new load; a numbering
     whose write was stopped is written again.
     """
@@ -69,12 +70,14 @@ def valid_email_load(spark: SparkSession, data_dir: str) -> RangeLoad:
     base = work_path(spark, "loads", f"valid_emails_{_load_id(data_dir, _input_state(source, wanted))}")
     numbered_path = f"{base}/numbered"
     if not exists(f"{numbered_path}/_SUCCESS"):
-        emails = source.select("ecid", "metadata_key", "journal_content", "meets_criteria")
+        emails = source.select("ecid", "metadata_key", "meets_criteria")
         dense_id(emails, ["ecid"], "id").write.mode("overwrite").parquet(numbered_path)
     numbered = spark.read.parquet(numbered_path)
 
+    bodies = qualifying_emails(source, wanted).groupBy("ecid").agg(F.min("journal_content").alias("journal_content"))
+
     def transform(rows: DataFrame) -> DataFrame:
-        return qualifying_emails(rows, wanted).select("id", "ecid", "metadata_key", "journal_content")
+        return wanted_emails(rows, wanted).join(bodies, "ecid").select("id", "ecid", "metadata_key", "journal_content")
 
     return RangeLoad(spark, numbered, "id", RANGE_WIDTH, transform, f"{base}/loaded", f"{base}/log", OP_TYPE)
 

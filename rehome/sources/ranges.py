@@ -5,14 +5,16 @@ Rows carry a dense id. Ids fall into ranges of ``width`` (``1..width``,
 
 1. The numbered input is written once per load, so ids stay the same when a
    load is resumed.
-2. All ranges not yet logged complete are written in one Spark job,
-   partitioned by range, with dynamic partition overwrite: a retried or
-   resumed range replaces its own folder and is never loaded twice.
+2. All ranges not yet logged complete are written in one Spark job into one
+   new folder, in which files hold many ranges each.
 3. If that job fails, the interval of pending ranges is split in halves and
    retried, down to single ranges; a range that still fails is logged with
    its error and the load carries on with the others.
 4. Each attempt appends one log row per range (bounds, start and end time,
-   rows loaded, error). The log view keeps the newest row per range.
+   rows loaded, error, folder). The log view keeps the newest row per range.
+5. The log is the manifest of what is loaded: rows count only if their range was
+   logged complete with the folder that they lie in. So what a stopped attempt
+   has left behind is never read, and no range counts twice.
 
 The ranges themselves are DataFrames (``spark.range``) joined to the log and
 to the rows; the driver only holds interval bounds and timestamps, so the
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rehome.sources.storage import exists
+from rehome.sources.tables import new_version
 
 LOG_SCHEMA = T.StructType([
     T.StructField("op_type", T.StringType()),
@@ -39,6 +42,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("completed", T.TimestampNTZType()),
     T.StructField("record_count", T.LongType()),
     T.StructField("error", T.StringType()),
+    T.StructField("attempt", T.StringType()),
 ])
 
 
@@ -90,13 +94,12 @@ class RangeLoad:
         done = self.latest_log(log.where(F.col("range_id").between(lo, hi))).where(F.col("error") == "")
         return ranges.join(done.select("range_id"), "range_id", "left_anti")
 
-    def _write(self, pending: DataFrame) -> None:
+    def _write(self, pending: DataFrame, attempt: str) -> None:
         rows = self.numbered.withColumn("range_id", self._range_of(self.id_col)).join(pending, "range_id", "left_semi")
         out = self.transform(rows.drop("range_id")).withColumn("range_id", self._range_of(self.id_col))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("range_id").parquet(self.target))
+        out.write.parquet(f"{self.target}/attempt={attempt}")
 
-    def _append_log(self, pending: DataFrame, started, completed, error: str) -> None:
+    def _append_log(self, pending: DataFrame, started, completed, attempt: str, error: str = "") -> None:
         entries = pending.select(
             F.lit(self.op_type).alias("op_type"),
             "range_id",
@@ -104,14 +107,15 @@ class RangeLoad:
             (F.col("range_id") * self.width).alias("id_to"),
             F.lit(started).cast("timestamp_ntz").alias("started"),
             F.lit(completed).cast("timestamp_ntz").alias("completed"),
+            F.lit(error).alias("error"),
+            F.lit(attempt).alias("attempt"),
         )
         if error:
-            entries = entries.withColumns({"record_count": F.lit(0).cast("long"), "error": F.lit(error)})
+            entries = entries.withColumn("record_count", F.lit(0).cast("long"))
         else:
-            loaded = self.loaded().join(pending, "range_id", "left_semi")
-            counts = loaded.groupBy("range_id").agg(F.count(F.lit(1)).alias("_n"))
-            entries = entries.join(counts, "range_id", "left").withColumns({
-                "record_count": F.coalesce(F.col("_n"), F.lit(0)).cast("long"), "error": F.lit("")}).drop("_n")
+            written = self.spark.read.schema(self.schema).parquet(f"{self.target}/attempt={attempt}")
+            counts = written.groupBy("range_id").agg(F.count(F.lit(1)).alias("record_count"))
+            entries = entries.join(counts, "range_id", "left").fillna(0, ["record_count"])
         entries.select(*LOG_SCHEMA.fieldNames()).write.mode("append").parquet(self.log)
 
     def _attempt(self, lo: int, hi: int) -> None:
@@ -119,18 +123,18 @@ class RangeLoad:
         try:
             if pending.limit(1).count() == 0:
                 return
-            started = _now()
+            started, attempt = _now(), new_version()
             try:
-                self._write(pending)
+                self._write(pending, attempt)
             except Exception as exc:
                 if lo == hi:
-                    self._append_log(pending, started, _now(), f"{type(exc).__name__}: {exc}")
+                    self._append_log(pending, started, _now(), attempt, f"{type(exc).__name__}: {exc}")
                     return
                 mid = (lo + hi) // 2
                 self._attempt(lo, mid)
                 self._attempt(mid + 1, hi)
                 return
-            self._append_log(pending, started, _now(), "")
+            self._append_log(pending, started, _now(), attempt)
         finally:
             pending.unpersist()
 
@@ -141,9 +145,13 @@ class RangeLoad:
             self._attempt(1, total)
 
     def loaded(self) -> DataFrame:
-        if exists(self.target):
-            return self.spark.read.schema(self.schema).parquet(self.target)
-        return self.spark.createDataFrame([], self.schema)
+        """The rows of all ranges logged complete, each from the attempt that its log names."""
+        log = self._log_table()
+        if log is None or not exists(self.target):
+            return self.spark.createDataFrame([], self.schema)
+        complete = self.latest_log(log).where(F.col("error") == "").select("range_id", "attempt")
+        stored = self.spark.read.schema(self.schema.add("attempt", "string")).parquet(self.target)
+        return stored.join(complete, ["range_id", "attempt"], "left_semi").select(*self.schema.fieldNames())
 
     def log_view(self) -> DataFrame:
         log = self._log_table()

@@ -19,23 +19,30 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def parse_document(doc: str | None) -> tuple[str | None, Element | None]:
-    """``(problem, root element)``; the problem is None for well-formed XML 1.0."""
+def parse_events(doc: str | None, target) -> str | None:
+    """Parse ``doc`` into calls of ``target``'s ``start``, ``data`` and ``end``; what is wrong with it, if anything."""
     from xml.parsers import expat
 
     if doc is None:
-        return "null", None
+        return "null"
     if doc == "":
-        return "empty", None
+        return "empty"
     # The text is already decoded; parse its UTF-8 bytes whatever encoding a declaration names.
-    parser, tree = expat.ParserCreate("UTF-8"), TreeBuilder()
-    parser.StartElementHandler, parser.EndElementHandler = tree.start, tree.end
-    parser.CharacterDataHandler = tree.data
+    parser = expat.ParserCreate("UTF-8")
+    parser.StartElementHandler, parser.EndElementHandler = target.start, target.end
+    parser.CharacterDataHandler = target.data
     try:
         parser.Parse(doc.encode("utf-8", "surrogatepass"), True)
     except expat.ExpatError:
-        return "malformed", None
-    return None, tree.close()
+        return "malformed"
+    return None
+
+
+def parse_document(doc: str | None) -> tuple[str | None, Element | None]:
+    """``(problem, root element)``; the problem is None for well-formed XML 1.0."""
+    tree = TreeBuilder()
+    problem = parse_events(doc, tree)
+    return problem, None if problem else tree.close()
 
 
 def _text(element: Element | None) -> str | None:
@@ -46,12 +53,48 @@ def _child(parent: Element, name: str) -> Element | None:
     return next((child for child in parent if child.tag == name), None)
 
 
-def _elements(root: Element, path: list[str]) -> list[Element]:
-    """All elements at ``path``, which names the root first, in document order."""
-    found = [root] if root.tag == path[0] else []
-    for name in path[1:]:
-        found = [child for parent in found for child in parent if child.tag == name]
-    return found
+class RecordReader:
+    """Picks the wanted fields out of XML while it is parsed.
+
+    A record is an element at ``path``, which names the root first; a field is
+    the text of the record's first child of that name. Nothing else
+    is kept, so memory grows with the wanted text and not with the document's elements.
+    """
+
+    def __init__(self, path: list[str], fields: list[str]):
+        self.path, self.fields = path, {name: at for at, name in enumerate(fields)}
+        self.records: list[list[str | None]] = []
+        self.depth = self.matched = 0  # open elements, and how many of them from the root on follow the path
+        self.field: int | None = None
+        self.text: list[str] = []
+
+    def start(self, name: str, attributes: dict) -> None:
+        on_path = self.matched == self.depth
+        self.depth += 1
+        if on_path and self.depth <= len(self.path) and name == self.path[self.depth - 1]:
+            self.matched = self.depth
+            if self.depth == len(self.path):
+                self.records.append([None] * len(self.fields))
+        elif on_path and self.depth == len(self.path) + 1 and name in self.fields:
+            if self.records[-1][self.fields[name]] is None:
+                self.field, self.text = self.fields[name], []
+
+    def data(self, text: str) -> None:
+        if self.field is not None:
+            self.text.append(text)
+
+    def end(self, name: str) -> None:
+        if self.field is not None and self.depth == len(self.path) + 1:
+            self.records[-1][self.field], self.field = "".join(self.text), None
+        self.depth -= 1
+        self.matched = min(self.matched, self.depth)
+
+
+def read_records(doc: str | None, path: list[str], fields: list[str]) -> tuple[str | None, list[list[str | None]] | None]:
+    """``(problem, records)``; a document with a problem has no records."""
+    reader = RecordReader(path, fields)
+    problem = parse_events(doc, reader)
+    return problem, None if problem else reader.records
 
 
 def with_xml_records(df: DataFrame, column: str, path: list[str], fields: list[str]) -> DataFrame:
@@ -67,9 +110,9 @@ def with_xml_records(df: DataFrame, column: str, path: list[str], fields: list[s
 
     def parse(docs: pd.Series) -> pd.DataFrame:
         rows = []
-        for problem, root in map(parse_document, docs):
-            rows.append((problem, None if problem else [
-                {f"f{i}": _text(_child(e, name)) for i, name in enumerate(fields)} for e in _elements(root, path)]))
+        for doc in docs:
+            problem, records = read_records(doc, path, fields)
+            rows.append((problem, None if problem else [{f"f{i}": v for i, v in enumerate(r)} for r in records]))
         return pd.DataFrame(rows, columns=["problem", "records"])
 
     parsed = df.withColumn("_parsed", F.pandas_udf(parse, schema)(column))

@@ -55,6 +55,30 @@ def test_element_names_match_with_their_case(spark):
     assert [(r.doc_id, r.n) for r in parsed.collect()] == [(1, 3)]
 
 
+def test_records_read_while_parsing_match_those_of_a_tree():
+    import random
+    from xml.etree import ElementTree
+
+    from rehome.sources.xml import read_records
+
+    rng = random.Random(5)
+
+    def element(depth):
+        name = rng.choice("abc")
+        inner = "".join(element(depth + 1) if depth < 5 and rng.random() < .6 else rng.choice(["t", " ", "&amp;", "<a/>"])
+                        for _ in range(rng.randint(0, 4)))
+        return f"<{name}>{inner}</{name}>"
+
+    for _ in range(500):
+        doc, path, fields = element(0), rng.choices("abc", k=rng.randint(1, 4)), ["b", "a"]
+        root = ElementTree.fromstring(doc)
+        found = [root] if root.tag == path[0] else []
+        for name in path[1:]:
+            found = [child for parent in found for child in parent if child.tag == name]
+        text = lambda e: None if e is None else "".join(e.itertext())
+        assert read_records(doc, path, fields) == (None, [[text(e.find(f)) for f in fields] for e in found])
+
+
 def test_quarantine_reasons(spark, assessments):
     got = {r.doc_id: r.problem for r in quarantine(assessments, "xml", ["doc_id"]).collect()}
     assert got == {3: "malformed", 4: "malformed", 5: "empty", 6: "null"}
@@ -120,6 +144,13 @@ def test_range_load_continues_after_a_failed_range_and_resumes(spark, tmp_folder
     assert log == {1: (1000, ""), 1001: (1000, ""), 2001: (500, "")}
     assert load.loaded().count() == 2500
     assert load.loaded().select("id").distinct().count() == 2500
+    # Neither an attempt that was stopped before its log nor the number of ranges adds to what is read.
+    load._write(load._pending(1, 3).union(spark.range(1, 4).toDF("range_id")), "stopped")
+    assert load.loaded().count() == 2500
+    many = RangeLoad(spark, numbered, "id", 10, transform, os.path.join(tmp_folder, "many"),
+                     os.path.join(tmp_folder, "many_log"), "Test")
+    many.run()
+    assert many.log_view().count() == 250 and len(os.listdir(os.path.join(tmp_folder, "many"))) <= 2
 
 
 def test_range_load_in_which_no_row_qualifies(spark, tmp_folder):
@@ -276,3 +307,21 @@ def test_latest_scores_stream_ignores_arrival_order(spark, sf001, tmp_folder):
     got = stream_latest_scores(spark, src)
     _, expected = sql_rows(duckdb_views(sf001), LATEST_SCORES_SQL)
     assert rows_of(got) == expected
+
+
+def test_sales_summary_follows_a_growing_log(spark, tmp_folder):
+    from rehome.streaming.jobs import stream_sales_summary
+
+    parts = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d")], "p_partkey long, p_name string")
+
+    def log(*rows):
+        spark.createDataFrame(rows, "l_partkey long, l_extendedprice double, change int").write.mode("append").parquet(
+            os.path.join(tmp_folder, "line_changes.parquet"))
+        return {r.p_partkey: (r.p_name, None if r.total is None else str(r.total), r.line_count)
+                for r in stream_sales_summary(spark, tmp_folder, parts).collect()}
+
+    assert log((1, 1.005, 1), (1, 2.0, 1), (2, None, 1), (3, 5.0, 1), (9, 1.0, 1)) == {
+        1: ("a", "3.01", 2), 2: ("b", None, 1), 3: ("c", "5.00", 1)}
+    assert log((1, 2.0, -1), (3, 5.0, -1), (2, 7.5, 1), (2, 7.5, 1)) == {1: ("a", "1.01", 1), 2: ("b", "15.00", 3)}
+    # The old change folders are no longer read: the snapshot stands for them.
+    assert log((2, 7.5, -1), (2, 7.5, -1), (4, 0.0, 1)) == {1: ("a", "1.01", 1), 2: ("b", None, 1), 4: ("d", "0.00", 1)}

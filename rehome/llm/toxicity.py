@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-#: Bounds of the sample: reviewed documents and documents without a review.
+#: Reviewed documents that the model is fitted on, at most.
 SAMPLE_ROWS = 20_000
-#: Terms the classifier may use.
+#: Size of the vocabulary: the terms that mark toxic texts most clearly. Weaker ones would fit the sample's chance.
 MAX_TERMS = 4_000
 #: Lengths of the word beginnings that serve as patterns; they are written with a trailing hyphen.
 BEGINNINGS = (4, 5, 6)
@@ -132,10 +132,6 @@ class ToxicityModel:
         return scored(F.col(text) if isinstance(text, str) else text)
 
 
-def _bounded_sample(ids: DataFrame, rows: int) -> DataFrame:
-    return ids.orderBy(F.xxhash64("id"), "id").limit(rows)
-
-
 def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         toxic, clean = Counter(), Counter()
@@ -148,7 +144,7 @@ def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def fit(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
         label_col: str = "toxic", sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Train on at most ``sample_rows`` reviewed documents and as many of ``docs`` without a review.
+    """Train on at most ``sample_rows`` reviewed documents.
 
     ``labels`` holds 0 or 1 for some ids; other values and NULL are left out,
     and of several labels of one document the highest counts. Pass only
@@ -158,13 +154,11 @@ def fit(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col:
     """
     reviewed = (labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
                 .groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("label")))
-    others = docs.select(F.col(id_col).alias("id")).where("id is not null").join(reviewed, "id", "left_anti")
-    chosen = _bounded_sample(reviewed, sample_rows).union(
-        _bounded_sample(others, sample_rows).withColumn("label", F.lit(None).cast("int")))
-    # Both parts are bounded by sample_rows, so the ids can be sent to every executor.
+    chosen = reviewed.orderBy(F.xxhash64("id"), "id").limit(sample_rows)
+    # The sample is bounded, so its ids can be sent to every executor.
     sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
 
-    counts = (sample.where("label is not null").select("text", "label")
+    counts = (sample.select("text", "label")
               .mapInPandas(_term_counts, "term string, toxic long, clean long")
               .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic > 1"))
     totals = reviewed.agg(F.avg("label")).first()[0]

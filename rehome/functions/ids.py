@@ -18,8 +18,3 @@ def key_guid(namespace: str, *keys: str | Column) -> Column:
         "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
         F.substring(h, 17, 4), F.substring(h, 21, 12),
     )
-
-
-def random_guid() -> Column:
-    """A fresh random GUID per row (not repeatable across reruns)."""
-    return F.expr("uuid()")

@@ -35,7 +35,3 @@ def folded_items(items: Column) -> Column:
 def drop_blank_items(items: Column) -> Column:
     """Remove items that are empty once spaces are removed."""
     return F.filter(items, lambda x: F.trim(x) != F.lit(""))
-
-
-def join_list(items: Column, sep: str) -> Column:
-    return F.array_join(items, sep)

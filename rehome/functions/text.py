@@ -30,11 +30,6 @@ def not_blank(c: str | Column) -> Column:
     return c.isNotNull() & (F.rtrim(c) != F.lit(""))
 
 
-def trim_spaces(c: str | Column) -> Column:
-    """Remove leading and trailing space characters (tabs are kept)."""
-    return F.trim(col_of(c))
-
-
 def mask_non_letters(c: str | Column) -> Column:
     """Replace every character outside ``a-z``/``A-Z`` with a space, keeping positions."""
     return F.regexp_replace(F.rtrim(col_of(c)), "[^A-Za-z]", " ")

@@ -7,7 +7,6 @@ the rows costs one partial row per task before the shuffle.
 
 from __future__ import annotations
 
-import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,47 +90,3 @@ def materialize_summary(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key:
     per_key = fact.groupBy(F.col(fact_key).alias(dim_key)).agg(
         F.sum(amount).alias(total_col), F.count(F.lit(1)).cast("long").alias(count_col))
     return dim.select(dim_key, *labels).join(per_key, dim_key, "inner")
-
-
-def describe_groups(members: DataFrame, keys: list[str], name: str, order_by: str,
-                    templates: dict[str, str], sep: str = ", ", where: Column | None = None,
-                    lists: dict[str, Column] | None = None) -> DataFrame:
-    """One row per parent with its ordered member lists rendered into text templates.
-
-    ``lists`` maps a list name to the member filter that selects its members
-    (for example key columns versus included columns); each becomes a column
-    holding the ordered, separated member names. ``templates`` maps output
-    columns to ``format_string`` patterns whose ``{placeholders}`` name keys or
-    lists. The text is data and is never executed.
-    """
-    if where is not None:
-        members = members.where(where)
-    lists = lists or {"members": F.lit(True)}
-    aggs = [
-        F.array_join(
-            F.transform(
-                F.sort_array(F.collect_list(F.when(cond, F.struct(F.col(order_by).alias("_o"), F.col(name).alias("_v"))))),
-                lambda p: p["_v"],
-            ),
-            sep,
-        ).alias(list_name)
-        for list_name, cond in lists.items()
-    ]
-    grouped = members.groupBy(*keys).agg(*aggs)
-    rendered = {}
-    known = set(keys) | set(lists)
-    for out, template in templates.items():
-        fields: list[str] = []
-
-        def _take(m: re.Match) -> str:
-            if m.group(1) not in known:
-                return m.group(0)
-            fields.append(m.group(1))
-            return "%s"
-
-        fmt = _PLACEHOLDER.sub(_take, template.replace("%", "%%"))
-        rendered[out] = F.format_string(fmt, *[F.col(f).cast("string") for f in fields])
-    return grouped.withColumns(rendered)
-
-
-_PLACEHOLDER = re.compile(r"\{(\w+)\}")

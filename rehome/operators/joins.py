@@ -227,12 +227,6 @@ def blocking_pairs(waits: DataFrame, sessions: DataFrame, snapshot: str = "snaps
     return w.join(waiter, [snapshot, session], "left").join(blocking, [snapshot, blocker], "left")
 
 
-def semi_any(df: DataFrame, others: list[DataFrame], key: str) -> DataFrame:
-    """Rows of ``df`` whose key appears in any of ``others``."""
-    keys = reduce(DataFrame.unionByName, [o.select(key) for o in others]).distinct()
-    return df.join(keys, key, "left_semi")
-
-
 def reach(edges: DataFrame, starts: DataFrame, within: str) -> DataFrame:
     """``(within, head, member)``: everything that leads to a start over any number of ``member -> target`` edges.
 

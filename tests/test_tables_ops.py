@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from rehome.operators.aggregates import concat_column, describe_groups, find_duplicates, group_concat, max_lengths
+from rehome.operators.aggregates import concat_column, find_duplicates, group_concat, max_lengths
 from rehome.operators.filters import add_missing_columns, dense_id, name_columns, search_text
 from rehome.operators.joins import match_files_any_rule, match_files_last_first, reach
 from rehome.operators.mentions import find_mentions
@@ -268,17 +268,6 @@ def test_inventory_diff_lists_what_owners_lack(spark):
     assert inventory_diff(held, "s", "t", "c", "none").collect() == []
 
 
-def test_describe_groups_renders_templates(spark):
-    members = spark.createDataFrame([
-        ("t1", "ix_a", "c2", 2, False), ("t1", "ix_a", "c1", 1, False), ("t1", "ix_a", "c9", 3, True)],
-        "table_name string, index_name string, column_name string, position int, included boolean")
-    out = describe_groups(
-        members, ["table_name", "index_name"], "column_name", "position",
-        {"create_sql": "CREATE INDEX {index_name} ON {table_name} ({key_columns}) INCLUDE ({included_columns})"},
-        lists={"key_columns": ~F.col("included"), "included_columns": F.col("included")})
-    assert out.first()["create_sql"] == "CREATE INDEX ix_a ON t1 (c1, c2) INCLUDE (c9)"
-
-
 # files and people.
 @pytest.fixture
 def ann(spark):

@@ -7,7 +7,10 @@ all vectors not met yet; once that bound is below the k-th best score, the
 result is final.
 
 The vectors are cut into blocks of bounded size, each with its own lists, and
-groups of queries are sent to the blocks. The best of all blocks are merged.
+groups of queries are sent to the blocks. That goes in rounds, each over as many
+blocks as all before it. A query takes its k-th best score so far along as a floor:
+blocks stop once their bound is below it and return nothing below it, so a round
+returns about k vectors for each query, however many blocks it has.
 """
 
 from __future__ import annotations
@@ -20,10 +23,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rehome.llm.staging import stage
+
 #: Vectors in a block and queries sent to it together; they bound a task's memory.
 BLOCK_ROWS = 8_192
 QUERY_ROWS = 32_768
 FIRST_DEPTH = 32
+LEAST = np.iinfo(np.int64).min
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -44,8 +50,8 @@ class SortedLists:
         self.order = np.argsort(vectors, axis=0, kind="stable").T.astype(np.int32)
         self.values = np.sort(vectors, axis=0).T
 
-    def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best, the smaller id first where scores are equal."""
+    def search(self, query: np.ndarray, own_id: int, k: int, floor: int = LEAST) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the ``k`` best that reach ``floor``, the smaller id first where scores are equal."""
         n = len(self.ids)
         rising, falling = np.flatnonzero(query < 0), np.flatnonzero(query > 0)
         best_ids, best = np.empty(0, np.int64), np.empty(0, np.int64)
@@ -65,13 +71,13 @@ class SortedLists:
             best = np.r_[best, self.vectors[rows] @ query]
             top = np.lexsort((best_ids, -best))[:k]
             best_ids, best = best_ids[top], best[top]
-            if until < n and len(best) == k:
+            if until < n and (len(best) == k or floor > LEAST):
                 bound = (self.values[rising, until] @ query[rising]
                          + self.values[falling, n - 1 - until] @ query[falling])
-                if bound < best[-1]:
+                if bound < max(floor, best[-1] if len(best) == k else LEAST):
                     break
             depth, step = until, step * 2
-        return best_ids, best
+        return best_ids[best >= floor], best[best >= floor]
 
 
 def _search_block(k: int, vectors: pa.Table, queries: pa.Table) -> pa.Table:
@@ -79,8 +85,9 @@ def _search_block(k: int, vectors: pa.Table, queries: pa.Table) -> pa.Table:
     if len(vectors) and len(queries):
         width = max(int(pc.max(pc.list_value_length(t["vector"])).as_py()) for t in (vectors, queries))
         lists = SortedLists(vectors["id"].to_numpy(), _matrix(vectors["vector"], width))
-        for own_id, query in zip(queries["id"].to_numpy(), _matrix(queries["vector"], width)):
-            ids, scores = lists.search(query, own_id, k)
+        floors = pc.fill_null(queries["floor"], LEAST).to_numpy()
+        for own_id, query, floor in zip(queries["id"].to_numpy(), _matrix(queries["vector"], width), floors):
+            ids, scores = lists.search(query, own_id, k, floor)
             found["query_id"].append(np.full(len(ids), own_id))
             found["vec_id"].append(ids)
             found["score"].append(scores)
@@ -105,13 +112,20 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id"
 
     blocks = vectors.count() // BLOCK_ROWS + 1
     groups = queries.count() // QUERY_ROWS + 1
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")
-    group = F.pmod(F.xxhash64("id"), F.lit(groups)).alias("group")
-    everywhere = lambda n, name: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>")).alias(name)
-    held = clean(vectors).select("id", "vector", block, everywhere(groups, "group"))
-    asked = clean(queries).select("id", "vector", everywhere(blocks, "block"), group)
-    found = held.groupBy("block", "group").cogroup(asked.groupBy("block", "group")).applyInArrow(
-        partial(_search_block, k), "query_id long, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    everywhere = lambda start, end, name: F.explode(F.sequence(F.lit(start), F.lit(end - 1)).cast("array<long>")).alias(name)
+    held = stage(clean(vectors).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))), "search_vectors")
+    asked = stage(clean(queries).withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups))), "search_queries")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best, done = None, 0
+    while done < blocks:
+        until = min(blocks, max(1, 2 * done))
+        known = asked.withColumn("floor", F.lit(None).cast("long")) if best is None else asked.join(
+            best.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor")), "id", "left")
+        searched = held.where(F.col("block").between(done, until - 1)).select("id", "vector", "block", everywhere(0, groups, "group"))
+        sent = known.select("id", "vector", everywhere(done, until, "block"), "group", "floor")
+        found = searched.groupBy("block", "group").cogroup(sent.groupBy("block", "group")).applyInArrow(
+            partial(_search_block, k), "query_id long, vec_id long, score long")
+        merged = found if best is None else found.union(best.select("query_id", "vec_id", "score"))
+        best = stage(merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k), "search_best")
+        done = until
+    return best.select("query_id", "rank", "vec_id", "score")

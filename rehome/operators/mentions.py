@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from rehome.sources.tables import write_once
 
 PIECE_SIZES = (8, 4, 2, 1)
-#: Bits of the filter that tells which pieces are looked for: 4 MB, whatever the number of terms.
+#: Bits of the filter that tells which pieces are looked for: 4 MB, whatever the number of terms. Beyond some
+#: millions of terms more places pass it in vain.
 FILTER_BITS = 2 ** 25
 #: Odd number that spreads the bits of a piece, by its multiples, over the upper end of 64 bits.
 SPREAD = 0x9E3779B97F4A7C15

@@ -45,7 +45,9 @@ def migrate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     files = attached_files(spark, data_dir).groupBy("person_id").agg(F.count(F.lit(1)).alias("resume_files"))
     results = shred_assessment_results(spark, data_dir).groupBy("person_id").agg(
         F.count(F.lit(1)).alias("recommendations"))
-    joined = whole.join(locations, "person_id", "left").join(files, "person_id", "left").join(results, "person_id", "left")
+    # The small results are joined first, so the rows with whole resumes are joined once.
+    added = locations.join(files, "person_id", "full").join(results, "person_id", "full")
+    joined = whole.join(added, "person_id", "left")
     return save_table(joined.select(
         "person_id", "user_id", "external_id", "first_name", "last_name",
         F.coalesce("desired_locations_new", "desired_locations").alias("desired_locations"), "skills", "company_url",

@@ -31,8 +31,8 @@ def money(c: str) -> F.Column:
 def product_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored sales total and line count per product, written as a table.
 
-    This replaces a self-maintaining view: call it again to refresh the table
-    when ``lineitem`` or ``part`` change (``refresh_product_sales_summary``).
+    Every call reads all order lines. ``streaming.jobs.stream_sales_summary``
+    keeps the same summary from the lines added and removed since its last run.
     """
     lines = read_input(spark, data_dir, "lineitem")
     parts = read_input(spark, data_dir, "part")
@@ -41,9 +41,6 @@ def product_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                       "product_sales_summary")
 
 
-refresh_product_sales_summary = product_sales_summary
-
-
 def running_total_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running order total per customer in which orders on the same date share one total.
 

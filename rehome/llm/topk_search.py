@@ -7,8 +7,8 @@ all vectors not met yet; once that bound is below the k-th best score, the
 result is final.
 
 The vectors are cut into blocks of bounded size, each with its own lists, and
-groups of queries are sent to the blocks. That goes in rounds, each over as many
-blocks as all before it. A query takes its k-th best score so far along as a floor:
+groups of queries are sent to the blocks. That goes in rounds, each after the first over
+as many blocks as all before it. A query takes its k-th best score so far along as a floor:
 blocks stop once their bound is below it and return nothing below it, so a round
 returns about k vectors for each query, however many blocks it has.
 """
@@ -29,6 +29,8 @@ from rehome.llm.staging import stage
 BLOCK_ROWS = 8_192
 QUERY_ROWS = 32_768
 FIRST_DEPTH = 32
+#: Blocks searched in the first round, at the same time and without floors.
+FIRST_BLOCKS = 16
 LEAST = np.iinfo(np.int64).min
 
 
@@ -118,7 +120,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id"
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     best, done = None, 0
     while done < blocks:
-        until = min(blocks, max(1, 2 * done))
+        until = min(blocks, max(FIRST_BLOCKS, 2 * done))
         known = asked.withColumn("floor", F.lit(None).cast("long")) if best is None else asked.join(
             best.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor")), "id", "left")
         searched = held.where(F.col("block").between(done, until - 1)).select("id", "vector", "block", everywhere(0, groups, "group"))

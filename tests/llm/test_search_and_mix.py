@@ -24,6 +24,7 @@ def test_top_k_matches_brute_force(spark, monkeypatch):
 
     monkeypatch.setattr(topk_search, "BLOCK_ROWS", 64)  # several blocks and query groups from few rows
     monkeypatch.setattr(topk_search, "QUERY_ROWS", 8)
+    monkeypatch.setattr(topk_search, "FIRST_BLOCKS", 1)
     rng = random.Random(3)
     vectors = {i: [rng.randint(-3, 3) for _ in range(6)] for i in range(300)}  # small values: many ties
     vectors |= {300: [0] * 6, 301: [], 302: [2, 2], 303: vectors[1], 304: [9] * 9}

@@ -33,9 +33,9 @@ LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 WORD_BYTES = 100
 #: Bytes of encoded words, and judged token pairs and prefixes, that a Python worker remembers before it
 #: starts afresh; a dictionary entry counts for its overhead too.
-REMEMBERED_BYTES = 2 ** 25
+REMEMBERED_BYTES = 2 ** 26
 ENTRY_BYTES = 200
-REMEMBERED_PAIRS = 150_000
+REMEMBERED_PAIRS = 300_000
 ROWS_AT_ONCE = 256
 
 

@@ -10,6 +10,7 @@ stays ``007``), and missing children become NULL.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from xml.etree.ElementTree import Element, TreeBuilder
 
 import pandas as pd
@@ -18,6 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Characters of XML whose records a Python worker holds at once; one document is never split.
+PARSED_AT_ONCE = 2 ** 20
+
 
 def parse_events(doc: str | None, target) -> str | None:
     """Parse ``doc`` into calls of ``target``'s ``start``, ``data`` and ``end``; what is wrong with it, if anything."""
@@ -97,6 +101,20 @@ def read_records(doc: str | None, path: list[str], fields: list[str]) -> tuple[s
     return problem, None if problem else reader.records
 
 
+def parse_in_turns(docs: pd.Series, path: list[str], fields: list[str]) -> Iterator[pd.DataFrame]:
+    """``problem`` and ``records`` of all documents in order, for about ``PARSED_AT_ONCE`` characters at a time.
+
+    Parsed records take many times the memory of their XML.
+    """
+    turns = docs.map(lambda doc: len(doc or "")).cumsum() // PARSED_AT_ONCE
+    for _, some in docs.groupby(turns):
+        rows = []
+        for doc in some:
+            problem, records = read_records(doc, path, fields)
+            rows.append((problem, None if problem else [{f"f{i}": v for i, v in enumerate(r)} for r in records]))
+        yield pd.DataFrame(rows, columns=["problem", "records"])
+
+
 def with_xml_records(df: DataFrame, column: str, path: list[str], fields: list[str]) -> DataFrame:
     """Add ``_problem`` and ``_records``, an array with a struct of strings for each element at ``path``.
 
@@ -108,12 +126,9 @@ def with_xml_records(df: DataFrame, column: str, path: list[str], fields: list[s
     record = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(len(fields))])
     schema = T.StructType([T.StructField("problem", T.StringType()), T.StructField("records", T.ArrayType(record))])
 
-    def parse(docs: pd.Series) -> pd.DataFrame:
-        rows = []
-        for doc in docs:
-            problem, records = read_records(doc, path, fields)
-            rows.append((problem, None if problem else [{f"f{i}": v for i, v in enumerate(r)} for r in records]))
-        return pd.DataFrame(rows, columns=["problem", "records"])
+    def parse(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for docs in batches:
+            yield from parse_in_turns(docs, path, fields)
 
     parsed = df.withColumn("_parsed", F.pandas_udf(parse, schema)(column))
     return parsed.select(*df.columns, F.col("_parsed.problem").alias("_problem"),

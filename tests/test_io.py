@@ -84,6 +84,22 @@ def test_quarantine_reasons(spark, assessments):
     assert got == {3: "malformed", 4: "malformed", 5: "empty", 6: "null"}
 
 
+def test_records_of_many_documents_are_not_held_at_once():
+    import pandas as pd
+
+    from rehome.sources.xml import PARSED_AT_ONCE, parse_in_turns
+
+    note = f"<Notes><Note><ID>%d</ID><Name>{'x' * (PARSED_AT_ONCE // 10)}</Name></Note></Notes>"
+    docs = pd.Series([note % 0, None, "", "<Notes>", *[note % n for n in range(1, 40)]])
+    tables = list(parse_in_turns(docs, ["Notes", "Note"], ["ID"]))
+    assert max(map(len, tables)) <= 14
+    rows = [tuple(row) for table in tables for row in table.itertuples(index=False)]
+    assert [problem for problem, _ in rows[1:4]] == ["null", "empty", "malformed"]
+    assert [records for _, records in rows if records] == [[{"f0": str(n)}] for n in range(40)]
+    nothing = list(parse_in_turns(pd.Series([None, None]), ["Notes", "Note"], ["ID"]))
+    assert [len(table) for table in nothing] == [2]
+
+
 def test_read_xml_files(spark, tmp_folder):
     for i, body in enumerate(["<Notes><Note><ID>007</ID><Name>A</Name></Note><Note><ID>8</ID></Note></Notes>",
                               "<Notes><Note><ID>9</ID><Name>B &amp; C</Name></Note></Notes>"]):

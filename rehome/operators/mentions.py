@@ -25,6 +25,8 @@ PIECE_SIZES = (8, 4, 2, 1)
 FILTER_BITS = 2 ** 25
 #: Odd number that spreads the bits of a piece, by its multiples, over the upper end of 64 bits.
 SPREAD = 0x9E3779B97F4A7C15
+#: Bytes of text that a Python worker searches at once; a longer text is searched in stretches.
+SEARCHED_AT_ONCE = 2 ** 19
 
 
 def _pieces(data: bytes, size: int) -> np.ndarray:
@@ -54,6 +56,38 @@ def _term_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ("term", pa.binary()), ("size", pa.int32()), ("piece", pa.int64()), ("place", pa.int64())]))
 
 
+def find_places(texts: pa.RecordBatch, known: np.ndarray, sizes: list[int], longest: int) -> Iterator[pa.RecordBatch]:
+    """Every place in ``texts`` with a piece that passes the filter ``known``, and the bytes around it.
+
+    A batch is returned for about ``SEARCHED_AT_ONCE`` bytes of text, because with
+    many terms the places take more memory than the texts.
+    """
+    owners, found_sizes, found, around, searched = [], [], [], [], 0
+
+    def places() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([
+            texts.column(0).take(pa.array(owners, pa.int64())), pa.array(found_sizes, pa.int32()),
+            pa.array(found, pa.int64()), pa.array(around, pa.binary())], ["key", "size", "piece", "around"])
+
+    for at, text in enumerate(texts.column(1)):
+        data = text.as_py()
+        for start in range(0, len(data), SEARCHED_AT_ONCE):
+            for size in sizes:
+                here = _pieces(data[start:start + SEARCHED_AT_ONCE + size - 1], size)
+                filtered = _filter_places(here, size)
+                hits = np.flatnonzero(known[filtered >> 3] >> (filtered & 7).astype(np.uint8) & 1)
+                for hit in (hits + start).tolist():
+                    owners.append(at)
+                    around.append(data[max(0, hit - longest + size):hit + longest])
+                found += here[hits].view(np.int64).tolist()
+                found_sizes += [size] * len(hits)
+            searched += min(len(data) - start, SEARCHED_AT_ONCE)
+            if searched >= SEARCHED_AT_ONCE:
+                yield places()
+                owners, found_sizes, found, around, searched = [], [], [], [], 0
+    yield places()
+
+
 def find_mentions(texts: DataFrame, key: str, text: str, terms: DataFrame, term: str) -> DataFrame:
     """``(key, term)`` for every text and each distinct term that occurs in it, case ignored; ``term`` is in lower case.
 
@@ -81,20 +115,7 @@ def find_mentions(texts: DataFrame, key: str, text: str, terms: DataFrame, term:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.frombuffer(looked_for.value, np.uint8)
         for batch in batches:
-            owners, found_sizes, found, around = [], [], [], []
-            for at, data in enumerate(batch.column(1).to_pylist()):
-                for size in sizes:
-                    here = _pieces(data, size)
-                    places = _filter_places(here, size)
-                    hits = np.flatnonzero(known[places >> 3] >> (places & 7).astype(np.uint8) & 1)
-                    for hit in hits.tolist():
-                        owners.append(at)
-                        around.append(data[max(0, hit - longest + size):hit + longest])
-                    found += here[hits].view(np.int64).tolist()
-                    found_sizes += [size] * len(hits)
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array(owners, pa.int64())), pa.array(found_sizes, pa.int32()),
-                pa.array(found, pa.int64()), pa.array(around, pa.binary())], ["key", "size", "piece", "around"])
+            yield from find_places(batch, known, sizes, longest)
 
     kind = texts.schema[key].dataType.simpleString()
     read = texts.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.encode(F.lower(text), "UTF-8").alias("text"))

@@ -254,6 +254,23 @@ def test_mentions_of_many_terms_match_a_plain_search(spark):
     assert find_mentions(docs, "id", "t", wanted.limit(0), "term").collect() == []
 
 
+def test_places_of_a_long_text_come_in_stretches():
+    import numpy as np
+    import pyarrow as pa
+
+    from rehome.operators.mentions import FILTER_BITS, SEARCHED_AT_ONCE, find_places
+
+    data = random.Random(4).randbytes(2 * SEARCHED_AT_ONCE + 1000)
+    texts = pa.RecordBatch.from_pydict({"key": [7, 8], "text": [data, b"abcdefgh"]})
+    everywhere = np.full(FILTER_BITS // 8, 255, np.uint8)
+    batches = list(find_places(texts, everywhere, [8], 10))
+    assert max(map(len, batches)) <= SEARCHED_AT_ONCE + 1000
+    found = pa.Table.from_batches(batches).to_pydict()
+    assert found["key"] == [7] * (len(data) - 7) + [8]
+    assert all(piece == int.from_bytes(data[at:at + 8], "big", signed=True) for at, piece in enumerate(found["piece"][:-1]))
+    assert all(around == data[max(0, at - 2):at + 10] for at, around in enumerate(found["around"][:-1]))
+
+
 def test_union_distinct_and_diff(spark):
     a = spark.createDataFrame([(1, "x"), (1, "x"), (2, "tmp_y")], "id int, t string")
     b = spark.createDataFrame([(3, "z")], "id int, t string")

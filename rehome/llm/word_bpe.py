@@ -226,7 +226,7 @@ class SharedCoder:
         return held["coder"]
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def byte_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with about ``SLICE_BYTES`` in their last column; a longer value has one of its own."""
     sizes = pc.fill_null(pc.binary_length(batch.column(-1)), 0).to_numpy()
     parts = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
@@ -244,7 +244,7 @@ def _convert(df: DataFrame, source: Column, out: str, kind: T.DataType, convert:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch):
+            for part in byte_slices(batch):
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], convert(part.column(-1))], schema.names)
 
     # Numbered names on the way in, because dots in names would be taken for access to fields.

@@ -9,6 +9,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -94,6 +95,25 @@ def test_range_coder_compresses_and_notices_damage():
             decode_block(data[:at] + bytes([data[at] ^ 1]) + data[at + 1:])
 
 
+def test_words_with_different_signs_share_their_letters(tokenizer_dir, monkeypatch):
+    from tokenizers import Tokenizer
+
+    from rehome.llm.token_files import WordTokenizer
+
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    coder, merged = WordTokenizer(definition), []
+    merge = coder._merge_letters
+    monkeypatch.setattr(coder, "_merge_letters", lambda runs: merged.extend(runs.to_pylist()) or merge(runs))
+    texts = ["", " ", "So word, word. word; word\nword", "it's 'so, don't!\n\nWell,'s x1,y2 3a.", "a\x0b\nb c.\nD \n e\r\nf",
+             "x<|endoftext|>y  <|endoftext|>, <|endof", "\u00e9t\u00e9.\n\u00c8 \u041f\u0440\u0438\u0432\u0435\u0442, \u4e2d\u6587,abc\u3002d a\u0301,b",
+             "a\0b c,\0d", "".join(map(chr, range(0x5C))) + "word, b\u00a0\nc"]
+    ids, counts = coder.encode(pa.array(texts))
+    expected = [e.ids for e in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
+    assert merged.count(" word") == 1 and len(merged) == len(set(merged))
+
+
 def test_token_files_hold_every_document_in_order(spark, tokenizer_dir, tmp_folder):
     from tokenizers import Tokenizer
 

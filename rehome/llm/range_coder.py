@@ -32,6 +32,7 @@ MOST = 1 << 22  # the counts are halved beyond this sum
 GAIN = 32  # what one occurrence counts; every id counts one from the start
 SURE = 7  # the highest confidence in a prediction
 PAIRS = 1 << 18
+SAME = (SURE + 1) ** 2  # situations in which both predictions are the same come from here on
 REFRESH = 8  # steps between updates of the counts
 HEADER = "<IIIII"
 
@@ -47,34 +48,40 @@ class _Model:
         self.next1, self.next2 = np.zeros(vocabulary, np.int32), np.zeros(PAIRS, np.int32)
         self.last = self.before = np.zeros(lanes, np.int64)
         # For each situation, how often the second predictor was right, only the first, and neither.
-        self.right = np.ones((3, 2 * (SURE + 1) ** 2), np.int64)
+        self.right = np.ones((3, 2 * SAME), np.int64)
 
     def _sum(self) -> None:
         self.sums = np.concatenate(([0], np.cumsum(self.counts)))
         self.total = int(self.sums[-1])
+        # All shares of the range fit into 32 bits, which are faster to work with.
+        self.below, self.own = self.sums.astype(np.int32), self.counts.astype(np.int32)
 
     def predict(self, lanes: int) -> None:
         """Set the predictions ``a`` (after one id) and ``b`` (after two) and the shares of all three."""
         last, before = self.last[:lanes], self.before[:lanes]
         self.pair = (before * 40503 + last * 9973) & (PAIRS - 1)
-        after1, after2 = self.next1[last].astype(np.int64), self.next2[self.pair].astype(np.int64)
+        after1, after2 = self.next1[last], self.next2[self.pair]
         self.a, self.sure_a, self.b, self.sure_b = after1 >> 3, after1 & SURE, after2 >> 3, after2 & SURE
-        self.same = self.a == self.b
-        self.situation = (self.same * (SURE + 1) + self.sure_a) * (SURE + 1) + self.sure_b
-        shares = self.right * (PARTS - 1) // self.right.sum(axis=0)
-        self.share_b, share_a = shares[0][self.situation], shares[1][self.situation]
-        self.share_a = np.where(self.same, 0, share_a)
-        self.share = PARTS - self.share_a - self.share_b
-
-    def learn(self, ids: np.ndarray) -> None:
-        hit_a, hit_b = ids == self.a, ids == self.b
-        outcome = np.where(hit_b, 0, np.where(hit_a, 1, 2)) * self.right.shape[1] + self.situation
+        self.situation = ((self.a == self.b) * np.int32(SAME) + self.sure_a * np.int32(SURE + 1) + self.sure_b).astype(np.int64)
+        share_b, share_a, _ = (self.right * (PARTS - 1) // self.right.sum(axis=0)).astype(np.int32)
+        share_a[SAME:] = 0
+        self.share_a, self.share_b = share_a[self.situation], share_b[self.situation]
+        self.share = (PARTS - share_a - share_b)[self.situation]
+
+    def learn(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take in the ids of a step; returns where their parts of the range began, and how wide they were."""
+        # Sums of products with conditions, as choosing by unpredictable conditions is much slower.
+        short = ids.astype(np.int32)
+        hit_a, hit_b = short == self.a, short == self.b
+        start = self.share * self.below[ids] + self.total * (self.share_a * (self.a < short) + self.share_b * (self.b < short))
+        extent = self.share * self.own[ids] + self.total * (self.share_a * hit_a + self.share_b * hit_b)
+        outcome = (2 - hit_a.view(np.int8)) * ~hit_b * np.int64(2 * SAME) + self.situation
         self.right += np.bincount(outcome, minlength=self.right.size).reshape(self.right.shape)
         last = self.last[:len(ids)]
         for at, following, guess, sure, hit in ((last, self.next1, self.a, self.sure_a, hit_a),
                                                 (self.pair, self.next2, self.b, self.sure_b, hit_b)):
-            following[at] = np.where(hit, (guess << 3) + np.minimum(sure + 1, SURE),
-                                     (np.where(sure > 0, guess, ids) << 3) + (sure >> 1))
+            following[at] = (guess + (short - guess) * (sure == 0) << 3) + (
+                (sure >> 1) + (np.minimum(sure + 1, SURE) - (sure >> 1)) * hit)
         self.before, self.last = last, ids
         self.recent.append(ids)
         if len(self.recent) == REFRESH:
@@ -83,6 +90,7 @@ class _Model:
             while self.counts.sum() > MOST:
                 self.counts = (self.counts + 1) >> 1
             self._sum()
+        return start, extent
 
 
 def _steps(n: int) -> tuple[int, int]:
@@ -118,11 +126,8 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
         active = lanes if (lanes - 1) * steps + step < n else lanes - 1
         x = grid[step][:active]
         model.predict(active)
-        total, sums = model.total, model.sums
-        start = model.share * sums[x] + total * (model.share_a * (model.a < x) + model.share_b * (model.b < x))
-        extent = (model.share * (sums[x + 1] - sums[x])
-                  + total * (model.share_a * (model.a == x) + model.share_b * (model.b == x)))
-        unit = width[:active] // U(total * PARTS)
+        unit = width[:active] // U(model.total * PARTS)
+        start, extent = model.learn(x)
         low[:active] += unit * start.astype(U)
         width[:active] = unit * extent.astype(U)
         done = _settle(low[:active], width[:active])
@@ -130,7 +135,6 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
         out_word.append((low[done] >> WORD).astype(np.uint32))
         low[done] <<= WORD
         width[done] <<= WORD
-        model.learn(x)
     every = np.arange(lanes)
     lane = np.concatenate([*out_lane, every, every])
     word = np.concatenate([*out_word, (low >> WORD).astype(np.uint32), (low & LOW).astype(np.uint32)])
@@ -168,23 +172,24 @@ def _decode(n: int, vocabulary: int, lanes: int, sizes: np.ndarray, words: np.nd
     for step in range(steps):
         active = lanes if (lanes - 1) * steps + step < n else lanes - 1
         model.predict(active)
-        total, sums, share = model.total, model.sums, model.share
+        total, below, share = model.total, model.below, model.share
         unit = width[:active] // U(total * PARTS)
-        value = np.minimum((code[:active] - low[:active]) // unit, U(total * PARTS - 1)).astype(np.int64)
-        swap = model.a > model.b
-        first, second = np.where(swap, model.b, model.a), np.where(swap, model.a, model.b)
-        extra1 = total * np.where(swap, model.share_b, model.share_a)
-        extra2 = extra1 + total * np.where(swap, model.share_a, model.share_b)
+        value = np.minimum((code[:active] - low[:active]) // unit, U(total * PARTS - 1)).astype(np.int32)
+        first, second = np.minimum(model.a, model.b), np.maximum(model.a, model.b)
+        extra1 = total * (model.share_a + (model.share_b - model.share_a) * (model.a > model.b))
+        extra2 = total * (PARTS - share)
         # What the predictions before the value take of it; within a prediction the result is known.
-        past1 = value >= share * sums[first + 1] + extra1
-        past2 = value >= share * sums[second + 1] + extra2
-        rest = value - np.where(past2, extra2, np.where(past1, extra1, 0))
-        x = np.searchsorted(sums, rest // share, "right") - 1
-        x = np.where(~past1 & (value >= share * sums[first]), first, x)
-        x = np.where(past1 & ~past2 & (value >= share * sums[second] + extra1), second, x)
-        start = share * sums[x] + total * (model.share_a * (model.a < x) + model.share_b * (model.b < x))
-        extent = (share * (sums[x + 1] - sums[x])
-                  + total * (model.share_a * (model.a == x) + model.share_b * (model.b == x)))
+        past1 = value >= share * below[first + 1] + extra1
+        past2 = value >= share * below[second + 1] + extra2
+        in_first = ~past1 & (value >= share * below[first])
+        in_second = past1 & ~past2 & (value >= share * below[second] + extra1)
+        x = (first + (second - first) * in_second).astype(np.int64)
+        others = np.flatnonzero(~(in_first | in_second))
+        rest = value - extra1 * past1 - (extra2 - extra1) * past2
+        # Sorted values, each with its lane, are found much faster.
+        order = np.sort((rest // share)[others].astype(np.int64) * LANES | others)
+        x[order & LANES - 1] = np.searchsorted(model.sums, order >> LANES.bit_length() - 1, "right") - 1
+        start, extent = model.learn(x)
         low[:active] += unit * start.astype(U)
         width[:active] = unit * extent.astype(U)
         done = _settle(low[:active], width[:active])
@@ -193,5 +198,4 @@ def _decode(n: int, vocabulary: int, lanes: int, sizes: np.ndarray, words: np.nd
         code[done] = code[done] << WORD | words[np.minimum(place[done], last_word)]
         place[done] += 1
         grid[step][:active] = x
-        model.learn(x)
     return np.ascontiguousarray(grid.T).ravel()[:n]

@@ -114,6 +114,31 @@ def test_words_with_different_signs_share_their_letters(tokenizer_dir, monkeypat
     assert merged.count(" word") == 1 and len(merged) == len(set(merged))
 
 
+@pytest.mark.parametrize("remembered", [2 ** 23, 40])
+def test_words_of_earlier_texts_are_remembered(tokenizer_dir, monkeypatch, remembered):
+    from tokenizers import Tokenizer
+
+    from rehome.llm import token_files
+
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    monkeypatch.setattr(token_files, "REMEMBERED_BYTES", remembered)
+    coder, merged = token_files.WordTokenizer(definition), []
+    merge = coder._merge_letters
+    monkeypatch.setattr(coder, "_merge_letters", lambda runs: merged.extend(runs.to_pylist()) or merge(runs))
+    rng, library = random.Random(3), Tokenizer.from_str(definition)
+    parts = [" ", "  ", "\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u3000", "\0", "word", "B", "\xe9", "\xd7", "\u0416", "\u0301", "\u4e2d", "'",
+             "'s", "'re", ",", ".", "12", "\xb2", "<|endoftext|>", "<|end"]
+    for _ in range(3):
+        texts = ["some early words"] + ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(2000)]
+        # The first text isn't part of the slice.
+        ids, counts = coder.encode(pa.array(["before", *texts]).slice(1))
+        expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+        assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
+    assert merged.count(" early") == 1
+    assert pa.compute.sum(pa.compute.binary_length(coder.known)).as_py() <= remembered
+
+
 def test_token_files_hold_every_document_in_order(spark, tokenizer_dir, tmp_folder):
     from tokenizers import Tokenizer
 
